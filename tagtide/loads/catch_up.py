@@ -19,9 +19,10 @@ class CatchUp:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        addressed = StructType([*schemas.MESSAGE]).add("reader_group", "string")
+        # Each reader gets a folder `reader=<name>`. A folder name cannot hold every text, so the rows keep it too.
+        addressed = StructType([*schemas.MESSAGE]).add("reader_group", "string").add("reader", "string")
         self.starts = AppendTable(spark, f"{folder}/starts", _STARTS)
-        self.outputs = AppendTable(spark, f"{folder}/outputs", addressed, partition_by=["reader_group"])
+        self.outputs = AppendTable(spark, f"{folder}/outputs", addressed, partition_by=["reader"])
         self.runs = AppendTable(
             spark, f"{folder}/runs", f"{_STARTS}, end_offset bigint, messages bigint, lost bigint, committed_at timestamp"
         )
@@ -32,7 +33,7 @@ class CatchUp:
         known = commits.unionByName(self.commits())
         self.starts.commit(start_offsets(messages, known), run)
         starts = self.starts.read_batches(run)
-        self.outputs.commit(pending_messages(messages, starts), run)
+        self.outputs.commit(pending_messages(messages, starts).withColumn("reader", F.col("reader_group")), run)
 
         # The new positions must be the latest even if a reader's clock ran ahead.
         now = F.greatest(F.current_timestamp(), known.agg(shifted(F.max("committed_at"), 1)).scalar())

@@ -19,6 +19,10 @@ _SCORES = ["polarity", "subjectivity", "compound"]
 _PRIOR_POSTS = 25
 
 
+class NothingToLearn(ValueError):
+    """No post is both clearly rated and available for training."""
+
+
 def _features(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add the lexicon's scores and label, and `terms`: the words, and that label as one more."""
     verdict = F.concat(F.lit("lexicon:"), "label")
@@ -41,7 +45,7 @@ def train_classifier(rated_posts: DataFrame, lexicon: Lexicon, model_path: str)
         .dropDuplicates(["post_id"])
     )
     if example_count == 0:
-        raise ValueError("There are no rated posts to train on.")
+        raise NothingToLearn("There are no rated posts to train on.")
     stages = [
         CountVectorizer(inputCol="terms", outputCol="term_flags", binary=True, minDF=3 if example_count > 100 else 1),
         VectorAssembler(inputCols=["term_flags", *_SCORES], outputCol="features"),
@@ -68,3 +72,13 @@ def classify(posts: DataFrame, lexicon: Lexicon, model_path: str) -> DataFrame:
             "lexicon_label",
         )
     )
+
+
+def classify_without_model(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The columns of `classify` until there is a model: the lexicon's label, with the confidence of a guess."""
+    return score_content(posts, lexicon).select(
+        *posts.columns,
+        F.col("label").alias("predicted"),
+        F.lit(1 / len(LABELS)).alias("confidence"),
+        F.col("label").alias("lexicon_label"),
+    )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagtide.functions.statuses import DEFAULT_HASHTAG
 from tagtide.functions.times import HOUR
 from tagtide.operators import dashboard, moods
 from tagtide.operators.lexicon import Lexicon
@@ -75,9 +76,9 @@ def hashtag_dashboard_end_to_end(spark: SparkSession, data_dir: str) -> DataFram
     return path.top_hashtags.current()
 
 
-def sentiment_dashboard_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_dashboard_end_to_end(spark: SparkSession, data_dir: str, hashtag: str = DEFAULT_HASHTAG) -> DataFrame:
     """The report's and the chart's label counts after the tracked hashtag has passed through the raw topic."""
     data = DataFolder(spark, data_dir)
     path = SentimentPath(spark, new_folder(spark, "sentiment-path"))
-    path.start(data.stream("statuses"), Lexicon(data.read("lexicon")), drain=True).wait()
+    path.start(data.stream("statuses"), Lexicon(data.read("lexicon")), hashtag, drain=True).wait()
     return path.label_counts()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.models import classifier, ratings, suggestions
+from tagtide.models import classifier, discussions, ratings, suggestions
 from tagtide.operators.lexicon import Lexicon
 from tagtide.operators.watchlist import Watchlist
 from tagtide.sources.tables import DataFolder
@@ -33,8 +33,11 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out posts, labelled by a saved model that was trained on the others."""
     data, model_path = DataFolder(spark, data_dir), new_folder(spark, "sentiment-model")
     rated_posts, lexicon = data.read("rated_posts"), Lexicon(data.read("lexicon"))
-    classifier.train_classifier(rated_posts, lexicon, model_path)
     held_out = rated_posts.where("held_out").select("post_id", "content").distinct()
+    try:
+        classifier.train_classifier(rated_posts, lexicon, model_path)
+    except classifier.NothingToLearn:
+        return classifier.classify_without_model(held_out, lexicon).drop("content")
     return classifier.classify(held_out, lexicon, model_path).drop("content")
 
 
@@ -42,3 +45,9 @@ def suggest_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three watched hashtags for each post of the last week, from a model of the posts before."""
     data = DataFolder(spark, data_dir)
     return suggestions.suggest_for_last_days(data.read("statuses", spread=True), Watchlist(data.read("watchlist")))
+
+
+def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discussion topics found in post text, with each one's daily volume and sentiment."""
+    data = DataFolder(spark, data_dir)
+    return discussions.topic_trends(data.read("statuses", spread=True), Lexicon(data.read("lexicon")))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide import schemas
+from tagtide.functions.statuses import DEFAULT_HASHTAG
 from tagtide.functions.text import comma_list
 from tagtide.operators.lexicon import Lexicon
 from tagtide.operators.messages import decode
@@ -16,10 +17,11 @@ def _with_csv(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, comma_list(name)).withColumnRenamed(name, f"{name}_csv")
 
 
-def publish_tracked_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_tracked_hashtag(spark: SparkSession, data_dir: str, hashtag: str = DEFAULT_HASHTAG) -> DataFrame:
     """The cleaned, keyed v1 record of every delivery with the tracked hashtag."""
     trial = Trial(spark, "tracked")
-    publishers.publish_tracked(DataFolder(spark, data_dir).stream("statuses"), trial.topic, trial.sink, trial.settings).wait()
+    statuses = DataFolder(spark, data_dir).stream("statuses")
+    publishers.publish_tracked(statuses, trial.topic, trial.sink, trial.settings, hashtag).wait()
     records = decode(trial.topic.read(spark), schemas.V1_RECORD)
     return _with_csv(records.select(F.col("msg_offset").alias("delivery_id"), *schemas.V1_RECORD.names), "tags")
 

@@ -23,7 +23,7 @@ def land_feed_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, "landing")
     landing = StatusLanding(spark, trial.folder)
     landing.start(DataFolder(spark, data_dir).stream("feed_lines"), trial.settings).wait()
-    landed = landing.statuses.read().select(
+    landed = landing.current().select(
         F.col("delivery_id").alias("line_id"),
         F.lit(LANDED).alias("outcome"),
         "id",
@@ -44,7 +44,7 @@ def land_feed_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, "delete-landing")
     landing = DeleteLanding(spark, trial.folder)
     landing.start(DataFolder(spark, data_dir).stream("feed_lines"), trial.settings).wait()
-    return landing.notices.read()
+    return landing.current()
 
 
 def dedupe_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def dedupe_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, "first-deliveries")
     firsts = FirstDeliveries(spark, trial.folder)
     firsts.start(DataFolder(spark, data_dir).stream("statuses"), trial.settings).wait()
-    return firsts.posts.read()
+    return firsts.current()
 
 
 def archive_processed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def archive_processed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, "archive")
     archive = RecordArchive(spark, trial.folder)
     archive.start(DataFolder(spark, data_dir).stream("processed_messages", spread=True), trial.settings).wait()
-    return archive.records.read()
+    return archive.current()
 
 
 def backfill_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,3 +108,16 @@ RATED_POST = _record(post_id=_LONG, content=_TEXT, rating=_TEXT, held_out=_FLAG)
 LEXICON_ENTRY = _record(w=_TEXT, kind=_TEXT, polarity=_DOUBLE, subjectivity=_DOUBLE, intensity=_DOUBLE, valence=_DOUBLE)
 
 WATCHED_HASHTAG = _record(hashtag=_TEXT)
+
+# The input tables by name.
+TABLES = {
+    "statuses": STATUS,
+    "status_deletes": DELETE_NOTICE,
+    "feed_lines": FEED_LINE,
+    "raw_messages": MESSAGE,
+    "processed_messages": MESSAGE,
+    "offset_commits": OFFSET_COMMIT,
+    "rated_posts": RATED_POST,
+    "lexicon": LEXICON_ENTRY,
+    "watchlist": WATCHED_HASHTAG,
+}

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tagtide.sources.files import Location
 from tagtide.sources.tables import no_rows, read_table
+from tagtide.workspace import consume
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -42,8 +43,7 @@ class AppendTable:
         """Store the rows as the given batch, unless it is stored already. Tells whether they were stored."""
         folder = self._folder(batch)
         if folder.exists():
-            # Streaming state advances only when its output is consumed, on a repeated batch too.
-            rows.write.format("noop").mode("append").save()
+            consume(rows)
             return False
         incoming = Location(self.spark, f"{self.path}/_incoming/{uuid.uuid4().hex}")
         rows.select(self.schema.names).write.parquet(incoming.path, partitionBy=self._partition_by or None)

@@ -12,17 +12,6 @@ from pyspark.sql.types import StructType
 from tagtide import schemas
 from tagtide.sources.files import Location
 
-_SCHEMAS = {
-    "statuses": schemas.STATUS,
-    "status_deletes": schemas.DELETE_NOTICE,
-    "feed_lines": schemas.FEED_LINE,
-    "raw_messages": schemas.MESSAGE,
-    "processed_messages": schemas.MESSAGE,
-    "offset_commits": schemas.OFFSET_COMMIT,
-    "rated_posts": schemas.RATED_POST,
-    "lexicon": schemas.LEXICON_ENTRY,
-    "watchlist": schemas.WATCHED_HASHTAG,
-}
 _UNIQUE_KEYS = {
     "statuses": ("delivery_id",),
     "raw_messages": ("msg_partition", "msg_offset"),
@@ -64,11 +53,11 @@ class DataFolder:
     path: str
 
     def read(self, name: str, spread: bool = False) -> DataFrame:
-        rows = read_table(self.spark, self._path_of(name), _SCHEMAS[name])
+        rows = read_table(self.spark, self._path_of(name), schemas.TABLES[name])
         return self._spread(name, rows) if spread else rows
 
     def stream(self, name: str, spread: bool = False) -> DataFrame:
-        rows = stream_table(self.spark, self._path_of(name), _SCHEMAS[name])
+        rows = stream_table(self.spark, self._path_of(name), schemas.TABLES[name])
         return self._spread(name, rows) if spread else rows
 
     def _path_of(self, name: str) -> str:

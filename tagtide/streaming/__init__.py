@@ -1 +1,6 @@
-"""Structured Streaming jobs. Each takes a streaming DataFrame, its outputs and `StreamSettings`, and gives a `Job`."""
+"""Structured Streaming jobs. Each takes streaming DataFrames and `StreamSettings`, and gives a running `Job`.
+
+A job that only appends to a topic or a sink is a function. A job that keeps tables is a class: its
+attributes are the tables under one folder, `start` runs the stream that fills them, and `current`
+reads the job's result, from any session and at any time.
+"""

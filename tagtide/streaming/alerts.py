@@ -13,7 +13,7 @@ from tagtide.operators.watchlist import Watchlist
 from tagtide.sources.batch_tables import AppendTable, MergedTable, summed
 from tagtide.streaming.first_seen import for_each_new
 from tagtide.streaming.runner import Job, StreamSettings
-from tagtide.workspace import cached
+from tagtide.workspace import cached, consume
 
 _HOUR_KEY = ["window_start", "hashtag"]
 
@@ -41,6 +41,9 @@ class NegativeSurges:
         may_alert = F.col("window_start").isNotNull() & watchlist.may_match(F.col("hashtags"))
 
         def check(posts: DataFrame, batch: int) -> None:
+            if watchlist.size == 0:
+                # Spark would see that nothing can match, and leave the batch unread.
+                consume(posts)
             scored = score_content(posts.where(F.col("content").isNotNull()), lexicon)
             self._raise_alerts(watchlist.keep(by_hashtag(scored.where(F.col("label") == "negative"))), batch)
 

@@ -1,8 +1,4 @@
-"""Jobs that check what comes in, keep what is sound and account for the rest.
-
-Like all jobs that keep tables, each is a class: its attributes are the tables under one folder,
-which anyone can read at any time, and `start` runs the stream that fills them.
-"""
+"""Jobs that check what comes in, keep what is sound and account for the rest."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +29,9 @@ class StatusLanding:
         tables = [self.statuses, self.quarantine]
         return for_each_new(update_lines(feed_lines), self._land, tables, settings, key="line_id", order="received_at")
 
+    def current(self) -> DataFrame:
+        return self.statuses.read()
+
     def _land(self, lines: DataFrame, batch: int) -> None:
         landed = F.col("outcome") == LANDED
         with cached(parse_updates(lines).withColumn("payload", F.when(~landed, F.col("payload")))) as parsed:
@@ -50,6 +49,9 @@ class DeleteLanding:
         notices = parse_deletes(feed_lines)
         return for_each_new(notices, self.notices.commit, [self.notices], settings, key="line_id", order="deleted_at")
 
+    def current(self) -> DataFrame:
+        return self.notices.read()
+
 
 class FirstDeliveries:
     """Appends each post to `posts` once, although the feed replays posts after reconnects."""
@@ -61,6 +63,9 @@ class FirstDeliveries:
     def start(self, statuses: DataFrame, settings: StreamSettings) -> Job:
         return for_each_new(statuses.select(self.posts.schema.names), self.posts.commit, [self.posts], settings)
 
+    def current(self) -> DataFrame:
+        return self.posts.read()
+
 
 class RawQuarantine:
     """Splits the raw topic into `clean`, itself a file topic, and `quarantine`, with original bytes and a reason."""
@@ -72,7 +77,7 @@ class RawQuarantine:
     def start(self, raw_messages: DataFrame, settings: StreamSettings) -> Job:
         return for_each_batch(with_fault(raw_messages), self._split, [self.clean, self.quarantine], settings)
 
-    def reason_counts(self) -> DataFrame:
+    def current(self) -> DataFrame:
         """How many messages have been quarantined for each reason."""
         return self.quarantine.read().groupBy("reason").agg(F.count("*").alias("messages"))
 
@@ -94,6 +99,9 @@ class RecordArchive:
     def start(self, processed_messages: DataFrame, settings: StreamSettings) -> Job:
         return for_each_batch(check_processed(processed_messages), self._keep, [self.records, self.rejected], settings)
 
+    def current(self) -> DataFrame:
+        return self.records.read()
+
     def _keep(self, checked: DataFrame, batch: int) -> None:
         with cached(checked):
             self.records.commit(checked.where("is_valid"), batch)

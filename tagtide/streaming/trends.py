@@ -89,17 +89,14 @@ class HourlyTrend:
 def closed_hours(statuses: DataFrame, sink: Sink, settings: StreamSettings, wait: str = "6 hours") -> Job:
     """Append each hashtag's posts per hour of writing, once the feed has moved `wait` past that hour.
 
-    This is the trend for endless runs: a watermark frees both the known post ids and the counts.
-    The price is that posts later than `wait` are dropped; `operators.offsets.lateness` tells how many.
+    A post counts once under every hashtag that any of its versions has. This is the trend for endless
+    runs: a watermark frees both the known post ids and the counts. The price is that posts for a
+    closed hour go uncounted; `operators.offsets.lateness` helps to choose the `wait`.
     """
-    posts = (
-        dated(statuses)
-        .select("id", "created_at", distinct_hashtags())
-        .withWatermark("created_at", wait)
-        .transform(by_hashtag)
-        .dropDuplicatesWithinWatermark(["id", "hashtag"])
-    )
-    counts = posts.groupBy(F.window("created_at", "1 hour"), "hashtag").agg(F.count("*").alias("posts"))
+    deliveries = dated(statuses).select("id", "created_at", distinct_hashtags()).withWatermark("created_at", wait)
+    # Repeats are folded by grouping, which unlike `dropDuplicates` begins before the shuffle.
+    posts = by_hashtag(deliveries).groupBy(F.window("created_at", "1 hour"), "hashtag", "id").count()
+    counts = posts.groupBy("window", "hashtag").agg(F.count("*").alias("posts"))
     return append_to(sink, counts.select(F.col("window.start").alias("window_start"), "hashtag", "posts"), settings)
 
 

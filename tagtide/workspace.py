@@ -63,6 +63,11 @@ def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return checkpoint_with(rows, F.count("*"))
 
 
+def consume(rows: DataFrame) -> None:
+    """Compute rows that are not needed. A stream's state advances only when its whole output is read."""
+    rows.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached while several writes use them. Blocks of a lost executor are recomputed."""

@@ -5,6 +5,8 @@ import pytest
 
 from tagtide.operators.joins import BROADCAST_ROWS_SETTING
 from tagtide.session import build_session, session_defaults
+from tests.odd_feed import OddFeed
+from tests.rows import write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -35,3 +37,28 @@ def no_broadcast(spark):
     """Makes every table count as too large to broadcast."""
     with session_defaults(spark, {BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd_tables() -> dict[str, list[dict]]:
+    return OddFeed().tables()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory, odd_tables) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), lexicon=[])
+
+
+@pytest.fixture(scope="session")
+def typical_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
