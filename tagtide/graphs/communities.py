@@ -14,9 +14,9 @@ from tagtide.workspace import checkpoint, checkpoint_with, scratch_table
 def hashtag_communities(graph: Cooccurrence, sweeps: int = 6) -> DataFrame:
     """Every hashtag with its `posts`, its `community`, named after the most used member, and that one's size.
 
-    Hashtags that share at least 2 posts with another are grouped by raising modularity, as in the
-    local moving phase of Blondel et al. (2008). Modularity discounts the links that a popular hashtag
-    has by chance, so it cannot glue everything together. Rarer hashtags then follow their posts.
+    A link weighs only the posts that two hashtags share beyond chance, so a popular one cannot glue
+    everything together. Linked hashtags are grouped by raising modularity, as in the local moving
+    phase of Blondel et al. (2008). The others, mostly rare ones, then follow their posts.
     """
     placed = checkpoint(_place_the_rest(graph, _group_by_modularity(graph, sweeps)))
     names = placed.groupBy("label").agg(F.min_by("hashtag", F.struct(-F.col("posts"), "hashtag")).alias("community"))
@@ -24,8 +24,14 @@ def hashtag_communities(graph: Cooccurrence, sweeps: int = 6) -> DataFrame:
     return with_group_size(named, "community", graph.hashtag_count)
 
 
+def _pairs_beyond_chance(graph: Cooccurrence) -> DataFrame:
+    by_chance = F.col("a_posts") * (F.col("b_posts") / graph.tagged_posts)
+    excess = F.round(F.col("together") - by_chance).cast("long")
+    return graph.with_posts_of(graph.pairs(), "a", "b").withColumn("together", excess).where(F.col("together") > 0)
+
+
 def _group_by_modularity(graph: Cooccurrence, sweeps: int) -> DataFrame:
-    links, total = checkpoint_with(both_ways(graph.pairs(), "together"), F.sum("together"))
+    links, total = checkpoint_with(both_ways(_pairs_beyond_chance(graph), "together"), F.sum("together"))
     outgoing = SkewedRows(links, ["hashtag"], graph.hashtag_count)
     members = links.groupBy("hashtag").agg(F.sum("together").alias("degree")).withColumn("label", F.col("hashtag"))
     for sweep in range(1, sweeps + 1):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tagtide import schemas
 from tagtide.functions.times import parse_record_time
@@ -17,7 +17,7 @@ REQUIRED_FIELDS = ("user", "content", "hashtag", "timestamp")
 # The v1 field that holds what each v2 field does.
 _V1_FIELD_FOR = {"user": "account_acct", "content": "content_text", "hashtags": "tags", "timestamp": "created_at"}
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "suspect"}
 
 
 def arrival_order() -> Column:
@@ -37,11 +37,13 @@ def with_record(rows: DataFrame, schema: StructType, source: str = "msg_value")
     """
     # Alone, `from_json` ignores what follows the first value and gives the same nulls for `{}` as for garbage.
     # Inside a frame, the parser reaches the closing field only if the text is well-formed to its end.
-    frame = StructType().add("values", ArrayType(schema)).add("closed", BooleanType())
+    frame = StructType().add("values", ArrayType(schema)).add("closed", "boolean").add("suspect", "string")
     framed = F.concat(F.lit('{"values":['), utf8_text(source), F.lit('],"closed":true}'))
     parsed = with_costly_column(rows, "_frame", F.from_json(framed, frame, _STRICT_JSON))
     is_whole = F.col("_frame.closed") & (F.size("_frame.values") == 1)
-    return parsed.select(*rows.columns, F.when(is_whole, F.get("_frame.values", 0)).alias("record"))
+    # The parser steps over broken syntax in a field as it does over a wrong type. Only such texts are read twice.
+    is_sound = F.col("_frame.suspect").isNull() | F.json_object_keys("_frame.suspect").isNotNull()
+    return parsed.select(*rows.columns, F.when(is_whole & is_sound, F.get("_frame.values", 0)).alias("record"))
 
 
 def decode(messages: DataFrame, schema: StructType) -> DataFrame:

@@ -94,8 +94,10 @@ def closed_hours(statuses: DataFrame, sink: Sink, settings: StreamSettings, wait
     closed hour go uncounted; `operators.offsets.lateness` helps to choose the `wait`.
     """
     deliveries = dated(statuses).select("id", "created_at", distinct_hashtags()).withWatermark("created_at", wait)
+    # A plain explode would have untagged posts filtered out before they could move the watermark.
+    uses = by_hashtag(deliveries, keep_untagged=True).where(F.col("hashtag").isNotNull())
     # Repeats are folded by grouping, which unlike `dropDuplicates` begins before the shuffle.
-    posts = by_hashtag(deliveries).groupBy(F.window("created_at", "1 hour"), "hashtag", "id").count()
+    posts = uses.groupBy(F.window("created_at", "1 hour"), "hashtag", "id").count()
     counts = posts.groupBy("window", "hashtag").agg(F.count("*").alias("posts"))
     return append_to(sink, counts.select(F.col("window.start").alias("window_start"), "hashtag", "posts"), settings)
 

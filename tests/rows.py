@@ -77,7 +77,7 @@ def add_file(folder: Path, name: str, rows: list[dict]) -> str:
     table.mkdir(parents=True, exist_ok=True)
     unfinished = table / "_unfinished"
     pq.write_table(arrow_table(name, rows), unfinished)
-    unfinished.rename(table / f"part-{len(list(table.iterdir()))}.parquet")
+    unfinished.rename(table / f"part-{len(list(table.glob('part-*')))}.parquet")
     return str(table)
 
 

@@ -2,7 +2,7 @@
 
 import json
 
-from hypothesis import given, settings
+from hypothesis import Phase, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -41,7 +41,8 @@ def topic_of(spark, values):
     return frame(spark, "raw_messages", [message(*numbered) for numbered in enumerate(values)])
 
 
-@settings(max_examples=15, deadline=None, derandomize=True)
+@settings(max_examples=15, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate])
+@example([b'{"user":{ {}}', b'{"hashtags":["a" "b"]}', b'{"user":"a"} x', b'{},{}', b'{"hashtags":5}'])
 @given(st.lists(damaged(), min_size=30, max_size=60))
 def test_exactly_the_well_formed_objects_are_read(spark, values):
     records = with_record(topic_of(spark, values), schemas.V2_RECORD)
