@@ -112,5 +112,6 @@ def label_counts(label: Column) -> list[Column]:
 
 def report_line(account: Column, text_preview: Column, label: Column, score: Column) -> Column:
     """One line of the sentiment report, such as `ann@host.example | Lovely day... | positive (0.50)`."""
-    line = F.format_string("%s | %s | %s (%.2f)", F.coalesce(account, F.lit("unknown")), text_preview, label, score)
+    author = F.coalesce(account, F.lit("unknown"))
+    line = F.format_string("%s | %s | %s (%s)", author, text_preview, label, F.format_number(score, 2))
     return F.regexp_replace(line, r"\R", " ")

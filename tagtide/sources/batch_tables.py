@@ -52,7 +52,7 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; empty before the first batch."""
-        if self.next_batch() == 0:
+        if not Location(self.spark, self.path).exists():
             return no_rows(self.spark, self.schema)
         return read_table(self.spark, self.path, self.schema)
 

@@ -19,6 +19,10 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def is_mounted(self) -> bool:
+        """Whether the operating system provides the location, as opposed to HDFS or an object store."""
+        return self._system.getUri().getScheme() == "file"
+
     def names(self) -> list[str]:
         """What the folder holds; nothing if it does not exist."""
         if not self.exists():

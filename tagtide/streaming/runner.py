@@ -23,6 +23,12 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# In a mounted folder a plain rename is atomic, whereas Spark's default way starts several processes for each.
+_MOUNTED_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -96,9 +102,15 @@ def _start(spark: SparkSession, writer: DataStreamWriter, settings: StreamSettin
         for output in outputs:
             if Location(spark, output).names():
                 raise ValueError(f"{output} was written under another checkpoint than {settings.checkpoint}.")
+    trigger = {"availableNow": True} if settings.drain else {"processingTime": settings.interval}
+    with session_defaults(spark, _stream_defaults(spark, settings.checkpoint)):
+        return Job((writer.option("checkpointLocation", settings.checkpoint).trigger(**trigger).start(),))
+
+
+def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     defaults = dict(_STATE_DEFAULTS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    trigger = {"availableNow": True} if settings.drain else {"processingTime": settings.interval}
-    with session_defaults(spark, defaults):
-        return Job((writer.option("checkpointLocation", settings.checkpoint).trigger(**trigger).start(),))
+    if Location(spark, checkpoint).is_mounted():
+        defaults |= _MOUNTED_FOLDER_DEFAULTS
+    return defaults

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.session import is_local
+from tagtide.session import is_local, session_defaults
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -71,7 +71,9 @@ def consume(rows: DataFrame) -> None:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached while several writes use them. Blocks of a lost executor are recomputed."""
-    rows.persist()
+    # Otherwise a small batch would keep all its shuffle partitions, and be written as that many files.
+    with session_defaults(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
