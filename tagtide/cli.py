@@ -1,4 +1,4 @@
-"""The command line: one command for each job, `show` for what a job has stored, and `query` for the ready-made queries."""
+"""The command line: a command for each job, `show` for what a job has stored, and `query` for ready-made queries."""
 
 import argparse
 import inspect
@@ -131,7 +131,14 @@ _TABLE_JOBS = {
     "live-counts": (LiveHashtagCounts, Call.statuses, Call.deletes),
     "quick-deletes": (QuickDeletes, Call.statuses, Call.deletes),
 }
-_STORES = {name: job for name, (job, *_) in _TABLE_JOBS.items()} | {"merge-posts": PostStore, "backfill": SentimentBackfill}
+# The jobs whose current result `show` can read.
+_STORES = {
+    "hashtag-path": HashtagPath,
+    "sentiment-path": SentimentPath,
+    **{name: job for name, (job, *_) in _TABLE_JOBS.items()},
+    "merge-posts": PostStore,
+    "backfill": SentimentBackfill,
+}
 
 
 def _table_job(job: type, source: Callable[[Call], DataFrame], *others: Callable[[Call], object]) -> Command:
@@ -202,7 +209,8 @@ def _catch_up(call: Call) -> DataFrame:
 
 
 def _train(call: Call) -> None:
-    train_classifier(read_table(call.spark, call.options.source, schemas.RATED_POST), call.lexicon(), call.options.model)
+    rated_posts = read_table(call.spark, call.options.source, schemas.RATED_POST)
+    train_classifier(rated_posts, call.lexicon(), call.options.model)
 
 
 def _classify(call: Call) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.graphs.cooccurrence import Cooccurrence
-from tagtide.operators.joins import SkewedRows
+from tagtide.operators.joins import skew_safe_join
 from tagtide.workspace import checkpoint_counted, checkpoint_with, scratch_table
 
 
@@ -16,16 +16,11 @@ def hashtag_clusters(graph: Cooccurrence, one_in: int = 10) -> DataFrame:
     either = F.col("a_posts") + F.col("b_posts") - F.col("together")
     links = graph.with_posts_of(graph.pairs(), "a", "b").where(F.col("together") * one_in >= either)
     roots = least_reachable(links.select(F.col("b").alias("high"), F.col("a").alias("low")))
-    clusters = graph.hashtags.join(roots.toDF("hashtag", "root"), "hashtag", "left")
-    return with_group_size(
-        clusters.select("hashtag", F.coalesce("root", "hashtag").alias("cluster")), "cluster", graph.hashtag_count
-    )
-
-
-def with_group_size(members: DataFrame, group: str, at_most: int) -> DataFrame:
-    """Add `<group>_size`, the number of rows in each of `at_most` groups, of which one may hold most rows."""
-    sizes = members.groupBy(group).agg(F.count("*").alias(f"{group}_size"))
-    return SkewedRows(members, [group], at_most).join(sizes).select(*members.columns, f"{group}_size")
+    rooted = graph.hashtags.join(roots.toDF("hashtag", "root"), "hashtag", "left")
+    members = rooted.select("hashtag", F.coalesce("root", "hashtag").alias("cluster"))
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
+    sized = skew_safe_join(members, sizes, ["cluster"], at_most=graph.hashtag_count)
+    return sized.select("hashtag", "cluster", "cluster_size")
 
 
 def least_reachable(links: DataFrame) -> DataFrame:
@@ -37,24 +32,29 @@ def least_reachable(links: DataFrame) -> DataFrame:
     links, link_count = checkpoint_counted(links)
     changes = link_count
     while changes:
-        # Large star: a link moves on from its low end to that node's least neighbour.
-        shortened = (
-            SkewedRows(links, ["low"], link_count)
-            .join(_least_neighbours(links).withColumnRenamed("high", "low"), "left")
-            .select("high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("changed"))
-        )
-        # Small star: a node keeps its least neighbour and hands its other lower neighbours over to that one.
-        handed_over = F.col("low") != F.col("least")
-        starred = (
-            SkewedRows(shortened, ["high"], link_count)
-            .join(_least_neighbours(shortened))
-            .groupBy(F.when(handed_over, F.col("low")).otherwise(F.col("high")), "least")
-            .agg(F.bool_or(F.col("changed") | handed_over))
-            .toDF("high", "low", "changed")
-        )
+        starred = _small_star(_large_star(links, link_count), link_count)
         links, changes = checkpoint_with(starred, F.count_if("changed"), keep=scratch_table)
     return links.select("high", "low")
 
 
+def _large_star(links: DataFrame, at_most: int) -> DataFrame:
+    """Each link moves on from its low end to that node's least neighbour."""
+    onward = _least_neighbours(links).withColumnRenamed("high", "low")
+    return skew_safe_join(links, onward, ["low"], "left", at_most).select(
+        "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("changed")
+    )
+
+
+def _small_star(links: DataFrame, at_most: int) -> DataFrame:
+    """Each node keeps its least neighbour and hands its other lower neighbours over to that one."""
+    handed_over = F.col("low") != F.col("least")
+    return (
+        skew_safe_join(links, _least_neighbours(links), ["high"], at_most=at_most)
+        .groupBy(F.when(handed_over, F.col("low")).otherwise(F.col("high")), "least")
+        .agg(F.bool_or(F.col("changed") | handed_over))
+        .toDF("high", "low", "changed")
+    )
+
+
 def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("least"))

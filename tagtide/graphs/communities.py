@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.graphs.clusters import with_group_size
 from tagtide.graphs.cooccurrence import Cooccurrence, both_ways
-from tagtide.operators.joins import SkewedRows
+from tagtide.operators.joins import SkewedRows, skew_safe_join
 from tagtide.operators.posts import by_hashtag
 from tagtide.operators.ranking import keep_first
 from tagtide.workspace import checkpoint, checkpoint_with, scratch_table
@@ -19,9 +18,12 @@ def hashtag_communities(graph: Cooccurrence, sweeps: int = 6) -> DataFrame:
     phase of Blondel et al. (2008). The others, mostly rare ones, then follow their posts.
     """
     placed = checkpoint(_place_the_rest(graph, _group_by_modularity(graph, sweeps)))
-    names = placed.groupBy("label").agg(F.min_by("hashtag", F.struct(-F.col("posts"), "hashtag")).alias("community"))
-    named = SkewedRows(placed, ["label"], graph.hashtag_count).join(names).select("hashtag", "posts", "community")
-    return with_group_size(named, "community", graph.hashtag_count)
+    communities = placed.groupBy("label").agg(
+        F.min_by("hashtag", F.struct(-F.col("posts"), "hashtag")).alias("community"),
+        F.count("*").alias("community_size"),
+    )
+    named = skew_safe_join(placed, communities, ["label"], at_most=graph.hashtag_count)
+    return named.select("hashtag", "posts", "community", "community_size")
 
 
 def _pairs_beyond_chance(graph: Cooccurrence) -> DataFrame:
@@ -32,7 +34,7 @@ def _pairs_beyond_chance(graph: Cooccurrence) -> DataFrame:
 
 def _group_by_modularity(graph: Cooccurrence, sweeps: int) -> DataFrame:
     links, total = checkpoint_with(both_ways(_pairs_beyond_chance(graph), "together"), F.sum("together"))
-    outgoing = SkewedRows(links, ["hashtag"], graph.hashtag_count)
+    outgoing = SkewedRows(links, ["hashtag"])
     members = links.groupBy("hashtag").agg(F.sum("together").alias("degree")).withColumn("label", F.col("hashtag"))
     for sweep in range(1, sweeps + 1):
         # All hashtags move at once, so two of them could swap places for ever. In two sweeps
@@ -48,14 +50,15 @@ def _group_by_modularity(graph: Cooccurrence, sweeps: int) -> DataFrame:
 def _move(members: DataFrame, outgoing: SkewedRows, at_most: int, total: int | None, is_free: bool) -> DataFrame:
     """Put each hashtag into the group, its own or a neighbour's, where it adds most to modularity."""
     volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
-    current = SkewedRows(members, ["label"], at_most).join(volumes).select("hashtag", "degree", "label", "volume")
+    current = skew_safe_join(members.select("label", "hashtag", "degree"), volumes, ["label"], at_most=at_most)
     offers = (
         current.select("hashtag", "label", "volume", F.lit(0).alias("together"))
-        .union(outgoing.join(current).select("related", "label", "volume", "together"))
+        .union(outgoing.join(current, at_most).select("related", "label", "volume", "together"))
         .groupBy("hashtag", "label", "volume")
         .agg(F.sum("together").alias("together"))
     )
-    choices = SkewedRows(offers, ["hashtag"], at_most).join(current.toDF("hashtag", "degree", "home", "home_volume"))
+    homes = current.withColumnsRenamed({"label": "home", "volume": "home_volume"})
+    choices = skew_safe_join(offers, homes, ["hashtag"], at_most=at_most)
     moved = F.col("label") != F.col("home")
     if not is_free:
         extra_volume = F.col("volume") - F.col("home_volume")
@@ -71,7 +74,7 @@ def _place_the_rest(graph: Cooccurrence, grouped: DataFrame) -> DataFrame:
 
     A post without any grouped hashtag founds a group of its own.
     """
-    members = SkewedRows(by_hashtag(graph.sets), ["hashtag"], graph.hashtag_count).join(grouped, "left")
+    members = skew_safe_join(by_hashtag(graph.sets), grouped, ["hashtag"], "left", graph.hashtag_count)
     votes = members.groupBy("set_id", F.coalesce("label", "hashtag").alias("leaning")).agg(F.count("label").alias("n"))
     leanings = keep_first(votes, ["set_id"], F.struct(-F.col("n"), "leaning")).drop("n")
     pulls = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.statuses import distinct_hashtags
-from tagtide.operators.joins import SkewedRows, skew_safe_join
+from tagtide.operators.joins import skew_safe_join
 from tagtide.operators.posts import by_hashtag, current_posts
 from tagtide.operators.ranking import keep_last, top_per_group
 from tagtide.workspace import checkpoint, checkpoint_counted, checkpoint_with
@@ -49,7 +49,7 @@ class Cooccurrence:
     def with_posts_of(self, rows: DataFrame, *columns: str) -> DataFrame:
         """For each named column of hashtags, add `<name>_posts`."""
         for name in columns:
-            rows = SkewedRows(rows, [name], self.hashtag_count).join(self.hashtags.toDF(name, f"{name}_posts"))
+            rows = skew_safe_join(rows, self.hashtags.toDF(name, f"{name}_posts"), [name], at_most=self.hashtag_count)
         return rows
 
     def pairs(self, min_together: int = 2) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.statuses import DEFAULT_HASHTAG, folded
 from tagtide.graphs.cooccurrence import Cooccurrence, both_ways
 from tagtide.operators.joins import SkewedRows, broadcast_if_small
-from tagtide.workspace import checkpoint_counted, checkpoint_with, scratch_table
+from tagtide.workspace import checkpoint, checkpoint_counted, checkpoint_with, scratch_table
 
 
 def hops_from(graph: Cooccurrence, hashtag: str = DEFAULT_HASHTAG) -> DataFrame:
@@ -14,8 +14,7 @@ def hops_from(graph: Cooccurrence, hashtag: str = DEFAULT_HASHTAG) -> DataFrame:
 
     Each reachable hashtag comes with its least number of `hops` and the least neighbour `via` which they go.
     """
-    links, link_count = checkpoint_counted(both_ways(graph.pairs()))
-    outgoing = SkewedRows(links, ["hashtag"], link_count)
+    outgoing = SkewedRows(checkpoint(both_ways(graph.pairs())), ["hashtag"])
     start = graph.sets.where(F.array_contains("hashtags", folded(hashtag))).select(
         folded(hashtag).alias("hashtag"), F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via")
     )
@@ -26,11 +25,11 @@ def hops_from(graph: Cooccurrence, hashtag: str = DEFAULT_HASHTAG) -> DataFrame:
         # Links go both ways, so a neighbour that was reached before lies in one of the last two rings.
         known = broadcast_if_small(ring.unionByName(inner_ring).select("hashtag"), ring_size + inner_size)
         outer = (
-            outgoing.join(ring.select("hashtag"))
+            outgoing.join(ring.select("hashtag"), ring_size)
             .select(F.col("related").alias("hashtag"), F.col("hashtag").alias("via"))
-            .join(known, "hashtag", "anti")
             .groupBy("hashtag")
             .agg(F.lit(hops).alias("hops"), F.min("via").alias("via"))
+            .join(known, "hashtag", "anti")
         )
         inner_ring, inner_size = ring, ring_size
         ring, ring_size = checkpoint_with(outer, F.count("*"), keep=scratch_table)

@@ -33,7 +33,7 @@ def smoothed_polarity(statuses: DataFrame, lexicon: Lexicon, steps: int = 10, pu
         .agg(F.sum("shared").alias("posts"), mean_of_units(F.sum("units"), F.sum("shared")).alias("own"))
     )
     company = sets.select("set_id", "hashtags", "shared", (F.size("hashtags") - 1).alias("others"))
-    members = SkewedRows(by_hashtag(company.where(F.col("others") > 0)), ["hashtag"], hashtag_count)
+    members = SkewedRows(by_hashtag(company.where(F.col("others") > 0)), ["hashtag"])
 
     neighbours_mean = F.sum(F.col("shared") * F.col("others_total")) / F.sum(F.col("shared") * F.col("others"))
     drawn = (F.col("posts") * F.col("own") + pull * neighbours_mean) / (F.col("posts") + pull)
@@ -41,7 +41,7 @@ def smoothed_polarity(statuses: DataFrame, lexicon: Lexicon, steps: int = 10, pu
     values = own.withColumn("value", F.col("own"))
     for _ in range(steps):
         values = checkpoint(
-            members.join(values)
+            members.join(values, hashtag_count)
             .withColumn("others_total", others_total)
             .groupBy("hashtag", "posts", "own")
             .agg(drawn.alias("value"))

@@ -10,6 +10,7 @@ from tagtide.operators.offsets import READER, catch_up_report, pending_messages,
 from tagtide.sources.batch_tables import AppendTable
 
 _STARTS = "reader_group string, msg_partition bigint, start_offset bigint"
+_RUNS = f"{_STARTS}, end_offset bigint, messages bigint, lost bigint, committed_at timestamp"
 
 
 class CatchUp:
@@ -23,9 +24,7 @@ class CatchUp:
         addressed = StructType([*schemas.MESSAGE]).add("reader_group", "string").add("reader", "string")
         self.starts = AppendTable(spark, f"{folder}/starts", _STARTS)
         self.outputs = AppendTable(spark, f"{folder}/outputs", addressed, partition_by=["reader"])
-        self.runs = AppendTable(
-            spark, f"{folder}/runs", f"{_STARTS}, end_offset bigint, messages bigint, lost bigint, committed_at timestamp"
-        )
+        self.runs = AppendTable(spark, f"{folder}/runs", _RUNS)
 
     def run(self, messages: DataFrame, commits: DataFrame) -> DataFrame:
         """Catch up from the readers' own `commits` and those of earlier runs, and report what was found and lost."""

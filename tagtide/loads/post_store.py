@@ -11,7 +11,8 @@ from tagtide.sources.batch_tables import MergedTable
 _SCHEMA = """
     id bigint,
     deleted boolean,
-    version struct<delivery_id: bigint, created_at: timestamp, account_id: bigint, tags: array<string>, content: string>,
+    version struct<
+        delivery_id: bigint, created_at: timestamp, account_id: bigint, tags: array<string>, content: string>,
     first_received_at timestamp,
     loads array<struct<least_delivery: bigint, deliveries: bigint>>
 """

@@ -12,12 +12,12 @@ from tagtide.functions.scores import label_counts, mean_score
 from tagtide.functions.statuses import language
 from tagtide.functions.text import QUICK_TAG, tokens
 from tagtide.functions.times import utc_day
-from tagtide.operators.joins import SkewedRows, skew_safe_join
+from tagtide.operators.joins import skew_safe_join
 from tagtide.operators.lexicon import Lexicon
 from tagtide.operators.posts import current_posts
 from tagtide.operators.ranking import keep_last, top_per_group
 from tagtide.operators.sentiment import score_content
-from tagtide.workspace import checkpoint, checkpoint_counted, scratch_table
+from tagtide.workspace import checkpoint, checkpoint_with, scratch_table
 
 NO_TOPIC = "(none)"
 
@@ -67,30 +67,33 @@ class TopicModel:
 
     def __init__(self, posts: DataFrame, ignored: DataFrame, seeds: int = 1_000, passes: int = 2):
         self._seeds = seeds
-        self._vocabulary, self._word_count = checkpoint_counted(_vocabulary(posts).join(ignored, "w", "anti"))
+        self._vocabulary = checkpoint(_vocabulary(posts).join(ignored, "w", "anti"))
         topics = self._rarest_seed(posts)
         for _ in range(passes):
-            self.keywords = scratch_table(self._find_keywords(posts.select("id", "words").join(topics, "id")))
+            found = self._find_keywords(posts.select("id", "words").join(topics, "id"))
+            self.keywords, self._keyword_count = checkpoint_with(found, F.count("*"), keep=scratch_table)
             topics = self.assign(posts)
 
     def assign(self, posts: DataFrame) -> DataFrame:
         """The `topic` whose keywords weigh most, for each post `id` that has any."""
-        weights = self._uses(posts, self.keywords).groupBy("id", "topic").agg(F.sum("weight").alias("weight"))
+        uses = self._uses(posts, self.keywords, self._keyword_count)
+        weights = uses.groupBy("id", "topic").agg(F.sum("weight").alias("weight"))
         return weights.groupBy("id").agg(F.max(F.struct("weight", "topic"))["topic"].alias("topic"))
 
-    def _uses(self, posts: DataFrame, words: DataFrame) -> DataFrame:
-        return SkewedRows(posts.select("id", F.explode("words").alias("w")), ["w"], self._word_count).join(words)
+    @staticmethod
+    def _uses(posts: DataFrame, words: DataFrame, at_most: int) -> DataFrame:
+        return skew_safe_join(posts.select("id", F.explode("words").alias("w")), words, ["w"], at_most=at_most)
 
     def _rarest_seed(self, posts: DataFrame) -> DataFrame:
         seeds = self._vocabulary.orderBy(F.desc("uses"), "w").limit(self._seeds)
-        return self._uses(posts, seeds).groupBy("id").agg(F.min(F.struct("uses", "w"))["w"].alias("topic"))
+        rarest = F.min(F.struct("uses", "w"))["w"]
+        return self._uses(posts, seeds, self._seeds).groupBy("id").agg(rarest.alias("topic"))
 
     def _find_keywords(self, assigned: DataFrame) -> DataFrame:
         counts = checkpoint(assigned.select("topic", F.explode("words").alias("w")).groupBy("topic", "w").count())
         sizes = counts.groupBy("topic").agg(F.sum("count").alias("topic_words"))
         telling = (
-            SkewedRows(counts.where(F.col("count") >= _MIN_USES), ["topic"], self._seeds)
-            .join(sizes)
+            skew_safe_join(counts.where(F.col("count") >= _MIN_USES), sizes, ["topic"], at_most=self._seeds)
             .join(self._vocabulary, "w")
             .withColumn("expected", F.col("topic_words") * F.col("rate"))
             .where((F.col("count") >= _MIN_LIFT * F.col("expected")) & (_surprise() >= _MIN_SURPRISE))
@@ -103,8 +106,7 @@ class TopicModel:
         # Whole-number weights add up exactly, so a post's topic does not depend on the order of its words.
         weight = F.round(1_000 * F.log(F.col("count") / F.col("expected"))).cast("long")
         merged = (
-            SkewedRows(telling, ["topic"], self._seeds)
-            .join(names)
+            skew_safe_join(telling, names, ["topic"], at_most=self._seeds)
             .groupBy(F.col("name").alias("topic"), "w")
             .agg(F.sum("count").alias("count"), F.sum("expected").alias("expected"))
             .select("w", "topic", weight.alias("weight"), F.round(_surprise(), 6).alias("surprise"))

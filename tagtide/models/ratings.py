@@ -58,11 +58,13 @@ def tune_band(rated_posts: DataFrame, lexicon: Lexicon, widest_percent: int = 50
         (F.sum(F.when(part & is_right, F.col("count")).otherwise(0)) / F.sum(F.when(part, F.col("count")))).alias(name)
         for name, part in {"train_accuracy": ~F.col("held_out"), "test_accuracy": F.col("held_out")}.items()
     ]
-    every_band = rated_posts.sparkSession.range(widest_percent + 1).select(F.col("id").cast("int").alias("band_percent"))
+    bands = F.explode(F.sequence(F.lit(0), F.lit(widest_percent))).alias("band_percent")
+    # Every band gets its row, even without any rated post.
+    every_band = rated_posts.sparkSession.range(1).select(bands)
     # The window sees one row for each band.
     best_first = Window.orderBy(F.desc("train_accuracy"), "band_percent")
     return (
-        histogram.withColumn("band_percent", F.explode(F.sequence(F.lit(0), F.lit(widest_percent))))
+        histogram.select("*", bands)
         .unionByName(every_band, allowMissingColumns=True)
         .groupBy("band_percent")
         .agg(*accuracies)
@@ -87,7 +89,8 @@ def learn_words(rated_posts: DataFrame, entries: DataFrame, min_posts: int = 5)
         .where(F.col("positive_posts") + F.col("negative_posts") >= min_posts)
         .join(entries, "w", "anti")
     )
-    positive_rate, negative_rate = ((F.col(name) + 1) / (totals[name] + 2) for name in ("positive_posts", "negative_posts"))
+    positive_rate = (F.col("positive_posts") + 1) / (totals["positive_posts"] + 2)
+    negative_rate = (F.col("negative_posts") + 1) / (totals["negative_posts"] + 2)
     polarity = F.round((positive_rate - negative_rate) / (positive_rate + negative_rate), MEAN_DECIMALS)
     return words.withColumn("polarity", polarity).withColumns(
         {

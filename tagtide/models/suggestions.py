@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.statuses import distinct_hashtags
 from tagtide.functions.text import prose_words
 from tagtide.functions.times import utc_day
-from tagtide.operators.joins import SkewedRows, skew_safe_join
+from tagtide.operators.joins import skew_safe_join
 from tagtide.operators.posts import by_hashtag, current_posts, dated
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.watchlist import Watchlist
@@ -41,11 +41,11 @@ class HashtagModel:
             examples.groupBy("hashtag").agg(F.count("*").alias("posts"), F.sum(F.size("words")).alias("hashtag_words"))
         )
         uses = examples.select("hashtag", F.explode("words").alias("w")).groupBy("w", "hashtag").count()
-        counted = skew_safe_join(uses, uses.groupBy("w").agg(F.sum("count").alias("word_uses")), ["w"])
+        # The window sees at most one row for each watched hashtag.
+        counted = uses.withColumn("word_uses", F.sum("count").over(Window.partitionBy("w")))
         overall_rate = F.col("word_uses") / sizes.agg(F.sum("hashtag_words")).scalar()
         evidence, evidence_count = checkpoint_counted(
-            SkewedRows(counted, ["hashtag"], watchlist.size)
-            .join(sizes)
+            skew_safe_join(counted, sizes, ["hashtag"], at_most=watchlist.size)
             .withColumn("lift", F.col("count") / F.col("hashtag_words") / overall_rate)
             .where(F.col("lift") >= _MIN_LIFT)
             .select("w", "hashtag", F.log1p(_OWN_WORDS * (F.col("lift") - 1)).alias("weight"))
@@ -56,18 +56,18 @@ class HashtagModel:
 
     def suggest(self, posts: DataFrame, limit: int = 3) -> DataFrame:
         """For each post `id`, the `limit` hashtags that its `words` make likeliest, by `rank`."""
-        words = SkewedRows(posts.select("id", F.explode("words").alias("w")), ["w"], self.evidence_count)
+        words = posts.select("id", F.explode("words").alias("w"))
         # Evidence only ever adds to a prior, so among hashtags without any, only the commonest can make the list.
         commonest = self.priors.orderBy(F.desc("prior"), "hashtag").limit(limit).agg(F.collect_list("hashtag"))
         fallbacks = posts.withColumn("commonest", commonest.scalar()).select("id", F.explode("commonest"), F.lit(0.0))
         candidates = (
-            words.join(self.evidence)
+            skew_safe_join(words, self.evidence, ["w"], at_most=self.evidence_count)
             .select("id", "hashtag", "weight")
             .union(fallbacks)
             .groupBy("id", "hashtag")
             .agg(F.sum("weight").alias("weight"))
         )
-        scored = SkewedRows(candidates, ["hashtag"], self.hashtag_count).join(self.priors)
+        scored = skew_safe_join(candidates, self.priors, ["hashtag"], at_most=self.hashtag_count)
         likeliest = [(F.col("prior") + F.col("weight")).desc(), "hashtag"]
         return top_per_group(scored, ["id"], likeliest, limit).select("id", "rank", "hashtag")
 

@@ -50,12 +50,12 @@ def latest_posts(processed_messages: DataFrame, limit: int = LATEST_ROWS) -> Dat
         .agg(F.count("*").alias("records"), F.min(F.struct(*ARRIVAL)).alias("first"))
     )
     latest = last_overall(uses.groupBy("post").agg(F.min("first").alias("arrival")), "arrival", limit)
-    summaries = (
+    hashtags_csv = comma_list(F.sort_array(F.collect_list("hashtag")))
+    summaries = checkpoint(
         uses.join(broadcast_if_small(latest.select("post", "place", "arrival.*"), limit), "post")
         .groupBy("place", *POSITION)
-        .agg(comma_list(F.sort_array(F.collect_list("hashtag"))).alias("hashtags_csv"), F.sum("records").alias("records"))
+        .agg(hashtags_csv.alias("hashtags_csv"), F.sum("records").alias("records"))
     )
-    summaries = checkpoint(summaries)
     positions = broadcast_if_small(summaries.select(*POSITION), limit)
     texts = processed_records(processed_messages.join(positions, list(POSITION), "semi"))
     return texts.join(summaries, list(POSITION)).select("place", *identity, "hashtags_csv", "records")

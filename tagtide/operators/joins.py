@@ -1,6 +1,7 @@
 """Joins that hold up when one key has a large share of all rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,47 +17,49 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark rows for broadcast if their number, or a bound on it, is within the limit."""
-    return F.broadcast(rows) if row_count <= broadcast_limit(rows.sparkSession) else rows
+def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
+    """Mark rows for broadcast if `at_most`, their number or a bound on it, is within the limit."""
+    return F.broadcast(rows) if at_most <= broadcast_limit(rows.sparkSession) else rows
+
+
+def skew_safe_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", at_most: int | None = None
+) -> DataFrame:
+    """A single `SkewedRows.join`. Unless the caller knows that it has `at_most` so many rows, `other` is counted."""
+    if at_most is None:
+        other, at_most = checkpoint_counted(other)
+    return SkewedRows(rows, keys).join(other, at_most, how)
 
 
 class SkewedRows:
-    """Rows with possibly hot keys, prepared for joins with tables of at most `other_rows` rows.
+    """Rows with possibly hot keys, to be joined with tables that have few rows for each key.
 
     A table within the broadcast limit is sent to every executor. Beyond it, the commonest keys are
     salted: each is split over as many partitions as its share of the rows calls for, and only their
-    partners in the other table are copied. Iterations prepare once and join many times.
+    partners in the other table are copied. A loop keeps one instance, so that keys are counted once.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], other_rows: int):
-        self._keys = list(keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
-        self._hot_keys = None
-        if other_rows > broadcast_limit(rows.sparkSession):
-            self._hot_keys = _hot_keys(rows, self._keys)
-            salt = F.when(F.col("_salts") > 1, F.pmod(F.xxhash64(*rows.columns), "_salts")).otherwise(0)
-            self._rows = rows.join(self._hot_keys, self._keys, "left").select(*rows.columns, salt.alias("_salt"))
-
-    def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join on the keys. `other` must have few rows for each key."""
-        if self._hot_keys is None:
-            return self._rows.join(F.broadcast(other), self._keys, how)
-        salts = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
-        copies = other.join(self._hot_keys, self._keys, "left").select(*other.columns, salts.alias("_salt"))
-        return self._rows.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with more rows than an average partition. There are fewer such keys than partitions."""
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    salts = F.ceil(F.col("_rows") / counts.agg(F.sum("_rows")).scalar() * partitions)
-    return F.broadcast(checkpoint(counts.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1)))
-
+        self._keys = list(keys)
 
-def skew_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows with possibly hot keys to a table of unknown size that has few rows for each key."""
-    other, other_rows = checkpoint_counted(other)
-    return SkewedRows(rows, keys, other_rows).join(other, how)
+    def join(self, other: DataFrame, at_most: int, how: str = "inner") -> DataFrame:
+        """An inner or left join on the keys, with a table of `at_most` so many rows."""
+        if at_most <= broadcast_limit(self._rows.sparkSession):
+            return self._rows.join(F.broadcast(other), self._keys, how)
+        rows, hot_keys = self._rows_and_hot_keys
+        salt = F.when(F.col("_salts") > 1, F.pmod(F.xxhash64(*rows.columns), "_salts")).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
+        salted = rows.join(hot_keys, self._keys, "left").select(*rows.columns, salt.alias("_salt"))
+        copies = other.join(hot_keys, self._keys, "left").select(*other.columns, every_salt.alias("_salt"))
+        return salted.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+
+    @cached_property
+    def _rows_and_hot_keys(self) -> tuple[DataFrame, DataFrame]:
+        """A hot key has more rows than an average partition, so there are fewer hot keys than partitions."""
+        spark = self._rows.sparkSession
+        partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        rows, row_count = checkpoint_counted(self._rows)
+        salts = F.ceil(F.count("*") / row_count * partitions)
+        hot_keys = rows.groupBy(*self._keys).agg(salts.alias("_salts")).where(F.col("_salts") > 1)
+        return rows, F.broadcast(checkpoint(hot_keys))

@@ -50,10 +50,9 @@ def sentiment_report(raw_messages: DataFrame, lexicon: Lexicon, scorer: str = "m
         scored = with_fallback_scores(scored).withColumns(
             {"polarity": F.col("compound"), "subjectivity": F.col("neutral_share"), "label": F.col("compound_label")}
         )
-    text_preview = preview("content_text", REPORT_PREVIEW)
-    line = scores.report_line(F.col("account_acct"), text_preview, F.col("label"), F.col("polarity"))
-    return scored.select(
-        *POSITION, "account_acct", text_preview.alias("preview"), "polarity", "subjectivity", "label", line.alias("line")
+    line = scores.report_line(F.col("account_acct"), F.col("preview"), F.col("label"), F.col("polarity"))
+    return scored.withColumn("preview", preview("content_text", REPORT_PREVIEW)).select(
+        *POSITION, "account_acct", "preview", "polarity", "subjectivity", "label", line.alias("line")
     )
 
 

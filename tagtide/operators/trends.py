@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.scores import MEAN_DECIMALS
 from tagtide.functions.statuses import distinct_hashtags, has_tags, is_reblog
 from tagtide.functions.times import HOUR, utc_day, utc_hour, utc_week
-from tagtide.operators.joins import SkewedRows
+from tagtide.operators.joins import skew_safe_join
 from tagtide.operators.posts import by_hashtag, current_posts, dated, hashtag_uses
 from tagtide.operators.ranking import top_per_group
 from tagtide.workspace import checkpoint, checkpoint_counted, checkpoint_with
@@ -53,8 +53,7 @@ def daily_chart(statuses: DataFrame, limit: int = 10) -> DataFrame:
     rivals = yesterday.toDF("day", "rival", "rival_posts")
     lead = F.col("rival_posts") - F.col("previous_posts")
     previous_ranks = (
-        SkewedRows(rivals, ["day"], leader_count)
-        .join(leaders)
+        skew_safe_join(rivals, leaders, ["day"], at_most=leader_count)
         .where((lead > 0) | ((lead == 0) & (F.col("rival") <= F.col("hashtag"))))
         .groupBy("day", "rank")
         .agg(F.count("*").cast("int").alias("previous_rank"))

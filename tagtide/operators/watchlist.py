@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.joins import SkewedRows, broadcast_limit
+from tagtide.operators.joins import broadcast_limit, skew_safe_join
 
 _INLINE_LIMIT = 2_000
 
@@ -32,5 +32,5 @@ class Watchlist:
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose `hashtag` is watched."""
         if self._inline is None:
-            return SkewedRows(rows, ["hashtag"], self.size).join(self.hashtags)
+            return skew_safe_join(rows, self.hashtags, ["hashtag"], at_most=self.size)
         return rows.where(F.col("hashtag").isin(self._inline))

@@ -73,7 +73,7 @@ def hashtag_dashboard_end_to_end(spark: SparkSession, data_dir: str) -> DataFram
     """The top ten after the feed has passed through the raw and the processed topic."""
     path = HashtagPath(spark, new_folder(spark, "hashtag-path"))
     path.start(DataFolder(spark, data_dir).stream("statuses", spread=True), drain=True).wait()
-    return path.top_hashtags.current()
+    return path.current()
 
 
 def sentiment_dashboard_end_to_end(spark: SparkSession, data_dir: str, hashtag: str = DEFAULT_HASHTAG) -> DataFrame:
@@ -81,4 +81,4 @@ def sentiment_dashboard_end_to_end(spark: SparkSession, data_dir: str, hashtag:
     data = DataFolder(spark, data_dir)
     path = SentimentPath(spark, new_folder(spark, "sentiment-path"))
     path.start(data.stream("statuses"), Lexicon(data.read("lexicon")), hashtag, drain=True).wait()
-    return path.label_counts()
+    return path.current()

@@ -76,9 +76,8 @@ def upsert_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, "keyed-records")
     table = KeyedRecords(spark, trial.folder)
     table.start(DataFolder(spark, data_dir).stream("raw_messages"), trial.settings).wait()
-    return table.current().select(
-        "record_key", "versions", "msg_time", "account_acct", "lang", comma_list("tags").alias("tags_csv"), "content_text"
-    )
+    records = table.current().withColumn("tags_csv", comma_list("tags"))
+    return records.select("record_key", "versions", "msg_time", "account_acct", "lang", "tags_csv", "content_text")
 
 
 def hashtag_sentiment_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,9 @@ def starter_lexicon(spark: SparkSession) -> DataFrame:
         for word in words.split()
     ]
     entries += [
-        (word, "intensifier", 0.0, 0.0, factor, 0.0) for factor, words in _INTENSIFIERS.items() for word in words.split()
+        (word, "intensifier", 0.0, 0.0, factor, 0.0)
+        for factor, words in _INTENSIFIERS.items()
+        for word in words.split()
     ]
     entries += [(word, "negation", 0.0, 0.0, 1.0, 0.0) for word in _NEGATIONS.split()]
     return spark.createDataFrame(pa.table(list(zip(*entries)), names=schemas.LEXICON_ENTRY.names))

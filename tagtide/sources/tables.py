@@ -30,9 +30,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
-def stream_table(spark: SparkSession, path: str, schema: StructType, batch_limit: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, path: str, schema: StructType, batch_limit: int | None = None, skip_lost_files: bool = False
+) -> DataFrame:
     """A Parquet file or growing folder as a stream, oldest file first, `batch_limit` files at a time."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, ignoreMissingFiles=skip_lost_files)
     if batch_limit is not None:
         reader = reader.option("maxFilesPerTrigger", batch_limit)
     if Location(spark, path).is_file():

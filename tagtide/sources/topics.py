@@ -52,7 +52,8 @@ class FileTopic:
         return read_table(spark, self.path, schemas.MESSAGE)
 
     def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
-        messages = stream_table(spark, self.path, schemas.MESSAGE, subscription.batch_limit)
+        """As in Kafka, a reader goes on when messages have expired before it got to them."""
+        messages = stream_table(spark, self.path, schemas.MESSAGE, subscription.batch_limit, skip_lost_files=True)
         if subscription.start == "earliest":
             return messages
         ends = AppendTable(spark, f"{subscription.checkpoint}/skipped", "msg_partition bigint, last_skipped bigint")

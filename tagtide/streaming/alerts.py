@@ -34,9 +34,8 @@ class NegativeSurges:
         )
 
     def start(self, statuses: DataFrame, lexicon: Lexicon, watchlist: Watchlist, settings: StreamSettings) -> Job:
-        deliveries = statuses.select(
-            "id", "delivery_id", "received_at", utc_hour("created_at").alias("window_start"), distinct_hashtags(), "content"
-        )
+        window_start = utc_hour("created_at").alias("window_start")
+        deliveries = statuses.select("id", "delivery_id", "received_at", window_start, distinct_hashtags(), "content")
         # Every delivery has to be counted as seen, but only those that could raise an alert bring their text.
         may_alert = F.col("window_start").isNotNull() & watchlist.may_match(F.col("hashtags"))
 

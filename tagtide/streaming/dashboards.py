@@ -60,25 +60,27 @@ class LatestRows:
 
 
 class SentimentChart:
-    """Running counts of the raw topic's messages by the sign of their polarity, and a preview of the latest."""
+    """Running counts of the raw topic's messages by the sign of their polarity, and a preview of the latest.
+
+    The three published rows are all the state there is, so each batch is simply added to them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.labels = SnapshotTable(
             spark,
             f"{folder}/labels",
-            "label string, count bigint, latest struct<arrival: array<bigint>, preview: string>",
-            lambda rows: keep_last(rows, ["label"], "count"),
+            "label string, count bigint, arrival array<bigint>, preview string",
+            lambda rows: keep_last(rows, ["label"], "arrival", count=F.sum("count")),
         )
 
     def start(
         self, raw_messages: DataFrame, lexicon: Lexicon, settings: StreamSettings, read_v1_text: bool = False
     ) -> Job:
-        latest = F.max(F.struct(arrival_order().alias("arrival"), "preview"))
         labelled = chart_labels(raw_messages, lexicon, read_v1_text)
-        counts = labelled.groupBy("label").agg(F.count("*").alias("count"), latest.alias("latest"))
-        return for_each_batch(counts, self.labels.commit, [self.labels], settings, "update")
+        ones = labelled.select("label", F.lit(1).alias("count"), arrival_order().alias("arrival"), "preview")
+        return for_each_batch(ones, self.labels.merge_in, [self.labels], settings)
 
     def current(self) -> DataFrame:
         # The window sees one row for each of the three labels.
-        latest = F.max("latest").over(Window.partitionBy())
-        return self.labels.read().select("label", "count", latest["preview"].alias("latest_preview"))
+        latest = F.max_by("preview", "arrival").over(Window.partitionBy())
+        return self.labels.read().select("label", "count", latest.alias("latest_preview"))

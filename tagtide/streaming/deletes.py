@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.statuses import distinct_hashtags
 from tagtide.functions.times import HOUR, MINUTE, SECOND, micros_between
-from tagtide.operators.joins import SkewedRows
+from tagtide.operators.joins import skew_safe_join
 from tagtide.operators.posts import by_hashtag
 from tagtide.operators.ranking import keep_first, keep_last
 from tagtide.sources.batch_tables import MergedTable, summed
@@ -96,9 +96,9 @@ class QuickDeletes:
             self.notices.merge_in(events.where(is_notice).select("id", "deleted_at"), batch)
             notices = self.notices.lookup(events.select("id").distinct(), through=batch)
             with cached(notices.select("id").distinct()) as noticed:
+                posts = self.posts.lookup(noticed, through=batch)
                 verdicts = (
-                    SkewedRows(notices, ["id"], noticed.count())
-                    .join(self.posts.lookup(noticed, through=batch))
+                    skew_safe_join(notices, posts, ["id"], at_most=noticed.count())
                     .groupBy("id", "account_id", "received_at")
                     .agg(F.min(F.when(matches, F.col("deleted_at"))).alias("deleted_at"))
                 )

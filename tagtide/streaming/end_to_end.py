@@ -89,6 +89,10 @@ class HashtagPath:
         ]
         return _start_in_order(steps, drain)
 
+    def current(self) -> DataFrame:
+        """The top hashtags."""
+        return self.top_hashtags.current()
+
 
 class SentimentPath:
     """Tracked hashtag → raw topic → the sentiment report and, read separately, the label chart."""
@@ -125,9 +129,10 @@ class SentimentPath:
         ]
         return _start_in_order(steps, drain)
 
-    def label_counts(self) -> DataFrame:
+    def current(self) -> DataFrame:
         """For each of the three labels, how many records the report and the chart have given it."""
         labels = self._spark.range(1).select(F.explode(F.lit(list(LABELS))).alias("label"))
-        reported = self.report.read(self._spark, "label string").groupBy("label").agg(F.count("*").alias("report_count"))
+        report = self.report.read(self._spark, "label string")
+        reported = report.groupBy("label").agg(F.count("*").alias("report_count"))
         charted = self.chart.labels.read().select("label", F.col("count").alias("chart_count"))
         return labels.join(reported, "label", "left").join(charted, "label", "left").fillna(0)

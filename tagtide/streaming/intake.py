@@ -71,8 +71,9 @@ class RawQuarantine:
     """Splits the raw topic into `clean`, itself a file topic, and `quarantine`, with original bytes and a reason."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        with_reason = StructType([*schemas.MESSAGE]).add("reason", "string")
         self.clean = AppendTable(spark, f"{folder}/clean", schemas.MESSAGE)
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", StructType([*schemas.MESSAGE]).add("reason", "string"))
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", with_reason)
 
     def start(self, raw_messages: DataFrame, settings: StreamSettings) -> Job:
         return for_each_batch(with_fault(raw_messages), self._split, [self.clean, self.quarantine], settings)

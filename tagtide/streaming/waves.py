@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.statuses import distinct_hashtags
 from tagtide.functions.times import MINUTE, floor_time, micros_between, shifted
-from tagtide.operators.joins import SkewedRows, skew_safe_join
+from tagtide.operators.joins import skew_safe_join
 from tagtide.operators.posts import by_hashtag, dated
 from tagtide.sources.batch_tables import MergedTable, summed
 from tagtide.streaming.first_seen import for_each_new
@@ -61,17 +61,24 @@ class HashtagWaves:
 
     def _redo_waves_near(self, fresh: DataFrame, batch: int) -> None:
         with cached(_spans(fresh.select("hashtag", "first_at", "last_at"))) as spans:
-            touched = spans.count()
-            reach_back = shifted(F.min("since"), -self._gap)
-            stored = self.waves.read(batch - 1, lambda rows: rows.where(F.col("wave_end") >= spans.agg(reach_back).scalar()))
-            is_near = F.greatest(micros_between("wave_end", "since"), micros_between("until", "wave_start")) <= self._gap
-            with cached(SkewedRows(stored, ["hashtag"], touched).join(spans).where(is_near).select(*_WAVE)) as stale:
-                redone = _spans(spans.union(stale.select("hashtag", "wave_start", "wave_end")))
-                first_slot = redone.agg(floor_time(F.min("since"), self._gap)).scalar()
-                recent = self.activity.read(batch, lambda rows: rows.where(F.col("slot") >= first_slot))
-                activity = SkewedRows(recent, ["hashtag"], touched).join(redone)
-                waves = self._chain(activity.where(F.col("first_at").between(F.col("since"), F.col("until"))))
-                self.waves.merge_in(waves.unionByName(stale.withColumn("weight", F.lit(-1))), batch)
+            hashtag_count = spans.count()
+            with cached(self._waves_near(spans, hashtag_count, through=batch - 1)) as stale:
+                widened = _spans(spans.union(stale.select("hashtag", "wave_start", "wave_end")))
+                redone = self._chain(self._activity_within(widened, hashtag_count, through=batch))
+                self.waves.merge_in(redone.unionByName(stale.withColumn("weight", F.lit(-1))), batch)
+
+    def _waves_near(self, spans: DataFrame, span_count: int, through: int) -> DataFrame:
+        earliest_end = spans.agg(shifted(F.min("since"), -self._gap)).scalar()
+        recent = self.waves.read(through, lambda waves: waves.where(F.col("wave_end") >= earliest_end))
+        distance = F.greatest(micros_between("wave_end", "since"), micros_between("until", "wave_start"))
+        candidates = skew_safe_join(recent, spans, ["hashtag"], at_most=span_count)
+        return candidates.where(distance <= self._gap).select(*_WAVE)
+
+    def _activity_within(self, spans: DataFrame, span_count: int, through: int) -> DataFrame:
+        first_slot = spans.agg(floor_time(F.min("since"), self._gap)).scalar()
+        recent = self.activity.read(through, lambda activity: activity.where(F.col("slot") >= first_slot))
+        candidates = skew_safe_join(recent, spans, ["hashtag"], at_most=span_count)
+        return candidates.where(F.col("first_at").between(F.col("since"), F.col("until")))
 
     def _chain(self, activity: DataFrame) -> DataFrame:
         by_slot = Window.partitionBy("hashtag").orderBy("slot")

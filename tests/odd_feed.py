@@ -88,7 +88,10 @@ class OddFeed:
     def _status(self, place: int) -> dict:
         author, written = self._one_of(0, self._random.randrange(25)), self._time()
         account = {"username": self._mostly("ann"), "acct": self._mostly(f"a{author}"), "display_name": f"Ann {place}"}
-        reblog = {"id": self._mostly(self._random.randrange(14)), "acct": self._mostly(f"a{self._random.randrange(30)}")}
+        reblog = {
+            "id": self._mostly(self._random.randrange(14)),
+            "acct": self._mostly(f"a{self._random.randrange(30)}"),
+        }
         return {
             "delivery_id": place**3 - 1_000,
             "received_at": self._one_of(written, written.replace(hour=2, minute=0), self._time()),
@@ -120,11 +123,14 @@ class OddFeed:
             "account": self._mostly({"id": "3", "acct": "ann", "bot": True}, "ann", {}, []),
             "reblog": self._one_of(None, {"id": "4", "acct": "bob"}, {}, "yes", [{}]),
             "sensitive": self._mostly(True, False, "true", 1),
-            "tags": self._mostly([{"name": name} for name in self._hashtags()], "none", ["bare", None, {"name": "a"}], {}),
+            "tags": self._mostly(
+                [{"name": name} for name in self._hashtags()], "none", ["bare", None, {"name": "a"}], {}
+            ),
             "content": self._content(),
         }
         text = json.dumps(self._without_some(payload))
-        event, text = self._mostly(("update", self._mostly(text, text[:-1], f"[{text}]", "", ":alive"))) or self._one_of(
+        update = ("update", self._mostly(text, text[:-1], f"[{text}]", "", ":alive"))
+        event, text = self._mostly(update) or self._one_of(
             ("delete", str(place)), ("delete", f'"{place}"'), ("delete", "soon"), ("UPDATE", text), (None, text)
         )
         return {"line_id": place, "received_at": self._time(), "event_name": event, "payload": text}

@@ -52,8 +52,9 @@ def test_a_post_with_a_billion_pairs_counts_like_any_other(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(5).sample(range(300), 300)
-    links = [*zip(chain, chain[1:]), *[(2_000, leaf) for leaf in range(1_000, 1_200)], (501, 502), (502, 500), (500, 501)]
-    rows = spark.createDataFrame(pa.table({"high": [max(link) for link in links], "low": [min(link) for link in links]}))
+    star, ring = [(2_000, leaf) for leaf in range(1_000, 1_200)], [(501, 502), (502, 500), (500, 501)]
+    links = [*zip(chain, chain[1:]), *star, *ring]
+    rows = spark.createDataFrame(pa.table({"high": list(map(max, links)), "low": list(map(min, links))}))
     components = [range(300), range(500, 503), [*range(1_000, 1_200), 2_000]]
     assert rows_of(least_reachable(rows)) == [(node, nodes[0]) for nodes in components for node in nodes[1:]]
 
@@ -63,7 +64,7 @@ def breadth_first(statuses, start):
     reached, ring, hops = {start: (0, None)}, [start], 0
     while ring:
         hops += 1
-        found = {other: (hops, via) for via in sorted(ring, reverse=True) for other in linked[via] if other not in reached}
+        found = {other: (hops, via) for via in sorted(ring, reverse=True) for other in linked[via].keys() - reached}
         reached, ring = reached | found, list(found)
     return sorted((hashtag, *way) for hashtag, way in reached.items())
 
@@ -86,8 +87,11 @@ def test_hops_from_a_lone_and_from_an_unused_hashtag(spark):
 
 def test_propagation_equals_the_pairwise_definition(spark, either_join, odd_tables, odd_dir):
     polarity = dict(rows_of(texts.sentiment_score(spark, odd_dir).select("delivery_id", "polarity")))
-    posts, linked = plain.current_posts(odd_tables["statuses"]), plain.neighbours(odd_tables["statuses"], min_together=1)
-    scores = {tag: [polarity[post["delivery_id"]] for post in posts if tag in plain.hashtags_of(post)] for tag in linked}
+    posts = plain.current_posts(odd_tables["statuses"])
+    linked = plain.neighbours(odd_tables["statuses"], min_together=1)
+    scores = {
+        tag: [polarity[post["delivery_id"]] for post in posts if tag in plain.hashtags_of(post)] for tag in linked
+    }
     values = own = {tag: fmean(scores[tag]) for tag in linked}
     for _ in range(10):
         means = {tag: fmean([values[other] for other in near], near.values()) for tag, near in linked.items() if near}
@@ -125,7 +129,8 @@ def test_influence_on_odd_rows(spark, either_join, odd_tables, odd_dir):
 
 
 def test_influence_of_a_hub_reaches_the_loop_at_the_end_of_a_chain(spark):
-    links = [*[(f"fan{n}", "c0") for n in range(60)], *[(f"c{n}", f"c{n + 1}") for n in range(9)], ("c9", "c8"), ("x", "y")]
+    hub, chain = [(f"fan{n}", "c0") for n in range(60)], [(f"c{n}", f"c{n + 1}") for n in range(9)]
+    links = [*hub, *chain, ("c9", "c8"), ("x", "y")]
     statuses = [status(n, account={"acct": one}, reblog={"acct": other}) for n, (one, other) in enumerate(links)]
     assert rows_of(account_influence(frame(spark, "statuses", statuses))) == exact_influence(statuses)
 

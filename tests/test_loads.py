@@ -41,11 +41,13 @@ def commit(reader, next_offset, days):
 
 
 def test_a_second_catch_up_reads_only_what_is_new(spark, tmp_path):
-    commits = frame(spark, "offset_commits", [commit("rewound", 12, 1), commit("rewound", 3, 2), commit("ahead", 11, 90_000)])
+    recorded = [commit("rewound", 12, 1), commit("rewound", 3, 2), commit("ahead", 11, 90_000)]
+    commits = frame(spark, "offset_commits", recorded)
     catch_up = CatchUp(spark, str(tmp_path))
 
     def run(*offsets):
-        return rows_of(catch_up.run(frame(spark, "raw_messages", [message(offset, None) for offset in offsets]), commits))
+        messages = frame(spark, "raw_messages", [message(offset, None) for offset in offsets])
+        return rows_of(catch_up.run(messages, commits))
 
     assert run(10, 12) == [("ahead", 0, 11, 13, 1, 1), ("rewound", 0, 3, 13, 2, 8)]
     assert run(10, 12) == [("ahead", 0, 13, 13, 0, 0), ("rewound", 0, 13, 13, 0, 0)]

@@ -17,7 +17,9 @@ posts = st.fixed_dictionaries(
     {"user": texts, "content": texts, "hashtags": st.none() | st.lists(texts, max_size=3), "timestamp": texts}
 )
 anything = st.recursive(
-    texts | st.booleans() | st.integers(), lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner), max_leaves=4
+    texts | st.booleans() | st.integers(),
+    lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner),
+    max_leaves=4,
 )
 
 
@@ -27,7 +29,8 @@ def damaged(draw) -> bytes:
     data = json.dumps(draw(st.dictionaries(st.sampled_from(["user", "hashtags", "other"]), anything))).encode()
     start = draw(st.integers(0, len(data)))
     end = draw(st.sampled_from([start, start + 1, len(data)]))
-    return data[:start] + draw(st.sampled_from([b"", b" ", b"\xff", *(bytes([byte]) for byte in b'{}[]",:\\x1')])) + data[end:]
+    replacement = draw(st.sampled_from([b"", b" ", b"\xff", *(bytes([byte]) for byte in b'{}[]",:\\x1')]))
+    return data[:start] + replacement + data[end:]
 
 
 def is_object(data: bytes) -> bool:
@@ -60,7 +63,10 @@ def test_posts_survive_decoding_and_encoding(spark, records, keep_nulls):
 
 
 def test_a_field_of_the_wrong_type_spoils_no_other(spark):
-    values = [{"hashtags": {"a": [1]}, "user": 5, "content": {"q": 1}}, {"hashtags": "a", "User": "x", "timestamp": True}]
+    values = [
+        {"hashtags": {"a": [1]}, "user": 5, "content": {"q": 1}},
+        {"hashtags": "a", "User": "x", "timestamp": True},
+    ]
     decoded = decode(topic_of(spark, values), schemas.V2_RECORD).select("msg_offset", *schemas.V2_RECORD.names)
     assert rows_of(decoded) == [(0, "5", '{"q":1}', None, None), (1, None, None, None, "true")]
 

@@ -44,8 +44,9 @@ def test_the_saved_classifier_knows_nothing_of_held_out_posts(spark, tmp_path):
     lexicon, model_path = Lexicon(frame(spark, "lexicon", LEXICON)), str(tmp_path / "model")
     train_classifier(frame(spark, "rated_posts", rated(*training, *misleading)), lexicon, model_path)
 
-    unseen = frame(spark, "statuses", [status(n, content=text) for n, text in enumerate(["zing", "blah", "zing", None])])
-    verdicts = [row[1:] for row in rows_of(classify(unseen, lexicon, model_path).select("id", "predicted", "confidence"))]
+    unseen = [status(n, content=text) for n, text in enumerate(["zing", "blah", "zing", None])]
+    classified = classify(frame(spark, "statuses", unseen), lexicon, model_path)
+    verdicts = [row[1:] for row in rows_of(classified.select("id", "predicted", "confidence"))]
     assert [predicted for predicted, _ in verdicts[:2]] == ["positive", "negative"]
     assert verdicts[2] == verdicts[0] and len(verdicts) == 4
 
@@ -61,7 +62,8 @@ def test_learned_words_extend_the_lexicon(spark):
     posts = frame(spark, "rated_posts", rated(*[("zing good", "positive", False), ("blah", "negative", False)] * 5))
     entries = frame(spark, "lexicon", LEXICON)
     extended = Lexicon(entries.unionByName(learn_words(posts, entries).select(entries.columns)))
-    labels = score_content(frame(spark, "statuses", [status(1, content="zing"), status(2, content="not zing")]), extended)
+    unseen = frame(spark, "statuses", [status(1, content="zing"), status(2, content="not zing")])
+    labels = score_content(unseen, extended)
     assert rows_of(labels.select("id", "label")) == [(1, "positive"), (2, "negative")]
 
 

@@ -49,7 +49,8 @@ def check_restart(spark, odd_tables, odd_dir, tmp_path, monkeypatch):
         for name, rows in odd_tables.items():
             if not (in_order and name == "statuses"):
                 rows = random.Random(1).sample(rows, len(rows))
-            table = add_file(tmp_path / "parts", name, rows[len(rows) * part // PARTS : len(rows) * (part + 1) // PARTS])
+            share = rows[len(rows) * part // PARTS : len(rows) * (part + 1) // PARTS]
+            table = add_file(tmp_path / "parts", name, share)
             os.utime(f"{table}/part-{part}.parquet", (1e9 + part, 1e9 + part))
 
     def check(run, in_order=False):
@@ -156,6 +157,6 @@ def test_sentiment_path(spark, check_restart):
     def run(source, folder):
         path = SentimentPath(spark, folder)
         path.start(source("statuses"), source("lexicon"), drain=True).wait()
-        return [path.raw.read(spark), spark.read.parquet(path.report.path), path.label_counts()]
+        return [path.raw.read(spark), spark.read.parquet(path.report.path), path.current()]
 
     check_restart(run)

@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tagtide.operators.joins import SkewedRows
+from tagtide.operators.joins import skew_safe_join
 from tagtide.operators.offsets import lost_ranges
 from tagtide.operators.running import with_running
 from tagtide.plans.catalog import QUERIES
@@ -46,12 +46,16 @@ def shuffled_columns(plan: str) -> set[str]:
     return set(re.findall(r"(\w+)#\d+", " ".join(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan))))
 
 
-@pytest.mark.parametrize("name", ["sentiment_score", "sentiment_compound", "clean_html", "parse_posts", "unify_payloads"])
+@pytest.mark.parametrize(
+    "name", ["sentiment_score", "sentiment_compound", "clean_html", "parse_posts", "unify_payloads"]
+)
 def test_work_on_single_rows_needs_no_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
 
 
-@pytest.mark.parametrize("name", ["top_hashtags", "payload_mix", "tracked_hashtag_daily_report", "approx_dashboard_delay"])
+@pytest.mark.parametrize(
+    "name", ["top_hashtags", "payload_mix", "tracked_hashtag_daily_report", "approx_dashboard_delay"]
+)
 def test_a_message_is_parsed_once(plan_of, name):
     assert plan_of(name).count("from_json(") == 1
 
@@ -86,7 +90,7 @@ def test_groups_are_trimmed_before_they_are_shuffled(plan_of, name):
 def test_a_hot_key_is_joined_whole_but_not_in_one_task(spark, no_broadcast, small_partitions, how):
     rows = spark.range(4_000).withColumn("key", F.when(F.col("id") > 0, F.least("id", F.lit(400))))
     other = spark.range(100, 500).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    joined = SkewedRows(rows, ["key"], 400).join(other, how)
+    joined = skew_safe_join(rows, other, ["key"], how)
     assert_same_result(joined, rows.join(other, "key", how))
     assert max(count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 2_000
 

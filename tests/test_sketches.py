@@ -40,7 +40,8 @@ def check_leaders(rows, counts):
     total, reported = counts.total(), {hashtag for hashtag, *_ in rows}
     assert {tag for tag in counts if counts[tag] > 0.005 * total} <= reported
     assert reported <= {tag for tag in counts if counts[tag] >= 0.003 * total}
-    assert all(abs(estimate - counts[tag]) <= math.ceil(0.001 * total) and seen == total for tag, estimate, seen in rows)
+    for tag, estimate, seen in rows:
+        assert abs(estimate - counts[tag]) <= math.ceil(0.001 * total) and seen == total
 
 
 def test_leading_hashtags(spark, data_dir):

@@ -114,7 +114,12 @@ def test_both_readers_of_the_sentiment_path_score_the_cleaned_text(spark, odd_ta
 
 
 def test_tagged_posts_without_author_or_time_are_set_aside(spark, arrive, settings, out):
-    rows = [status(1, [None]), status(2, ["a"], account=None), status(3, ["a"], created_at=None), status(4, [], account=None)]
+    rows = [
+        status(1, [None]),
+        status(2, ["a"], account=None),
+        status(3, ["a"], created_at=None),
+        status(4, [], account=None),
+    ]
     topic, set_aside = FileTopic(f"{out}/raw"), FileSink(f"{out}/aside")
     publishers.publish_tagged(arrive("statuses", rows), topic, set_aside, settings).wait()
     assert rows_of(topic.read(spark).select("msg_offset", "msg_key")) == [(1, None)]
@@ -225,7 +230,8 @@ def test_a_late_post_unites_two_waves(spark, arrive, settings, out):
 
 def test_the_third_negative_post_raises_the_only_alert(spark, arrive, settings, out):
     surges = NegativeSurges(spark, out)
-    lexicon, watchlist = Lexicon(frame(spark, "lexicon", LEXICON)), Watchlist(frame(spark, "watchlist", [{"hashtag": "A"}]))
+    lexicon = Lexicon(frame(spark, "lexicon", LEXICON))
+    watchlist = Watchlist(frame(spark, "watchlist", [{"hashtag": "A"}]))
 
     def deliver(*numbers, **fields):
         rows = [status(number, ["a", "b"], content="bad", **fields) for number in numbers]
@@ -295,3 +301,16 @@ def test_starting_at_the_latest_message_skips_only_what_came_before_the_first_ru
 
     assert follow(message(5, b"old")) == []
     assert follow(message(6, b"new"), message(0, b"new", partition=1)) == [(0, 6), (1, 0)]
+
+
+def test_a_reader_goes_on_when_messages_expire_before_it_has_read_them(spark, tmp_path, settings, out):
+    def fail(batch, number):
+        raise RuntimeError("out of luck")
+
+    topic = FileTopic(add_file(tmp_path, "raw_messages", [message(0, b"expired")]))
+    with pytest.raises(StreamingQueryException):
+        for_each_batch(topic.stream(spark, Subscription(settings.checkpoint)), fail, [], settings).wait()
+    add_file(tmp_path, "raw_messages", [message(1, b"kept")])
+    Path(topic.path, "part-0.parquet").unlink()
+    append_to(FileSink(out), topic.stream(spark, Subscription(settings.checkpoint)), settings).wait()
+    assert rows_of(FileSink(out).read(spark, "msg_offset bigint")) == [(1,)]

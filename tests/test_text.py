@@ -52,7 +52,8 @@ def test_clean_html_gives_readable_text(spark):
 
 
 def test_clean_html_equals_a_character_walk_on_jumbled_markup(spark):
-    parts = ["<", ">", "/", "p", "<b>", "<script>", "</script>", "<STYLE x>", "</style>", "<!--", "-->", "&", "amp;", " ", "é"]
+    markup = ["<b>", "<script>", "</script>", "<STYLE x>", "</style>", "<!--", "-->"]
+    parts = ["<", ">", "/", "p", *markup, "&", "amp;", " ", "é"]
     jumble = random.Random(3)
     contents = {"".join(jumble.choices(parts, k=jumble.randrange(14))) for _ in range(3_000)}
     assert apply(spark, text.clean_html, contents) == {content: plain.clean_html(content) for content in contents}
@@ -117,4 +118,5 @@ def test_instants_are_spelled_and_cut_in_utc(spark):
     ]
     assert apply(spark, lambda at: times.utc_text(at, "T"), instants) == {at: at.isoformat() for at in instants}
     assert apply(spark, times.utc_day, instants) == {at: at.date() for at in instants}
-    assert apply(spark, times.utc_hour, instants) == {at: at.replace(minute=0, second=0, microsecond=0) for at in instants}
+    hours = {at: at.replace(minute=0, second=0, microsecond=0) for at in instants}
+    assert apply(spark, times.utc_hour, instants) == hours
