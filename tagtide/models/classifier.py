@@ -1,10 +1,14 @@
-"""A sentiment model that learns from rated posts what the lexicon misses."""
+"""A sentiment model that learns from rated posts what the lexicon misses.
+
+It is naive Bayes over a post's words and the lexicon's verdicts on it. Training only counts terms,
+so it takes the same few passes over the posts however many there are.
+"""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.scores import LABELS, compound
@@ -14,63 +18,46 @@ from tagtide.operators.lexicon import Lexicon
 from tagtide.operators.sentiment import score_content
 from tagtide.workspace import checkpoint_counted
 
-_SCORES = ["polarity", "subjectivity", "compound"]
-# The penalty on large weights equals the evidence of about this many posts, so it fades as ratings accumulate.
-_PRIOR_POSTS = 25
+# A score from -1 to 1 becomes a term by rounding it to this many steps on either side of zero.
+_SCORE_STEPS = 4
+# A term must occur in this many posts, unless the posts are too few to be choosy.
+_MIN_POSTS_PER_TERM = 3
+_FEW_POSTS = 100
 
 
 class NothingToLearn(ValueError):
     """No post is both clearly rated and available for training."""
 
 
-def _features(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add the lexicon's scores and label, and `terms`: the words, and that label as one more."""
-    verdict = F.concat(F.lit("lexicon:"), "label")
-    return score_content(posts, lexicon).select(
-        *posts.columns,
-        "polarity",
-        "subjectivity",
-        compound(F.col("reading")).alias("compound"),
-        F.col("label").alias("lexicon_label"),
-        F.array_append(tokens(strip_tags("content")), verdict).alias("terms"),
-    )
-
-
 def train_classifier(rated_posts: DataFrame, lexicon: Lexicon, model_path: str) -> None:
-    """Fit a logistic regression to the clearly rated posts that are not held out, and save it under a new path."""
-    target = F.array_position(F.lit(list(LABELS)), F.col("rating")) - 1
+    """Fit the model to the clearly rated posts that are not held out, and save it under a new path."""
+    training = with_clear_rating(rated_posts).where(~F.col("held_out"))
     examples, example_count = checkpoint_counted(
-        _features(with_clear_rating(rated_posts).where(~F.col("held_out")), lexicon)
-        .select("post_id", "terms", *_SCORES, target.alias("target"))
-        .dropDuplicates(["post_id"])
+        _with_terms(training, lexicon).select("post_id", "terms", F.col("rating").alias("_rating")).distinct()
     )
     if example_count == 0:
         raise NothingToLearn("There are no rated posts to train on.")
+    min_posts = _MIN_POSTS_PER_TERM if example_count > _FEW_POSTS else 1
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="term_flags", binary=True, minDF=3 if example_count > 100 else 1),
-        VectorAssembler(inputCols=["term_flags", *_SCORES], outputCol="features"),
-        LogisticRegression(
-            labelCol="target",
-            family="multinomial",
-            regParam=_PRIOR_POSTS / example_count,
-            standardization=False,
-            tol=1e-4,
-        ),
+        StringIndexer(inputCol="_rating", outputCol="target"),
+        CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=min_posts),
+        NaiveBayes(labelCol="target"),
     ]
     Pipeline(stages=stages).fit(examples).save(model_path)
 
 
 def classify(posts: DataFrame, lexicon: Lexicon, model_path: str) -> DataFrame:
-    """Add the saved model's `predicted` label of `content`, its `confidence` in it, and the `lexicon_label`."""
-    return (
-        PipelineModel.load(model_path)
-        .transform(_features(posts, lexicon))
-        .select(
-            *posts.columns,
-            F.get(F.lit(list(LABELS)), F.col("prediction").cast("int")).alias("predicted"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-            "lexicon_label",
-        )
+    """Add the saved model's `predicted` label of `content`, its `confidence` in it, and the `lexicon_label`.
+
+    The model takes terms for independent, so its confidence ranks posts well but overstates the odds.
+    """
+    model = PipelineModel.load(model_path)
+    ratings = F.lit(model.stages[0].labels)
+    return model.transform(_with_terms(posts, lexicon)).select(
+        *posts.columns,
+        F.get(ratings, F.col("prediction").cast("int")).alias("predicted"),
+        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        "lexicon_label",
     )
 
 
@@ -82,3 +69,22 @@ def classify_without_model(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
         F.lit(1 / len(LABELS)).alias("confidence"),
         F.col("label").alias("lexicon_label"),
     )
+
+
+def _with_terms(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add the `lexicon_label` and `terms`: the words, with negated ones told apart, and the lexicon's verdicts."""
+    negated = F.filter("reading.matches", lambda match: match["negated"])["w"]
+    verdicts = F.array(
+        _term("label", F.col("label")),
+        _term("polarity", F.round(F.col("polarity") * _SCORE_STEPS)),
+        _term("compound", F.round(compound(F.col("reading")) * _SCORE_STEPS)),
+    )
+    plain_words = F.array_except(tokens(strip_tags("content")), negated)
+    terms = F.concat(plain_words, F.transform(negated, lambda word: _term("negated", word)), verdicts)
+    scored = score_content(posts, lexicon)
+    return scored.select(*posts.columns, F.col("label").alias("lexicon_label"), terms.alias("terms"))
+
+
+def _term(kind: str, value: Column) -> Column:
+    """A term that no word can equal, since words have no colon."""
+    return F.concat(F.lit(f"{kind}:"), value.cast("string"))

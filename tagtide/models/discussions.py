@@ -22,7 +22,8 @@ from tagtide.workspace import checkpoint, checkpoint_with, scratch_table
 NO_TOPIC = "(none)"
 
 # Links (hashtags and mentions among them), other tags, entities and hashtags in plain text.
-_NOT_PROSE = rf"(?s)<a\s.*?</a>|{QUICK_TAG}|&#?\w+;|#[^\s<]+"
+# The lookahead spares ordinary characters the four alternatives.
+_NOT_PROSE = rf"(?s)(?=[<&#])(?:<a\s.*?</a>|{QUICK_TAG}|&#?\w+;|#[^\s<]+)"
 
 # A keyword is used this often in its topic, this many times as often as expected, and with this log-likelihood ratio.
 _MIN_USES = 3
@@ -38,7 +39,7 @@ def topic_trends(statuses: DataFrame, lexicon: Lexicon, shown_keywords: int = 8)
     """
     words = F.array_distinct(tokens(F.regexp_replace("content", _NOT_PROSE, " ")))
     described = (words.alias("words"), language().alias("lang"), utc_day("created_at").alias("day"))
-    posts = checkpoint(current_posts(score_content(statuses, lexicon), *described, "polarity", "label"))
+    posts = scratch_table(current_posts(score_content(statuses, lexicon), *described, "polarity", "label"))
     # Mood words say how people feel about a topic, not what it is.
     model = TopicModel(posts, ignored=lexicon.entries.select("w"))
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.functions import scores
 from tagtide.functions.scores import LABELS, MEAN_DECIMALS, label_counts, mean_of_units, mean_score, polarity_units
 from tagtide.functions.statuses import is_reblog, is_sensitive, language
-from tagtide.functions.times import utc_hour
+from tagtide.functions.times import utc_day, utc_hour
 from tagtide.operators.lexicon import Lexicon
 from tagtide.operators.messages import ARRIVAL, POSITION
 from tagtide.operators.posts import current_posts, dated
@@ -79,6 +80,24 @@ def label_agreement(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
     return combinations.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy()))
 
 
+def score_drift(records: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """For each UTC day of arrival, how the published polarities of processed records compare with the lexicon's.
+
+    A backfill mixes the two, which is sound only while they agree.
+    """
+    published, own = F.col("sentiment_polarity"), F.col("polarity")
+    means = {"mean_published": published, "mean_lexicon": own, "mean_distance": F.abs(published - own)}
+    return (
+        score_content(records.where(published.isNotNull()), lexicon)
+        .groupBy(utc_day("msg_time").alias("day"))
+        .agg(
+            F.count("*").alias("records"),
+            *[scores.rounded(F.avg(value), MEAN_DECIMALS).alias(name) for name, value in means.items()],
+            (F.count_if(scores.band_label(published) == F.col("label")) / F.count("*")).alias("same_label_share"),
+        )
+    )
+
+
 def running_label_counts(raw_messages: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The chart's history: each counted message with the label counts as they stood once it had arrived."""
     labelled = checkpoint(chart_labels(raw_messages, lexicon).select(*ARRIVAL, "label"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.times import SECOND, micros_between
+from tagtide.functions.times import SECOND, micros_between, utc_day
 from tagtide.operators.joins import skew_safe_join
 from tagtide.operators.running import with_running
 
@@ -83,6 +83,29 @@ def catch_up_report(starts: DataFrame, pending: DataFrame) -> DataFrame:
     )
 
 
+def daily_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """For each reader, partition and UTC day: by how many offsets its commits trailed the messages there were then.
+
+    A join would pair each commit with every earlier message. Instead, the commits are sorted
+    in among the messages, where a running maximum tells them the end of their partition.
+    """
+    events = messages.select("msg_partition", F.col("msg_time").alias("time"), "msg_offset").unionByName(
+        commits.distinct().withColumnRenamed("committed_at", "time"), allowMissingColumns=True
+    )
+    seen = with_running(
+        events.withColumn("is_commit", F.col("msg_offset").isNull()),
+        ["msg_partition", "time", "is_commit", "msg_offset", "reader_group", "next_offset"],
+        F.max,
+        {"newest": F.struct("msg_partition", "msg_offset")},
+    )
+    lag = F.greatest(F.col("newest.msg_offset") + 1 - F.col("next_offset"), F.lit(0))
+    return (
+        seen.where("is_commit")
+        .groupBy(*READER, utc_day("time").alias("day"))
+        .agg(F.count("*").alias("commits"), F.avg(lag).alias("mean_lag"), F.max(lag).alias("max_lag"))
+    )
+
+
 def lateness(statuses: DataFrame, waits: Sequence[int] = WAIT_SECONDS) -> DataFrame:
     """For each wait in seconds, how many deliveries lag further behind the newest post seen before them."""
     deliveries = statuses.select("delivery_id", "created_at").where(F.col("created_at").isNotNull())

@@ -12,19 +12,19 @@ from tagtide.workspace import new_folder, write_table
 def scorer_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three labelling rules judged against human ratings, class by class."""
     data = DataFolder(spark, data_dir)
-    return ratings.evaluate_rules(data.read("rated_posts"), Lexicon(data.read("lexicon")))
+    return ratings.evaluate_rules(data.read("rated_posts", spread=True), Lexicon(data.read("lexicon")))
 
 
 def tune_label_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wide the neutral band should be, going by human ratings."""
     data = DataFolder(spark, data_dir)
-    return ratings.tune_band(data.read("rated_posts"), Lexicon(data.read("lexicon")))
+    return ratings.tune_band(data.read("rated_posts", spread=True), Lexicon(data.read("lexicon")))
 
 
 def learn_lexicon_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polarities for the words that the lexicon lacks, from a written table of entries that can extend it."""
     data = DataFolder(spark, data_dir)
-    entries = ratings.learn_words(data.read("rated_posts"), data.read("lexicon"))
+    entries = ratings.learn_words(data.read("rated_posts", spread=True), data.read("lexicon"))
     stored = write_table(entries, new_folder(spark, "learned-words"))
     return stored.select("w", "positive_posts", "negative_posts", "polarity")
 
@@ -32,7 +32,7 @@ def learn_lexicon_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out posts, labelled by a saved model that was trained on the others."""
     data, model_path = DataFolder(spark, data_dir), new_folder(spark, "sentiment-model")
-    rated_posts, lexicon = data.read("rated_posts"), Lexicon(data.read("lexicon"))
+    rated_posts, lexicon = data.read("rated_posts", spread=True), Lexicon(data.read("lexicon"))
     held_out = rated_posts.where("held_out").select("post_id", "content").distinct()
     try:
         classifier.train_classifier(rated_posts, lexicon, model_path)

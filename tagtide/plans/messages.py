@@ -8,10 +8,11 @@ from tagtide.functions.text import comma_list
 from tagtide.loads.catch_up import CatchUp
 from tagtide.operators import messages
 from tagtide.operators.messages import POSITION
-from tagtide.operators.offsets import lost_ranges
+from tagtide.operators.offsets import daily_lag, lost_ranges
 from tagtide.plans.trial import Trial
 from tagtide.sources.tables import DataFolder
 from tagtide.streaming.intake import RawQuarantine
+from tagtide.workspace import new_folder
 
 
 def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +63,10 @@ def lost_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each reader of the raw topic catches up on from its recorded position, and what it has lost."""
     data = DataFolder(spark, data_dir)
-    return CatchUp(spark, Trial(spark, "catch-up").folder).run(data.read("raw_messages"), data.read("offset_commits"))
+    return CatchUp(spark, new_folder(spark, "catch-up")).run(data.read("raw_messages"), data.read("offset_commits"))
+
+
+def reader_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each reader ran behind each partition of the raw topic, day by day."""
+    data = DataFolder(spark, data_dir)
+    return daily_lag(data.read("raw_messages"), data.read("offset_commits"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.operators import hashtag_moods, moods
 from tagtide.operators.lexicon import Lexicon
+from tagtide.operators.messages import processed_records
 from tagtide.operators.watchlist import Watchlist
 from tagtide.plans.trial import Trial
 from tagtide.sources.tables import DataFolder
@@ -34,6 +35,13 @@ def label_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return moods.label_agreement(*_statuses_and_lexicon(DataFolder(spark, data_dir)))
 
 
+def published_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the polarities on the processed topic lie from the lexicon's, day by day."""
+    data = DataFolder(spark, data_dir)
+    records = processed_records(data.read("processed_messages", spread=True))
+    return moods.score_drift(records, Lexicon(data.read("lexicon")))
+
+
 def hashtag_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, label counts and typical scores of every hashtag."""
     return hashtag_moods.sentiment_profiles(*_statuses_and_lexicon(DataFolder(spark, data_dir)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.functions.statuses import DEFAULT_HASHTAG
-from tagtide.operators import accounts, timelines
+from tagtide.operators import accounts, edits, timelines
 from tagtide.operators.lexicon import Lexicon
 from tagtide.operators.watchlist import Watchlist
 from tagtide.sources.tables import DataFolder
@@ -25,6 +25,12 @@ def most_reblogged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.most_reblogged(DataFolder(spark, data_dir).read("statuses"))
 
 
+def post_edit_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts whose polarity or hashtags an edit has changed, and so where live and batch figures part."""
+    data = DataFolder(spark, data_dir)
+    return edits.edit_effects(data.read("statuses", spread=True), Lexicon(data.read("lexicon")))
+
+
 def account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's activity, hashtags and mood."""
     data = DataFolder(spark, data_dir)

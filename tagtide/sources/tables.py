@@ -12,8 +12,10 @@ from pyspark.sql.types import StructType
 from tagtide import schemas
 from tagtide.sources.files import Location
 
-_UNIQUE_KEYS = {
+# The columns by which each table with texts is dealt out evenly.
+_ROW_KEYS = {
     "statuses": ("delivery_id",),
+    "rated_posts": ("post_id",),
     "raw_messages": ("msg_partition", "msg_offset"),
     "processed_messages": ("msg_partition", "msg_offset"),
 }
@@ -69,4 +71,4 @@ class DataFolder:
         cores = self.spark.sparkContext.defaultParallelism
         sizes = islice(Location(self.spark, self._path_of(name)).file_sizes(), cores)
         row_groups = sum(max(1, math.ceil(size / _ROW_GROUP_BYTES)) for size in sizes)
-        return rows.repartition(cores, *_UNIQUE_KEYS[name]) if 2 * row_groups < cores else rows
+        return rows.repartition(cores, *_ROW_KEYS[name]) if 2 * row_groups < cores else rows

@@ -45,7 +45,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but also resets the optimizer's size estimates, which explode in loops of self-joins."""
+    """Like `checkpoint`, but in Parquet.
+
+    Readers then load only the columns they need, and the optimizer starts from a true size
+    instead of an estimate, which would explode in a loop of self-joins.
+    """
     return write_table(rows, new_folder(rows.sparkSession, "scratch"))
 
 

@@ -51,6 +51,14 @@ def test_the_saved_classifier_knows_nothing_of_held_out_posts(spark, tmp_path):
     assert verdicts[2] == verdicts[0] and len(verdicts) == 4
 
 
+def test_the_classifier_tells_a_negated_word_from_a_plain_one(spark, tmp_path):
+    # The lexicon gives 'plain' no polarity, negated or not, so only the ratings can tell the two texts apart.
+    training = [("plain not", "negative", False), ("not plain", "positive", False)] * 5
+    held_out = [("plain not", None, True), ("not plain", None, True)]
+    data_dir = write_tables(tmp_path, rated_posts=rated(*training, *held_out))
+    assert [row[1] for row in rows_of(learning.train_sentiment_classifier(spark, data_dir))] == ["negative", "positive"]
+
+
 @pytest.mark.parametrize(("rating", "expected"), [("positive", "positive"), ("neutral", "neutral"), (None, "negative")])
 def test_classifier_with_one_or_no_training_post(spark, tmp_path, rating, expected):
     data_dir = write_tables(tmp_path, rated_posts=rated((None, rating, False), ("bad", None, True)))

@@ -94,6 +94,12 @@ def test_report_has_one_line_per_v1_record(spark):
         sentiment_report(messages, lexicon, "other")
 
 
+def test_report_lines_print_an_exact_half_as_the_even_hundredth(spark):
+    messages = frame(spark, "raw_messages", [message(0, {"account_acct": "ann", "content_text": "eh"})])
+    lexicon = Lexicon(frame(spark, "lexicon", [entry("eh", polarity=-0.125)]))
+    assert rows_of(sentiment_report(messages, lexicon).select("line")) == [("ann | eh... | negative (-0.12)",)]
+
+
 def test_chart_reads_v1_text_only_on_request_and_then_as_it_stands(spark):
     messages = frame(spark, "raw_messages", [message(0, {"content_text": "<bad>"})])
     lexicon = Lexicon(frame(spark, "lexicon", LEXICON))
