@@ -31,7 +31,7 @@ from tagtide.streaming.end_to_end import HashtagPath, SentimentPath
 from tagtide.streaming.intake import DeleteLanding, FirstDeliveries, RawQuarantine, RecordArchive, StatusLanding
 from tagtide.streaming.runner import REFRESH_INTERVAL, Job, StreamSettings
 from tagtide.streaming.serving import HashtagSentiment, KeyedRecords
-from tagtide.streaming.trends import HashtagHeat, HourlyTrend, SlidingTrend, closed_hours
+from tagtide.streaming.trends import WATERMARK_WAIT, HashtagHeat, HourlyTrend, SlidingTrend, closed_hours
 from tagtide.streaming.waves import HashtagWaves
 
 _OPTIONS = {
@@ -51,6 +51,7 @@ _OPTIONS = {
     "model": {"required": True, "help": "the folder of the saved model"},
     "scorer": {"choices": SCORERS, "default": SCORERS[0], "help": "which scorer to report by"},
     "schema-json": {"default": schemas.V2_RECORD.json(), "help": "the messages' Spark schema as JSON text"},
+    "wait": {"default": WATERMARK_WAIT, "help": "how long an hour stays open for late posts (default: %(default)s)"},
     "fresh": {"action": "store_true", "help": "begin a new run that ignores all earlier progress"},
     "raw-topic": {"type": open_topic, "help": "the raw topic (default: files in the run's folder)"},
     "processed-topic": {"type": open_topic, "help": "the processed topic (default: files in the run's folder)"},
@@ -177,7 +178,7 @@ def _report(call: Call) -> Job:
 
 
 def _closed_hours(call: Call) -> Job:
-    return closed_hours(call.statuses(), call.sink(), call.settings())
+    return closed_hours(call.statuses(), call.sink(), call.settings(), call.options.wait)
 
 
 def _hashtag_path(call: Call) -> Job:
@@ -242,7 +243,7 @@ COMMANDS = {
     "score": Command(processors.score_hashtags, (*_ON_TOPIC, "lexicon"), _score),
     "lowercase": Command(processors.lowercase_hashtags, (*_ON_TOPIC, "schema-json"), _lowercase),
     "report": Command(processors.report_sentiment, (*_ON_TOPIC, "lexicon", "scorer"), _report),
-    "closed-hours": Command(closed_hours, _ON_FEED, _closed_hours),
+    "closed-hours": Command(closed_hours, (*_ON_FEED, "wait"), _closed_hours),
     **{name: _table_job(*parts) for name, parts in _TABLE_JOBS.items()},
     "merge-posts": Command(PostStore.load, ("source", "deletes", "destination"), _merge_posts),
     "backfill": Command(SentimentBackfill, ("source", "destination", "lexicon"), _backfill),

@@ -18,7 +18,22 @@ DASHBOARD_PREVIEW = 200
 REPORT_PREVIEW = 60
 
 _TOKEN = r"\p{L}+(?:'\p{L}+)?"
-_MARKUP = r"(?is)<(?:!--.*?-->|(script|style|template)(?=[\s/>])[^>]*+>.*?</\1(?=[\s/>])[^>]*+>|/?[a-z][^>]*+>)"
+
+# Markup is a comment, an element whose text is never shown, or a tag.
+_HIDDEN_ELEMENTS = ("script", "style", "template")
+_COMMENT = r"!--.*?-->"
+_HIDDEN = rf"({'|'.join(_HIDDEN_ELEMENTS)})(?=[\s/>])[^>]*+>.*?</\1(?=[\s/>])[^>]*+>"
+_TAG = r"/?[a-z][^>]*+>"
+_MARKUP = rf"(?is)<(?:{_COMMENT}|{_HIDDEN}|{_TAG})"
+
+# For each kind of markup: how it starts, how it ends, and a stand-in that reads as its start does if it never ends.
+_BRACKETS = [
+    ("<", ">", "&lt;"),
+    ("<!--", "-->", "&lt;!--"),
+    *[(f"<{name}", rf"</{name}[\s/>]", "<x") for name in _HIDDEN_ELEMENTS],
+]
+_LONG_POST_BYTES = 2_000
+
 # The characters with the Unicode property White_Space.
 _WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -62,12 +77,25 @@ def clean_html(content: Column) -> Column:
 
     Comments and script, style and template elements vanish with all they contain. Null gives ''.
     """
+    content = F.when(F.octet_length(content) > _LONG_POST_BYTES, _defuse_unclosed(content)).otherwise(content)
     pieces = F.split(F.coalesce(content, F.lit("")), _MARKUP)
     decoded = F.coalesce(_decode_entities(F.when(content.contains("&"), pieces)), pieces)
     trimmed = F.transform(F.array_remove(decoded, ""), lambda piece: F.btrim(piece, F.lit(_WHITE_SPACE)))
     return F.array_join(F.array_remove(trimmed, ""), " ")
 
 
+def _defuse_unclosed(content: Column) -> Column:
+    """Replace the starts of markup that never ends, since searching on from each would take quadratic time."""
+
+    def defuse(text: Column, rule: Column) -> Column:
+        start, through_last_end, stand_in = rule[0], rule[1], rule[2]
+        closed = F.coalesce(F.regexp_substr(text, through_last_end), F.lit(""))
+        return F.concat(closed, F.regexp_replace(F.substr(text, F.length(closed) + 1), start, stand_in))
+
+    rules = [[f"(?i){start}", rf"(?is)\A.*{end}", stand_in] for start, end, stand_in in _BRACKETS]
+    return F.aggregate(F.lit(rules), content, defuse)
+
+
 def _decode_entities(pieces: Column) -> Column:
     """Decode HTML5 entities in a list of texts. Spark has no table of them; Python's standard library does.
 

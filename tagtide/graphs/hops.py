@@ -6,32 +6,35 @@ from pyspark.sql import functions as F
 from tagtide.functions.statuses import DEFAULT_HASHTAG, folded
 from tagtide.graphs.cooccurrence import Cooccurrence, both_ways
 from tagtide.operators.joins import SkewedRows, broadcast_if_small
-from tagtide.workspace import checkpoint, checkpoint_counted, checkpoint_with, scratch_table
+from tagtide.workspace import checkpoint, checkpoint_with, new_folder, write_table
 
 
 def hops_from(graph: Cooccurrence, hashtag: str = DEFAULT_HASHTAG) -> DataFrame:
     """Breadth-first search over the pairs that at least 2 posts carry.
 
     Each reachable hashtag comes with its least number of `hops` and the least neighbour `via` which they go.
+    Every ring of the search is written as one partition of the result, so no plan grows with the distance.
     """
-    outgoing = SkewedRows(checkpoint(both_ways(graph.pairs())), ["hashtag"])
-    start = graph.sets.where(F.array_contains("hashtags", folded(hashtag))).select(
-        folded(hashtag).alias("hashtag"), F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via")
-    )
-    ring, ring_size = checkpoint_counted(start.distinct())
-    reached, inner_ring, inner_size, hops = ring, ring, 0, 0
+    spark = graph.sets.sparkSession
+    folder = new_folder(spark, "hops")
+
+    def write_ring(ring: DataFrame, hops: int) -> tuple[DataFrame, int]:
+        return checkpoint_with(ring, F.count("*"), keep=lambda rows: write_table(rows, f"{folder}/hops={hops}"))
+
+    outgoing = SkewedRows(checkpoint(both_ways(graph.pairs()).toDF("via", "hashtag")), ["via"])
+    carrying = graph.sets.where(F.array_contains("hashtags", folded(hashtag)))
+    start = carrying.select(folded(hashtag).alias("hashtag"), F.lit(None).cast("string").alias("via")).distinct()
+    ring, ring_size = write_ring(start, 0)
+    inner_ring, inner_size, hops = ring, ring_size, 0
     while ring_size:
-        hops += 1
         # Links go both ways, so a neighbour that was reached before lies in one of the last two rings.
-        known = broadcast_if_small(ring.unionByName(inner_ring).select("hashtag"), ring_size + inner_size)
-        outer = (
-            outgoing.join(ring.select("hashtag"), ring_size)
-            .select(F.col("related").alias("hashtag"), F.col("hashtag").alias("via"))
+        known = broadcast_if_small(ring.union(inner_ring).select("hashtag"), ring_size + inner_size)
+        outer_ring = (
+            outgoing.join(ring.select(F.col("hashtag").alias("via")), ring_size)
             .groupBy("hashtag")
-            .agg(F.lit(hops).alias("hops"), F.min("via").alias("via"))
+            .agg(F.min("via").alias("via"))
             .join(known, "hashtag", "anti")
         )
-        inner_ring, inner_size = ring, ring_size
-        ring, ring_size = checkpoint_with(outer, F.count("*"), keep=scratch_table)
-        reached = reached.unionByName(ring)
-    return reached
+        inner_ring, inner_size, hops = ring, ring_size, hops + 1
+        ring, ring_size = write_ring(outer_ring, hops)
+    return spark.read.schema("hashtag string, via string, hops int").parquet(folder).select("hashtag", "hops", "via")

@@ -23,7 +23,8 @@ NO_TOPIC = "(none)"
 
 # Links (hashtags and mentions among them), other tags, entities and hashtags in plain text.
 # The lookahead spares ordinary characters the four alternatives.
-_NOT_PROSE = rf"(?s)(?=[<&#])(?:<a\s.*?</a>|{QUICK_TAG}|&#?\w+;|#[^\s<]+)"
+_LINK = r"<a\s(?:[^<]++|<(?!/?a\b))*+</a>"
+_NOT_PROSE = rf"(?=[<&#])(?:{_LINK}|{QUICK_TAG}|&#?\w+;|#[^\s<]+)"
 
 # A keyword is used this often in its topic, this many times as often as expected, and with this log-likelihood ratio.
 _MIN_USES = 3

@@ -9,8 +9,8 @@ from tagtide.functions.times import utc_text
 from tagtide.operators.lexicon import Lexicon
 from tagtide.operators.sentiment import with_scores
 
-# More than any list has elements, so the lanes of different partitions never overlap.
-_LANES_PER_PARTITION = 2**32
+# Enough to number the elements of any list, so the lanes of different partitions never overlap.
+_LANE_BITS = 32
 
 
 def _feed_position() -> list[Column]:
@@ -58,7 +58,7 @@ def per_hashtag(posts: DataFrame) -> DataFrame:
     """
     return (
         posts.select("*", F.posexplode("hashtags").alias("_lane", "hashtag"))
-        .withColumn("msg_partition", F.col("msg_partition") * _LANES_PER_PARTITION + F.col("_lane"))
+        .withColumn("msg_partition", F.shiftleft("msg_partition", _LANE_BITS) + F.col("_lane"))
         .drop("_lane")
     )
 

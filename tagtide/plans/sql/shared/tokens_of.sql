@@ -19,6 +19,6 @@ modified as (
 select text, w,
     if(kind = 'word', greatest(-1, least(1, polarity * coalesce(factor, 1))) * if(negated, -0.5, 1), null) as score,
     if(kind = 'word', subjectivity, null) as subjectivity,
-    if(kind = 'word', valence + sign(valence) * case when factor >= 1 then 0.293 when factor < 1 then -0.293 else 0 end, 0)
-        * if(negated, -0.74, 1) as valence
+    case when factor >= 1 then 0.293 when factor < 1 then -0.293 else 0 end as step,
+    if(kind = 'word', valence + sign(valence) * step, 0) * if(negated, -0.74, 1) as valence
 from modified

@@ -14,6 +14,8 @@ from tagtide.streaming.first_seen import for_each_new
 from tagtide.streaming.runner import Job, StreamSettings, append_to, for_each_batch
 from tagtide.workspace import cached
 
+WATERMARK_WAIT = "6 hours"
+
 
 class SlidingTrend:
     """Processed records per hashtag in one-hour windows that advance every 15 minutes.
@@ -86,18 +88,21 @@ class HourlyTrend:
             self.side_output.commit(posts.where(~on_time), batch)
 
 
-def closed_hours(statuses: DataFrame, sink: Sink, settings: StreamSettings, wait: str = "6 hours") -> Job:
+def closed_hours(statuses: DataFrame, sink: Sink, settings: StreamSettings, wait: str = WATERMARK_WAIT) -> Job:
     """Append each hashtag's posts per hour of writing, once the feed has moved `wait` past that hour.
 
     A post counts once under every hashtag that any of its versions has. This is the trend for endless
     runs: a watermark frees both the known post ids and the counts. The price is that posts for a
     closed hour go uncounted; `operators.offsets.lateness` helps to choose the `wait`.
+
+    A post dated after its arrival counts at its arrival. One wrong clock could otherwise close all hours to come.
     """
-    deliveries = dated(statuses).select("id", "created_at", distinct_hashtags()).withWatermark("created_at", wait)
+    written_at = F.least("created_at", "received_at").alias("written_at")
+    deliveries = dated(statuses).select("id", written_at, distinct_hashtags()).withWatermark("written_at", wait)
     # A plain explode would have untagged posts filtered out before they could move the watermark.
     uses = by_hashtag(deliveries, keep_untagged=True).where(F.col("hashtag").isNotNull())
     # Repeats are folded by grouping, which unlike `dropDuplicates` begins before the shuffle.
-    posts = uses.groupBy(F.window("created_at", "1 hour"), "hashtag", "id").count()
+    posts = uses.groupBy(F.window("written_at", "1 hour"), "hashtag", "id").count()
     counts = posts.groupBy("window", "hashtag").agg(F.count("*").alias("posts"))
     return append_to(sink, counts.select(F.col("window.start").alias("window_start"), "hashtag", "posts"), settings)
 

@@ -17,6 +17,7 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.crossJoin.enabled": "false",
         # A zone with a half-hour offset and summer time, so that anything not computed in UTC shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -204,14 +204,30 @@ def test_a_post_is_late_only_after_the_full_hour_of_grace(spark, arrive, setting
     assert rows_of(trend.side_output.read().select("id", "reason")) == [(2, "late"), (3, "undated")]
 
 
-def test_the_watermark_closes_an_hour_once_and_for_all(spark, arrive, settings, out):
+@pytest.fixture
+def closed_after(spark, arrive, settings, out):
+    """Delivers statuses, and gives the hours that a watermark of one hour has closed so far."""
+
     def deliver(*rows):
         closed_hours(arrive("statuses", list(rows)), FileSink(out), settings, "1 hour").wait()
         return rows_of(spark.read.parquet(out))
 
-    assert deliver(status(1, ["a"]), status(2, [], created_at=at(minutes=119))) == []
-    assert deliver(status(3, ["a"]), status(4, ["a"], id=1), status(5, [], created_at=at(hours=3))) == [(at(), "a", 2)]
-    assert deliver(status(6, ["a"]), status(7, [], created_at=at(hours=9))) == [(at(), "a", 2)]
+    return deliver
+
+
+def untagged(number, **offset):
+    return status(number, [], created_at=at(**offset), received_at=at(**offset))
+
+
+def test_the_watermark_closes_an_hour_once_and_for_all(closed_after):
+    assert closed_after(status(1, ["a"]), untagged(2, minutes=119)) == []
+    assert closed_after(status(3, ["a"]), status(4, ["a"], id=1), untagged(5, hours=3)) == [(at(), "a", 2)]
+    assert closed_after(status(6, ["a"]), untagged(7, hours=9)) == [(at(), "a", 2)]
+
+
+def test_a_post_from_the_future_closes_no_hour(closed_after):
+    assert closed_after(status(1, ["a"]), status(2, ["a"], created_at=at(days=9_000))) == []
+    assert closed_after(status(3, ["a"]), untagged(4, hours=3)) == [(at(), "a", 3)]
 
 
 def test_a_late_post_unites_two_waves(spark, arrive, settings, out):

@@ -4,6 +4,7 @@ import random
 from datetime import UTC, datetime
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tagtide.functions import text, times
@@ -51,14 +52,26 @@ def test_clean_html_gives_readable_text(spark):
     assert apply(spark, text.clean_html, cases) == cases
 
 
-def test_clean_html_equals_a_character_walk_on_jumbled_markup(spark):
+@pytest.mark.parametrize("opening", ["", f"<p{' ' * 5_000}>"], ids=["short", "long"])
+def test_clean_html_equals_a_character_walk_on_jumbled_markup(spark, opening):
     markup = ["<b>", "<script>", "</script>", "<STYLE x>", "</style>", "<!--", "-->"]
     parts = ["<", ">", "/", "p", *markup, "&", "amp;", " ", "é"]
     jumble = random.Random(3)
-    contents = {"".join(jumble.choices(parts, k=jumble.randrange(14))) for _ in range(3_000)}
+    contents = {opening + "".join(jumble.choices(parts, k=jumble.randrange(14))) for _ in range(3_000)}
     assert apply(spark, text.clean_html, contents) == {content: plain.clean_html(content) for content in contents}
 
 
+def test_clean_html_gets_through_floods_of_unclosed_markup(spark):
+    tags, comments = "<a" * 500_000, "<!--x" * 200_000
+    cases = {
+        f"<p>{tags}": tags,
+        f"<!---->{comments}<p>": comments,
+        "</style>" + "<STYLE>x" * 100_000: " ".join("x" * 100_000),
+    }
+    cleaned = apply(spark, text.clean_html, cases)
+    assert [cleaned[content] == expected for content, expected in cases.items()] == [True] * 3
+
+
 def test_clean_html_equals_a_character_walk_on_the_feed(spark, typical_dir):
     expected = [(row["delivery_id"], plain.clean_html(row["content"])) for row in read_rows(typical_dir, "statuses")]
     assert rows_of(texts.clean_html(spark, typical_dir)) == sorted(expected)
