@@ -7,6 +7,9 @@ select *, (sum(new_accounts) over (partition by hashtag order by week_start))::b
 from (
     select hashtag, week_start, count(*) as accounts, count(*) filter (used_before is null) as new_accounts,
         count(*) filter (used_before = week_start - 7) as retained_accounts
-    from (select *, lag(week_start) over (partition by hashtag, account_id order by week_start) as used_before from weeks)
+    from (
+        select *, lag(week_start) over (partition by hashtag, account_id order by week_start) as used_before
+        from weeks
+    )
     group by all
 )

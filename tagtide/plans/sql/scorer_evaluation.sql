@@ -1,5 +1,6 @@
 with verdicts as (
-    select rating, unnest(['band', 'sign', 'compound']) as scorer, unnest([label, sign_label, compound_label]) as verdict
+    select rating, unnest(['band', 'sign', 'compound']) as scorer,
+        unnest([label, sign_label, compound_label]) as verdict
     from rated join scores_of_rated using (text)
 ),
 classes as (

@@ -20,6 +20,7 @@ _ROW_KEYS = {
     "processed_messages": ("msg_partition", "msg_offset"),
 }
 _ROW_GROUP_BYTES = 128 * 2**20
+_BACKLOG_BATCH_BYTES = 256 * 2**30
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -32,17 +33,26 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
-def stream_table(
-    spark: SparkSession, path: str, schema: StructType, batch_limit: int | None = None, skip_lost_files: bool = False
-) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema: StructType, batch_limit: int | None = None) -> DataFrame:
     """A Parquet file or growing folder as a stream, oldest file first, `batch_limit` files at a time."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, ignoreMissingFiles=skip_lost_files)
-    if batch_limit is not None:
-        reader = reader.option("maxFilesPerTrigger", batch_limit)
+    return _stream_files(spark, path, schema, {} if batch_limit is None else {"maxFilesPerTrigger": batch_limit})
+
+
+def stream_messages(spark: SparkSession, path: str, batch_limit: int | None = None) -> DataFrame:
+    """Like `stream_table`, for the messages of a topic.
+
+    A backlog comes in batches of bounded size, so that a failure costs only one of them.
+    As in Kafka, the reader goes on when messages have expired before it got to them.
+    """
+    pace = {"maxBytesPerTrigger": _BACKLOG_BATCH_BYTES} if batch_limit is None else {"maxFilesPerTrigger": batch_limit}
+    return _stream_files(spark, path, schemas.MESSAGE, {"ignoreMissingFiles": True, **pace})
+
+
+def _stream_files(spark: SparkSession, path: str, schema: StructType, options: dict[str, object]) -> DataFrame:
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, so a single file becomes a pattern that matches only it.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -57,11 +67,15 @@ class DataFolder:
     path: str
 
     def read(self, name: str, spread: bool = False) -> DataFrame:
+        """One of `schemas.TABLES`, as it is now."""
         rows = read_table(self.spark, self._path_of(name), schemas.TABLES[name])
         return self._spread(name, rows) if spread else rows
 
     def stream(self, name: str, spread: bool = False) -> DataFrame:
-        rows = stream_table(self.spark, self._path_of(name), schemas.TABLES[name])
+        """One of `schemas.TABLES`, from its first row on and as it grows."""
+        path, schema = self._path_of(name), schemas.TABLES[name]
+        is_topic = schema == schemas.MESSAGE
+        rows = stream_messages(self.spark, path) if is_topic else stream_table(self.spark, path, schema)
         return self._spread(name, rows) if spread else rows
 
     def _path_of(self, name: str) -> str:

@@ -11,10 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from tagtide import schemas
 from tagtide.sources.batch_tables import AppendTable
 from tagtide.sources.files import Location
-from tagtide.sources.tables import read_table, stream_table
+from tagtide.sources.tables import read_table, stream_messages
 
 START_POSITIONS = ("earliest", "latest")
 
+# Spark would otherwise read each Kafka partition in a single task, however large its share of the topic.
+_MESSAGES_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class Subscription:
@@ -52,8 +55,8 @@ class FileTopic:
         return read_table(spark, self.path, schemas.MESSAGE)
 
     def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
-        """As in Kafka, a reader goes on when messages have expired before it got to them."""
-        messages = stream_table(spark, self.path, schemas.MESSAGE, subscription.batch_limit, skip_lost_files=True)
+        """To start at the 'latest' message, the first run records where each partition ended at the time."""
+        messages = stream_messages(spark, self.path, subscription.batch_limit)
         if subscription.start == "earliest":
             return messages
         ends = AppendTable(spark, f"{subscription.checkpoint}/skipped", "msg_partition bigint, last_skipped bigint")
@@ -98,6 +101,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": start,
             "failOnDataLoss": "false",
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
             **pace,
             **self.options,
         }

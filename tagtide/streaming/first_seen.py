@@ -20,6 +20,8 @@ def for_each_new(
 ) -> Job:
     """Like `for_each_batch`, but `handle` gets only the first row of each key, by default a post's first delivery.
 
+    Batches must follow each other in `order`; within a batch, rows may come in any order.
+
     `dropDuplicates` would keep any one of a batch's rows, and send all copies of a key to one task. Here the
     state store holds a running count per key instead: a key is new if the batch has all the rows counted so far.
     """

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tagtide import schemas
 from tagtide.operators.lexicon import Lexicon
-from tagtide.operators.messages import decode, encode
+from tagtide.operators.messages import ARRIVAL, encode, with_record
 from tagtide.operators.records import per_hashtag, scored_per_hashtag
 from tagtide.operators.sentiment import sentiment_report
 from tagtide.sources.sinks import Sink
@@ -22,12 +22,13 @@ SCORED_FIELDS = ["user", "content", "timestamp", "hashtag", "sentiment_polarity"
 
 def explode_hashtags(raw_messages: DataFrame, topic: Topic, settings: StreamSettings) -> Job:
     """Publish one processed message for each hashtag of each v2 post."""
-    return append_to(topic, encode(per_hashtag(decode(raw_messages, schemas.V2_RECORD)), PLAIN_FIELDS), settings)
+    records = per_hashtag(_read_posts(raw_messages, schemas.V2_RECORD))
+    return append_to(topic, encode(records, PLAIN_FIELDS), settings)
 
 
 def score_hashtags(raw_messages: DataFrame, lexicon: Lexicon, topic: Topic, settings: StreamSettings) -> Job:
     """Publish one processed message with the post's polarity for each hashtag of each v2 post."""
-    records = scored_per_hashtag(decode(raw_messages, schemas.V2_RECORD), lexicon)
+    records = scored_per_hashtag(_read_posts(raw_messages, schemas.V2_RECORD), lexicon)
     return append_to(topic, encode(records, SCORED_FIELDS), settings)
 
 
@@ -39,8 +40,8 @@ def lowercase_hashtags(
     `schema_json` is a Spark schema as JSON text; it must have a list `hashtags`, and all its fields are kept.
     """
     schema = StructType.fromJson(json.loads(schema_json))
-    rows = per_hashtag(decode(raw_messages, schema)).select(*schema.names, F.lower("hashtag").alias("hashtag"))
-    return append_to(sink, rows, settings)
+    rows = per_hashtag(_read_posts(raw_messages, schema))
+    return append_to(sink, rows.select(*schema.names, F.lower("hashtag").alias("hashtag")), settings)
 
 
 def report_sentiment(
@@ -48,3 +49,9 @@ def report_sentiment(
 ) -> Job:
     """Append the scores and a report line for each v1 record."""
     return append_to(sink, sentiment_report(raw_messages, lexicon, scorer), settings)
+
+
+def _read_posts(raw_messages: DataFrame, schema: StructType) -> DataFrame:
+    """Decode the messages, and report in each batch's progress, under `messages`, how many were unreadable."""
+    counts = F.count("*").alias("read"), F.count_if(F.col("record").isNull()).alias("unreadable")
+    return with_record(raw_messages, schema).observe("messages", *counts).select(*ARRIVAL, "record.*")

@@ -13,7 +13,7 @@ from tagtide.sources.batch_tables import AppendTable, MergedTable
 from tagtide.sources.sinks import FileSink
 from tagtide.sources.tables import DataFolder, stream_table
 from tagtide.sources.topics import FileTopic
-from tagtide.streaming import processors, publishers
+from tagtide.streaming import processors
 from tagtide.streaming.alerts import NegativeSurges
 from tagtide.streaming.dashboards import LatestRows, SentimentChart, TopHashtags
 from tagtide.streaming.deletes import LiveHashtagCounts, QuickDeletes

@@ -94,6 +94,7 @@ def test_kafka_readers_pass_over_lost_offsets_and_writers_wait_for_all_replicas(
         "subscribe": "raw",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
+        "maxRecordsPerPartition": "250000",
         "maxOffsetsPerTrigger": "500",
     }
     assert topic.write_options() == common | {

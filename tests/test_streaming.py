@@ -17,6 +17,7 @@ from tagtide.operators.lexicon import Lexicon
 from tagtide.operators.sentiment import with_scores
 from tagtide.operators.watchlist import Watchlist
 from tagtide.plans import dashboards, publishing
+from tagtide.sources import tables
 from tagtide.sources.sinks import ConsoleSink, FileSink
 from tagtide.sources.tables import stream_table
 from tagtide.sources.topics import FileTopic, Subscription
@@ -135,6 +136,14 @@ def test_processed_messages_leave_null_fields_out(spark, arrive, settings, out):
     ]
 
 
+def test_unreadable_messages_are_counted_in_the_progress(arrive, settings, out):
+    messages = [message(0, {"hashtags": ["a", "b"]}), message(1, {}), message(2, b"{"), message(3, None)]
+    job = processors.explode_hashtags(arrive("raw_messages", messages), FileTopic(out), settings)
+    job.wait()
+    [query] = job.queries
+    assert query.lastProgress.observedMetrics["messages"].asDict() == {"read": 4, "unreadable": 2}
+
+
 def test_lowercasing_takes_any_schema_and_any_sink(spark, arrive, settings, out):
     raw = arrive("raw_messages", [message(0, {"likes": 3, "hashtags": ["É", "é"]})])
     schema_json = StructType.fromDDL("likes int, hashtags array<string>").json()
@@ -330,3 +339,12 @@ def test_a_reader_goes_on_when_messages_expire_before_it_has_read_them(spark, tm
     Path(topic.path, "part-0.parquet").unlink()
     append_to(FileSink(out), topic.stream(spark, Subscription(settings.checkpoint)), settings).wait()
     assert rows_of(FileSink(out).read(spark, "msg_offset bigint")) == [(1,)]
+
+
+def test_a_backlog_comes_in_batches_of_bounded_size(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr(tables, "_BACKLOG_BATCH_BYTES", 1)
+    for offset in range(3):
+        add_file(tmp_path, "raw_messages", [message(offset, b"")])
+    sizes, messages = [], tables.DataFolder(spark, str(tmp_path)).stream("raw_messages")
+    for_each_batch(messages, lambda batch, number: sizes.append(batch.count()), [], settings).wait()
+    assert sizes == [1, 1, 1]
