@@ -4,6 +4,7 @@ import html
 import re
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -78,10 +79,8 @@ def clean_html(content: Column) -> Column:
     Comments and script, style and template elements vanish with all they contain. Null gives ''.
     """
     content = F.when(F.octet_length(content) > _LONG_POST_BYTES, _defuse_unclosed(content)).otherwise(content)
-    pieces = F.split(F.coalesce(content, F.lit("")), _MARKUP)
-    decoded = F.coalesce(_decode_entities(F.when(content.contains("&"), pieces)), pieces)
-    trimmed = F.transform(F.array_remove(decoded, ""), lambda piece: F.btrim(piece, F.lit(_WHITE_SPACE)))
-    return F.array_join(F.array_remove(trimmed, ""), " ")
+    pieces = F.array_remove(F.split(F.coalesce(content, F.lit("")), _MARKUP), "")
+    return F.array_join(F.array_remove(_decode_and_trim(pieces), ""), " ")
 
 
 def _defuse_unclosed(content: Column) -> Column:
@@ -96,8 +95,8 @@ def _defuse_unclosed(content: Column) -> Column:
     return F.aggregate(F.lit(rules), content, defuse)
 
 
-def _decode_entities(pieces: Column) -> Column:
-    """Decode HTML5 entities in a list of texts. Spark has no table of them; Python's standard library does.
+def _decode_and_trim(pieces: Column) -> Column:
+    """Decode the HTML5 entities in a list of texts and trim each. Spark has no table of entities; Python does.
 
     The function is local so that it travels to the executors by value.
     """
@@ -105,10 +104,11 @@ def _decode_entities(pieces: Column) -> Column:
     long_number = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
     @F.arrow_udf(ArrayType(StringType()))
-    def decode_entities(lists: pa.Array) -> pa.Array:
-        texts = [
-            html.unescape(long_number.sub(r"&#\1", text)) if "&" in text else text for text in lists.values.to_pylist()
-        ]
-        return pa.ListArray.from_arrays(lists.offsets, pa.array(texts, pa.string()), mask=lists.is_null())
-
-    return decode_entities(pieces)
+    def decode_and_trim(lists: pa.Array) -> pa.Array:
+        texts = lists.values
+        has_entity = pc.match_substring(texts, "&")
+        decoded = [html.unescape(long_number.sub(r"&#\1", text)) for text in texts.filter(has_entity).to_pylist()]
+        texts = pc.replace_with_mask(texts, has_entity, pa.array(decoded, texts.type))
+        return pa.ListArray.from_arrays(lists.offsets, pc.utf8_trim(texts, _WHITE_SPACE))
+
+    return decode_and_trim(pieces)

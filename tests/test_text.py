@@ -52,6 +52,10 @@ def test_clean_html_gives_readable_text(spark):
     assert apply(spark, text.clean_html, cases) == cases
 
 
+def test_clean_html_of_posts_that_all_lack_text(spark):
+    assert apply(spark, text.clean_html, ["", "<p></p>", None]) == {"": "", "<p></p>": "", None: ""}
+
+
 @pytest.mark.parametrize("opening", ["", f"<p{' ' * 5_000}>"], ids=["short", "long"])
 def test_clean_html_equals_a_character_walk_on_jumbled_markup(spark, opening):
     markup = ["<b>", "<script>", "</script>", "<STYLE x>", "</style>", "<!--", "-->"]
