@@ -4,12 +4,14 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tagtide import schemas
 from tagtide.functions.statuses import DEFAULT_HASHTAG
+from tagtide.functions.times import MINUTE
 from tagtide.loads.backfill import SentimentBackfill
 from tagtide.loads.catch_up import CatchUp
 from tagtide.loads.post_store import PostStore
@@ -34,6 +36,11 @@ from tagtide.streaming.serving import HashtagSentiment, KeyedRecords
 from tagtide.streaming.trends import WATERMARK_WAIT, HashtagHeat, HourlyTrend, SlidingTrend, closed_hours
 from tagtide.streaming.waves import HashtagWaves
 
+
+def _minutes(text: str) -> int:
+    return round(float(text) * MINUTE)
+
+
 _OPTIONS = {
     "source": {"required": True, "help": "the input: a Parquet file or folder; a topic may be kafka://servers/name"},
     "destination": {"required": True, "help": "the output: a folder, a topic, or for plain rows 'console'"},
@@ -52,6 +59,13 @@ _OPTIONS = {
     "scorer": {"choices": SCORERS, "default": SCORERS[0], "help": "which scorer to report by"},
     "schema-json": {"default": schemas.V2_RECORD.json(), "help": "the messages' Spark schema as JSON text"},
     "wait": {"default": WATERMARK_WAIT, "help": "how long an hour stays open for late posts (default: %(default)s)"},
+    "limit": {"type": int, "help": "how many rows the dashboard shows"},
+    "threshold": {"type": int, "help": "how many negative posts in an hour raise an alert"},
+    "grace": {"type": _minutes, "help": "the minutes after an hour's end in which its posts are still on time"},
+    "half-life": {"type": _minutes, "help": "the minutes in which a post's heat halves; the same for heat and show"},
+    "gap": {"type": _minutes, "help": "the longest silence within a wave, in minutes"},
+    "early": {"type": _minutes, "help": "the minutes by which a notice may precede its post"},
+    "within": {"type": _minutes, "help": "the minutes after its arrival in which a post's deletion is quick"},
     "fresh": {"action": "store_true", "help": "begin a new run that ignores all earlier progress"},
     "raw-topic": {"type": open_topic, "help": "the raw topic (default: files in the run's folder)"},
     "processed-topic": {"type": open_topic, "help": "the processed topic (default: files in the run's folder)"},
@@ -99,6 +113,12 @@ class Call:
     def sink(self) -> Sink:
         return ConsoleSink() if self.options.destination == "console" else FileSink(self.options.destination)
 
+    def job(self, job_class: type) -> Any:
+        """The job under the destination. Options named after its parameters replace their defaults."""
+        given = {name: getattr(self.options, name, None) for name in _tunables(job_class)}
+        tuning = {name: value for name, value in given.items() if value is not None}
+        return job_class(self.spark, self.options.destination, **tuning)
+
     def _stream(self, path: str, schema: StructType) -> DataFrame:
         return stream_table(self.spark, path, schema, self.options.batch_limit)
 
@@ -142,13 +162,19 @@ _STORES = {
 }
 
 
+def _tunables(job_class: type) -> list[str]:
+    """The parameters that a job takes after the session and its folder."""
+    return list(inspect.signature(job_class).parameters)[2:]
+
+
 def _table_job(job: type, source: Callable[[Call], DataFrame], *others: Callable[[Call], object]) -> Command:
     def run(call: Call) -> Job:
         inputs = [make(call) for make in (source, *others)]
-        return job(call.spark, call.options.destination).start(*inputs, call.settings())
+        return call.job(job).start(*inputs, call.settings())
 
     options = _ON_TOPIC if source is Call.messages else _ON_FEED
-    return Command(job, (*options, *[other.__name__ for other in others]), run)
+    tuning = [name.replace("_", "-") for name in _tunables(job)]
+    return Command(job, (*options, *[other.__name__ for other in others], *tuning), run)
 
 
 def _publish_tracked(call: Call) -> Job:
@@ -220,7 +246,7 @@ def _classify(call: Call) -> DataFrame:
 
 def _show(call: Call) -> DataFrame:
     """What a job has stored under its destination so far."""
-    return _STORES[call.options.name](call.spark, call.options.destination).current()
+    return call.job(_STORES[call.options.name]).current()
 
 
 def _query(call: Call) -> DataFrame:

@@ -44,7 +44,7 @@ class SlidingTrend:
 
 
 class HourlyTrend:
-    """Posts per hashtag and hour of writing, apart for those received over `grace` after the hour's end.
+    """Posts per hashtag and hour of writing. Those received over `grace` after the hour's end are counted apart.
 
     Late and undated posts also go to `side_output`. Unlike a watermark, the rule looks only at
     a post's own times, so it gives the same result for any batching.
