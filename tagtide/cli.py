@@ -276,7 +276,7 @@ COMMANDS = {
     "catch-up": Command(CatchUp, ("source", "commits", "destination", "output"), _catch_up),
     "train": Command(train_classifier, ("source", "model", "lexicon"), _train),
     "classify": Command(classify, ("source", "model", "lexicon", "output"), _classify),
-    "show": Command(_show, ("destination", "output"), _show),
+    "show": Command(_show, ("destination", "half-life", "output"), _show),
     "query": Command(_query, ("data", "hashtag", "output"), _query),
 }
 

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.session import shuffle_partitions
 from tagtide.workspace import checkpoint, checkpoint_counted
 
 BROADCAST_ROWS_SETTING = "spark.tagtide.broadcastRows"
@@ -58,7 +59,7 @@ class SkewedRows:
     def _rows_and_hot_keys(self) -> tuple[DataFrame, DataFrame]:
         """A hot key has more rows than an average partition, so there are fewer hot keys than partitions."""
         spark = self._rows.sparkSession
-        partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        partitions = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
         rows, row_count = checkpoint_counted(self._rows)
         salts = F.ceil(F.count("*") / row_count * partitions)
         hot_keys = rows.groupBy(*self._keys).agg(salts.alias("_salts")).where(F.col("_salts") > 1)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.session import shuffle_partitions
 from tagtide.workspace import checkpoint
 
 
@@ -29,6 +30,8 @@ def with_running(
     so_far = Window.partitionBy("_range").orderBy("_is_data", *order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         ranges.unionByName(leads, allowMissingColumns=True)
+        # Left to hashing, several ranges would meet in one task while others stayed idle.
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_range")
         .withColumns({name: combine(name).over(so_far) for name in values})
         .where("_is_data")
         .drop("_range", "_is_data")

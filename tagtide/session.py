@@ -28,6 +28,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, give a value to those of the settings that the session leaves unset."""

@@ -10,7 +10,7 @@ from tagtide.operators.joins import skew_safe_join
 from tagtide.operators.offsets import lost_ranges
 from tagtide.operators.running import with_running
 from tagtide.plans.catalog import QUERIES
-from tagtide.session import session_defaults
+from tagtide.session import session_defaults, shuffle_partitions
 from tagtide.sources.tables import DataFolder
 from tests.comparing import assert_same_result, rows_of
 from tests.rows import add_file, write_tables
@@ -103,6 +103,12 @@ def test_running_values_carry_over_between_ranges(spark, small_partitions):
         assert [so_far for *_, so_far in rows_of(running)] == list(expected)
 
 
+def test_running_values_are_computed_in_tasks_of_even_size(spark, small_partitions):
+    running = with_running(spark.range(4_000), ["id"], F.sum, {"so_far": F.col("id")})
+    sizes = [size for _, size in rows_of(running.groupBy(F.spark_partition_id()).agg(F.count("so_far")))]
+    assert len(sizes) == shuffle_partitions(spark) and max(sizes) < 2 * min(sizes)
+
+
 @pytest.mark.parametrize("block_bits", [0, 2, 62])
 def test_lost_ranges_do_not_depend_on_the_block_size(spark, odd_dir, block_bits):
     messages = DataFolder(spark, odd_dir).read("raw_messages")

@@ -83,6 +83,7 @@ def test_fallback_scorer(score):
 
 
 def test_report_has_one_line_per_v1_record(spark):
+    # The cut message is made up for the test.
     values = [{"account_acct": "ann", "content_text": "so\ngood"}, {"content_text": ""}, {"content": "good"}, b"{"]
     messages = frame(spark, "raw_messages", [message(*numbered) for numbered in enumerate(values)])
     lexicon = Lexicon(frame(spark, "lexicon", LEXICON))

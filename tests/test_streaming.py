@@ -1,4 +1,4 @@
-"""What the streaming jobs write along the way, and how they are started and stopped."""
+"""What the streaming jobs write along the way, and how they are started and stopped. All input is made up."""
 
 import json
 import time

@@ -1,4 +1,4 @@
-"""Text and time functions on hand-made edge cases."""
+"""Text and time functions on edge cases. The broken markup is made up for the tests."""
 
 import random
 from datetime import UTC, datetime
