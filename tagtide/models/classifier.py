@@ -20,6 +20,8 @@ from tagtide.workspace import checkpoint_counted
 
 # A score from -1 to 1 becomes a term by rounding it to this many steps on either side of zero.
 _SCORE_STEPS = 4
+# Naive Bayes takes terms for independent, but a post's words and the three verdicts on them all say much the same.
+_TIMES_COUNTED = 4
 # A term must occur in this many posts, unless the posts are too few to be choosy.
 _MIN_POSTS_PER_TERM = 3
 _FEW_POSTS = 100
@@ -47,16 +49,13 @@ def train_classifier(rated_posts: DataFrame, lexicon: Lexicon, model_path: str)
 
 
 def classify(posts: DataFrame, lexicon: Lexicon, model_path: str) -> DataFrame:
-    """Add the saved model's `predicted` label of `content`, its `confidence` in it, and the `lexicon_label`.
-
-    The model takes terms for independent, so its confidence ranks posts well but overstates the odds.
-    """
+    """Add the saved model's `predicted` label of `content`, its `confidence` in it, and the `lexicon_label`."""
     model = PipelineModel.load(model_path)
     ratings = F.lit(model.stages[0].labels)
     return model.transform(_with_terms(posts, lexicon)).select(
         *posts.columns,
         F.get(ratings, F.col("prediction").cast("int")).alias("predicted"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        _confidence(vector_to_array(F.col("probability"))).alias("confidence"),
         "lexicon_label",
     )
 
@@ -71,6 +70,12 @@ def classify_without_model(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
+def _confidence(probabilities: Column) -> Column:
+    """The probability of the likeliest label, with each piece of evidence counted once."""
+    weights = F.transform(probabilities, lambda probability: F.pow(probability, 1 / _TIMES_COUNTED))
+    return F.array_max(weights) / F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
+
+
 def _with_terms(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add the `lexicon_label` and `terms`: the words, with negated ones told apart, and the lexicon's verdicts."""
     negated = F.filter("reading.matches", lambda match: match["negated"])["w"]

@@ -36,6 +36,7 @@ def test_classifier_beats_the_commonest_rating_and_the_lexicon(spark, data_root)
     accuracy = fmean(rating == predicted for rating, predicted, _ in judged)
     assert accuracy > max(Counter(rating for rating, *_ in judged).values()) / len(judged) + 0.05
     assert accuracy > fmean(rating == lexical for rating, _, lexical in judged) + 0.05
+    assert fmean(confidence for _, _, confidence, _ in rows) == pytest.approx(accuracy, abs=0.1)
 
 
 def test_the_saved_classifier_knows_nothing_of_held_out_posts(spark, tmp_path):
