@@ -3,8 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.llm import mixing, packing, quality_classifier, secret_scan, simhash
+from tagtide.llm import (
+    chat,
+    mixing,
+    neighbours,
+    packing,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    simhash,
+    url_filter,
+    warc,
+)
 from tagtide.llm.words import word_count
+from tagtide.workspace import new_folder
+
+URL_RULES = (
+    url_filter.Rule("block", "net"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+)
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +42,18 @@ def training_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.mix_sources(docs, mixing.repeating_weights([3, 1, 2]), budget_share=1.5, max_epochs=2)
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives in the shared folder, and tell what reading each record back finds."""
+    index = warc.write_archives(corpus_table(spark, data_dir, "pages"), new_folder(spark, "warc"))
+    records = warc.read_records(index)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, the rule that fits it, and the verdict of that rule or of the language models."""
+    return url_filter.judge_urls(corpus_table(spark, data_dir, "pages"), URL_RULES).drop("url")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of each document, beside its source's size and target."""
     return training_mix(corpus_table(spark, data_dir, "documents")).usage()
@@ -67,5 +98,54 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_best_fit(simhash.with_components(docs).withColumnRenamed("component_id", "cluster"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours, among all vectors, of each vector whose id is a multiple of 100.
+
+    The probes are set for a recall of 0.98, so that even a handful of queries keeps above 0.9.
+    """
+    vectors = corpus_table(spark, data_dir, "embeddings")
+    index = neighbours.build_index(vectors)
+    return index.search(vectors.where(F.col("vec_id") % 100 == 0), index.probes_for(recall=0.98))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, the lines that cleaning removes, and whether it is kept."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return quality_rules.assess_documents(docs).drop("text")
+
+
+def chat_digests(events: DataFrame) -> DataFrame:
+    """Format a chat log, parse the output again, and digest each conversation's turns and the text under its loss mask.
+
+    SHA-256 cannot be merged from pieces, so this audit, unlike the formatting, joins the parts of a conversation.
+    """
+    turns = chat.parsed_turns(F.col("text"))
+    lines = F.transform(turns, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    read_back = F.struct(
+        "part",
+        F.array_join("lines", "").alias("turns"),
+        F.array_join(chat.loss_texts(F.col("text"), F.col("loss_spans")), "").alias("loss"),
+    )
+    loss = F.array_join("parts.loss", "")
+    return (
+        chat.format_chats(events)
+        .withColumn("lines", lines)
+        .groupBy("conv_id")
+        .agg(
+            F.sum(F.size("lines")).alias("n_turns"),
+            F.sum(F.length("text")).alias("formatted_chars"),
+            F.sort_array(F.collect_list(read_back)).alias("parts"),
+        )
+        .select(
+            "conv_id",
+            "n_turns",
+            F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
+            F.length(loss).cast("long").alias("loss_chars"),
+            F.sha2(loss, 256).alias("loss_sha256"),
+            "formatted_chars",
+        )
+    )
+
+
 def _is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
