@@ -1,5 +1,7 @@
 """Decoding and encoding topic messages. Everything here is stateless and runs on streams as well."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -18,6 +20,8 @@ REQUIRED_FIELDS = ("user", "content", "hashtag", "timestamp")
 _V1_FIELD_FOR = {"user": "account_acct", "content": "content_text", "hashtags": "tags", "timestamp": "created_at"}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "suspect"}
+# A field name that no message can know.
+_SEAL = f"seal{secrets.token_hex(12)}"
 
 
 def arrival_order() -> Column:
@@ -36,14 +40,15 @@ def with_record(rows: DataFrame, schema: StructType, source: str = "msg_value")
     A field of the wrong type is null and spoils no other; a non-text value in a text field reads as its JSON.
     """
     # Alone, `from_json` ignores what follows the first value and gives the same nulls for `{}` as for garbage.
-    # Inside a frame, the parser reaches the closing field only if the text is well-formed to its end.
-    frame = StructType().add("values", ArrayType(schema)).add("closed", "boolean").add("suspect", "string")
-    framed = F.concat(F.lit('{"values":['), utf8_text(source), F.lit('],"closed":true}'))
+    # So the text is read as the start of a list, whose sealed end is reached only if the text leaves the list open.
+    frame = StructType().add(_SEAL, ArrayType(StructType([*schema]).add(_SEAL, "boolean"))).add("suspect", "string")
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), utf8_text(source), F.lit(f',{{"{_SEAL}":true}}]}}'))
     parsed = with_costly_column(rows, "_frame", F.from_json(framed, frame, _STRICT_JSON))
-    is_whole = F.col("_frame.closed") & (F.size("_frame.values") == 1)
+    values = F.col("_frame")[_SEAL]
+    is_whole = (F.size(values) == 2) & F.get(values, 1)[_SEAL]
     # The parser steps over broken syntax in a field as it does over a wrong type. Only such texts are read twice.
     is_sound = F.col("_frame.suspect").isNull() | F.json_object_keys("_frame.suspect").isNotNull()
-    return parsed.select(*rows.columns, F.when(is_whole & is_sound, F.get("_frame.values", 0)).alias("record"))
+    return parsed.select(*rows.columns, F.when(is_whole & is_sound, F.get(values, 0).dropFields(_SEAL)).alias("record"))
 
 
 def decode(messages: DataFrame, schema: StructType) -> DataFrame:

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tagtide import schemas
+from tagtide.operators.feed import parse_updates
 from tagtide.operators.messages import decode, encode, with_fault, with_record
 from tagtide.operators.records import per_hashtag
 from tests.comparing import rows_of
@@ -62,6 +63,16 @@ def test_posts_survive_decoding_and_encoding(spark, records, keep_nulls):
     ]
 
 
+def test_an_object_followed_by_more_json_syntax_is_no_object(spark):
+    post = '{"id":"1","user":"ann","content":"","hashtags":["a"],"timestamp":"2025-03-04T10:00:00Z"}'
+    tails = ['],"x":[1', '],"closed":true} junk', ',{}],"x":[1', ",{}]}", "]}", ",", ',"', ',{"x":[1']
+    topic = topic_of(spark, [(post + tail).encode() for tail in tails])
+    lines = frame(spark, "feed_lines", [{"payload": post + tail} for tail in tails])
+    assert set(rows_of(decode(topic, schemas.V2_RECORD).select(schemas.V2_RECORD.names))) == {(None,) * 4}
+    assert set(rows_of(with_fault(topic).select("reason"))) == {("not_object",)}
+    assert set(rows_of(parse_updates(lines).select("outcome"))) == {("unreadable",)}
+
+
 def test_a_field_of_the_wrong_type_spoils_no_other(spark):
     values = [
         {"hashtags": {"a": [1]}, "user": 5, "content": {"q": 1}},
