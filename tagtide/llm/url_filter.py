@@ -71,9 +71,9 @@ def with_rule(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], block_above: float = 0.5) -> DataFrame:
-    """For each row (`page_id`, `url`): the columns of `with_rule`, its `score` and `block_probability`, and a `verdict`.
+    """Each row (`page_id`, `url`) with the columns of `with_rule`, a `score` and a `block_probability`.
 
-    A rule's verdict stands. Other URLs are blocked if their probability exceeds `block_above`; it assumes that both
+    A rule's `verdict` stands. Other URLs are blocked if their probability exceeds `block_above`; it assumes that both
     verdicts are equally likely beforehand. All ruled URLs are counted, and the result does not depend on their order.
 
     Unless the rules give examples of both verdicts, every score is 0 and every probability 0.5. A null URL is scored as
@@ -150,7 +150,7 @@ def _calibrate(held_out: DataFrame) -> _Calibration:
     score = F.col("score").cast("decimal(15, 9)")
     allowed, blocked = (F.when(F.col("verdict") == verdict, score) for verdict in _VERDICTS)
     moments = held_out.agg(F.avg(allowed), F.avg(blocked), F.avg(allowed * allowed), F.avg(blocked * blocked)).first()
-    if None in moments or moments[1] <= moments[0]:
+    if None in list(moments) or moments[1] <= moments[0]:
         return _Calibration()
     allowed_mean, blocked_mean, allowed_square, blocked_square = map(float, moments)
     variance = (allowed_square - allowed_mean**2 + blocked_square - blocked_mean**2) / 2
