@@ -104,7 +104,8 @@ def mix_sources(
         raise ValueError("The budget must not be negative, and a source must be allowed some epochs.")
     docs = one_row_per_id(docs, "doc_id")
     sizes = scratch_table(docs.select("doc_id", "source", word_count("text").alias("size")))
-    sources, source_count = checkpoint_counted(weighting(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))))
+    source_sizes = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources, source_count = checkpoint_counted(weighting(source_sizes))
     targets, budget = _targets(sources, budget_share, max_epochs)
 
     # Structs are equal even if the source in them is null.

@@ -53,7 +53,7 @@ class VectorIndex:
         def routes(embeddings: pa.Array) -> pa.Array:
             ranked = router.most_probable(_matrix(embeddings), router.partition_count)
             enough = 1 + (np.cumsum(sizes[ranked], axis=1) <= k).sum(axis=1)
-            return pa.array([row[:count] for row, count in zip(ranked, np.maximum(enough, probes))], pa.list_(pa.int32()))
+            return pa.array([row[: max(count, probes)] for row, count in zip(ranked, enough)], pa.list_(pa.int32()))
 
         routed = scratch_table(queries.withColumn("routes", routes("embedding")))
         visits = routed.select("vec_id", "embedding", F.explode("routes").alias("partition"))
@@ -72,7 +72,7 @@ class VectorIndex:
         return _best(tiles.applyInArrow(rerank, from_arrow_schema(_MATCHES)), k).drop("partition")
 
     def recall_by_probes(self, k: int = 10, trials: int = 256) -> np.ndarray:
-        """The share of the true `k` nearest that 1, 2, ... probes find, measured by brute force for `trials` members."""
+        """The share of the true `k` nearest that 1, 2, ... probes find, by brute force for `trials` members."""
         asked = _sample(self.members, trials, seed=1)
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +104,8 @@ def build_index(vectors: DataFrame, partitions: int | None = None, sample_rows:
     dimension, row_count = lengths.orderBy(F.desc("count"), "dimension").first() or (1, 0)
     usable = _of_dimension(usable, dimension)
     sample = _matrix(_sample(usable, sample_rows, seed=0)["embedding"]).reshape(-1, dimension)
-    router = fit_router(sample, partitions or min(math.isqrt(row_count) // 2, len(sample) // _SAMPLE_ROWS_PER_PARTITION))
+    partitions = partitions or min(math.isqrt(row_count) // 2, len(sample) // _SAMPLE_ROWS_PER_PARTITION)
+    router = fit_router(sample, partitions)
 
     @F.arrow_udf("int")
     def partition(embeddings: pa.Array) -> pa.Array:

@@ -126,8 +126,8 @@ def _sharded(fingerprints: DataFrame, max_distance: int, shard_limit: int) -> Da
     entries = _under_anchors(fingerprints, F.array(*anchors))
 
     positions = F.array(*[_mask([position]) for position in range(_POSITIONS)])
-    free = F.filter(positions, lambda position: position.bitwiseAND(F.col("anchor")) == 0)
-    wider_anchors = F.transform(F.slice(free, 1, max_distance + 1), lambda position: position.bitwiseOR(F.col("anchor")))
+    free = F.filter(positions, lambda mask: mask.bitwiseAND(F.col("anchor")) == 0)
+    wider_anchors = F.transform(F.slice(free, 1, max_distance + 1), lambda mask: mask.bitwiseOR(F.col("anchor")))
     settled = []
     for _ in range(_POSITIONS - 2 * anchored_quarters - max_distance - 1):
         sizes = entries.groupBy(*_SHARD).count()

@@ -115,7 +115,7 @@ def read_pages(index: DataFrame, selected: DataFrame) -> DataFrame:
     """`page_id`, `url` and `html` of the selected index rows. A payload is read once, however often it is revisited."""
     wanted = selected.select("page_id", "url", F.coalesce("refers_to", "page_id").alias("holder"))
     holders = index.join(wanted.select(F.col("holder").alias("page_id")).distinct(), "page_id", "left_semi")
-    texts = read_records(holders).select(F.col("page_id").alias("holder"), F.col("payload").cast("string").alias("html"))
+    texts = read_records(holders).select("page_id", F.col("payload").cast("string")).toDF("holder", "html")
     # However few they are, pages have no size bound and are never broadcast.
     return skew_safe_join(wanted, texts, ["holder"], at_most=sys.maxsize).select("page_id", "url", "html")
 
