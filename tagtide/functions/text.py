@@ -3,6 +3,7 @@
 import html
 import re
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -16,12 +17,13 @@ ELLIPSIS = "..."
 
 # Preview lengths, in code points.
 DASHBOARD_PREVIEW = 200
+PUBLISHER_PREVIEW = 80
 REPORT_PREVIEW = 60
 
 _TOKEN = r"\p{L}+(?:'\p{L}+)?"
 
-# Markup is a comment, an element whose text is never shown, or a tag.
-_HIDDEN_ELEMENTS = ("script", "style", "template")
+# Markup is a comment, an element whose text is never shown, or a tag. Templates can nest, and are paired up afterwards.
+_HIDDEN_ELEMENTS = ("script", "style")
 _COMMENT = r"!--.*?-->"
 _HIDDEN = rf"({'|'.join(_HIDDEN_ELEMENTS)})(?=[\s/>])[^>]*+>.*?</\1(?=[\s/>])[^>]*+>"
 _TAG = r"/?[a-z][^>]*+>"
@@ -78,9 +80,11 @@ def clean_html(content: Column) -> Column:
 
     Comments and script, style and template elements vanish with all they contain. Null gives ''.
     """
+    has_template = content.contains("</t") | content.contains("</T")
     content = F.when(F.octet_length(content) > _LONG_POST_BYTES, _defuse_unclosed(content)).otherwise(content)
-    pieces = F.array_remove(F.split(F.coalesce(content, F.lit("")), _MARKUP), "")
-    return F.array_join(F.array_remove(_decode_and_trim(pieces), ""), " ")
+    pieces = F.split(F.coalesce(content, F.lit("")), _MARKUP)
+    markup = F.when(has_template, F.regexp_extract_all(content, F.lit(_MARKUP), 0))
+    return F.array_join(F.array_remove(_shown_text(pieces, markup), ""), " ")
 
 
 def _defuse_unclosed(content: Column) -> Column:
@@ -95,20 +99,39 @@ def _defuse_unclosed(content: Column) -> Column:
     return F.aggregate(F.lit(rules), content, defuse)
 
 
-def _decode_and_trim(pieces: Column) -> Column:
-    """Decode the HTML5 entities in a list of texts and trim each. Spark has no table of entities; Python does.
+def _shown_text(pieces: Column, markup: Column) -> Column:
+    """Decode and trim a list of texts, and blank those inside templates, if the `markup` between them is given.
 
-    The function is local so that it travels to the executors by value.
+    Spark has no table of entities; Python does. The functions are local so that they travel to the executors by value.
     """
     # Python refuses to convert thousands of digits, and eight significant ones are already beyond Unicode.
-    long_number = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+    reference = re.compile(r"&(?:#0*([0-9]{1,8})[0-9]*|#[xX]([0-9a-fA-F]+)|[0-9a-zA-Z]+);?")
+    template_tag = re.compile(r"<(/?)template[\s/>]", re.ASCII | re.IGNORECASE)
+
+    def character(match: re.Match) -> str:
+        if match.lastindex is None:
+            return html.unescape(match[0])
+        number = int(match[1]) if match[1] else int(match[2], 16)
+        # Python deletes control characters and noncharacters, whereas HTML5 keeps them.
+        return html.unescape(f"&#x{number:x};") or chr(number)
+
+    def in_templates(lists: pa.Array, tag_lists: pa.Array) -> np.ndarray:
+        depth_changes = np.zeros(len(lists.values), np.int32)
+        for row in np.flatnonzero(tag_lists.is_valid()):
+            unclosed = []
+            for next_piece, tag in enumerate(tag_lists[row].as_py(), lists.offsets[row].as_py() + 1):
+                if (match := template_tag.match(tag)) and not match[1]:
+                    unclosed.append(next_piece)
+                elif match and unclosed:
+                    depth_changes[[unclosed.pop(), next_piece]] = 1, -1
+        return np.cumsum(depth_changes) > 0
 
     @F.arrow_udf(ArrayType(StringType()))
-    def decode_and_trim(lists: pa.Array) -> pa.Array:
-        texts = lists.values
+    def shown_text(lists: pa.Array, tag_lists: pa.Array) -> pa.Array:
+        texts = pc.if_else(in_templates(lists, tag_lists), "", lists.values)
         has_entity = pc.match_substring(texts, "&")
-        decoded = [html.unescape(long_number.sub(r"&#\1", text)) for text in texts.filter(has_entity).to_pylist()]
+        decoded = [reference.sub(character, text) for text in texts.filter(has_entity).to_pylist()]
         texts = pc.replace_with_mask(texts, has_entity, pa.array(decoded, texts.type))
         return pa.ListArray.from_arrays(lists.offsets, pc.utf8_trim(texts, _WHITE_SPACE))
 
-    return decode_and_trim(pieces)
+    return shown_text(pieces, markup)

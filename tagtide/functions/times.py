@@ -12,7 +12,11 @@ DAY = 24 * HOUR
 
 # Spark's own cast accepts far more, such as a bare year or a time without a zone, so texts are screened first.
 _RECORD_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
-_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_TIME = (
+    r"\A(?!0000)(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)[T ]"
+    r"(?<hour>\d\d)((?<colon>:?)(?<minute>\d\d)(\k<colon>(?<second>\d\d)([.,](?<fraction>\d+))?)?)?"
+    r"(?<zone>Z|[+-]\d\d(:?\d\d)?)\z"
+)
 
 
 def parse_record_time(text: Column) -> Column:
@@ -21,8 +25,13 @@ def parse_record_time(text: Column) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """The instant of an ISO 8601 time with a zone, allowing any fraction and the short forms of an offset."""
-    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp"))
+    """The instant of an ISO 8601 calendar date and time with a zone; null for other texts and impossible times.
+
+    Separators may be left out, as may seconds and minutes, and a fraction may follow a point or a comma.
+    """
+    full_form = "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction}0${zone}"
+    filled_in = F.regexp_replace(F.regexp_replace(text, _ISO_TIME, full_form), ":(?=[:.])", ":00")
+    return F.when(text.rlike(_ISO_TIME), filled_in.try_cast("timestamp"))
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:

@@ -8,15 +8,20 @@ from itertools import combinations
 
 def clean_html(content: str | None) -> str:
     """Walks through the content character by character."""
-    text, pieces, place = content or "", [""], 0
+    text, pieces, place, open_templates = content or "", [""], 0, []
     while place < len(text):
         end = _end_of_markup(text, place)
         if end is None:
             pieces[-1] += text[place]
             place += 1
-        else:
-            pieces.append("")
-            place = end
+            continue
+        name = re.split(r"(?<=\w)[\s/>]", text[place:end].lower())[0]
+        if name == "<template":
+            open_templates.append(len(pieces))
+        elif name == "</template" and open_templates:
+            del pieces[open_templates.pop() :]
+        pieces.append("")
+        place = end
     return " ".join(filter(None, (html.unescape(piece).strip() for piece in pieces)))
 
 
@@ -25,7 +30,7 @@ def _end_of_markup(text: str, place: int) -> int | None:
         end = text.find("-->", place + 4)
         return end + 3 if end >= 0 else None
     tag = re.compile(r"<(/?[A-Za-z][^\s/>]*)[^>]*>", re.ASCII).match(text, place)
-    if tag and tag[1].lower() in ("script", "style", "template"):
+    if tag and tag[1].lower() in ("script", "style"):
         tag = re.compile(rf"</{tag[1]}([\s/][^>]*)?>", re.ASCII | re.IGNORECASE).search(text, tag.end()) or tag
     return tag.end() if tag else None
 

@@ -46,6 +46,9 @@ def test_clean_html_gives_readable_text(spark):
         "&am<b>p;": "&am p;",
         "<p>&nbsp;a \n b　</p><p>\t</p>": "a \n b",
         f"&#{'9' * 5_000};&#{'0' * 5_000}65;&#0;&#xD800;": "�A��",
+        "a&#1;b&#x7f;c&#xFFFF;d&#38;#1;": "a\x01b\x7fc￿d&#1;",
+        "<template>a<template>b</template>c</template>d": "d",
+        "a</template>b<TEMPLATE x>c<template>d<!--</template>-->e</Template >f": "a b c f",
         "<p></p>": "",
         None: "",
     }
@@ -58,7 +61,7 @@ def test_clean_html_of_posts_that_all_lack_text(spark):
 
 @pytest.mark.parametrize("opening", ["", f"<p{' ' * 5_000}>"], ids=["short", "long"])
 def test_clean_html_equals_a_character_walk_on_jumbled_markup(spark, opening):
-    markup = ["<b>", "<script>", "</script>", "<STYLE x>", "</style>", "<!--", "-->"]
+    markup = ["<b>", "<script>", "</script>", "<STYLE x>", "</style>", "<template>", "</template>", "<!--", "-->"]
     parts = ["<", ">", "/", "p", *markup, "&", "amp;", " ", "é"]
     jumble = random.Random(3)
     contents = {opening + "".join(jumble.choices(parts, k=jumble.randrange(14))) for _ in range(3_000)}
@@ -116,13 +119,19 @@ def test_record_times_need_the_exact_form(spark):
     assert apply(spark, times.parse_record_time, cases) == cases
 
 
-def test_iso_times_may_have_short_offsets_and_long_fractions(spark):
+def test_iso_times_may_be_short_basic_or_have_long_fractions(spark):
     ten = datetime(2025, 3, 4, 10, tzinfo=UTC)
     cases = {
         "2025-03-04T11:00:00+01": ten,
         "2025-03-04T11:30:00+0130": ten,
         "2025-03-04T10:00:00.000001999Z": ten.replace(microsecond=1),
         "2025-03-04T10:00:00": None,
+        "2025-03-04T10:06Z": ten.replace(minute=6),
+        "2025-03-04T11+01:00": ten,
+        "20250304T100607Z": ten.replace(minute=6, second=7),
+        "2025-03-04T10:06:07,5Z": ten.replace(minute=6, second=7, microsecond=500_000),
+        "2025-0304T10:06Z": None,
+        "20250230T10Z": None,
     }
     assert apply(spark, times.parse_iso_time, cases) == cases
 
