@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.graphs.cooccurrence import Cooccurrence
 from tagtide.operators.joins import skew_safe_join
-from tagtide.workspace import checkpoint_counted, checkpoint_with, scratch_table
+from tagtide.workspace import PassTables, checkpoint_counted, checkpoint_with
 
 
 def hashtag_clusters(graph: Cooccurrence, one_in: int = 10) -> DataFrame:
@@ -14,8 +14,9 @@ def hashtag_clusters(graph: Cooccurrence, one_in: int = 10) -> DataFrame:
     Two hashtags are linked if at least 2 posts, and one in `one_in` of those with either, carry both.
     """
     either = F.col("a_posts") + F.col("b_posts") - F.col("together")
-    links = graph.with_posts_of(graph.pairs(), "a", "b").where(F.col("together") * one_in >= either)
-    roots = least_reachable(links.select(F.col("b").alias("high"), F.col("a").alias("low")))
+    stand_ins = graph.stand_ins()
+    links = graph.with_posts_of(graph.pairs(stand_ins=stand_ins), "a", "b").where(F.col("together") * one_in >= either)
+    roots = least_reachable(links.select("b", "a").union(stand_ins).toDF("high", "low"))
     rooted = graph.hashtags.join(roots.toDF("hashtag", "root"), "hashtag", "left")
     members = rooted.select("hashtag", F.coalesce("root", "hashtag").alias("cluster"))
     sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
@@ -30,10 +31,10 @@ def least_reachable(links: DataFrame) -> DataFrame:
     and even a long chain takes them only a polylogarithmic number of passes.
     """
     links, link_count = checkpoint_counted(links)
-    changes = link_count
+    changes, passes = link_count, PassTables()
     while changes:
         starred = _small_star(_large_star(links, link_count), link_count)
-        links, changes = checkpoint_with(starred, F.count_if("changed"), keep=scratch_table)
+        links, changes = checkpoint_with(starred, F.count_if("changed"), keep=passes)
     return links.select("high", "low")
 
 

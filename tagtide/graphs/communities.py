@@ -1,5 +1,7 @@
 """Communities of interest: hashtags that meet each other more often than their popularity explains."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,17 +9,23 @@ from tagtide.graphs.cooccurrence import Cooccurrence, both_ways
 from tagtide.operators.joins import SkewedRows, skew_safe_join
 from tagtide.operators.posts import by_hashtag
 from tagtide.operators.ranking import keep_first
-from tagtide.workspace import checkpoint, checkpoint_with, scratch_table
+from tagtide.workspace import PassTables, checkpoint, checkpoint_with
+
+# All hashtags move at once, so two of them could swap places for ever. Only the last sweep of
+# each cycle is therefore free; in the others, moves may only lead to a heavier group.
+_CYCLE = 3
 
 
-def hashtag_communities(graph: Cooccurrence, sweeps: int = 6) -> DataFrame:
+def hashtag_communities(graph: Cooccurrence) -> DataFrame:
     """Every hashtag with its `posts`, its `community`, named after the most used member, and that one's size.
 
     A link weighs only the posts that two hashtags share beyond chance, so a popular one cannot glue
     everything together. Linked hashtags are grouped by raising modularity, as in the local moving
-    phase of Blondel et al. (2008). The others, mostly rare ones, then follow their posts.
+    phase of Blondel et al. (2008), until it no longer rises. The others, mostly rare ones, then follow their posts.
     """
-    placed = checkpoint(_place_the_rest(graph, _group_by_modularity(graph, sweeps)))
+    stand_ins = graph.stand_ins()
+    grouped = _group_by_modularity(graph, _pairs_beyond_chance(graph, stand_ins))
+    placed = checkpoint(_place_the_rest(graph, graph.with_twins(grouped, stand_ins)))
     communities = placed.groupBy("label").agg(
         F.min_by("hashtag", F.struct(-F.col("posts"), "hashtag")).alias("community"),
         F.count("*").alias("community_size"),
@@ -26,25 +34,30 @@ def hashtag_communities(graph: Cooccurrence, sweeps: int = 6) -> DataFrame:
     return named.select("hashtag", "posts", "community", "community_size")
 
 
-def _pairs_beyond_chance(graph: Cooccurrence) -> DataFrame:
+def _pairs_beyond_chance(graph: Cooccurrence, stand_ins: DataFrame) -> DataFrame:
     by_chance = F.col("a_posts") * (F.col("b_posts") / graph.tagged_posts)
     excess = F.round(F.col("together") - by_chance).cast("long")
-    return graph.with_posts_of(graph.pairs(), "a", "b").withColumn("together", excess).where(F.col("together") > 0)
+    pairs = graph.with_posts_of(graph.pairs(stand_ins=stand_ins), "a", "b")
+    return pairs.withColumn("together", excess).where(F.col("together") > 0)
 
 
-def _group_by_modularity(graph: Cooccurrence, sweeps: int) -> DataFrame:
-    links, total = checkpoint_with(both_ways(_pairs_beyond_chance(graph), "together"), F.sum("together"))
+def _group_by_modularity(graph: Cooccurrence, pairs: DataFrame) -> DataFrame:
+    """Sweep until no hashtag wants to move, or a whole cycle has found no better grouping, and give the best."""
+    links, total = checkpoint_with(both_ways(pairs, "together"), F.sum("together"))
     outgoing = SkewedRows(links, ["hashtag"])
     members = links.groupBy("hashtag").agg(F.sum("together").alias("degree")).withColumn("label", F.col("hashtag"))
-    for sweep in range(1, sweeps + 1):
-        # All hashtags move at once, so two of them could swap places for ever. In two sweeps
-        # of three, moves may therefore only lead to a heavier group.
-        is_free = sweep % 3 == 0
+    # What the hashtags gain at home adds up to the modularity before the sweep, but for constants.
+    modularity = F.sum(F.col("home_gain").cast("decimal(28, 6)")).cast("double")
+    best, best_modularity, best_sweep = members, None, 0
+    sweeps = PassTables(kept=_CYCLE + 1)
+    for sweep in count(1):
+        is_free = sweep % _CYCLE == 0
         moved = _move(members, outgoing, graph.hashtag_count, total, is_free)
-        members, moves = checkpoint_with(moved, F.count_if("moved"), keep=scratch_table)
-        if is_free and moves == 0:
-            break
-    return members.select("hashtag", "label")
+        members, (moves, reached) = checkpoint_with(moved, F.array(F.count_if("moved"), modularity), keep=sweeps)
+        if best_modularity is None or reached > best_modularity:
+            best, best_modularity, best_sweep = members, reached, sweep
+        if is_free and moves == 0 or sweep - best_sweep >= _CYCLE:
+            return best.select("hashtag", F.col("home").alias("label"))
 
 
 def _move(members: DataFrame, outgoing: SkewedRows, at_most: int, total: int | None, is_free: bool) -> DataFrame:
@@ -65,8 +78,9 @@ def _move(members: DataFrame, outgoing: SkewedRows, at_most: int, total: int | N
         choices = choices.where((extra_volume > 0) | ((extra_volume == 0) & (F.col("label") <= F.col("home"))))
     others_volume = F.col("volume") - F.when(moved, 0).otherwise(F.col("degree"))
     gain = F.col("together") - F.col("degree") * (others_volume / F.lit(total))
-    scored = choices.select("hashtag", "degree", "label", moved.alias("moved"), gain.alias("gain"))
-    return keep_first(scored, ["hashtag"], F.struct(-F.col("gain"), "moved", "label"))
+    scored = choices.select("hashtag", "degree", "label", "home", moved.alias("moved"), gain.alias("gain"))
+    home_gain = F.max(F.when(~F.col("moved"), F.col("gain")))
+    return keep_first(scored, ["hashtag"], F.struct(-F.col("gain"), "moved", "label"), home_gain=home_gain)
 
 
 def _place_the_rest(graph: Cooccurrence, grouped: DataFrame) -> DataFrame:

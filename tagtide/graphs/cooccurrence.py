@@ -2,13 +2,15 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagtide.functions.statuses import distinct_hashtags
 from tagtide.operators.joins import skew_safe_join
 from tagtide.operators.posts import by_hashtag, current_posts
 from tagtide.operators.ranking import keep_last, top_per_group
+from tagtide.sources.tables import no_rows
 from tagtide.workspace import checkpoint, checkpoint_counted, checkpoint_with
 
 # Pairs are listed directly only for posts with at most this many hashtags, which bounds the work per post.
@@ -52,8 +54,41 @@ class Cooccurrence:
             rows = skew_safe_join(rows, self.hashtags.toDF(name, f"{name}_posts"), [name], at_most=self.hashtag_count)
         return rows
 
-    def pairs(self, min_together: int = 2) -> DataFrame:
-        """The hashtags `a` < `b` that at least `min_together` posts carry `together`, counted exactly."""
+    def stand_ins(self, kept: int = 1, apart: Column | None = None) -> DataFrame:
+        """The hashtags that need not be paired, each with a `stand_in` that exactly the same posts carry.
+
+        Such twins meet all other hashtags alike. Of each class of them, the first `kept` by code point are paired, or
+        as many as fit into a narrow post, and the last of these stands in for the rest. One hashtag may be `apart`.
+        """
+        if not self._wide_sets:
+            return no_rows(self.sets.sparkSession, StructType.fromDDL("hashtag string, stand_in string"))
+        kept = max(kept, self._narrow)
+        carriers = F.array(F.count("*"), *[F.bit_xor(F.xxhash64("set_id", F.lit(salt))) for salt in range(2)])
+        # A class is no larger than a post's list of hashtags.
+        twins = Window.partitionBy("carriers").orderBy("hashtag")
+        return checkpoint(
+            by_hashtag(self.sets)
+            .where(~F.col("hashtag").eqNullSafe(apart))
+            .groupBy("hashtag")
+            .agg(carriers.alias("carriers"), F.sum("posts").alias("posts"))
+            .where(F.col("posts") >= 2)
+            .select("hashtag", F.nth_value("hashtag", kept).over(twins).alias("stand_in"))
+            .where(F.col("hashtag") > F.col("stand_in"))
+        )
+
+    def with_twins(self, rows: DataFrame, stand_ins: DataFrame) -> DataFrame:
+        """Give each hashtag that has a stand-in a copy of the rows about that one."""
+        if not self._wide_sets:
+            return rows
+        rows = checkpoint(rows)
+        copies = stand_ins.join(rows.withColumnRenamed("hashtag", "stand_in"), "stand_in").drop("stand_in")
+        return rows.unionByName(copies)
+
+    def pairs(self, min_together: int = 2, stand_ins: DataFrame | None = None) -> DataFrame:
+        """The hashtags `a` < `b` that at least `min_together` posts carry `together`, counted exactly.
+
+        Hashtags that have `stand_ins` are left out. Else two posts with one long list would give all its pairs.
+        """
         if min_together < 2:
             raise ValueError("min_together must be at least 2: single meetings are quadratic in a post's hashtags.")
         is_narrow = F.size("hashtags") <= self._narrow
@@ -63,10 +98,20 @@ class Cooccurrence:
             .select("a", F.explode(F.slice("hashtags", F.col("place") + 2, self._narrow)).alias("b"), "posts")
         )
         if self._wide_sets:
-            meetings = self._add_wide_sets(meetings, self.sets.where(~is_narrow))
+            wide = self._trimmed(self.sets.where(~is_narrow), min_together, stand_ins)
+            meetings = self._add_wide_sets(meetings, wide)
         counted = meetings.groupBy("a", "b").agg(F.sum("posts").alias("together"))
         return counted.where(F.col("together") >= min_together)
 
+    def _trimmed(self, sets: DataFrame, min_posts: int, stand_ins: DataFrame | None) -> DataFrame:
+        """The sets without the hashtags that are too rare to be in a pair, or that have a stand-in."""
+        members = self.with_posts_of(by_hashtag(sets), "hashtag").where(F.col("hashtag_posts") >= min_posts)
+        if stand_ins is not None:
+            members = skew_safe_join(members, stand_ins, ["hashtag"], "left", self.hashtag_count)
+            members = members.where(F.col("stand_in").isNull())
+        hashtags = F.sort_array(F.collect_list("hashtag")).alias("hashtags")
+        return checkpoint(members.groupBy("set_id", "posts").agg(hashtags))
+
     def _add_wide_sets(self, meetings: DataFrame, wide: DataFrame) -> DataFrame:
         """Count the wide posts without listing all their pairs.
 
@@ -102,7 +147,10 @@ def both_ways(pairs: DataFrame, *columns: Column | str) -> DataFrame:
 
 def related_hashtags(graph: Cooccurrence, limit: int = 10) -> DataFrame:
     """Each hashtag's most frequent partners. `lift` tells how much more often they meet than by chance."""
-    leading = top_per_group(both_ways(graph.pairs(), "together"), ["hashtag"], [F.desc("together"), "related"], limit)
+    # Ties go by code point, so no list reaches beyond the first `limit` twins other than the hashtag itself.
+    stand_ins = graph.stand_ins(kept=limit + 1)
+    links = both_ways(graph.pairs(stand_ins=stand_ins), "together")
+    leading = graph.with_twins(top_per_group(links, ["hashtag"], [F.desc("together"), "related"], limit), stand_ins)
     by_chance = F.col("hashtag_posts").cast("double") * F.col("related_posts")
     lift = F.col("together") * float(graph.tagged_posts) / by_chance
     return graph.with_posts_of(leading, "hashtag", "related").select(

@@ -21,7 +21,8 @@ def hops_from(graph: Cooccurrence, hashtag: str = DEFAULT_HASHTAG) -> DataFrame:
     def write_ring(ring: DataFrame, hops: int) -> tuple[DataFrame, int]:
         return checkpoint_with(ring, F.count("*"), keep=lambda rows: write_table(rows, f"{folder}/hops={hops}"))
 
-    outgoing = SkewedRows(checkpoint(both_ways(graph.pairs()).toDF("via", "hashtag")), ["via"])
+    stand_ins = graph.stand_ins(apart=folded(hashtag))
+    outgoing = SkewedRows(checkpoint(both_ways(graph.pairs(stand_ins=stand_ins)).toDF("via", "hashtag")), ["via"])
     carrying = graph.sets.where(F.array_contains("hashtags", folded(hashtag)))
     start = carrying.select(folded(hashtag).alias("hashtag"), F.lit(None).cast("string").alias("via")).distinct()
     ring, ring_size = write_ring(start, 0)
@@ -37,4 +38,5 @@ def hops_from(graph: Cooccurrence, hashtag: str = DEFAULT_HASHTAG) -> DataFrame:
         )
         inner_ring, inner_size, hops = ring, ring_size, hops + 1
         ring, ring_size = write_ring(outer_ring, hops)
-    return spark.read.schema("hashtag string, via string, hops int").parquet(folder).select("hashtag", "hops", "via")
+    reached = spark.read.schema("hashtag string, via string, hops int").parquet(folder)
+    return graph.with_twins(reached, stand_ins).select("hashtag", "hops", "via")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.session import is_local, session_defaults
+from tagtide.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -53,6 +54,21 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, "scratch"))
 
 
+class PassTables:
+    """`scratch_table` for the passes of a loop. Only the last `kept` tables stay; it removes its earlier ones."""
+
+    def __init__(self, kept: int = 1):
+        self._kept = kept
+        self._paths: list[str] = []
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        self._paths.append(new_folder(rows.sparkSession, "pass"))
+        table = write_table(rows, self._paths[-1])
+        if len(self._paths) > self._kept:
+            Location(rows.sparkSession, self._paths.pop(0)).remove()
+        return table
+
+
 def checkpoint_with(
     rows: DataFrame, measure: Column, keep: Callable[[DataFrame], DataFrame] = checkpoint
 ) -> tuple[DataFrame, Any]:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tagtide.graphs.clusters import least_reachable
+from tagtide.graphs.clusters import hashtag_clusters, least_reachable
 from tagtide.graphs.communities import hashtag_communities
 from tagtide.graphs.cooccurrence import Cooccurrence, related_hashtags
 from tagtide.graphs.hops import hops_from
@@ -50,6 +50,33 @@ def test_a_post_with_a_billion_pairs_counts_like_any_other(spark):
     assert [row[0] for row in rows_of(frequent_sets(graph))] == ["t1,t2", "t1,t2,t3", "t1,t3", "t2,t3"]
 
 
+def test_two_posts_with_the_same_fifty_thousand_hashtags(spark):
+    tags = [f"t{n:05}" for n in range(50_000)]
+    graph = graph_of(spark, posts_with([tags, tags, ["t00007", "x"], ["t00007", "x"]]))
+    related = rows_of(related_hashtags(graph).where("hashtag in ('t00001', 't49999', 'x')").drop("rank"))
+    assert related == [
+        *[("t00001", tag, 2, 1.0 if tag == "t00007" else 2.0) for tag in tags[:11] if tag != "t00001"],
+        *[("t49999", tag, 2, 1.0 if tag == "t00007" else 2.0) for tag in tags[:10]],
+        ("x", "t00007", 2, 1.0),
+    ]
+    assert Counter(row[1:] for row in rows_of(hashtag_clusters(graph))) == {("t00000", 50_001): 50_001}
+    ways = Counter(row[1:] for row in rows_of(hops_from(graph, "t40000")))
+    assert ways == {(0, None): 1, (1, "t40000"): 49_999, (2, "t00007"): 1}
+    assert len({row[2] for row in rows_of(hashtag_communities(graph)) if row[0] not in ("t00007", "x")}) == 1
+    assert rows_of(frequent_sets(graph)) == []
+
+
+def test_twins_change_no_result(spark):
+    dice = random.Random(8)
+    classes = [[f"{number}{letter}" for number in range(dice.choice([1, 2, 7]))] for letter in "abcdefgh"]
+    statuses = posts_with([sum(dice.sample(classes, 2), []) for _ in range(24)])
+    paired, with_twins = graph_of(spark, statuses), graph_of(spark, statuses, narrow=1)
+    assert not with_twins.stand_ins(kept=4).isEmpty()
+    assert rows_of(related_hashtags(with_twins, limit=3)) == rows_of(related_hashtags(paired, limit=3))
+    start = max(classes, key=len)[-1]
+    assert rows_of(hops_from(with_twins, start)) == breadth_first(statuses, start)
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(5).sample(range(300), 300)
     star, ring = [(2_000, leaf) for leaf in range(1_000, 1_200)], [(501, 502), (502, 500), (500, 501)]
