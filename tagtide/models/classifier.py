@@ -1,30 +1,28 @@
 """A sentiment model that learns from rated posts what the lexicon misses.
 
 It is naive Bayes over a post's words and the lexicon's verdicts on it. Training only counts terms,
-so it takes the same few passes over the posts however many there are.
+and the model is a table with a row for every term, so neither is limited by the size of the vocabulary.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.scores import LABELS, compound
 from tagtide.functions.text import strip_tags, tokens
 from tagtide.models.ratings import with_clear_rating
+from tagtide.operators.joins import skew_safe_join
 from tagtide.operators.lexicon import Lexicon
 from tagtide.operators.sentiment import score_content
-from tagtide.workspace import checkpoint_counted
+from tagtide.workspace import checkpoint, checkpoint_with
 
 # A score from -1 to 1 becomes a term by rounding it to this many steps on either side of zero.
 _SCORE_STEPS = 4
 # Naive Bayes takes terms for independent, but a post's words and the three verdicts on them all say much the same.
 _TIMES_COUNTED = 4
-# A term must occur in this many posts, unless the posts are too few to be choosy.
-_MIN_POSTS_PER_TERM = 3
-_FEW_POSTS = 100
+# The term that every post has. Its weights are the logarithms of how common the ratings are.
+_PRIOR = "prior:"
+# Weights are whole millionths, which add up alike in any order.
+_UNITS = 1_000_000
 
 
 class NothingToLearn(ValueError):
@@ -34,28 +32,38 @@ class NothingToLearn(ValueError):
 def train_classifier(rated_posts: DataFrame, lexicon: Lexicon, model_path: str) -> None:
     """Fit the model to the clearly rated posts that are not held out, and save it under a new path."""
     training = with_clear_rating(rated_posts).where(~F.col("held_out"))
-    examples, example_count = checkpoint_counted(
-        _with_terms(training, lexicon).select("post_id", "terms", F.col("rating").alias("_rating")).distinct()
-    )
-    if example_count == 0:
+    examples = _with_terms(training, lexicon).select("post_id", "terms", "rating").distinct()
+    counts = examples.select("rating", F.explode("terms").alias("term")).groupBy("term")
+    counts = counts.agg(*[F.count_if(F.col("rating") == label).alias(label) for label in LABELS])
+    totals = F.array(F.count("*"), *[F.sum(label) for label in LABELS])
+    counts, (term_count, *uses) = checkpoint_with(counts, totals)
+    if term_count == 0:
         raise NothingToLearn("There are no rated posts to train on.")
-    min_posts = _MIN_POSTS_PER_TERM if example_count > _FEW_POSTS else 1
-    stages = [
-        StringIndexer(inputCol="_rating", outputCol="target"),
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=min_posts),
-        NaiveBayes(labelCol="target"),
-    ]
-    Pipeline(stages=stages).fit(examples).save(model_path)
+
+    def weight(label: str, label_uses: int) -> Column:
+        # A rating that no post has keeps a prior that no evidence can make up for.
+        prior = F.coalesce(F.log(label), F.lit(-1e9))
+        likelihood = F.log((F.col(label) + 1) / (label_uses + term_count))
+        return F.round(F.when(F.col("term") == _PRIOR, prior).otherwise(likelihood) * _UNITS).cast("long").alias(label)
+
+    counts.select("term", *map(weight, LABELS, uses)).write.parquet(model_path)
 
 
 def classify(posts: DataFrame, lexicon: Lexicon, model_path: str) -> DataFrame:
     """Add the saved model's `predicted` label of `content`, its `confidence` in it, and the `lexicon_label`."""
-    model = PipelineModel.load(model_path)
-    ratings = F.lit(model.stages[0].labels)
-    return model.transform(_with_terms(posts, lexicon)).select(
+    weights = posts.sparkSession.read.parquet(model_path)
+    numbered = checkpoint(_with_terms(posts, lexicon).withColumn("_row", F.monotonically_increasing_id()))
+    uses = numbered.select("_row", F.explode("terms").alias("term"))
+    evidence = (
+        skew_safe_join(uses, weights, ["term"], at_most=weights.count())
+        .groupBy("_row")
+        .agg(F.array(*[F.sum(label) / _UNITS for label in LABELS]).alias("_evidence"))
+    )
+    likeliest = F.array_position("_evidence", F.array_max("_evidence")).cast("int")
+    return numbered.drop("terms").join(evidence, "_row").select(
         *posts.columns,
-        F.get(ratings, F.col("prediction").cast("int")).alias("predicted"),
-        _confidence(vector_to_array(F.col("probability"))).alias("confidence"),
+        F.element_at(F.lit(list(LABELS)), likeliest).alias("predicted"),
+        _confidence(F.col("_evidence")).alias("confidence"),
         "lexicon_label",
     )
 
@@ -70,22 +78,23 @@ def classify_without_model(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
-def _confidence(probabilities: Column) -> Column:
+def _confidence(log_odds: Column) -> Column:
     """The probability of the likeliest label, with each piece of evidence counted once."""
-    weights = F.transform(probabilities, lambda probability: F.pow(probability, 1 / _TIMES_COUNTED))
-    return F.array_max(weights) / F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
+    odds = F.transform(log_odds, lambda value: F.exp((value - F.array_max(log_odds)) / _TIMES_COUNTED))
+    return 1 / F.aggregate(odds, F.lit(0.0), lambda total, value: total + value)
 
 
 def _with_terms(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add the `lexicon_label` and `terms`: the words, with negated ones told apart, and the lexicon's verdicts."""
     negated = F.filter("reading.matches", lambda match: match["negated"])["w"]
     verdicts = F.array(
+        F.lit(_PRIOR),
         _term("label", F.col("label")),
         _term("polarity", F.round(F.col("polarity") * _SCORE_STEPS)),
         _term("compound", F.round(compound(F.col("reading")) * _SCORE_STEPS)),
     )
     plain_words = F.array_except(tokens(strip_tags("content")), negated)
-    terms = F.concat(plain_words, F.transform(negated, lambda word: _term("negated", word)), verdicts)
+    terms = F.array_distinct(F.concat(plain_words, F.transform(negated, lambda word: _term("negated", word)), verdicts))
     scored = score_content(posts, lexicon)
     return scored.select(*posts.columns, F.col("label").alias("lexicon_label"), terms.alias("terms"))
 

@@ -5,6 +5,8 @@ languages. Here a post has one topic, and a topic is a set of keywords: words th
 far more often than their language does. Keywords and posts are assigned to each other in turn.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tagtide.operators.lexicon import Lexicon
 from tagtide.operators.posts import current_posts
 from tagtide.operators.ranking import keep_last, top_per_group
 from tagtide.operators.sentiment import score_content
-from tagtide.workspace import checkpoint, checkpoint_with, scratch_table
+from tagtide.workspace import PassTables, checkpoint, checkpoint_counted, checkpoint_with, scratch_table
 
 NO_TOPIC = "(none)"
 
@@ -31,24 +33,27 @@ _MIN_USES = 3
 _MIN_LIFT = 3
 _MIN_SURPRISE = 10
 _MIN_KEYWORDS = 2
+# A word is tested for company with this many of the words that follow it.
+_NEIGHBOURS = 3
 
 
-def topic_trends(statuses: DataFrame, lexicon: Lexicon, shown_keywords: int = 8) -> DataFrame:
+def topic_trends(statuses: DataFrame, lexicon: Lexicon, shown_keywords: int = 8, tolerance: float = 0.02) -> DataFrame:
     """Each topic, with its leading keywords, and its posts' number and sentiment on each UTC day.
 
     Every post counts once: under `NO_TOPIC` if it has no keyword, and under a null day if it is undated.
+    Topics count as settled once a pass moves no more than the share `tolerance` of the posts.
     """
     words = F.array_distinct(tokens(F.regexp_replace("content", _NOT_PROSE, " ")))
     described = (words.alias("words"), language().alias("lang"), utc_day("created_at").alias("day"))
     posts = scratch_table(current_posts(score_content(statuses, lexicon), *described, "polarity", "label"))
     # Mood words say how people feel about a topic, not what it is.
-    model = TopicModel(posts, ignored=lexicon.entries.select("w"))
+    model = TopicModel(posts, ignored=lexicon.entries.select("w"), tolerance=tolerance)
 
     leading = top_per_group(model.keywords, ["topic"], [F.desc("surprise"), "w"], shown_keywords)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "w")))["w"]
     descriptions = leading.groupBy("topic").agg(F.array_join(in_order, " ").alias("keywords"))
     daily = (
-        posts.join(model.assign(posts), "id", "left")
+        posts.join(model.assigned.select("id", "topic"), "id")
         .groupBy(F.coalesce("topic", F.lit(NO_TOPIC)).alias("topic"), "day")
         .agg(
             F.count("*").alias("posts"),
@@ -62,19 +67,26 @@ def topic_trends(statuses: DataFrame, lexicon: Lexicon, shown_keywords: int = 8)
 class TopicModel:
     """Topics learned from posts with `id`, `lang` and distinct `words`.
 
-    Each of the `seeds` commonest words starts a topic. Those without keywords die out and those that
-    share their commonest keyword merge, so the number of topics follows from the posts.
-    `keywords` has each keyword `w` with its `topic`, its `weight` and its `surprise`.
+    Every word that keeps company with another more often than chance explains starts a topic, however uncommon it is.
+    Topics without keywords die out and those that share their commonest keyword merge, so their number follows from
+    the posts. Passes go on until at most the share `tolerance` of the posts moves, or their number stops falling.
+    `keywords` has each keyword `w` with its `topic`, `weight` and `surprise`, and `assigned` each post's `topic`.
     """
 
-    def __init__(self, posts: DataFrame, ignored: DataFrame, seeds: int = 1_000, passes: int = 2):
-        self._seeds = seeds
-        self._vocabulary = checkpoint(_vocabulary(posts).join(ignored, "w", "anti"))
-        topics = self._rarest_seed(posts)
-        for _ in range(passes):
-            found = self._find_keywords(posts.select("id", "words").join(topics, "id"))
-            self.keywords, self._keyword_count = checkpoint_with(found, F.count("*"), keep=scratch_table)
-            topics = self.assign(posts)
+    def __init__(self, posts: DataFrame, ignored: DataFrame, tolerance: float):
+        self._vocabulary, self._word_count = checkpoint_counted(_vocabulary(posts).join(ignored, "w", "anti"))
+        self.assigned = posts.select("id", "words").join(self._rarest_seed(posts), "id", "left")
+        moved_share = F.avg((~F.col("topic").eqNullSafe(F.col("earlier"))).cast("int"))
+        moved, passes = math.inf, PassTables(kept=2)
+        while moved > tolerance:
+            found = self._find_keywords(self.assigned.where(F.col("topic").isNotNull()))
+            self.keywords, self._keyword_count = checkpoint_with(found, F.count("*"), keep=passes)
+            earlier = self.assigned.select("id", "words", F.col("topic").alias("earlier"))
+            reassigned = earlier.join(self.assign(posts), "id", "left")
+            self.assigned, now_moved = checkpoint_with(reassigned, moved_share, keep=passes)
+            if now_moved is None or now_moved >= moved:
+                break
+            moved = now_moved
 
     def assign(self, posts: DataFrame) -> DataFrame:
         """The `topic` whose keywords weigh most, for each post `id` that has any."""
@@ -87,18 +99,35 @@ class TopicModel:
         return skew_safe_join(posts.select("id", F.explode("words").alias("w")), words, ["w"], at_most=at_most)
 
     def _rarest_seed(self, posts: DataFrame) -> DataFrame:
-        seeds = self._vocabulary.orderBy(F.desc("uses"), "w").limit(self._seeds)
         rarest = F.min(F.struct("uses", "w"))["w"]
-        return self._uses(posts, seeds, self._seeds).groupBy("id").agg(rarest.alias("topic"))
+        uses = self._uses(posts, self._seeds(posts), self._word_count)
+        return checkpoint(uses.groupBy("id").agg(rarest.alias("topic")))
+
+    def _seeds(self, posts: DataFrame) -> DataFrame:
+        """The words that would be keywords among the neighbours of some other word."""
+        following = F.slice("words", F.col("place") + 2, _NEIGHBOURS)
+        meetings = (
+            posts.select("words", F.posexplode("words").alias("place", "word"))
+            .select("word", F.explode(following).alias("next"))
+            .groupBy(F.least("word", "next").alias("a"), F.greatest("word", "next").alias("b"))
+            .count()
+            .where(F.col("count") >= _MIN_USES)
+        )
+        for side in "ab":
+            facts = self._vocabulary.toDF(side, f"{side}_uses", f"{side}_rate")
+            meetings = skew_safe_join(meetings, facts, [side], at_most=self._word_count)
+        expected = 2 * _NEIGHBOURS * F.greatest(F.col("a_uses") * F.col("b_rate"), F.col("b_uses") * F.col("a_rate"))
+        both = F.array(*[F.struct(F.col(side).alias("w"), F.col(f"{side}_uses").alias("uses")) for side in "ab"])
+        return meetings.withColumn("expected", expected).where(_is_significant()).select(F.inline(both)).distinct()
 
     def _find_keywords(self, assigned: DataFrame) -> DataFrame:
         counts = checkpoint(assigned.select("topic", F.explode("words").alias("w")).groupBy("topic", "w").count())
         sizes = counts.groupBy("topic").agg(F.sum("count").alias("topic_words"))
         telling = (
-            skew_safe_join(counts.where(F.col("count") >= _MIN_USES), sizes, ["topic"], at_most=self._seeds)
+            skew_safe_join(counts.where(F.col("count") >= _MIN_USES), sizes, ["topic"], at_most=self._word_count)
             .join(self._vocabulary, "w")
             .withColumn("expected", F.col("topic_words") * F.col("rate"))
-            .where((F.col("count") >= _MIN_LIFT * F.col("expected")) & (_surprise() >= _MIN_SURPRISE))
+            .where(_is_significant())
         )
         names = (
             telling.groupBy("topic")
@@ -108,7 +137,7 @@ class TopicModel:
         # Whole-number weights add up exactly, so a post's topic does not depend on the order of its words.
         weight = F.round(1_000 * F.log(F.col("count") / F.col("expected"))).cast("long")
         merged = (
-            skew_safe_join(telling, names, ["topic"], at_most=self._seeds)
+            skew_safe_join(telling, names, ["topic"], at_most=self._word_count)
             .groupBy(F.col("name").alias("topic"), "w")
             .agg(F.sum("count").alias("count"), F.sum("expected").alias("expected"))
             .select("w", "topic", weight.alias("weight"), F.round(_surprise(), 6).alias("surprise"))
@@ -116,6 +145,10 @@ class TopicModel:
         return keep_last(merged, ["w"], F.struct("surprise", "topic"))
 
 
+def _is_significant() -> Column:
+    return (F.col("count") >= _MIN_LIFT * F.col("expected")) & (_surprise() >= _MIN_SURPRISE)
+
+
 def _surprise() -> Column:
     """The Poisson log-likelihood ratio of seeing a word `count` times instead of the `expected` number."""
     count, expected = F.col("count"), F.col("expected")

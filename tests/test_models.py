@@ -3,7 +3,9 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import islice, product
 from statistics import fmean
+from string import ascii_lowercase
 
 import pytest
 
@@ -52,6 +54,14 @@ def test_the_saved_classifier_knows_nothing_of_held_out_posts(spark, tmp_path):
     assert verdicts[2] == verdicts[0] and len(verdicts) == 4
 
 
+def test_the_classifier_keeps_every_term_however_many_and_rare(spark, tmp_path):
+    words = ["".join(letters) for letters in islice(product(ascii_lowercase, repeat=5), 300_000)]
+    training = [(" ".join(words[start::150]), LABELS[start % 3], False) for start in range(150)]
+    lexicon, model_path = Lexicon(frame(spark, "lexicon", LEXICON)), str(tmp_path / "model")
+    train_classifier(frame(spark, "rated_posts", rated(*training)), lexicon, model_path)
+    assert spark.read.parquet(model_path).where("term not like '%:%'").count() == len(words)
+
+
 def test_the_classifier_tells_a_negated_word_from_a_plain_one(spark, tmp_path):
     # The lexicon gives 'plain' no polarity, negated or not, so only the ratings can tell the two texts apart.
     training = [("plain not", "negative", False), ("not plain", "positive", False)] * 5
@@ -135,6 +145,16 @@ def test_planted_topics_are_found_across_languages_without_hashtags(spark, tmp_p
     assert len(rows) == 1 + len(themes)
 
 
+def test_a_topic_of_uncommon_words_is_found(spark, tmp_path):
+    dice = random.Random(6)
+    common = ["".join(letters) for letters in islice(product(ascii_lowercase, repeat=4), 1_500)]
+    uncommon = [f"moth{letter}" for letter in "abcde"]
+    texts = [dice.sample(common, 15) for _ in range(3_000)] + [dice.sample(uncommon, 4) for _ in range(12)]
+    statuses = [status(number, content=" ".join(words)) for number, words in enumerate(texts)]
+    rows = rows_of(learning.post_topics(spark, write_tables(tmp_path, statuses=statuses)))
+    assert [(sorted(row[1].split()), row[3]) for row in rows if row[0] in uncommon] == [(uncommon, 12)]
+
+
 def test_topics_count_every_post_once(spark, odd_tables, odd_dir):
     rows = rows_of(learning.post_topics(spark, odd_dir))
     assert sum(row[3] for row in rows) == len(plain.current_posts(odd_tables["statuses"]))
