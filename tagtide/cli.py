@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -21,6 +21,8 @@ from tagtide.operators.sentiment import SCORERS
 from tagtide.operators.watchlist import Watchlist
 from tagtide.plans.catalog import QUERIES
 from tagtide.session import build_session
+from tagtide.sources.batch_tables import MergedTable
+from tagtide.sources.daily_tables import DailyTable
 from tagtide.sources.sinks import ConsoleSink, FileSink, Sink
 from tagtide.sources.starter_lexicon import starter_lexicon
 from tagtide.sources.tables import read_table, stream_table
@@ -30,10 +32,17 @@ from tagtide.streaming.alerts import NegativeSurges
 from tagtide.streaming.dashboards import LatestRows, SentimentChart, TopHashtags
 from tagtide.streaming.deletes import LiveHashtagCounts, QuickDeletes
 from tagtide.streaming.end_to_end import HashtagPath, SentimentPath
-from tagtide.streaming.intake import DeleteLanding, FirstDeliveries, RawQuarantine, RecordArchive, StatusLanding
+from tagtide.streaming.intake import (
+    DeleteLanding,
+    FirstDeliveries,
+    OrderedFeed,
+    RawQuarantine,
+    RecordArchive,
+    StatusLanding,
+)
 from tagtide.streaming.runner import REFRESH_INTERVAL, Job, StreamSettings
 from tagtide.streaming.serving import HashtagSentiment, KeyedRecords
-from tagtide.streaming.trends import WATERMARK_WAIT, HashtagHeat, HourlyTrend, SlidingTrend, closed_hours
+from tagtide.streaming.trends import ClosedHours, HashtagHeat, HourlyTrend, SlidingTrend
 from tagtide.streaming.waves import HashtagWaves
 
 
@@ -51,6 +60,7 @@ _OPTIONS = {
     "start": {"choices": START_POSITIONS, "default": "earliest", "help": "where in the topic the first run begins"},
     "hashtag": {"default": DEFAULT_HASHTAG, "help": "the hashtag to track, without '#' (default: %(default)s)"},
     "set-aside": {"required": True, "help": "the folder for deliveries that cannot be published"},
+    "report": {"help": "a folder in which to keep the publisher's counts for every hour"},
     "lexicon": {"help": "the lexicon table (default: a small English one)"},
     "watchlist": {"required": True, "help": "the table of watched hashtags"},
     "deletes": {"required": True, "help": "the table of delete notices"},
@@ -58,7 +68,8 @@ _OPTIONS = {
     "model": {"required": True, "help": "the folder of the saved model"},
     "scorer": {"choices": SCORERS, "default": SCORERS[0], "help": "which scorer to report by"},
     "schema-json": {"default": schemas.V2_RECORD.json(), "help": "the messages' Spark schema as JSON text"},
-    "wait": {"default": WATERMARK_WAIT, "help": "how long an hour stays open for late posts (default: %(default)s)"},
+    "wait": {"type": _minutes, "help": "the minutes for which an hour stays open after its end"},
+    "compact-every": {"type": int, "help": "after how many batches the archive is compacted"},
     "limit": {"type": int, "help": "how many rows the dashboard shows"},
     "threshold": {"type": int, "help": "how many negative posts in an hour raise an alert"},
     "grace": {"type": _minutes, "help": "the minutes after an hour's end in which its posts are still on time"},
@@ -72,9 +83,11 @@ _OPTIONS = {
     "data": {"required": True, "help": "the folder that holds the input tables as <name>.parquet"},
     "output": {"help": "a new folder to write the whole result to, instead of printing its first rows"},
 }
+_ALL_FILES = 2**31 - 1
 _PACE = ("interval", "drain", "batch-limit")
 _ON_FEED = ("source", "destination", "checkpoint", *_PACE)
 _ON_TOPIC = (*_ON_FEED, "start")
+_PUBLISHING = (*_ON_FEED, "set-aside", "report")
 
 
 @dataclass(frozen=True)
@@ -90,6 +103,10 @@ class Call:
     def statuses(self) -> DataFrame:
         return self._stream(self.options.source, schemas.STATUS)
 
+    def all_new_statuses(self) -> DataFrame:
+        """The feed with all files that are there in one batch, unless a limit is given."""
+        return stream_table(self.spark, self.options.source, schemas.STATUS, self.options.batch_limit or _ALL_FILES)
+
     def feed_lines(self) -> DataFrame:
         return self._stream(self.options.source, schemas.FEED_LINE)
 
@@ -113,6 +130,9 @@ class Call:
     def sink(self) -> Sink:
         return ConsoleSink() if self.options.destination == "console" else FileSink(self.options.destination)
 
+    def progress(self) -> publishers.PublisherProgress | None:
+        return publishers.PublisherProgress(self.spark, self.options.report) if self.options.report else None
+
     def job(self, job_class: type) -> Any:
         """The job under the destination. Options named after its parameters replace their defaults."""
         given = {name: getattr(self.options, name, None) for name in _tunables(job_class)}
@@ -136,6 +156,7 @@ class Command:
 _TABLE_JOBS = {
     "land-statuses": (StatusLanding, Call.feed_lines),
     "land-deletes": (DeleteLanding, Call.feed_lines),
+    "order-feed": (OrderedFeed, Call.all_new_statuses),
     "first-deliveries": (FirstDeliveries, Call.statuses),
     "quarantine": (RawQuarantine, Call.messages),
     "archive": (RecordArchive, Call.messages),
@@ -146,6 +167,7 @@ _TABLE_JOBS = {
     "hashtag-sentiment": (HashtagSentiment, Call.messages),
     "sliding-trend": (SlidingTrend, Call.messages),
     "hourly-trend": (HourlyTrend, Call.statuses),
+    "closed-hours": (ClosedHours, Call.statuses),
     "heat": (HashtagHeat, Call.statuses),
     "waves": (HashtagWaves, Call.statuses),
     "surge-alerts": (NegativeSurges, Call.statuses, Call.lexicon, Call.watchlist),
@@ -157,6 +179,7 @@ _STORES = {
     "hashtag-path": HashtagPath,
     "sentiment-path": SentimentPath,
     **{name: job for name, (job, *_) in _TABLE_JOBS.items()},
+    "publisher-report": publishers.PublisherProgress,
     "merge-posts": PostStore,
     "backfill": SentimentBackfill,
 }
@@ -178,12 +201,13 @@ def _table_job(job: type, source: Callable[[Call], DataFrame], *others: Callable
 
 
 def _publish_tracked(call: Call) -> Job:
-    set_aside = FileSink(call.options.set_aside)
-    return publishers.publish_tracked(call.statuses(), call.topic(), set_aside, call.settings(), call.options.hashtag)
+    outputs = call.topic(), FileSink(call.options.set_aside)
+    return publishers.publish_tracked(call.statuses(), *outputs, call.settings(), call.options.hashtag, call.progress())
 
 
 def _publish_tagged(call: Call) -> Job:
-    return publishers.publish_tagged(call.statuses(), call.topic(), FileSink(call.options.set_aside), call.settings())
+    outputs = call.topic(), FileSink(call.options.set_aside)
+    return publishers.publish_tagged(call.statuses(), *outputs, call.settings(), call.progress())
 
 
 def _explode(call: Call) -> Job:
@@ -203,10 +227,6 @@ def _report(call: Call) -> Job:
     return processors.report_sentiment(call.messages(), call.lexicon(), call.sink(), call.settings(), scorer)
 
 
-def _closed_hours(call: Call) -> Job:
-    return closed_hours(call.statuses(), call.sink(), call.settings(), call.options.wait)
-
-
 def _hashtag_path(call: Call) -> Job:
     options = call.options
     path = HashtagPath(call.spark, options.destination, options.fresh, options.raw_topic, options.processed_topic)
@@ -225,6 +245,12 @@ def _merge_posts(call: Call) -> None:
     PostStore(call.spark, call.options.destination).load(statuses, deletes)
 
 
+def _compact_archive(call: Call) -> DataFrame:
+    archive = RecordArchive(call.spark, call.options.destination)
+    archive.compact()
+    return archive.inventory()
+
+
 def _backfill(call: Call) -> None:
     messages = open_topic(call.options.source).read(call.spark)
     SentimentBackfill(call.spark, call.options.destination).run(messages, call.lexicon())
@@ -249,6 +275,21 @@ def _show(call: Call) -> DataFrame:
     return call.job(_STORES[call.options.name]).current()
 
 
+def _superseded(call: Call) -> None:
+    """Print the folders that a job's tables no longer need. A job itself removes only those of its own run."""
+    for table in _merged_tables(call.job(_STORES[call.options.name])):
+        for folder in table.superseded():
+            print(folder)
+
+
+def _merged_tables(job: object) -> Iterator[MergedTable | DailyTable]:
+    for part in vars(job).values():
+        if isinstance(part, MergedTable | DailyTable):
+            yield part
+        elif type(part) in _STORES.values():
+            yield from _merged_tables(part)
+
+
 def _query(call: Call) -> DataFrame:
     """Run a ready-made query over a folder of input tables."""
     query = QUERIES[call.options.name]
@@ -263,20 +304,21 @@ COMMANDS = {
     "sentiment-path": Command(
         SentimentPath, ("source", "destination", "hashtag", "lexicon", "fresh", "raw-topic", *_PACE), _sentiment_path
     ),
-    "publish-tracked": Command(publishers.publish_tracked, (*_ON_FEED, "set-aside", "hashtag"), _publish_tracked),
-    "publish-tagged": Command(publishers.publish_tagged, (*_ON_FEED, "set-aside"), _publish_tagged),
+    "publish-tracked": Command(publishers.publish_tracked, (*_PUBLISHING, "hashtag"), _publish_tracked),
+    "publish-tagged": Command(publishers.publish_tagged, _PUBLISHING, _publish_tagged),
     "explode": Command(processors.explode_hashtags, _ON_TOPIC, _explode),
     "score": Command(processors.score_hashtags, (*_ON_TOPIC, "lexicon"), _score),
     "lowercase": Command(processors.lowercase_hashtags, (*_ON_TOPIC, "schema-json"), _lowercase),
     "report": Command(processors.report_sentiment, (*_ON_TOPIC, "lexicon", "scorer"), _report),
-    "closed-hours": Command(closed_hours, (*_ON_FEED, "wait"), _closed_hours),
     **{name: _table_job(*parts) for name, parts in _TABLE_JOBS.items()},
     "merge-posts": Command(PostStore.load, ("source", "deletes", "destination"), _merge_posts),
+    "compact-archive": Command(RecordArchive.compact, ("destination", "output"), _compact_archive),
     "backfill": Command(SentimentBackfill, ("source", "destination", "lexicon"), _backfill),
     "catch-up": Command(CatchUp, ("source", "commits", "destination", "output"), _catch_up),
     "train": Command(train_classifier, ("source", "model", "lexicon"), _train),
     "classify": Command(classify, ("source", "model", "lexicon", "output"), _classify),
     "show": Command(_show, ("destination", "half-life", "output"), _show),
+    "superseded": Command(_superseded, ("destination",), _superseded),
     "query": Command(_query, ("data", "hashtag", "output"), _query),
 }
 
@@ -298,7 +340,8 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
     listing = "\n".join(f"{name}: {_summary(query)}" for name, query in QUERIES.items())
     subparsers.choices["query"].add_argument("name", choices=QUERIES, metavar="NAME", help=listing)
-    subparsers.choices["show"].add_argument("name", choices=_STORES, metavar="JOB", help="\n".join(_STORES))
+    for name in ("show", "superseded"):
+        subparsers.choices[name].add_argument("name", choices=_STORES, metavar="JOB", help="\n".join(_STORES))
     return parser
 
 

@@ -6,23 +6,23 @@ from pyspark.sql import functions as F
 from tagtide.functions.statuses import tag_names
 from tagtide.sources.batch_tables import MergedTable
 
-# `loads` has one entry for each load with the post. A load is known by its least delivery of the post,
-# so the same load merged again adds no entry.
+# A post has one row with its state, and one with nothing but a `counted` delivery id for each of its deliveries.
+# A delivery that several loads bring thus counts once, and both kinds of row are stored in the same step.
 _SCHEMA = """
     id bigint,
     deleted boolean,
     version struct<
         delivery_id: bigint, created_at: timestamp, account_id: bigint, tags: array<string>, content: string>,
     first_received_at timestamp,
-    loads array<struct<least_delivery: bigint, deliveries: bigint>>
+    counted bigint
 """
 
 
 class PostStore:
     """The latest version of every post without a delete notice.
 
-    Loads may come in any order, and one that comes twice changes nothing. A deleted id stays as
-    a mark without content, which keeps later deliveries out.
+    Loads may come in any order and overlap, and one that comes twice changes nothing. A deleted id
+    stays as a mark without content, which keeps later deliveries out.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -31,17 +31,11 @@ class PostStore:
     def load(self, statuses: DataFrame, deletes: DataFrame) -> None:
         """Insert new posts, update edited ones and delete the withdrawn, all in one atomic step."""
         version = F.struct("delivery_id", "created_at", "account_id", tag_names().alias("tags"), "content")
-        deliveries = statuses.select("id", "delivery_id", "received_at", version.alias("version"))
-        events = deliveries.unionByName(deletes.select(F.col("status_id").alias("id")), allowMissingColumns=True)
-        deleted = F.bool_or(F.col("delivery_id").isNull())
-        this_load = F.struct(F.min("delivery_id").alias("least_delivery"), F.count("delivery_id").alias("deliveries"))
-        changes = events.groupBy("id").agg(
-            deleted.alias("deleted"),
-            F.when(~deleted, F.max_by("version", "delivery_id")).alias("version"),
-            F.min("received_at").alias("first_received_at"),
-            F.array(this_load).alias("loads"),
-        )
-        self.posts.commit(changes, self.posts.next_batch())
+        states = statuses.select("id", F.lit(False), version, "received_at").toDF(*self.posts.schema.names[:-1])
+        notices = deletes.select(F.col("status_id").alias("id"), F.lit(True).alias("deleted"))
+        counted = statuses.select("id", F.col("delivery_id").alias("counted"))
+        changes = states.unionByName(notices, allowMissingColumns=True).unionByName(counted, allowMissingColumns=True)
+        self.posts.merge_in(changes, self.posts.next_batch())
 
     def load_history(self, statuses: DataFrame, deletes: DataFrame, loads: int = 3) -> None:
         """Take in a backlog as `loads` equal periods of arrival time, so that a failure costs one period only."""
@@ -59,15 +53,21 @@ class PostStore:
 
     def current(self) -> DataFrame:
         """Each existing post with its number of `deliveries` and the time of the first."""
-        deliveries = F.aggregate("loads.deliveries", F.lit(0).cast("long"), lambda total, count: total + count)
-        existing = self.posts.read().where(~F.col("deleted"))
-        return existing.select("id", "version.*", deliveries.alias("deliveries"), "first_received_at")
+        rows = self.posts.read()
+        deliveries = rows.where(F.col("counted").isNotNull()).groupBy("id").agg(F.count("*").alias("deliveries"))
+        existing = rows.where(~F.col("deleted"))
+        return existing.join(deliveries, "id").select("id", "version.*", "deliveries", "first_received_at")
 
 
 def _merge(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("id").agg(
-        F.bool_or("deleted").alias("deleted"),
-        F.when(~F.bool_or("deleted"), F.max_by("version", "version.delivery_id")).alias("version"),
-        F.min("first_received_at").alias("first_received_at"),
-        F.array_distinct(F.flatten(F.collect_list("loads"))).alias("loads"),
+    is_state = F.col("counted").isNull()
+    states = (
+        rows.where(is_state)
+        .groupBy("id")
+        .agg(
+            F.bool_or("deleted").alias("deleted"),
+            F.when(~F.bool_or("deleted"), F.max_by("version", "version.delivery_id")).alias("version"),
+            F.min("first_received_at").alias("first_received_at"),
+        )
     )
+    return states.unionByName(rows.where(~is_state).select("id", "counted").distinct(), allowMissingColumns=True)

@@ -1,5 +1,7 @@
 """The hashtag dashboard's views of processed records, whether freshly decoded or read from the archive."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,29 @@ TOP_HASHTAGS = 10
 LATEST_ROWS = 20
 
 
-def hashtag_counts(records: DataFrame, arrival: Column | None = None) -> DataFrame:
-    """Each hashtag, as spelled, with its `count` of records and `first_arrival`. Also runs on a stream."""
-    first_arrival = F.min(arrival_order() if arrival is None else arrival)
-    return records.groupBy("hashtag").agg(F.count("*").alias("count"), first_arrival.alias("first_arrival"))
+def hashtag_counts(records: DataFrame) -> DataFrame:
+    """Each hashtag, as spelled, with its `count` of records and `first_arrival`.
+
+    Spark sorts rows to find their least array, but hashes them to find their least number. Within a partition of the
+    topic, time and offset fit into one decimal, so only each hashtag's totals per partition are sorted.
+    """
+    offset = F.col("msg_offset").cast("decimal(19, 0)")
+    time_and_offset = F.unix_micros("msg_time").cast("decimal(18, 0)") * F.lit(Decimal(2**64)) + offset
+    per_partition = records.groupBy("hashtag", "msg_partition").agg(
+        F.count("*").alias("count"),
+        F.min("msg_time").alias("msg_time"),
+        F.min_by("msg_offset", time_and_offset).alias("msg_offset"),
+    )
+    first_arrival = F.min(arrival_order()).alias("first_arrival")
+    return per_partition.groupBy("hashtag").agg(F.sum("count").alias("count"), first_arrival)
+
+
+def running_hashtag_counts(records: DataFrame, arrival: Column | None = None) -> DataFrame:
+    """`hashtag_counts` as the single aggregate that a stream can keep in its state store."""
+    first_arrival = F.min(arrival_order() if arrival is None else arrival).alias("first_arrival")
+    # Beside any collecting function, even of nothing, Spark keeps the arrays in a hash map instead of sorting the rows.
+    count = F.count("*") + F.size(F.collect_list(F.lit(None).cast("int")))
+    return records.groupBy("hashtag").agg(count.alias("count"), first_arrival)
 
 
 def leading_hashtags(counts: DataFrame, limit: int = TOP_HASHTAGS) -> DataFrame:

@@ -24,8 +24,8 @@ _READING = """
 class Lexicon:
     """A table of `schemas.LEXICON_ENTRY` rows, ready to be matched against texts.
 
-    Within the broadcast limit, each task looks up its own tokens. That needs no shuffle and no state,
-    so it also runs on streams. A larger lexicon is joined to the tokens, which works in batch only.
+    Within the broadcast limit, each task looks up its own tokens. That needs no shuffle. A larger lexicon is joined
+    to the tokens, with the same result. Streaming jobs score batch by batch, so they take one of any size.
     """
 
     def __init__(self, entries: DataFrame):
@@ -42,8 +42,6 @@ class Lexicon:
         """
         if self._look_up is not None:
             return with_costly_column(rows, "reading", self._look_up(tokens(text)))
-        if rows.isStreaming:
-            raise ValueError("A lexicon beyond the broadcast limit can score a stream only inside foreachBatch.")
         return _read_by_join(rows, text, self.entries)
 
 

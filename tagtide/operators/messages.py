@@ -51,17 +51,27 @@ def with_record(rows: DataFrame, schema: StructType, source: str = "msg_value")
     return parsed.select(*rows.columns, F.when(is_whole & is_sound, F.get(values, 0).dropFields(_SEAL)).alias("record"))
 
 
+def envelope(rows: DataFrame) -> list[str]:
+    """Those of a message's time, position and origin that the rows have."""
+    return [name for name in (*ARRIVAL, "msg_origin") if name in rows.columns]
+
+
 def decode(messages: DataFrame, schema: StructType) -> DataFrame:
-    """Each message's time and position with the declared fields, which are all null if it is unreadable."""
-    return with_record(messages, schema).select(*ARRIVAL, "record.*")
+    """Each message's `envelope` with the declared fields, which are all null if it is unreadable."""
+    return with_record(messages, schema).select(*envelope(messages), "record.*")
+
+
+def origin_of(messages: DataFrame) -> Column:
+    """The `msg_origin` to hand on to what is made from a message: its own if it has one, or else its arrival."""
+    own = [F.col("msg_origin")] if "msg_origin" in messages.columns else []
+    return F.coalesce(*own, arrival_order()).alias("msg_origin")
 
 
 def encode(records: DataFrame, fields: list[str], key: str | None = None, keep_nulls: bool = False) -> DataFrame:
-    """Messages whose value is a JSON object of `fields`. The records bring their time and position."""
+    """Messages whose value is a JSON object of `fields`. The records bring their `envelope`."""
     value = F.to_json(F.struct(*fields), {"ignoreNullFields": str(not keep_nulls).lower()})
     return records.select(
-        *POSITION,
-        "msg_time",
+        *envelope(records),
         (F.col(key) if key else F.lit(None)).cast("binary").alias("msg_key"),
         value.cast("binary").alias("msg_value"),
     )

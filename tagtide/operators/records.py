@@ -7,25 +7,18 @@ from tagtide.functions.statuses import folded, is_reblog, is_sensitive, language
 from tagtide.functions.text import clean_html, strip_tags
 from tagtide.functions.times import utc_text
 from tagtide.operators.lexicon import Lexicon
+from tagtide.operators.messages import origin_of
 from tagtide.operators.sentiment import with_scores
 
-# Enough to number the elements of any list, so the lanes of different partitions never overlap.
-_LANE_BITS = 32
 
-
-def _feed_position() -> list[Column]:
-    """The feed is one partition whose offsets are its delivery ids."""
-    return [
-        F.col("received_at").alias("msg_time"),
-        F.lit(0).cast("long").alias("msg_partition"),
-        F.col("delivery_id").alias("msg_offset"),
-    ]
+def _envelope() -> list[Column]:
+    return [F.col("received_at").alias("msg_time"), F.array("delivery_id").alias("msg_origin")]
 
 
 def to_v1(statuses: DataFrame, tracked_hashtag: str) -> DataFrame:
     """Flatten statuses into v1 records, with readable text in place of HTML."""
     return statuses.select(
-        *_feed_position(),
+        *_envelope(),
         F.col("id").cast("string").alias("id"),
         F.coalesce(utc_text("created_at", " "), F.lit("None")).alias("created_at"),
         language().alias("lang"),
@@ -42,7 +35,7 @@ def to_v1(statuses: DataFrame, tracked_hashtag: str) -> DataFrame:
 def to_v2(statuses: DataFrame) -> DataFrame:
     """Flatten statuses into v2 records, which keep the HTML."""
     return statuses.select(
-        *_feed_position(),
+        *_envelope(),
         F.col("account.username").alias("user"),
         "content",
         tag_names().alias("hashtags"),
@@ -53,13 +46,12 @@ def to_v2(statuses: DataFrame) -> DataFrame:
 def per_hashtag(posts: DataFrame) -> DataFrame:
     """One row for each element of a decoded v2 post's `hashtags`, as spelled, repeats and nulls included.
 
-    The n-th row of a message keeps its offset and moves to the n-th lane of its partition. Rows so get
-    distinct positions in a file topic, the same on every run, without being counted across tasks.
+    A row's origin is that of its post, followed by its place in the list.
     """
     return (
-        posts.select("*", F.posexplode("hashtags").alias("_lane", "hashtag"))
-        .withColumn("msg_partition", F.shiftleft("msg_partition", _LANE_BITS) + F.col("_lane"))
-        .drop("_lane")
+        posts.select("*", F.posexplode("hashtags").alias("_place", "hashtag"))
+        .withColumn("msg_origin", F.array_append(origin_of(posts), F.col("_place").cast("long")))
+        .drop("_place")
     )
 
 

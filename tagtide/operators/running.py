@@ -1,10 +1,11 @@
-"""Running totals and maxima over a whole table, without sorting it in one task."""
+"""Running totals, maxima and medians over a whole table, without sorting it in one task."""
 
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.operators.joins import skew_safe_join
 from tagtide.session import shuffle_partitions
 from tagtide.workspace import checkpoint
 
@@ -36,3 +37,16 @@ def with_running(
         .where("_is_data")
         .drop("_range", "_is_data")
     )
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each key's `median` of its non-null values; the mean of the middle two for an even number.
+
+    All values are numbered in one order, so that a key of any size has its middle at a known number.
+    """
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_count"))
+    numbered = checkpoint(with_running(counts, [*keys, value], F.sum, {"_last": F.col("_count")}))
+    first, last = F.col("_last") - F.col("_count") + 1, F.col("_last")
+    middles = numbered.groupBy(*keys).agg((F.min(first) + F.max(last)).alias("_twice_middle"))
+    is_middle = F.col("_twice_middle").between(2 * first - 1, 2 * last + 1)
+    return skew_safe_join(numbered, middles, keys).where(is_middle).groupBy(*keys).agg(F.avg(value).alias("median"))

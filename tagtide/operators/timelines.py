@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tagtide.functions.statuses import DEFAULT_HASHTAG, carries
 from tagtide.functions.text import DASHBOARD_PREVIEW, display_text, preview
 from tagtide.functions.times import utc_day
+from tagtide.operators.joins import broadcast_if_small
 from tagtide.operators.posts import current_posts, hashtag_uses, with_details
 from tagtide.operators.ranking import top_overall, top_per_group
 from tagtide.operators.watchlist import Watchlist
+from tagtide.workspace import checkpoint_counted
 
 TIMELINE_LENGTH = 40
 
@@ -18,10 +20,32 @@ def _newest_first() -> list[Column]:
 
 
 def recent_posts(statuses: DataFrame, hashtag: str = DEFAULT_HASHTAG, limit: int = TIMELINE_LENGTH) -> DataFrame:
-    """The newest posts whose latest version carries the hashtag, ignoring case."""
-    carrying = current_posts(statuses, "created_at", carries(hashtag).alias("carries")).where("carries")
-    newest = top_overall(carrying, _newest_first(), limit)
-    return with_details(newest, limit, statuses, "content").select("rank", "id", "created_at", "content")
+    """The newest posts whose latest version carries the hashtag, ignoring case.
+
+    They are chosen from narrow columns. Their few delivery ids then go into the scan that fetches the content.
+    """
+    chosen = newest_carrying(statuses, hashtag).limit(limit).toArrow()["delivery_id"].to_pylist()
+    fetched = statuses.where(F.col("delivery_id").isin(chosen))
+    return top_overall(fetched, _newest_first(), limit).select("rank", "id", "created_at", "content")
+
+
+def newest_carrying(statuses: DataFrame, hashtag: str) -> DataFrame:
+    """The last `delivery_id` of the posts that carry the hashtag now, newest first.
+
+    Only posts that ever carried it are compared with their other deliveries, of which just the ids are read.
+    """
+    last_delivery = F.max("delivery_id").alias("delivery_id")
+    written = F.max_by("created_at", "delivery_id").alias("created_at")
+    carried = statuses.where(carries(hashtag)).groupBy("id").agg(last_delivery, written)
+    carried, carried_count = checkpoint_counted(carried.withColumnRenamed("delivery_id", "carried_in"))
+    return (
+        statuses.select("id", "delivery_id")
+        .join(broadcast_if_small(carried, carried_count), "id")
+        .groupBy("id", "carried_in", "created_at")
+        .agg(last_delivery)
+        .where(F.col("delivery_id") == F.col("carried_in"))
+        .orderBy(*_newest_first())
+    )
 
 
 def watched_timelines(statuses: DataFrame, watchlist: Watchlist, limit: int = TIMELINE_LENGTH) -> DataFrame:

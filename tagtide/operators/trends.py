@@ -12,6 +12,7 @@ from tagtide.functions.times import HOUR, utc_day, utc_hour, utc_week
 from tagtide.operators.joins import skew_safe_join
 from tagtide.operators.posts import by_hashtag, current_posts, dated, hashtag_uses
 from tagtide.operators.ranking import top_per_group
+from tagtide.session import shuffle_partitions
 from tagtide.workspace import checkpoint, checkpoint_counted, checkpoint_with
 
 _HOURS_PER_STRETCH = 10_000
@@ -192,6 +193,7 @@ def _every_hour(busy: DataFrame) -> DataFrame:
     return (
         busy.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
         .withColumn("stretch_start", F.explode(F.sequence("first", "last", F.lit(stretch))))
+        .repartition(shuffle_partitions(busy.sparkSession), "stretch_start")
         .withColumn("hour", F.explode(F.sequence("stretch_start", stretch_end, F.lit(HOUR))))
         .select("hour", F.least((F.col("hour") - F.col("first")) / HOUR + 1, F.lit(24)).alias("hours_in_mean"))
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.operators import hashtag_moods, moods
+from tagtide.operators import amplification, hashtag_moods, moods
 from tagtide.operators.lexicon import Lexicon
 from tagtide.operators.messages import processed_records
 from tagtide.operators.watchlist import Watchlist
@@ -64,6 +64,11 @@ def leading_sentiment_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashtag_moods.leading_words(*_statuses_and_lexicon(data), Watchlist(data.read("watchlist")))
 
 
+def sentiment_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How widely and how fast the posts of each hashtag and mood are reblogged."""
+    return amplification.spread_by_mood(*_statuses_and_lexicon(DataFolder(spark, data_dir)))
+
+
 def tracked_hashtag_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume and sentiment of each tracked hashtag, from the raw topic's v1 records."""
     data = DataFolder(spark, data_dir)
@@ -75,5 +80,5 @@ def negative_surge_alerts_stream(spark: SparkSession, data_dir: str) -> DataFram
     data, trial = DataFolder(spark, data_dir), Trial(spark, "surges")
     surges = NegativeSurges(spark, trial.folder)
     lexicon, watchlist = Lexicon(data.read("lexicon")), Watchlist(data.read("watchlist"))
-    surges.start(data.stream("statuses"), lexicon, watchlist, trial.settings).wait()
+    surges.start(data.feed_in_order(), lexicon, watchlist, trial.settings).wait()
     return surges.current()

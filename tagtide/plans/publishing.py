@@ -2,28 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagtide import schemas
 from tagtide.functions.statuses import DEFAULT_HASHTAG
 from tagtide.functions.text import comma_list
 from tagtide.operators.lexicon import Lexicon
-from tagtide.operators.messages import decode
+from tagtide.operators.messages import decode, with_record
 from tagtide.plans.trial import Trial
 from tagtide.sources.tables import DataFolder
 from tagtide.streaming import processors, publishers
+from tagtide.streaming.runner import Job
 
 
 def _with_csv(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, comma_list(name)).withColumnRenamed(name, f"{name}_csv")
 
 
+def _published(spark: SparkSession, trial: Trial, schema: StructType) -> DataFrame:
+    return with_record(trial.topic.read(spark), schema).select(F.col("msg_origin")[0].alias("delivery_id"), "record.*")
+
+
 def publish_tracked_hashtag(spark: SparkSession, data_dir: str, hashtag: str = DEFAULT_HASHTAG) -> DataFrame:
     """The cleaned, keyed v1 record of every delivery with the tracked hashtag."""
     trial = Trial(spark, "tracked")
     statuses = DataFolder(spark, data_dir).stream("statuses")
     publishers.publish_tracked(statuses, trial.topic, trial.sink, trial.settings, hashtag).wait()
-    records = decode(trial.topic.read(spark), schemas.V1_RECORD)
-    return _with_csv(records.select(F.col("msg_offset").alias("delivery_id"), *schemas.V1_RECORD.names), "tags")
+    return _with_csv(_published(spark, trial, schemas.V1_RECORD), "tags")
 
 
 def publish_tagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +36,19 @@ def publish_tagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, "tagged")
     statuses = DataFolder(spark, data_dir).stream("statuses", spread=True)
     publishers.publish_tagged(statuses, trial.topic, trial.sink, trial.settings).wait()
-    records = decode(trial.topic.read(spark), schemas.V2_RECORD)
-    return _with_csv(records.select(F.col("msg_offset").alias("delivery_id"), *schemas.V2_RECORD.names), "hashtags")
+    return _with_csv(_published(spark, trial, schemas.V2_RECORD), "hashtags")
+
+
+def publisher_progress_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For both publishers and each hour: the deliveries received, published, passed over and set aside."""
+    data, jobs, reports = DataFolder(spark, data_dir), Job(), {}
+    for name, publish in (("tracked", publishers.publish_tracked), ("tagged", publishers.publish_tagged)):
+        trial = Trial(spark, name)
+        reports[name] = publishers.PublisherProgress(spark, f"{trial.folder}/report")
+        jobs += publish(data.stream("statuses"), trial.topic, trial.sink, trial.settings, progress=reports[name])
+    jobs.wait()
+    tracked, tagged = (report.current().select(F.lit(name).alias("publisher"), "*") for name, report in reports.items())
+    return tracked.union(tagged)
 
 
 def explode_hashtags_stream(spark: SparkSession, data_dir: str) -> DataFrame:

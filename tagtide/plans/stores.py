@@ -51,7 +51,7 @@ def dedupe_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of every post."""
     trial = Trial(spark, "first-deliveries")
     firsts = FirstDeliveries(spark, trial.folder)
-    firsts.start(DataFolder(spark, data_dir).stream("statuses"), trial.settings).wait()
+    firsts.start(DataFolder(spark, data_dir).feed_in_order(), trial.settings).wait()
     return firsts.current()
 
 
@@ -63,6 +63,16 @@ def archive_processed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.current()
 
 
+def compact_archive(spark: SparkSession, data_dir: str, loads: int = 4) -> DataFrame:
+    """The archive's inventory by day and partition, after several loads with compactions between and after them."""
+    messages = DataFolder(spark, data_dir).read("processed_messages")
+    archive = RecordArchive(spark, new_folder(spark, "archive"), compact_every=2)
+    for number in range(loads):
+        archive.load(messages.where(F.pmod(F.hash(*POSITION), F.lit(loads)) == number), number)
+    archive.compact()
+    return archive.inventory()
+
+
 def backfill_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every processed record's polarity, scored anew where it was published without one."""
     data = DataFolder(spark, data_dir)

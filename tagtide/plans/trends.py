@@ -6,7 +6,7 @@ from tagtide.operators import trends
 from tagtide.operators.offsets import lateness
 from tagtide.plans.trial import Trial
 from tagtide.sources.tables import DataFolder
-from tagtide.streaming.trends import HashtagHeat, HourlyTrend, SlidingTrend, closed_hours
+from tagtide.streaming.trends import ClosedHours, HashtagHeat, HourlyTrend, SlidingTrend
 from tagtide.streaming.waves import HashtagWaves
 
 
@@ -62,22 +62,23 @@ def hashtag_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live hourly posts per hashtag, with those that came over an hour too late counted apart."""
     trial = Trial(spark, "hourly-trend")
     trend = HourlyTrend(spark, trial.folder)
-    trend.start(DataFolder(spark, data_dir).stream("statuses"), trial.settings).wait()
+    trend.start(DataFolder(spark, data_dir).feed_in_order(), trial.settings).wait()
     return trend.current()
 
 
 def hashtag_closed_hours_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final hourly posts per hashtag, for the hours that a six-hour watermark has closed."""
+    """Hourly posts per hashtag, final six hours after the hour, with open hours marked and late posts apart."""
     trial = Trial(spark, "closed-hours")
-    closed_hours(DataFolder(spark, data_dir).stream("statuses"), trial.sink, trial.settings).wait()
-    return trial.sink.read(spark, "window_start timestamp, hashtag string, posts bigint")
+    hours = ClosedHours(spark, trial.folder)
+    hours.start(DataFolder(spark, data_dir).feed_in_order(), trial.settings).wait()
+    return hours.current()
 
 
 def hashtag_heat_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtag counts in which a post's weight halves every day."""
     trial = Trial(spark, "heat")
     heat = HashtagHeat(spark, trial.folder)
-    heat.start(DataFolder(spark, data_dir).stream("statuses"), trial.settings).wait()
+    heat.start(DataFolder(spark, data_dir).feed_in_order(), trial.settings).wait()
     return heat.current()
 
 
@@ -85,5 +86,5 @@ def hashtag_waves_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hashtag's waves of conversation, separated by more than half an hour of silence."""
     trial = Trial(spark, "waves")
     waves = HashtagWaves(spark, trial.folder)
-    waves.start(DataFolder(spark, data_dir).stream("statuses"), trial.settings).wait()
+    waves.start(DataFolder(spark, data_dir).feed_in_order(), trial.settings).wait()
     return waves.current()

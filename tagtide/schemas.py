@@ -67,6 +67,10 @@ STATUS_PAYLOAD = _record(
 # One message on a topic, whether the topic lives in Kafka or in files.
 MESSAGE = _record(msg_partition=_LONG, msg_offset=_LONG, msg_time=_INSTANT, msg_key=_BYTES, msg_value=_BYTES)
 
+# The library's own messages also tell where they stem from: their delivery or first message, then their place in it.
+# Unlike a position, which the topic assigns, that is the same on every run.
+TOPIC_MESSAGE = StructType([*MESSAGE, StructField("msg_origin", ArrayType(_LONG))])
+
 # The raw topic carries two shapes: v1 is cleaned and keyed by post id, v2 keeps the HTML.
 V1_RECORD = _record(
     id=_TEXT,

@@ -7,6 +7,7 @@ streaming checkpoints, this needs a file system that renames atomically.
 
 import time
 import uuid
+from collections import deque
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
@@ -16,10 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtide.sources.files import Location
+from tagtide.sources.key_ranges import covering_ranges, within
 from tagtide.sources.tables import no_rows, read_table
-from tagtide.workspace import consume
+from tagtide.workspace import checkpoint, consume
 
 Transform = Callable[[DataFrame], DataFrame]
+Write = Callable[[DataFrame, str], None]
+BatchHandler = Callable[[DataFrame, int], object]
 
 _BATCH_PREFIX = "batch="
 
@@ -33,22 +37,22 @@ class AppendTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
 
+    def batches(self) -> list[int]:
+        """The numbers of the stored batches, in order."""
+        names = Location(self.spark, self.path).names()
+        return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names if name.startswith(_BATCH_PREFIX))
+
     def next_batch(self) -> int:
         """The number after that of the newest batch; 0 for a new table."""
-        names = Location(self.spark, self.path).names()
-        batches = [int(name.removeprefix(_BATCH_PREFIX)) for name in names if name.startswith(_BATCH_PREFIX)]
-        return max(batches, default=-1) + 1
+        return max(self.batches(), default=-1) + 1
+
+    def folder(self, batch: int) -> Location:
+        return Location(self.spark, f"{self.path}/{_BATCH_PREFIX}{batch}")
 
     def commit(self, rows: DataFrame, batch: int) -> bool:
         """Store the rows as the given batch, unless it is stored already. Tells whether they were stored."""
-        folder = self._folder(batch)
-        if folder.exists():
-            consume(rows)
-            return False
-        incoming = Location(self.spark, f"{self.path}/_incoming/{uuid.uuid4().hex}")
-        rows.select(self.schema.names).write.parquet(incoming.path, partitionBy=self._partition_by or None)
-        incoming.rename_to(folder)
-        return True
+        write = as_files(partitionBy=self._partition_by or None)
+        return store_batch(rows.select(self.schema.names), batch, self.path, write)
 
     def read(self) -> DataFrame:
         """The table as it is now; empty before the first batch."""
@@ -60,11 +64,32 @@ class AppendTable:
         """The rows stored under the given batches."""
         if not batches:
             return no_rows(self.spark, self.schema)
-        paths = [self._folder(batch).path for batch in batches]
+        paths = [self.folder(batch).path for batch in batches]
         return self.spark.read.schema(self.schema).parquet(*paths).select(self.schema.names)
 
-    def _folder(self, batch: int) -> Location:
-        return Location(self.spark, f"{self.path}/{_BATCH_PREFIX}{batch}")
+
+class Expiry:
+    """Removes the folders that this run has written, once they are superseded and readers have had time to finish.
+
+    What other runs wrote is never removed. Tables name it in `superseded`, for the storage's own retention rules.
+    """
+
+    RETENTION_SECONDS = 900.0
+
+    def __init__(self):
+        self._own: set[str] = set()
+        self._superseded: deque[tuple[float, Location]] = deque()
+
+    def wrote(self, *folders: Location) -> None:
+        self._own.update(folder.path for folder in folders)
+
+    def supersede(self, *folders: Location) -> None:
+        self._superseded.extend((time.monotonic(), folder) for folder in folders if folder.path in self._own)
+        self._own.difference_update(folder.path for folder in folders)
+
+    def remove_due(self) -> None:
+        while self._superseded and time.monotonic() - self._superseded[0][0] >= self.RETENTION_SECONDS:
+            self._superseded.popleft()[1].remove()
 
 
 class MergedTable(AppendTable):
@@ -73,26 +98,33 @@ class MergedTable(AppendTable):
     Batches are numbered from 0 without gaps, and each comes merged in itself. To keep reads short,
     every 8th batch takes in the 7 before it, every 64th the 63 before it, and so on. A row is thus
     rewritten a logarithmic number of times, and the table is never rewritten batch after batch.
+
+    A table that jobs look keys up in is `sorted_by` their bigint columns, and written in small pages.
     """
 
     FAN_IN = 8
-    RETENTION_SECONDS = 900.0
+    PAGE_ROWS = 2_000
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, merge: Transform):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, merge: Transform, sorted_by: Sequence[str] = ()
+    ):
         super().__init__(spark, path, schema)
         self.merge = merge
-        self._written: set[int] = set()
-        self._superseded_at: dict[int, float] = {}
+        self._sorted_by = list(sorted_by)
+        self._expiry = Expiry()
 
     def commit(self, rows: DataFrame, batch: int) -> bool:
-        self._remove_superseded()
-        taken_in = [part for part in self._parts(batch - 1) if part > batch - self._span(batch)]
+        self._expiry.remove_due()
+        taken_in, options = [part for part in self._parts(batch - 1) if part > batch - self._span(batch)], {}
         if taken_in:
             rows = self.merge(self.read_batches(*taken_in).unionByName(rows.select(self.schema.names)))
-        stored = super().commit(rows, batch)
+        if self._sorted_by:
+            rows = rows.orderBy(self._sorted_by) if taken_in else rows.sortWithinPartitions(self._sorted_by)
+            options = {"parquet.page.row.count.limit": self.PAGE_ROWS}
+        stored = store_batch(rows.select(self.schema.names), batch, self.path, as_files(**options))
         if stored:
-            self._superseded_at.update(dict.fromkeys(self._written.intersection(taken_in), time.monotonic()))
-            self._written = self._written.difference(taken_in) | {batch}
+            self._expiry.wrote(self.folder(batch))
+            self._expiry.supersede(*map(self.folder, taken_in))
         return stored
 
     def merge_in(self, rows: DataFrame, batch: int) -> None:
@@ -108,14 +140,28 @@ class MergedTable(AppendTable):
         return self.merge(rows).select(self.schema.names) if len(parts) > 1 else rows
 
     def lookup(self, keys: DataFrame, through: int) -> DataFrame:
-        """The rows of the given distinct keys after batch `through`.
+        """The rows of the given keys after batch `through`."""
+
+        def keep(rows: DataFrame) -> DataFrame:
+            wanted = checkpoint(keys)
+            return self.pruned(rows, wanted).join(wanted, keys.columns, "semi")
+
+        return self.read(through, keep)
+
+    def pruned(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Push the ranges in which the keys lie to the scan, so that Parquet's statistics skip all other pages.
 
-        The range of the first key column is pushed to the scan. Where that column grows with time,
-        as post ids and hours do, Parquet statistics then skip the table's older files.
+        Where keys grow with time, as post ids and hours do, the new ones form one range and each old one costs a page.
         """
-        leading = F.col(keys.columns[0])
-        in_range = leading.between(keys.agg(F.min(leading)).scalar(), keys.agg(F.max(leading)).scalar())
-        return self.read(through, lambda rows: rows.where(in_range).join(keys, keys.columns, "semi"))
+        for name in set(self._sorted_by) & set(keys.columns):
+            rows = rows.where(within(name, covering_ranges(keys, name)))
+        return rows
+
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a repeat of the newest batch needs any more."""
+        batches = self.batches()
+        needed = {part for batch in batches[-1:] for part in self._parts(batch) + self._parts(batch - 1)}
+        return [self.folder(batch).path for batch in batches if batch not in needed]
 
     def _span(self, batch: int) -> int:
         """How many batches, ending with this one, its folder stands for."""
@@ -131,13 +177,6 @@ class MergedTable(AppendTable):
             batch -= self._span(batch)
         return parts
 
-    def _remove_superseded(self) -> None:
-        """Remove folders that this object wrote itself and that readers have had time to finish with."""
-        for batch, since in list(self._superseded_at.items()):
-            if time.monotonic() - since >= self.RETENTION_SECONDS:
-                self._folder(batch).remove()
-                del self._superseded_at[batch]
-
 
 class SnapshotTable(MergedTable):
     """A table of a few rows, such as a top ten, that every batch publishes whole."""
@@ -146,6 +185,23 @@ class SnapshotTable(MergedTable):
         return batch + 1
 
 
+def store_batch(rows: DataFrame, batch: int, path: str, write: Write) -> bool:
+    """Write the rows as a batch's folder under `path`, unless it is there. Tells whether they were written."""
+    folder = Location(rows.sparkSession, f"{path}/{_BATCH_PREFIX}{batch}")
+    if folder.exists():
+        consume(rows)
+        return False
+    incoming = Location(rows.sparkSession, f"{path}/_incoming/{uuid.uuid4().hex}")
+    write(rows, incoming.path)
+    incoming.rename_to(folder)
+    return True
+
+
+def as_files(file_format: str = "parquet", **options: object) -> Write:
+    """Writing rows to a new folder with the given options of `DataFrameWriter.save`."""
+    return lambda rows, path: rows.write.save(path, file_format, **options)
+
+
 def summed(*keys: str) -> Transform:
     """A merge that adds up all other columns for each key, and forgets a key once all its sums are zero."""
 

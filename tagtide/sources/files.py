@@ -35,6 +35,9 @@ class Location:
         while files.hasNext():
             yield files.next().getLen()
 
+    def set_modified(self, epoch_millis: int) -> None:
+        self._system.setTimes(self._path, epoch_millis, -1)
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

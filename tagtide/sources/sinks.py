@@ -5,6 +5,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from tagtide.sources.batch_tables import BatchHandler, as_files, store_batch
 
 
 class Sink(Protocol):
@@ -15,10 +18,13 @@ class Sink(Protocol):
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer for the rows that lacks only its checkpoint and trigger."""
 
+    def batch_writer(self, spark: SparkSession) -> BatchHandler:
+        """A function that appends a numbered batch, for jobs that treat each batch as a static table."""
+
 
 @dataclass(frozen=True)
 class FileSink:
-    """A folder of files. Spark's commit log shows each row to readers exactly once."""
+    """A folder of files that shows each row to readers exactly once."""
 
     path: str
     file_format: str = "parquet"
@@ -30,9 +36,12 @@ class FileSink:
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.format(self.file_format).option("path", self.path)
 
+    def batch_writer(self, spark: SparkSession) -> BatchHandler:
+        return lambda rows, batch: store_batch(rows, batch, self.path, as_files(self.file_format))
+
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The declared columns of the rows that have been committed so far."""
-        return spark.read.format(self.file_format).schema(schema).load(self.path)
+        return spark.read.load(self.path, self.file_format, schema).select(StructType.fromDDL(schema).names)
 
 
 @dataclass(frozen=True)
@@ -44,3 +53,6 @@ class ConsoleSink:
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.format("console").options(numRows=self.rows_shown, truncate=False)
+
+    def batch_writer(self, spark: SparkSession) -> BatchHandler:
+        return lambda rows, batch: rows.show(self.rows_shown, truncate=False)

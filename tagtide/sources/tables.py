@@ -2,8 +2,9 @@
 
 import math
 import re
+import time
 from dataclasses import dataclass
-from itertools import islice
+from itertools import accumulate, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tagtide import schemas
 from tagtide.sources.files import Location
+from tagtide.workspace import new_folder
 
 # The columns by which each table with texts is dealt out evenly.
 _ROW_KEYS = {
@@ -21,6 +23,8 @@ _ROW_KEYS = {
 }
 _ROW_GROUP_BYTES = 128 * 2**20
 _BACKLOG_BATCH_BYTES = 256 * 2**30
+# Spark would skip a new file that is dated a week before the newest, as restored and copied files can be.
+_ANY_FILE_AGE = "3650000d"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -33,26 +37,34 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
-def stream_table(spark: SparkSession, path: str, schema: StructType, batch_limit: int | None = None) -> DataFrame:
-    """A Parquet file or growing folder as a stream, oldest file first, `batch_limit` files at a time."""
-    return _stream_files(spark, path, schema, {} if batch_limit is None else {"maxFilesPerTrigger": batch_limit})
+def stream_table(
+    spark: SparkSession, path: str, schema: StructType, batch_limit: int | None = None, **options: object
+) -> DataFrame:
+    """A Parquet file or growing folder as a stream, oldest file first.
 
-
-def stream_messages(spark: SparkSession, path: str, batch_limit: int | None = None) -> DataFrame:
-    """Like `stream_table`, for the messages of a topic.
-
-    A backlog comes in batches of bounded size, so that a failure costs only one of them.
-    As in Kafka, the reader goes on when messages have expired before it got to them.
+    A backlog comes `batch_limit` files at a time, or else in batches of bounded size, so that a failure costs only one.
     """
     pace = {"maxBytesPerTrigger": _BACKLOG_BATCH_BYTES} if batch_limit is None else {"maxFilesPerTrigger": batch_limit}
-    return _stream_files(spark, path, schemas.MESSAGE, {"ignoreMissingFiles": True, **pace})
-
-
-def _stream_files(spark: SparkSession, path: str, schema: StructType, options: dict[str, object]) -> DataFrame:
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, so a single file becomes a pattern that matches only it.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    return reader.options(**pace, **options).parquet(path)
+
+
+def stream_messages(spark: SparkSession, path: str, batch_limit: int | None = None) -> DataFrame:
+    """Like `stream_table`, for a topic. As in Kafka, the reader goes on when messages expire before it gets to them."""
+    return stream_table(spark, path, schemas.TOPIC_MESSAGE, batch_limit, ignoreMissingFiles=True)
+
+
+def write_in_delivery_order(rows: DataFrame, path: str) -> None:
+    """Write a new table whose files are dated in the order of their rows, which is how a stream then takes them."""
+    rows.orderBy("delivery_id").write.parquet(path)
+    names = [name for name in Location(rows.sparkSession, path).names() if name.startswith("part-")]
+    now = time.time_ns() // 1_000_000
+    # A longer name has a longer number in it.
+    for age, name in enumerate(sorted(names, key=lambda name: (len(name), name), reverse=True)):
+        Location(rows.sparkSession, f"{path}/{name}").set_modified(now - age)
 
 
 @dataclass(frozen=True)
@@ -78,6 +90,17 @@ class DataFolder:
         rows = stream_messages(self.spark, path) if is_topic else stream_table(self.spark, path, schema)
         return self._spread(name, rows) if spread else rows
 
+    def feed_in_order(self) -> DataFrame:
+        """The `statuses` that are there now, as a stream whose batches follow each other in delivery order.
+
+        Files may hold any deliveries, so a feed that exceeds one batch is first sorted into the shared folder.
+        """
+        path = self._path_of("statuses")
+        if any(total > _BACKLOG_BATCH_BYTES for total in accumulate(Location(self.spark, path).file_sizes())):
+            path = new_folder(self.spark, "ordered-feed")
+            write_in_delivery_order(self.read("statuses"), path)
+        return stream_table(self.spark, path, schemas.STATUS)
+
     def _path_of(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 

@@ -1,4 +1,4 @@
-"""Topics of messages, kept in Kafka or in a folder. Both are read and written as `schemas.MESSAGE` rows."""
+"""Topics of messages, kept in Kafka or in a folder. Both are read as `schemas.TOPIC_MESSAGE` rows."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tagtide import schemas
-from tagtide.sources.batch_tables import AppendTable
+from tagtide.sources.batch_tables import AppendTable, BatchHandler, SnapshotTable, as_files, store_batch, summed
 from tagtide.sources.files import Location
 from tagtide.sources.tables import read_table, stream_messages
 
@@ -17,6 +17,9 @@ START_POSITIONS = ("earliest", "latest")
 
 # Spark would otherwise read each Kafka partition in a single task, however large its share of the topic.
 _MESSAGES_PER_TASK = 250_000
+_ORIGIN_HEADER = "tagtide-origin"
+# The lower 33 bits of `monotonically_increasing_id` count a task's rows.
+_ROW_IN_TASK = 2**33 - 1
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,7 @@ class Subscription:
 
 @dataclass(frozen=True)
 class FileTopic:
-    """A topic in a folder of Parquet files. With no broker to number them, messages bring their positions."""
+    """A topic in a folder of Parquet files."""
 
     path: str
     compression: str = "snappy"
@@ -52,7 +55,7 @@ class FileTopic:
         Location(spark, self.path).make_folder()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.path, schemas.MESSAGE)
+        return read_table(spark, self.path, schemas.TOPIC_MESSAGE)
 
     def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
         """To start at the 'latest' message, the first run records where each partition ended at the time."""
@@ -63,11 +66,29 @@ class FileTopic:
         if ends.next_batch() == 0:
             ends.commit(self.read(spark).groupBy("msg_partition").agg(F.max("msg_offset").alias("last_skipped")), 0)
         is_new = F.col("last_skipped").isNull() | (F.col("msg_offset") > F.col("last_skipped"))
-        return messages.join(ends.read(), "msg_partition", "left").where(is_new).select(schemas.MESSAGE.names)
+        return messages.join(ends.read(), "msg_partition", "left").where(is_new).select(messages.columns)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        stored = messages.select(schemas.MESSAGE.names)
-        return stored.writeStream.format("parquet").options(path=self.path, compression=self.compression)
+        return messages.writeStream.foreachBatch(self.batch_writer(messages.sparkSession))
+
+    def batch_writer(self, spark: SparkSession) -> BatchHandler:
+        """Numbers messages as a broker would: the n-th task of each batch continues partition n, without a gap."""
+        ends = SnapshotTable(spark, f"{self.path}/_ends", "msg_partition bigint, count bigint", summed("msg_partition"))
+        stored = AppendTable(spark, self.path, "msg_partition bigint")
+
+        def write(messages: DataFrame, batch: int) -> None:
+            row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+            numbered = (
+                messages.withColumns({"msg_partition": F.spark_partition_id().cast("long"), "msg_offset": row})
+                # There is one end for each task of the largest batch.
+                .join(F.broadcast(ends.read(through=batch - 1)), "msg_partition", "left")
+                .withColumn("msg_offset", F.col("msg_offset") + F.coalesce("count", F.lit(0)))
+                .select(schemas.TOPIC_MESSAGE.names)
+            )
+            store_batch(numbered, batch, self.path, as_files(compression=self.compression))
+            ends.commit(stored.read_batches(batch).groupBy("msg_partition").count(), batch)
+
+        return write
 
 
 @dataclass(frozen=True)
@@ -93,6 +114,9 @@ class KafkaTopic:
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return to_kafka(messages).writeStream.format("kafka").options(**self.write_options())
 
+    def batch_writer(self, spark: SparkSession) -> BatchHandler:
+        return lambda messages, batch: to_kafka(messages).write.save(format="kafka", **self.write_options())
+
     def read_options(self, start: str, batch_limit: int | None = None) -> dict[str, str]:
         """Readers go on when offsets have expired; `operators.offsets` tells which were lost."""
         pace = {} if batch_limit is None else {"maxOffsetsPerTrigger": str(batch_limit)}
@@ -101,6 +125,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": start,
             "failOnDataLoss": "false",
+            "includeHeaders": "true",
             "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
             **pace,
             **self.options,
@@ -122,18 +147,21 @@ Topic = FileTopic | KafkaTopic
 
 def from_kafka(rows: DataFrame) -> DataFrame:
     """Rows of the Kafka source as messages."""
+    origin = F.get(F.filter("headers", lambda header: header["key"] == _ORIGIN_HEADER), 0)["value"]
     return rows.select(
         F.col("partition").cast("long").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("msg_time"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
+        F.from_json(origin.cast("string"), "array<bigint>").alias("msg_origin"),
     )
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """Messages as rows for the Kafka sink. The broker assigns positions and times."""
-    return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    """Messages as rows for the Kafka sink. The broker assigns positions and times; the origin is a header."""
+    origin = F.struct(F.lit(_ORIGIN_HEADER).alias("key"), F.to_json("msg_origin").cast("binary").alias("value"))
+    return messages.select("msg_key", "msg_value", F.array(origin)).toDF("key", "value", "headers")
 
 
 def open_topic(address: str) -> Topic:

@@ -15,7 +15,7 @@ from tagtide.streaming.first_seen import for_each_new
 from tagtide.streaming.runner import Job, StreamSettings
 from tagtide.workspace import cached, consume
 
-_HOUR_KEY = ["window_start", "hashtag"]
+_HOUR_KEY = ["hour", "hashtag"]
 
 
 class NegativeSurges:
@@ -30,7 +30,7 @@ class NegativeSurges:
             spark, f"{folder}/alerts", "hashtag string, window_start timestamp, trigger_id bigint, raised_at timestamp"
         )
         self.tallies = MergedTable(
-            spark, f"{folder}/tallies", "window_start timestamp, hashtag string, count bigint", summed(*_HOUR_KEY)
+            spark, f"{folder}/tallies", "hour bigint, hashtag string, count bigint", summed(*_HOUR_KEY), ["hour"]
         )
 
     def start(self, statuses: DataFrame, lexicon: Lexicon, watchlist: Watchlist, settings: StreamSettings) -> Job:
@@ -54,7 +54,12 @@ class NegativeSurges:
 
     def _raise_alerts(self, negative: DataFrame, batch: int) -> None:
         candidates = negative.select(
-            *_HOUR_KEY, "delivery_id", F.col("id").alias("trigger_id"), F.col("received_at").alias("raised_at")
+            "hashtag",
+            "window_start",
+            F.unix_seconds("window_start").alias("hour"),
+            "delivery_id",
+            F.col("id").alias("trigger_id"),
+            F.col("received_at").alias("raised_at"),
         )
         with cached(top_per_group(candidates, _HOUR_KEY, ["delivery_id"], self._threshold)) as earliest:
             tallies = earliest.groupBy(*_HOUR_KEY).count()

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagtide.functions.scores import LABELS
 from tagtide.operators import dashboard
 from tagtide.operators.lexicon import Lexicon
 from tagtide.operators.messages import arrival_order, processed_records
@@ -29,7 +30,7 @@ class TopHashtags:
         )
 
     def start(self, processed_messages: DataFrame, settings: StreamSettings, arrival: Column | None = None) -> Job:
-        counts = dashboard.hashtag_counts(processed_records(processed_messages), arrival)
+        counts = dashboard.running_hashtag_counts(processed_records(processed_messages), arrival)
         return for_each_batch(counts, self._publish, [self.leaders], settings, "update")
 
     def current(self) -> DataFrame:
@@ -76,11 +77,24 @@ class SentimentChart:
     def start(
         self, raw_messages: DataFrame, lexicon: Lexicon, settings: StreamSettings, read_v1_text: bool = False
     ) -> Job:
-        labelled = chart_labels(raw_messages, lexicon, read_v1_text)
-        ones = labelled.select("label", F.lit(1).alias("count"), arrival_order().alias("arrival"), "preview")
-        return for_each_batch(ones, self.labels.merge_in, [self.labels], settings)
+        def add(messages: DataFrame, batch: int) -> None:
+            self.labels.commit(label_totals(chart_labels(messages, lexicon, read_v1_text)), batch)
+
+        return for_each_batch(raw_messages, add, [self.labels], settings)
 
     def current(self) -> DataFrame:
         # The window sees one row for each of the three labels.
         latest = F.max_by("preview", "arrival").over(Window.partitionBy())
         return self.labels.read().select("label", "count", latest.alias("latest_preview"))
+
+
+def label_totals(labelled: DataFrame) -> DataFrame:
+    """The `count` of each label that occurs, each with the `arrival` and `preview` of the latest message of all.
+
+    As the labels are known beforehand, this is one aggregate without keys, which needs no sort.
+    """
+    label = F.col("label")
+    counts = [F.struct(F.lit(name).alias("label"), F.count_if(label == name).alias("count")) for name in LABELS]
+    latest = F.max(F.struct(arrival_order().alias("arrival"), "preview"))
+    totals = labelled.agg(F.array(*counts).alias("counts"), latest.alias("latest"))
+    return totals.select(F.inline("counts"), "latest.*").where(F.col("count") > 0)

@@ -27,6 +27,7 @@ class LiveHashtagCounts:
             f"{folder}/posts",
             "id bigint, delivery_id bigint, hashtags array<string>, deleted_at timestamp",
             lambda rows: keep_last(rows, ["id"], "delivery_id", deleted_at=F.min("deleted_at")),
+            sorted_by=["id"],
         )
         self.counts = MergedTable(
             spark, f"{folder}/counts", "hashtag string, live_posts bigint, deleted_posts bigint", summed("hashtag")
@@ -70,8 +71,11 @@ class QuickDeletes:
             f"{folder}/posts",
             "id bigint, delivery_id bigint, account_id bigint, received_at timestamp",
             lambda rows: keep_first(rows, ["id"], "delivery_id"),
+            sorted_by=["id"],
+        )
+        self.notices = MergedTable(
+            spark, f"{folder}/notices", "id bigint, deleted_at timestamp", DataFrame.distinct, sorted_by=["id"]
         )
-        self.notices = MergedTable(spark, f"{folder}/notices", "id bigint, deleted_at timestamp", DataFrame.distinct)
         self.verdicts = MergedTable(
             spark,
             f"{folder}/verdicts",

@@ -71,10 +71,9 @@ class HashtagPath:
         publish, explode, top, latest = (settings.stage(name) for name in ("publish", "explode", "top", "latest"))
         self.raw.create(self._spark)
         self.processed.create(self._spark)
-        # Through file topics a message's offset stays its delivery id, and its partition is its place among
-        # the post's tags. That is the feed's own order, whatever the clock said on arrival.
-        in_files = isinstance(self.raw, FileTopic) and isinstance(self.processed, FileTopic)
-        arrival = F.array("msg_offset", "msg_partition") if in_files else None
+        # A record's origin is its delivery id and its place among the post's tags. That is the feed's
+        # own order, whatever the clock said on arrival and however the topics dealt the messages out.
+        arrival = F.col("msg_origin")
 
         def follow(topic: Topic, stage: StreamSettings) -> DataFrame:
             return topic.stream(self._spark, Subscription(stage.checkpoint))

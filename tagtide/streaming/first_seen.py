@@ -1,18 +1,22 @@
 """Passing each key of a stream on once, however long after it comes again."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.ranking import keep_first
-from tagtide.sources.batch_tables import AppendTable
+from tagtide.sources.batch_tables import AppendTable, BatchHandler
 from tagtide.streaming.runner import Job, StreamSettings, for_each_batch
 
+# Room for any number of milliseconds since 1970.
+_BATCH_TIMES = 10**14
+_OUT_OF_ORDER = "A batch has an earlier delivery than one that was already passed on. Run order-feed first. The id is "
+
 
 def for_each_new(
     rows: DataFrame,
-    handle: Callable[[DataFrame, int], object],
+    handle: BatchHandler,
     tables: Sequence[AppendTable],
     settings: StreamSettings,
     key: str = "id",
@@ -20,15 +24,22 @@ def for_each_new(
 ) -> Job:
     """Like `for_each_batch`, but `handle` gets only the first row of each key, by default a post's first delivery.
 
-    Batches must follow each other in `order`; within a batch, rows may come in any order.
+    Within a batch, rows may come in any order. If a key's first row comes in a later batch than another of its rows,
+    the job stops instead of keeping a wrong result. `intake.OrderedFeed` puts the batches of a feed in order.
 
     `dropDuplicates` would keep any one of a batch's rows, and send all copies of a key to one task. Here the
     state store holds a running count per key instead: a key is new if the batch has all the rows counted so far.
     """
-    counts = rows.groupBy(key).agg(F.count("*").alias("_ever"))
+    # Among rows of equal order, that of the earlier batch ranks first.
+    rank = F.col(order).cast("long").cast("decimal(19, 0)") * _BATCH_TIMES + F.unix_millis(F.current_timestamp())
+    ranked = rows.withColumn("_rank", rank)
+    state = ranked.groupBy(key).agg(F.count("*").alias("_ever"), F.min("_rank").alias("_least_ever"))
 
     def handle_new(batch: DataFrame, number: int) -> None:
-        firsts = keep_first(batch, [key], order, _ever=F.max("_ever"), _now=F.count(order))
-        handle(firsts.where(F.col("_now") == F.col("_ever")).select(rows.columns), number)
+        totals = {"_ever": F.max("_ever"), "_least_ever": F.max("_least_ever"), "_now": F.count(order)}
+        is_new = F.col("_now") == F.col("_ever")
+        refusal = F.raise_error(F.concat(F.lit(_OUT_OF_ORDER), F.col(key).cast("string")))
+        passes = F.when(is_new, True).when(F.col("_rank") == F.col("_least_ever"), refusal).otherwise(False)
+        handle(keep_first(batch, [key], order, **totals).where(passes).select(rows.columns), number)
 
-    return for_each_batch(rows.unionByName(counts, allowMissingColumns=True), handle_new, tables, settings, "update")
+    return for_each_batch(ranked.unionByName(state, allowMissingColumns=True), handle_new, tables, settings, "update")

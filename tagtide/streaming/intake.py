@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtide import schemas
+from tagtide.functions.times import utc_day
 from tagtide.operators.feed import LANDED, parse_deletes, parse_updates, update_lines
 from tagtide.operators.messages import check_processed, with_fault
-from tagtide.sources.batch_tables import AppendTable, SnapshotTable, summed
+from tagtide.sources.batch_tables import AppendTable, SnapshotTable, store_batch, summed
+from tagtide.sources.daily_tables import DailyTable
+from tagtide.sources.tables import write_in_delivery_order
 from tagtide.streaming.first_seen import for_each_new
 from tagtide.streaming.runner import Job, StreamSettings, for_each_batch
 from tagtide.workspace import cached
@@ -53,6 +56,26 @@ class DeleteLanding:
         return self.notices.read()
 
 
+class OrderedFeed:
+    """Copies the feed into `statuses`, whose files a stream takes in delivery order, however few at a time.
+
+    Jobs that go by a post's first delivery can then work off a backlog of unordered files in bounded batches. Each of
+    this job's own batches is sorted as a whole, so it should be given all files that are there at once.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.statuses = AppendTable(spark, f"{folder}/statuses", schemas.STATUS)
+
+    def start(self, statuses: DataFrame, settings: StreamSettings) -> Job:
+        return for_each_batch(statuses, self._sort, [self.statuses], settings)
+
+    def current(self) -> DataFrame:
+        return self.statuses.read()
+
+    def _sort(self, statuses: DataFrame, batch: int) -> None:
+        store_batch(statuses, batch, self.statuses.path, write_in_delivery_order)
+
+
 class FirstDeliveries:
     """Appends each post to `posts` once, although the feed replays posts after reconnects."""
 
@@ -89,21 +112,48 @@ class RawQuarantine:
 
 
 class RecordArchive:
-    """Keeps every valid processed record in `records`, and counts the `rejected` messages of each partition."""
+    """Keeps every valid processed record in `records`, by day, and counts the `rejected` messages of each partition.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.records = AppendTable(spark, f"{folder}/records", schemas.ARCHIVED_RECORD)
+    The stream compacts the archive after every `compact_every` batches.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 3_600):
+        self._compact_every = compact_every
+        self.records = DailyTable(spark, f"{folder}/records", schemas.ARCHIVED_RECORD, "msg_time")
         self.rejected = SnapshotTable(
             spark, f"{folder}/rejected", "msg_partition bigint, count bigint", summed("msg_partition")
         )
 
     def start(self, processed_messages: DataFrame, settings: StreamSettings) -> Job:
-        return for_each_batch(check_processed(processed_messages), self._keep, [self.records, self.rejected], settings)
+        return for_each_batch(processed_messages, self.load, [self.records, self.rejected], settings)
+
+    def load(self, processed_messages: DataFrame, number: int) -> None:
+        """Add messages as the load of that number, counted from 0. A load that comes again adds nothing."""
+        with cached(check_processed(processed_messages)) as checked:
+            self.records.commit(checked.where("is_valid"), number)
+            if number >= self.rejected.next_batch():
+                self.rejected.commit(checked.where(~F.col("is_valid")).groupBy("msg_partition").count(), number)
+        if (number + 1) % self._compact_every == 0:
+            self.compact()
+
+    def compact(self) -> None:
+        """Merge the archive's small files into few for each day."""
+        self.records.compact()
 
     def current(self) -> DataFrame:
         return self.records.read()
 
-    def _keep(self, checked: DataFrame, batch: int) -> None:
-        with cached(checked):
-            self.records.commit(checked.where("is_valid"), batch)
-            self.rejected.commit(checked.where(~F.col("is_valid")).groupBy("msg_partition").count(), batch)
+    def inventory(self) -> DataFrame:
+        """What the archive holds of each day and partition."""
+        return (
+            self.current()
+            .groupBy(utc_day("msg_time").alias("day"), "msg_partition")
+            .agg(
+                F.count("*").alias("records"),
+                F.min("msg_offset").alias("first_offset"),
+                F.max("msg_offset").alias("last_offset"),
+                F.count_distinct("hashtag").alias("hashtags"),
+                F.count("sentiment_polarity").alias("scored"),
+                F.sum(F.octet_length("content")).alias("content_bytes"),
+            )
+        )

@@ -1,4 +1,4 @@
-"""The stateless readers of the raw topic. They pass over unreadable messages and never shuffle."""
+"""The stateless readers of the raw topic. They pass over unreadable messages."""
 
 import json
 
@@ -8,12 +8,12 @@ from pyspark.sql.types import StructType
 
 from tagtide import schemas
 from tagtide.operators.lexicon import Lexicon
-from tagtide.operators.messages import ARRIVAL, encode, with_record
+from tagtide.operators.messages import encode, envelope, with_record
 from tagtide.operators.records import per_hashtag, scored_per_hashtag
 from tagtide.operators.sentiment import sentiment_report
 from tagtide.sources.sinks import Sink
 from tagtide.sources.topics import Topic
-from tagtide.streaming.runner import Job, StreamSettings, append_to
+from tagtide.streaming.runner import Job, StreamSettings, append_to, append_transformed
 
 # The fields of the two shapes of processed message, in the order in which they are written.
 PLAIN_FIELDS = ["user", "content", "hashtags", "timestamp", "hashtag"]
@@ -28,8 +28,11 @@ def explode_hashtags(raw_messages: DataFrame, topic: Topic, settings: StreamSett
 
 def score_hashtags(raw_messages: DataFrame, lexicon: Lexicon, topic: Topic, settings: StreamSettings) -> Job:
     """Publish one processed message with the post's polarity for each hashtag of each v2 post."""
-    records = scored_per_hashtag(_read_posts(raw_messages, schemas.V2_RECORD), lexicon)
-    return append_to(topic, encode(records, SCORED_FIELDS), settings)
+
+    def scored(posts: DataFrame) -> DataFrame:
+        return encode(scored_per_hashtag(posts, lexicon), SCORED_FIELDS)
+
+    return append_transformed(topic, _read_posts(raw_messages, schemas.V2_RECORD), scored, settings)
 
 
 def lowercase_hashtags(
@@ -48,10 +51,10 @@ def report_sentiment(
     raw_messages: DataFrame, lexicon: Lexicon, sink: Sink, settings: StreamSettings, scorer: str = "main"
 ) -> Job:
     """Append the scores and a report line for each v1 record."""
-    return append_to(sink, sentiment_report(raw_messages, lexicon, scorer), settings)
+    return append_transformed(sink, raw_messages, lambda batch: sentiment_report(batch, lexicon, scorer), settings)
 
 
 def _read_posts(raw_messages: DataFrame, schema: StructType) -> DataFrame:
     """Decode the messages, and report in each batch's progress, under `messages`, how many were unreadable."""
     counts = F.count("*").alias("read"), F.count_if(F.col("record").isNull()).alias("unreadable")
-    return with_record(raw_messages, schema).observe("messages", *counts).select(*ARRIVAL, "record.*")
+    return with_record(raw_messages, schema).observe("messages", *counts).select(*envelope(raw_messages), "record.*")

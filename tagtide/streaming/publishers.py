@@ -1,42 +1,132 @@
-"""From the feed of statuses to the raw topic."""
+"""From the feed of statuses to the raw topic.
 
-from dataclasses import replace
+A publisher reads the feed once. Each batch's progress tells, under `deliveries`, how many it `received`, `published`
+and `set_aside`, and a `PublisherProgress` keeps such counts for every hour.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide import schemas
 from tagtide.functions.statuses import DEFAULT_HASHTAG, carries, has_tags
+from tagtide.functions.text import PUBLISHER_PREVIEW, clean_html, preview
+from tagtide.functions.times import utc_hour
 from tagtide.operators.messages import encode
+from tagtide.operators.posts import with_details
+from tagtide.operators.ranking import keep_last
 from tagtide.operators.records import to_v1, to_v2
+from tagtide.sources.batch_tables import MergedTable
 from tagtide.sources.sinks import Sink
 from tagtide.sources.topics import Topic
-from tagtide.streaming.runner import Job, StreamSettings, append_to
+from tagtide.streaming.runner import Job, StreamSettings, for_each_batch
+from tagtide.workspace import cached, checkpoint_counted
+
+_OUTCOMES = ("published", "passed_over", "set_aside")
+
+
+class PublisherProgress:
+    """For each hour of arrival, what a publisher did with the deliveries, and what it sent last."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        sums = {name: F.sum(name) for name in ("received", *_OUTCOMES)}
+        self.hours = MergedTable(
+            spark,
+            f"{folder}/hours",
+            """window_start timestamp, received bigint, published bigint, passed_over bigint, set_aside bigint,
+               last_delivery_id bigint, last_author string, last_text string""",
+            lambda rows: keep_last(rows, ["window_start"], "last_delivery_id", **sums),
+        )
+
+    def add(self, deliveries: DataFrame, batch: int, author: Column, text: Column) -> None:
+        """Count a batch of deliveries by their `outcome`. Only each hour's last published one is described."""
+        last = F.max(F.when(F.col("outcome") == "published", F.col("delivery_id"))).alias("last_delivery_id")
+        hours = deliveries.groupBy(utc_hour("received_at").alias("window_start")).agg(*_counts(), last)
+        hours, hour_count = checkpoint_counted(hours)
+        sent_last = hours.select(F.col("last_delivery_id").alias("delivery_id"))
+        details = with_details(sent_last, hour_count, deliveries, "account", "content")
+        described = details.select("delivery_id", author, text).toDF("last_delivery_id", "last_author", "last_text")
+        self.hours.commit(hours.join(described, "last_delivery_id", "left"), batch)
+
+    def current(self) -> DataFrame:
+        return self.hours.read()
+
+
+@dataclass(frozen=True)
+class _Publisher:
+    """Of the `wanted` deliveries, those without a `fault` become messages. `author` and `text` describe one."""
+
+    wanted: Column
+    fault: Column
+    to_messages: Callable[[DataFrame], DataFrame]
+    author: Column
+    text: Column
+
+    def start(
+        self,
+        statuses: DataFrame,
+        topic: Topic,
+        set_aside: Sink,
+        settings: StreamSettings,
+        progress: PublisherProgress | None,
+    ) -> Job:
+        send, put_aside = (sink.batch_writer(statuses.sparkSession) for sink in (topic, set_aside))
+        outcome = F.col("outcome")
+
+        def publish(deliveries: DataFrame, batch: int) -> None:
+            with cached(deliveries if progress else deliveries.where(outcome != "passed_over")) as kept:
+                send(self.to_messages(kept.where(outcome == "published")), batch)
+                put_aside(kept.where(outcome == "set_aside").drop("outcome").withColumn("reason", self.fault), batch)
+                if progress:
+                    progress.add(kept, batch, self.author, self.text)
+
+        verdict = F.when(~self.wanted, "passed_over").when(self.fault.isNull(), "published").otherwise("set_aside")
+        judged = statuses.withColumns({"outcome": verdict, "content": F.when(self.wanted, F.col("content"))})
+        counted, tables = judged.observe("deliveries", *_counts()), [progress.hours] if progress else []
+        return for_each_batch(counted, publish, tables, settings, sinks=[topic, set_aside])
 
 
 def publish_tracked(
-    statuses: DataFrame, topic: Topic, set_aside: Sink, settings: StreamSettings, hashtag: str = DEFAULT_HASHTAG
+    statuses: DataFrame,
+    topic: Topic,
+    set_aside: Sink,
+    settings: StreamSettings,
+    hashtag: str = DEFAULT_HASHTAG,
+    progress: PublisherProgress | None = None,
 ) -> Job:
     """Publish every delivery with the hashtag as a gzipped v1 record, keyed by post id.
 
     A delivery without an id cannot be keyed; it goes to `set_aside` and the job goes on.
     """
-    tracked = statuses.where(carries(hashtag))
-    has_id = F.col("id").isNotNull()
-    messages = encode(to_v1(tracked.where(has_id), hashtag), schemas.V1_RECORD.names, key="id", keep_nulls=True)
-    published = append_to(replace(topic, compression="gzip"), messages, settings.stage("publish"))
-    return published + _set_aside(tracked.where(~has_id), F.lit("no_id"), set_aside, settings)
+    publisher = _Publisher(
+        wanted=carries(hashtag),
+        fault=F.when(F.col("id").isNull(), "no_id"),
+        to_messages=lambda rows: encode(to_v1(rows, hashtag), schemas.V1_RECORD.names, key="id", keep_nulls=True),
+        author=F.col("account.acct"),
+        text=preview(clean_html(F.col("content")), PUBLISHER_PREVIEW),
+    )
+    return publisher.start(statuses, replace(topic, compression="gzip"), set_aside, settings, progress)
 
 
-def publish_tagged(statuses: DataFrame, topic: Topic, set_aside: Sink, settings: StreamSettings) -> Job:
+def publish_tagged(
+    statuses: DataFrame,
+    topic: Topic,
+    set_aside: Sink,
+    settings: StreamSettings,
+    progress: PublisherProgress | None = None,
+) -> Job:
     """Publish every delivery with any tag as an unkeyed v2 record, or set it aside if it lacks author or time."""
-    tagged = statuses.where(has_tags())
-    is_complete = F.col("account").isNotNull() & F.col("created_at").isNotNull()
-    reason = F.when(F.col("account").isNull(), "no_account").otherwise("no_created_at")
-    messages = encode(to_v2(tagged.where(is_complete)), schemas.V2_RECORD.names, keep_nulls=True)
-    published = append_to(topic, messages, settings.stage("publish"))
-    return published + _set_aside(tagged.where(~is_complete), reason, set_aside, settings)
+    publisher = _Publisher(
+        wanted=has_tags(),
+        fault=F.when(F.col("account").isNull(), "no_account").when(F.col("created_at").isNull(), "no_created_at"),
+        to_messages=lambda rows: encode(to_v2(rows), schemas.V2_RECORD.names, keep_nulls=True),
+        author=F.col("account.username"),
+        text=F.col("content"),
+    )
+    return publisher.start(statuses, topic, set_aside, settings, progress)
 
 
-def _set_aside(statuses: DataFrame, reason: Column, sink: Sink, settings: StreamSettings) -> Job:
-    return append_to(sink, statuses.withColumn("reason", reason), settings.stage("set_aside"))
+def _counts() -> list[Column]:
+    return [F.count("*").alias("received"), *[F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES]]

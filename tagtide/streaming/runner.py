@@ -1,13 +1,14 @@
 """Starting streaming queries with a checkpoint and a trigger, and waiting for them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagtide.session import is_local, session_defaults
-from tagtide.sources.batch_tables import AppendTable
+from tagtide.sources.batch_tables import AppendTable, BatchHandler, Transform
+from tagtide.sources.daily_tables import DailyTable
 from tagtide.sources.files import Location
 from tagtide.sources.sinks import Sink
 from tagtide.sources.tables import no_rows
@@ -22,6 +23,8 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # An aggregate with values of variable size would otherwise give up hashing after 128 keys, and sort all its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "200000",
 }
 # In a mounted folder a plain rename is atomic, whereas Spark's default way starts several processes for each.
 _MOUNTED_FOLDER_DEFAULTS = {
@@ -77,14 +80,21 @@ def append_to(sink: Sink, rows: DataFrame, settings: StreamSettings) -> Job:
     return _start(rows.sparkSession, sink.writer(rows), settings, sink.folders)
 
 
+def append_transformed(sink: Sink, rows: DataFrame, transform: Transform, settings: StreamSettings) -> Job:
+    """Append what `transform` makes of each batch. It gets a static table, so it may join and regroup the rows."""
+    write = sink.batch_writer(rows.sparkSession)
+    return for_each_batch(rows, lambda batch, number: write(transform(batch), number), [], settings, sinks=[sink])
+
+
 def for_each_batch(
     rows: DataFrame,
-    handle: Callable[[DataFrame, int], object],
-    tables: Sequence[AppendTable],
+    handle: BatchHandler,
+    tables: Sequence[AppendTable | DailyTable],
     settings: StreamSettings,
     mode: str = "append",
+    sinks: Sequence[Sink] = (),
 ) -> Job:
-    """Pass every batch and its number to `handle`, which commits to each of `tables` under that number."""
+    """Pass every batch and its number to `handle`, which writes to `tables` and `sinks` under that number."""
     spark = rows.sparkSession
 
     def handle_in_session(batch: DataFrame, number: int) -> None:
@@ -93,7 +103,8 @@ def for_each_batch(
         handle(batch if mode == "append" else no_rows(spark, batch.schema).union(batch), number)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle_in_session)
-    return _start(spark, writer, settings, [table.path for table in tables])
+    outputs = [table.path for table in tables] + [folder for sink in sinks for folder in sink.folders]
+    return _start(spark, writer, settings, outputs)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings, outputs: Sequence[str]) -> Job:

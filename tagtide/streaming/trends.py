@@ -8,14 +8,11 @@ from tagtide.functions.times import DAY, HOUR, floor_time, micros_between, utc_h
 from tagtide.operators.dashboard import window_counts
 from tagtide.operators.messages import processed_records
 from tagtide.operators.posts import by_hashtag, dated
-from tagtide.sources.batch_tables import AppendTable, MergedTable, summed
-from tagtide.sources.sinks import Sink
+from tagtide.sources.batch_tables import AppendTable, MergedTable, SnapshotTable, summed
 from tagtide.streaming.first_seen import for_each_new
-from tagtide.streaming.runner import Job, StreamSettings, append_to, for_each_batch
+from tagtide.streaming.runner import Job, StreamSettings, for_each_batch
 from tagtide.workspace import cached
 
-WATERMARK_WAIT = "6 hours"
-
 
 class SlidingTrend:
     """Processed records per hashtag in one-hour windows that advance every 15 minutes.
@@ -88,23 +85,59 @@ class HourlyTrend:
             self.side_output.commit(posts.where(~on_time), batch)
 
 
-def closed_hours(statuses: DataFrame, sink: Sink, settings: StreamSettings, wait: str = WATERMARK_WAIT) -> Job:
-    """Append each hashtag's posts per hour of writing, once the feed has moved `wait` past that hour.
+class ClosedHours:
+    """Posts per hashtag and hour of writing, which are final once the feed has moved `wait` past the hour.
 
-    A post counts once under every hashtag that any of its versions has. This is the trend for endless
-    runs: a watermark frees both the known post ids and the counts. The price is that posts for a
-    closed hour go uncounted; `operators.offsets.lateness` helps to choose the `wait`.
+    A post counts once under every hashtag that any of its versions has. If its hour was closed by an earlier batch, it
+    goes to `late` and is counted apart, so `posts` and `late_posts` add up to the same for any batching.
+    `operators.offsets.lateness` helps to choose the `wait`. Nothing is kept in a state store: repeats are recognised
+    in `uses`, of which a batch reads only the hours and ids that it has itself.
 
     A post dated after its arrival counts at its arrival. One wrong clock could otherwise close all hours to come.
     """
-    written_at = F.least("created_at", "received_at").alias("written_at")
-    deliveries = dated(statuses).select("id", written_at, distinct_hashtags()).withWatermark("written_at", wait)
-    # A plain explode would have untagged posts filtered out before they could move the watermark.
-    uses = by_hashtag(deliveries, keep_untagged=True).where(F.col("hashtag").isNotNull())
-    # Repeats are folded by grouping, which unlike `dropDuplicates` begins before the shuffle.
-    posts = uses.groupBy(F.window("written_at", "1 hour"), "hashtag", "id").count()
-    counts = posts.groupBy("window", "hashtag").agg(F.count("*").alias("posts"))
-    return append_to(sink, counts.select(F.col("window.start").alias("window_start"), "hashtag", "posts"), settings)
+
+    def __init__(self, spark: SparkSession, folder: str, wait: int = 6 * HOUR):
+        self._wait = wait
+        self.uses = MergedTable(
+            spark, f"{folder}/uses", "hour bigint, id bigint, hashtag string", lambda rows: rows, ["hour", "id"]
+        )
+        self.counts = MergedTable(
+            spark,
+            f"{folder}/counts",
+            "window_start timestamp, hashtag string, posts bigint, late_posts bigint",
+            summed("window_start", "hashtag"),
+        )
+        self.late = AppendTable(spark, f"{folder}/late", "window_start timestamp, hashtag string, id bigint")
+        self.clock = SnapshotTable(
+            spark, f"{folder}/clock", "closed_to bigint", lambda rows: rows.agg(F.max("closed_to").alias("closed_to"))
+        )
+
+    def start(self, statuses: DataFrame, settings: StreamSettings) -> Job:
+        written_at = F.least("created_at", "received_at")
+        hour, closed_to = F.unix_micros(utc_hour(written_at)), F.unix_micros(written_at) - self._wait
+        posts = dated(statuses).select("id", hour.alias("hour"), closed_to.alias("closed_to"), distinct_hashtags())
+        return for_each_batch(posts, self._count, [self.uses, self.counts, self.late, self.clock], settings)
+
+    def current(self) -> DataFrame:
+        """Every hour's counts, and whether it `is_open`, so that its `posts` can still grow."""
+        batch = self.clock.next_batch() - 1
+        return self.counts.read(batch).withColumn("is_open", self._is_open(batch))
+
+    def _is_open(self, after_batch: int) -> Column:
+        closed_to = self.clock.read(after_batch).agg(F.max("closed_to")).scalar()
+        return F.coalesce(F.unix_micros("window_start") + HOUR > closed_to, F.lit(True))
+
+    def _count(self, posts: DataFrame, batch: int) -> None:
+        with cached(posts):
+            uses = by_hashtag(posts).select(self.uses.schema.names).distinct()
+            new = uses.join(self.uses.lookup(uses, through=batch - 1), uses.columns, "anti")
+            new = new.withColumn("window_start", F.timestamp_micros("hour"))
+            with cached(new.withColumn("is_late", ~self._is_open(batch - 1))) as new:
+                counts = F.count_if(~F.col("is_late")).alias("posts"), F.count_if("is_late").alias("late_posts")
+                self.uses.commit(new, batch)
+                self.late.commit(new.where("is_late"), batch)
+                self.counts.commit(new.groupBy("window_start", "hashtag").agg(*counts), batch)
+            self.clock.merge_in(posts, batch)
 
 
 class HashtagHeat:

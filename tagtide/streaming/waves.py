@@ -1,116 +1,131 @@
 """Waves of conversation: stretches of a hashtag's activity that silence separates."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.statuses import distinct_hashtags
-from tagtide.functions.times import MINUTE, floor_time, micros_between, shifted
+from tagtide.functions.times import MINUTE, floor_time, micros_between
 from tagtide.operators.joins import skew_safe_join
 from tagtide.operators.posts import by_hashtag, dated
-from tagtide.sources.batch_tables import MergedTable, summed
+from tagtide.operators.ranking import keep_last
+from tagtide.sources.batch_tables import MergedTable
 from tagtide.streaming.first_seen import for_each_new
 from tagtide.streaming.runner import Job, StreamSettings
-from tagtide.workspace import cached
+from tagtide.workspace import checkpoint, checkpoint_counted
 
-_ACTIVITY_KEY = ("slot", "hashtag", "account_id")
-_WAVE = ("hashtag", "wave_start", "wave_end", "posts", "accounts")
+_WAVE_KEY = ["wave", "hashtag"]
 
 
 class HashtagWaves:
     """Keeps each hashtag's waves current. A post extends or unites the waves within `gap` of it, however late.
 
-    Spark's session windows would bring all of a hashtag's posts to one task and cannot count authors exactly.
-    Here posts are summed per author and time slot of one `gap`, within which no wave can end. Waves are
-    chained from slots, and a batch redoes only those near its posts: it withdraws each with a `weight`
-    of -1 and enters the new ones with +1.
+    Spark's session windows would bring all of a hashtag's posts to one task and cannot count authors exactly. Here time
+    is cut into slots of one `gap`, within which no wave can end. `slots` tells which wave a slot belongs to, `waves`
+    has the totals, and `authors` who has been counted. A wave is known by a slot that it had when it began.
+
+    A batch reads only the waves next to its posts and adds to their totals, so a wave that never ends costs no more
+    than a new one. Where waves unite, the largest takes in the others, and only theirs are rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = 30 * MINUTE):
         self._gap = gap
-        self.activity = MergedTable(
+        self.slots = MergedTable(
             spark,
-            f"{folder}/activity",
-            "slot timestamp, hashtag string, account_id bigint, posts bigint, first_at timestamp, last_at timestamp",
-            _merge_activity,
+            f"{folder}/slots",
+            "slot bigint, hashtag string, wave bigint, written_in bigint",
+            lambda rows: keep_last(rows, ["slot", "hashtag"], "written_in"),
+            sorted_by=["slot"],
         )
         self.waves = MergedTable(
             spark,
             f"{folder}/waves",
-            "hashtag string, wave_start timestamp, wave_end timestamp, posts bigint, accounts bigint, weight bigint",
-            summed(*_WAVE),
+            """wave bigint, hashtag string, wave_start timestamp, wave_end timestamp,
+               posts bigint, accounts bigint, written_in bigint""",
+            lambda rows: keep_last(rows, _WAVE_KEY, "written_in"),
+            sorted_by=["wave"],
+        )
+        self.authors = MergedTable(
+            spark,
+            f"{folder}/authors",
+            "wave bigint, hashtag string, account_id bigint",
+            lambda rows: rows,
+            sorted_by=["wave", "account_id"],
         )
 
     def start(self, statuses: DataFrame, settings: StreamSettings) -> Job:
         posts = statuses.select("id", "delivery_id", "created_at", "account_id", distinct_hashtags())
-        return for_each_new(posts, self._add, [self.activity, self.waves], settings)
+        return for_each_new(posts, self._add, [self.slots, self.waves, self.authors], settings)
 
     def current(self) -> DataFrame:
-        return self.waves.read().drop("weight")
+        return self.waves.read().where(F.col("posts").isNotNull()).drop("wave", "written_in")
 
     def _add(self, posts: DataFrame, batch: int) -> None:
-        written = F.col("created_at")
-        uses = by_hashtag(dated(posts)).withColumns(
-            {"slot": floor_time(written, self._gap), "posts": F.lit(1), "first_at": written, "last_at": written}
-        )
-        with cached(_merge_activity(uses)) as fresh:
-            self.activity.commit(fresh, batch)
-            if batch == 0:
-                self.waves.commit(self._chain(fresh), batch)
-            else:
-                self._redo_waves_near(fresh, batch)
-
-    def _redo_waves_near(self, fresh: DataFrame, batch: int) -> None:
-        with cached(_spans(fresh.select("hashtag", "first_at", "last_at"))) as spans:
-            hashtag_count = spans.count()
-            with cached(self._waves_near(spans, hashtag_count, through=batch - 1)) as stale:
-                widened = _spans(spans.union(stale.select("hashtag", "wave_start", "wave_end")))
-                redone = self._chain(self._activity_within(widened, hashtag_count, through=batch))
-                self.waves.merge_in(redone.unionByName(stale.withColumn("weight", F.lit(-1))), batch)
-
-    def _waves_near(self, spans: DataFrame, span_count: int, through: int) -> DataFrame:
-        earliest_end = spans.agg(shifted(F.min("since"), -self._gap)).scalar()
-        recent = self.waves.read(through, lambda waves: waves.where(F.col("wave_end") >= earliest_end))
-        distance = F.greatest(micros_between("wave_end", "since"), micros_between("until", "wave_start"))
-        candidates = skew_safe_join(recent, spans, ["hashtag"], at_most=span_count)
-        return candidates.where(distance <= self._gap).select(*_WAVE)
-
-    def _activity_within(self, spans: DataFrame, span_count: int, through: int) -> DataFrame:
-        first_slot = spans.agg(floor_time(F.min("since"), self._gap)).scalar()
-        recent = self.activity.read(through, lambda activity: activity.where(F.col("slot") >= first_slot))
-        candidates = skew_safe_join(recent, spans, ["hashtag"], at_most=span_count)
-        return candidates.where(F.col("first_at").between(F.col("since"), F.col("until")))
-
-    def _chain(self, activity: DataFrame) -> DataFrame:
-        by_slot = Window.partitionBy("hashtag").orderBy("slot")
-        goes_on = micros_between(F.lag("last_at").over(by_slot), "first_at") <= self._gap
-        wave_of_slot = (
-            activity.groupBy("hashtag", "slot")
-            .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-            .withColumn("opens_at", F.when(goes_on, None).otherwise(F.col("first_at")))
-            .select("hashtag", "slot", F.max("opens_at").over(by_slot).alias("wave_start"))
+        """Take in a batch of posts that no earlier batch had. Each of their slots starts out as a wave of its own."""
+        activity = checkpoint(
+            by_hashtag(dated(posts))
+            .withColumns({"wave_start": F.col("created_at"), "wave_end": F.col("created_at"), "posts": F.lit(1)})
+            .groupBy(self._slot_of("created_at").alias("wave"), "hashtag", "account_id")
+            .agg(*_totals())
         )
+        pieces, piece_count = checkpoint_counted(self._pieces(activity, through=batch - 1))
+        authors = checkpoint(self._new_authors(activity, pieces, piece_count, through=batch - 1))
+        written_in = F.lit(batch).cast("long").alias("written_in")
+        self.authors.commit(authors, batch)
+        self.slots.commit(self._moved_slots(pieces).select("*", written_in), batch)
+        self.waves.commit(_united(pieces, authors).select("*", written_in), batch)
+
+    def _slot_of(self, instant: str) -> Column:
+        return F.unix_micros(floor_time(instant, self._gap))
+
+    def _pieces(self, activity: DataFrame, through: int) -> DataFrame:
+        """The batch's slots and the `stored` waves next to them, each with the wave that it goes `into`."""
+        fresh = activity.groupBy(*_WAVE_KEY).agg(*_totals())
+        around = F.sequence(F.col("wave") - self._gap, F.col("wave") + self._gap, F.lit(self._gap))
+        near = self.slots.lookup(fresh.select(F.explode(around).alias("slot"), "hashtag"), through)
+        stored = self.waves.lookup(near.select(*_WAVE_KEY), through).drop("written_in")
+
+        # These windows see one row for each slot of the batch, and for each wave beside one.
+        so_far = Window.partitionBy("hashtag").orderBy("wave_start", "stored")
+        end_before = F.max("wave_end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+        goes_on = micros_between(end_before, "wave_start") <= self._gap
+        largest = F.max_by("wave", F.struct("stored", "posts", "wave")).over(Window.partitionBy("hashtag", "opened_at"))
         return (
-            skew_safe_join(activity, wave_of_slot, ["hashtag", "slot"])
-            .groupBy("hashtag", "wave_start")
-            .agg(
-                F.max("last_at").alias("wave_end"),
-                F.sum("posts").alias("posts"),
-                F.count_distinct("account_id").alias("accounts"),
-                F.lit(1).cast("long").alias("weight"),
-            )
+            fresh.unionByName(stored, allowMissingColumns=True)
+            .withColumn("stored", F.col("accounts").isNotNull())
+            .withColumn("opened_at", F.when(goes_on, None).otherwise(F.col("wave_start")))
+            .withColumn("opened_at", F.max("opened_at").over(so_far))
+            .withColumn("into", largest)
+            .withColumn("stays", F.col("stored") & (F.col("wave") == F.col("into")))
         )
 
-
-def _merge_activity(activity: DataFrame) -> DataFrame:
-    return activity.groupBy(*_ACTIVITY_KEY).agg(
-        F.sum("posts").alias("posts"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
-    )
-
-
-def _spans(periods: DataFrame) -> DataFrame:
-    """From rows of hashtag, start and end: the time `since` and `until` which each hashtag has any."""
-    return (
-        periods.toDF("hashtag", "since", "until")
-        .groupBy("hashtag")
-        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
+    def _new_authors(self, activity: DataFrame, pieces: DataFrame, piece_count: int, through: int) -> DataFrame:
+        """The authors of the batch's posts and of the waves that are taken in, unless their wave has them already."""
+        moving = pieces.where(~F.col("stays"))
+        taken_in = self.authors.lookup(moving.where("stored").select(*_WAVE_KEY), through)
+        authors = activity.where(F.col("account_id").isNotNull()).select(taken_in.columns).union(taken_in)
+        moves = moving.select(*_WAVE_KEY, "into").distinct()
+        moved = skew_safe_join(authors, moves, _WAVE_KEY, at_most=piece_count)
+        arriving = moved.select(F.col("into").alias("wave"), "hashtag", "account_id").distinct()
+        return arriving.join(self.authors.lookup(arriving, through), arriving.columns, "anti")
+
+    def _moved_slots(self, pieces: DataFrame) -> DataFrame:
+        slots = F.sequence(self._slot_of("wave_start"), self._slot_of("wave_end"), F.lit(self._gap))
+        moved = pieces.where(~F.col("stays")).select(F.explode(slots), "hashtag", "into")
+        return moved.toDF("slot", "hashtag", "wave").distinct()
+
+
+def _totals() -> list[Column]:
+    return [F.min("wave_start").alias("wave_start"), F.max("wave_end").alias("wave_end"), F.sum("posts").alias("posts")]
+
+
+def _united(pieces: DataFrame, new_authors: DataFrame) -> DataFrame:
+    """The new totals of the waves that go on, and a row without any for each stored wave that was taken in."""
+    kept_accounts = F.when(F.col("stays"), F.col("accounts")).otherwise(0)
+    totals = (
+        pieces.withColumns({"wave": F.col("into"), "accounts": kept_accounts})
+        .unionByName(new_authors.withColumn("accounts", F.lit(1)), allowMissingColumns=True)
+        .groupBy(*_WAVE_KEY)
+        .agg(*_totals(), F.sum("accounts").alias("accounts"))
     )
+    ended = pieces.where(F.col("stored") & ~F.col("stays")).select(*_WAVE_KEY)
+    return totals.unionByName(ended, allowMissingColumns=True)

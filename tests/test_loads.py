@@ -6,9 +6,11 @@ from tagtide.loads.backfill import SentimentBackfill
 from tagtide.loads.catch_up import CatchUp
 from tagtide.loads.post_store import PostStore
 from tagtide.operators.lexicon import Lexicon
-from tagtide.sources.batch_tables import MergedTable
+from tagtide.sources.batch_tables import Expiry, MergedTable
+from tagtide.sources.files import Location
+from tagtide.streaming.intake import RecordArchive
 from tests.comparing import assert_same_result, rows_of
-from tests.rows import LEXICON, at, entry, frame, message
+from tests.rows import LEXICON, at, entry, frame, message, status
 
 
 def test_post_store_does_not_depend_on_the_split_order_or_repetition_of_loads(spark, odd_tables, tmp_path, monkeypatch):
@@ -23,6 +25,53 @@ def test_post_store_does_not_depend_on_the_split_order_or_repetition_of_loads(sp
     assert_same_result(in_parts.current(), at_once.current())
 
 
+def test_a_delivery_that_two_loads_bring_counts_once(spark, tmp_path):
+    store = PostStore(spark, str(tmp_path))
+    for deliveries in ([1], [1, 2], [2, 3]):
+        statuses = frame(spark, "statuses", [status(number, id=9) for number in deliveries])
+        store.load(statuses, frame(spark, "status_deletes", []))
+    assert rows_of(store.current().select("id", "delivery_id", "deliveries")) == [(9, 3, 3)]
+
+
+def load_days(spark, archive, number, *days):
+    record = {"user": "ann", "content": "é", "hashtag": "aA"[number % 2], "timestamp": ""}
+    messages = [message(10 * number + day, record, msg_time=at(days=day)) for day in days]
+    archive.load(frame(spark, "processed_messages", [*messages, message(-1 - number, b"")]), number)
+
+
+def test_compaction_leaves_one_file_a_day_and_touches_only_days_with_new_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Expiry, "RETENTION_SECONDS", 0)
+    archive = RecordArchive(spark, str(tmp_path), compact_every=2)
+    load_days(spark, archive, 0, 0, 1)
+    load_days(spark, archive, 1, 0, 1)
+    [first_day] = archive.records.read(at().date()).inputFiles()
+    load_days(spark, archive, 2, 1)
+    archive.compact()
+    load_days(spark, RecordArchive(spark, str(tmp_path)), 0, 0, 1)
+
+    assert archive.records.read(at().date()).inputFiles() == [first_day]
+    assert len(list((tmp_path / "records").rglob("*.parquet"))) == 2 and archive.records.superseded() == []
+    assert rows_of(archive.rejected.read()) == [(0, 3)]
+    assert rows_of(archive.inventory()) == [
+        (at().date(), 0, 2, 0, 10, 2, 0, 4),
+        (at(days=1).date(), 0, 3, 1, 21, 2, 0, 6),
+    ]
+
+
+def test_a_compaction_that_stops_loses_nothing_and_a_later_run_names_what_is_superseded(spark, tmp_path, monkeypatch):
+    def stop(folder, target):
+        raise OSError("stopped")
+
+    load_days(spark, RecordArchive(spark, str(tmp_path)), 0, 0, 1)
+    later = RecordArchive(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "rename_to", stop)
+        later.compact()
+    assert later.current().count() == 2
+    later.compact()
+    assert later.current().count() == 2 and later.records.superseded() == [f"{tmp_path}/records/loads/batch=0"]
+
+
 def test_backfill_scores_each_record_once(spark, tmp_path):
     record = {"user": "ann", "content": "<p>good</p>", "hashtag": "a", "timestamp": ""}
     messages = [message(0, record), message(1, record | {"sentiment_polarity": 0}), message(2, record)]

@@ -100,7 +100,7 @@ def test_the_first_fault_that_applies_is_the_reason(spark):
     assert rows_of(judged.select("msg_offset", "reason")) == list(enumerate(reason for _, reason in cases))
 
 
-def test_rows_made_from_messages_have_positions_of_their_own(spark):
+def test_rows_made_from_messages_have_origins_of_their_own(spark):
     messages = [message(offset, {"hashtags": ["a", "a", None]}, partition) for partition in (0, 1) for offset in (0, 1)]
     rows = per_hashtag(decode(frame(spark, "raw_messages", messages), schemas.V2_RECORD))
-    assert len(set(rows_of(rows.select("msg_partition", "msg_offset")))) == 12
+    assert rows.select("msg_origin").distinct().count() == 12

@@ -5,15 +5,22 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagtide import schemas
 from tagtide.operators.lexicon import Lexicon
+from tagtide.operators.messages import POSITION
+from tagtide.operators.offsets import lost_ranges
 from tagtide.operators.watchlist import Watchlist
-from tagtide.sources.batch_tables import AppendTable, MergedTable
+from tagtide.plans import sql
+from tagtide.plans.catalog import QUERIES
+from tagtide.session import session_defaults
+from tagtide.sources import tables
+from tagtide.sources.batch_tables import AppendTable, Expiry, MergedTable
 from tagtide.sources.sinks import FileSink
 from tagtide.sources.tables import DataFolder, stream_table
 from tagtide.sources.topics import FileTopic
-from tagtide.streaming import processors
+from tagtide.streaming import processors, publishers
 from tagtide.streaming.alerts import NegativeSurges
 from tagtide.streaming.dashboards import LatestRows, SentimentChart, TopHashtags
 from tagtide.streaming.deletes import LiveHashtagCounts, QuickDeletes
@@ -21,10 +28,10 @@ from tagtide.streaming.end_to_end import HashtagPath, SentimentPath
 from tagtide.streaming.intake import DeleteLanding, FirstDeliveries, RawQuarantine, RecordArchive, StatusLanding
 from tagtide.streaming.runner import StreamSettings
 from tagtide.streaming.serving import HashtagSentiment, KeyedRecords
-from tagtide.streaming.trends import HashtagHeat, HourlyTrend, SlidingTrend
+from tagtide.streaming.trends import ClosedHours, HashtagHeat, HourlyTrend, SlidingTrend
 from tagtide.streaming.waves import HashtagWaves
-from tests.comparing import assert_same_result
-from tests.rows import add_file
+from tests.comparing import assert_same_result, rows_of, run_sql
+from tests.rows import add_file, write_tables
 
 PARTS = 3
 
@@ -33,7 +40,7 @@ PARTS = 3
 def check_restart(spark, odd_tables, odd_dir, tmp_path, monkeypatch):
     """Runs `run(source, folder)` once over everything, and again part by part, and compares what it returns."""
     monkeypatch.setattr(MergedTable, "FAN_IN", 2)
-    monkeypatch.setattr(MergedTable, "RETENTION_SECONDS", 0)
+    monkeypatch.setattr(Expiry, "RETENTION_SECONDS", 0)
     whole = DataFolder(spark, odd_dir)
     fixed = {"lexicon": lambda: Lexicon(whole.read("lexicon")), "watchlist": lambda: Watchlist(whole.read("watchlist"))}
 
@@ -81,6 +88,13 @@ def draining(folder: str) -> StreamSettings:
     return StreamSettings(f"{folder}/progress", drain=True)
 
 
+def gapless(spark, topic: FileTopic):
+    """The topic's messages without their positions, once it is checked that those neither repeat nor skip."""
+    messages = topic.read(spark)
+    assert lost_ranges(messages).isEmpty() and messages.select(*POSITION).distinct().count() == messages.count()
+    return messages.drop(*POSITION)
+
+
 def run_table_job(spark, job_class, inputs, outputs):
     def run(source, folder):
         job = job_class(spark, folder)
@@ -138,16 +152,69 @@ def test_table_job_with_the_feed_in_order(spark, check_restart, job_class, input
 def test_processor(spark, check_restart, start, inputs, kind):
     def run(source, folder):
         start(*map(source, inputs), kind(f"{folder}/out"), draining(folder)).wait()
-        return [spark.read.parquet(f"{folder}/out")]
+        if kind is FileTopic:
+            return [gapless(spark, FileTopic(f"{folder}/out"))]
+        return [spark.read.parquet(f"{folder}/out").drop("batch")]
+
+    check_restart(run)
+
+
+def test_scoring_with_a_lexicon_too_large_to_broadcast(spark, no_broadcast, check_restart):
+    def run(source, folder):
+        topic = FileTopic(f"{folder}/out")
+        processors.score_hashtags(source("raw_messages"), source("lexicon"), topic, draining(folder)).wait()
+        return [gapless(spark, topic)]
+
+    check_restart(run)
+
+
+def test_a_publisher_reports_as_many_messages_as_it_wrote(spark, check_restart):
+    def run(source, folder):
+        topic, report = FileTopic(f"{folder}/raw"), publishers.PublisherProgress(spark, f"{folder}/report")
+        publishers.publish_tagged(source("statuses"), topic, FileSink(f"{folder}/bad"), draining(folder), report).wait()
+        assert rows_of(report.current().agg(F.sum("published"))) == [(topic.read(spark).count(),)]
+        return [report.current()]
 
     check_restart(run)
 
 
+def test_closed_open_and_late_posts_add_up_for_any_batching(spark, check_restart):
+    def run(source, folder):
+        hours = ClosedHours(spark, folder)
+        hours.start(source("statuses"), draining(folder)).wait()
+        assert rows_of(hours.current().agg(F.sum("late_posts"))) == [(hours.late.read().count(),)]
+        return [hours.current().withColumn("posts", F.col("posts") + F.col("late_posts")).drop("late_posts")]
+
+    check_restart(run)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dedupe_posts_stream",
+        "hashtag_trend_stream",
+        "hashtag_heat_stream",
+        "hashtag_waves_stream",
+        "negative_surge_alerts_stream",
+    ],
+)
+def test_a_backlog_of_shuffled_files_comes_in_several_ordered_batches(spark, odd_tables, tmp_path, monkeypatch, name):
+    shuffled = random.Random(2).sample(odd_tables["statuses"], len(odd_tables["statuses"]))
+    data_dir = write_tables(tmp_path, **odd_tables | {"statuses": shuffled[::2]})
+    add_file(tmp_path, "statuses", shuffled[1::2])
+    monkeypatch.setattr(tables, "_BACKLOG_BATCH_BYTES", 1)
+    with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = QUERIES[name](spark, data_dir)
+    assert any("batch=3" in file for file in result.inputFiles())
+    assert_same_result(result, run_sql(sql.statement(name), data_dir))
+
+
 def test_hashtag_path(spark, check_restart):
     def run(source, folder):
         path = HashtagPath(spark, folder)
         path.start(source("statuses"), drain=True).wait()
-        stored = [path.raw.read(spark), path.processed.read(spark), spark.read.parquet(path.set_aside.path)]
+        set_aside = spark.read.parquet(path.set_aside.path).drop("batch")
+        stored = [gapless(spark, path.raw), gapless(spark, path.processed), set_aside]
         return [*stored, path.top_hashtags.current(), path.latest_rows.current()]
 
     check_restart(run)
@@ -157,6 +224,7 @@ def test_sentiment_path(spark, check_restart):
     def run(source, folder):
         path = SentimentPath(spark, folder)
         path.start(source("statuses"), source("lexicon"), drain=True).wait()
-        return [path.raw.read(spark), spark.read.parquet(path.report.path), path.current()]
+        reported = spark.read.parquet(path.report.path).join(path.raw.read(spark), list(POSITION), "full")
+        return [gapless(spark, path.raw), reported.drop("batch", *POSITION), path.current()]
 
     check_restart(run)

@@ -1,17 +1,24 @@
 """The properties of plans that decide whether they hold on a large cluster."""
 
 import re
-from itertools import accumulate
+from itertools import accumulate, groupby
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
+from tagtide.operators.dashboard import hashtag_counts, running_hashtag_counts
 from tagtide.operators.joins import skew_safe_join
+from tagtide.operators.lexicon import Lexicon
+from tagtide.operators.messages import processed_records
 from tagtide.operators.offsets import lost_ranges
-from tagtide.operators.running import with_running
+from tagtide.operators.running import exact_medians, with_running
+from tagtide.operators.sentiment import chart_labels
+from tagtide.operators.timelines import newest_carrying
 from tagtide.plans.catalog import QUERIES
 from tagtide.session import session_defaults, shuffle_partitions
 from tagtide.sources.tables import DataFolder
+from tagtide.streaming.dashboards import label_totals
 from tests.comparing import assert_same_result, rows_of
 from tests.rows import add_file, write_tables
 
@@ -67,15 +74,31 @@ def test_a_post_is_scored_once(plan_of, name):
     assert plan_of(name).count("look_up_words(") == 1
 
 
-@pytest.mark.parametrize(
-    "name", ["recent_by_hashtag", "watchlist_timelines", "extreme_posts_per_hashtag", "sentiment_trend_hourly"]
-)
+@pytest.mark.parametrize("name", ["watchlist_timelines", "extreme_posts_per_hashtag", "sentiment_trend_hourly"])
 def test_post_text_is_not_shuffled(plan_of, name):
     plan = plan_of(name)
     assert "id" in shuffled_columns(plan) and "content" not in shuffled_columns(plan)
     assert not re.search(r"partial_max_by\(.*content", plan)
 
 
+def test_recent_posts_are_chosen_without_text_or_sorting_and_fetched_by_id(spark, many_files, plan_of, capsys):
+    fetching = plan_of("recent_by_hashtag")
+    assert "Exchange" not in fetching and "PushedFilters: [In(delivery_id" in fetching
+    newest_carrying(DataFolder(spark, many_files).read("statuses"), "science").limit(40).explain("formatted")
+    choosing = capsys.readouterr().out
+    assert "id" in shuffled_columns(choosing) and "content" not in choosing and "Sort" not in choosing
+
+
+def test_neither_dashboard_sorts_its_records(spark, many_files, capsys):
+    data = DataFolder(spark, many_files)
+    records = processed_records(data.read("processed_messages"))
+    labelled = chart_labels(data.read("raw_messages"), Lexicon(data.read("lexicon")))
+    for totals in (hashtag_counts(records), running_hashtag_counts(records), label_totals(labelled)):
+        totals.explain()
+        before_first_shuffle = capsys.readouterr().out.rpartition("Exchange")[2]
+        assert "partial_" in before_first_shuffle and "Sort [" not in before_first_shuffle
+
+
 def test_only_the_needed_columns_are_read(plan_of):
     [read] = re.findall(r"ReadSchema: (.*)", plan_of("hashtag_lifecycle"))
     assert re.findall(r"(\w+):", read) == ["delivery_id", "id", "created_at", "tags", "name"]
@@ -109,6 +132,13 @@ def test_running_values_are_computed_in_tasks_of_even_size(spark, small_partitio
     assert len(sizes) == shuffle_partitions(spark) and max(sizes) < 2 * min(sizes)
 
 
+def test_medians_of_groups_that_span_several_tasks(spark, small_partitions):
+    rows = spark.range(1, 1_001).select(F.floor(F.log2("id")).alias("key"), (F.col("id") * 37 % 101).alias("value"))
+    groups = groupby(rows_of(rows), lambda row: row[0])
+    expected = [(key, median(value for _, value in group)) for key, group in groups]
+    assert rows_of(exact_medians(rows, ["key"], "value")) == expected
+
+
 @pytest.mark.parametrize("block_bits", [0, 2, 62])
 def test_lost_ranges_do_not_depend_on_the_block_size(spark, odd_dir, block_bits):
     messages = DataFolder(spark, odd_dir).read("raw_messages")

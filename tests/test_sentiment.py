@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.lexicon import Lexicon
 from tagtide.operators.sentiment import chart_labels, sentiment_report, with_fallback_scores, with_scores
+from tagtide.plans.catalog import QUERIES
 from tagtide.sources.starter_lexicon import starter_lexicon
-from tagtide.sources.tables import DataFolder
-from tests.comparing import rows_of
+from tests.comparing import assert_same_result, rows_of
 from tests.rows import LEXICON, entry, frame, message
 
 
@@ -108,10 +108,20 @@ def test_chart_reads_v1_text_only_on_request_and_then_as_it_stands(spark):
     assert rows_of(chart_labels(messages, lexicon, True).select("label", "preview")) == [("negative", "<bad>...")]
 
 
-def test_a_lexicon_too_large_to_broadcast_refuses_a_stream(spark, no_broadcast, odd_dir):
-    data = DataFolder(spark, odd_dir)
-    with pytest.raises(ValueError, match="foreachBatch"):
-        Lexicon(data.read("lexicon")).read(data.stream("statuses"), F.col("content"))
+@pytest.mark.parametrize(
+    "name",
+    [
+        "score_hashtags_stream",
+        "sentiment_report_stream",
+        "fallback_report_stream",
+        "sentiment_distribution_stream",
+        "sentiment_dashboard_end_to_end",
+    ],
+)
+def test_a_lexicon_too_large_to_broadcast_scores_a_stream_alike(spark, request, odd_dir, name):
+    expected = QUERIES[name](spark, odd_dir).toArrow()
+    request.getfixturevalue("no_broadcast")
+    assert_same_result(QUERIES[name](spark, odd_dir), expected)
 
 
 def test_starter_lexicon_reads_plain_english(spark):

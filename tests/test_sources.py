@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tagtide import workspace
 from tagtide.session import session_defaults
-from tagtide.sources.batch_tables import AppendTable, MergedTable, SnapshotTable, summed
+from tagtide.sources.batch_tables import AppendTable, Expiry, MergedTable, SnapshotTable, summed
+from tagtide.sources.key_ranges import MAX_RANGES, covering_ranges, within
 from tagtide.sources.tables import DataFolder
 from tagtide.sources.topics import FileTopic, KafkaTopic, Subscription, from_kafka, open_topic, to_kafka
 from tests.comparing import assert_same_result, rows_of
@@ -45,7 +46,7 @@ def test_a_batch_that_fails_leaves_no_trace(spark, tmp_path):
 
 def test_a_merged_table_stays_right_and_short(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(MergedTable, "FAN_IN", 3)
-    monkeypatch.setattr(MergedTable, "RETENTION_SECONDS", 0)
+    monkeypatch.setattr(Expiry, "RETENTION_SECONDS", 0)
     table = MergedTable(spark, str(tmp_path), COUNTS, summed("key"))
     for batch in range(11):
         table.commit(ones(spark, -1, batch), batch)
@@ -55,13 +56,22 @@ def test_a_merged_table_stays_right_and_short(spark, tmp_path, monkeypatch):
 
 
 def test_only_folders_written_in_the_same_run_are_removed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(MergedTable, "RETENTION_SECONDS", 0)
+    monkeypatch.setattr(Expiry, "RETENTION_SECONDS", 0)
     SnapshotTable(spark, str(tmp_path), COUNTS, summed("key")).commit(ones(spark, 1), 0)
     restarted = SnapshotTable(spark, str(tmp_path), COUNTS, summed("key"))
     for batch in range(5):
         restarted.commit(ones(spark, 1), batch)
     assert stored_batches(tmp_path) == {0, 3, 4}
     assert rows_of(restarted.read()) == [(1, 5)]
+    assert restarted.superseded() == [f"{tmp_path}/batch=0"]
+
+
+def test_few_ranges_cover_any_keys_and_leave_out_the_widest_gaps(spark):
+    assert covering_ranges(ones(spark, 7, None, 10**9, 10**9 + 1), "key") == [(7, 7), (10**9, 10**9 + 1)]
+    scattered = ones(spark, -(2**63), 2**63 - 1, *[n**7 for n in range(-500, 500)])
+    ranges = covering_ranges(scattered, "key")
+    assert len(ranges) == MAX_RANGES and scattered.where(within("key", ranges)).count() == 1_002
+    assert scattered.where(within("key", covering_ranges(scattered.limit(0), "key"))).isEmpty()
 
 
 def test_only_a_table_of_few_files_is_spread(spark, tmp_path):
@@ -94,6 +104,7 @@ def test_kafka_readers_pass_over_lost_offsets_and_writers_wait_for_all_replicas(
         "subscribe": "raw",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
+        "includeHeaders": "true",
         "maxRecordsPerPartition": "250000",
         "maxOffsetsPerTrigger": "500",
     }
@@ -107,11 +118,15 @@ def test_kafka_readers_pass_over_lost_offsets_and_writers_wait_for_all_replicas(
 
 def test_kafka_rows_become_messages_and_back(spark):
     rows = spark.createDataFrame(
-        [(b"k", b"v", "raw", 2, 7, START, 0)],
-        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+        [(b"k", b"v", "raw", 2, 7, START, 0, [("tagtide-origin", b"[41,1]")])],
+        """key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int,
+           headers array<struct<key: string, value: binary>>""",
     )
-    assert_same_result(from_kafka(rows), frame(spark, "raw_messages", [message(7, b"v", 2, msg_key=b"k")]))
-    assert_same_result(to_kafka(from_kafka(rows)), rows.select("key", "value"))
+    expected = frame(spark, "raw_messages", [message(7, b"v", 2, msg_key=b"k")])
+    assert_same_result(from_kafka(rows).drop("msg_origin"), expected)
+    assert rows_of(from_kafka(rows).select("msg_origin")) == [([41, 1],)]
+    assert rows_of(to_kafka(from_kafka(rows))) == rows_of(rows.select("key", "value", "headers"))
+    assert to_kafka(from_kafka(rows)).dtypes == rows.select("key", "value", "headers").dtypes
 
 
 def test_a_cluster_must_name_its_shared_folder():

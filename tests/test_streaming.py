@@ -1,6 +1,7 @@
 """What the streaming jobs write along the way, and how they are started and stopped. All input is made up."""
 
 import json
+import os
 import time
 from collections import Counter
 from pathlib import Path
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtide import schemas
+from tagtide.functions.times import HOUR
 from tagtide.operators.lexicon import Lexicon
 from tagtide.operators.sentiment import with_scores
 from tagtide.operators.watchlist import Watchlist
@@ -20,19 +22,19 @@ from tagtide.plans import dashboards, publishing
 from tagtide.sources import tables
 from tagtide.sources.sinks import ConsoleSink, FileSink
 from tagtide.sources.tables import stream_table
-from tagtide.sources.topics import FileTopic, Subscription
+from tagtide.sources.topics import FileTopic, Subscription, from_kafka, to_kafka
 from tagtide.streaming import processors, publishers
 from tagtide.streaming.alerts import NegativeSurges
 from tagtide.streaming.dashboards import TopHashtags
 from tagtide.streaming.deletes import LiveHashtagCounts
 from tagtide.streaming.end_to_end import HashtagPath
-from tagtide.streaming.intake import RawQuarantine, RecordArchive, StatusLanding
+from tagtide.streaming.intake import FirstDeliveries, OrderedFeed, RawQuarantine, RecordArchive, StatusLanding
 from tagtide.streaming.runner import StreamSettings, append_to, for_each_batch
-from tagtide.streaming.trends import HourlyTrend, closed_hours
+from tagtide.streaming.trends import ClosedHours, HourlyTrend
 from tagtide.streaming.waves import HashtagWaves
 from tests import plain
 from tests.comparing import rows_of
-from tests.rows import LEXICON, add_file, at, frame, message, status
+from tests.rows import LEXICON, add_file, at, frame, message, status, write_tables
 
 
 @pytest.fixture
@@ -79,7 +81,7 @@ def test_tracked_posts_are_keyed_gzipped_and_unescaped(spark, arrive, settings,
         "content_text": "été 🙂",
         "hashtag_tracked": "été",
     }
-    [file] = Path(topic.path).glob("*.parquet")
+    [file] = Path(topic.path).glob("batch=0/*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "GZIP"
     assert rows_of(set_aside.read(spark, "delivery_id bigint, reason string")) == [(3, "no_id")]
 
@@ -122,11 +124,41 @@ def test_tagged_posts_without_author_or_time_are_set_aside(spark, arrive, settin
         status(4, [], account=None),
     ]
     topic, set_aside = FileTopic(f"{out}/raw"), FileSink(f"{out}/aside")
-    publishers.publish_tagged(arrive("statuses", rows), topic, set_aside, settings).wait()
-    assert rows_of(topic.read(spark).select("msg_offset", "msg_key")) == [(1, None)]
+    job = publishers.publish_tagged(arrive("statuses", rows), topic, set_aside, settings)
+    job.wait()
+    counts = job.queries[0].lastProgress.observedMetrics["deliveries"].asDict()
+    assert counts == {"received": 4, "published": 1, "passed_over": 1, "set_aside": 2}
+    assert rows_of(topic.read(spark).select("msg_origin", "msg_offset", "msg_key")) == [([1], 0, None)]
     assert rows_of(set_aside.read(spark, "id bigint, reason string")) == [(2, "no_account"), (3, "no_created_at")]
 
 
+def test_the_publishers_report_each_hour_and_what_they_sent_last(spark, tmp_path):
+    rows = [
+        status(1, ["science"]),
+        status(2, ["Science"], account=None, content=f"<p>{'é' * 90}</p>"),
+        status(3, []),
+        status(3_600, ["art"], content=None),
+    ]
+    assert rows_of(publishing.publisher_progress_stream(spark, write_tables(tmp_path, statuses=rows))) == [
+        ("tagged", at(), 3, 1, 1, 1, 1, "ann", "<p>good</p>"),
+        ("tagged", at(hours=1), 1, 1, 0, 0, 3_600, "ann", None),
+        ("tracked", at(), 3, 2, 1, 0, 2, None, "é" * 80 + "..."),
+        ("tracked", at(hours=1), 1, 0, 1, 0, None, None, None),
+    ]
+
+
+def test_ties_follow_the_feed_although_a_broker_reorders_the_messages(spark, arrive, settings, out):
+    path = HashtagPath(spark, f"{out}/path")
+    path.start(arrive("statuses", [status(1, ["c", "a"]), status(2, ["b"])]), drain=True).wait()
+    sent = to_kafka(path.processed.read(spark).orderBy(F.desc("msg_origin")).coalesce(1))
+    positions = {"partition": F.lit(0), "offset": F.monotonically_increasing_id(), "timestamp": F.lit(at())}
+    brokered = sent.withColumns(positions)
+    brokered.write.parquet(f"{out}/broker")
+    board, received = TopHashtags(spark, f"{out}/board"), stream_table(spark, f"{out}/broker", brokered.schema)
+    board.start(from_kafka(received), settings, F.col("msg_origin")).wait()
+    assert rows_of(board.current()) == rows_of(path.current()) == [(1, "c", 1), (2, "a", 1), (3, "b", 1)]
+
+
 def test_processed_messages_leave_null_fields_out(spark, arrive, settings, out):
     raw = arrive("raw_messages", [message(0, {"user": "ann", "hashtags": ["A", None]})])
     processors.explode_hashtags(raw, FileTopic(out), settings).wait()
@@ -158,7 +190,7 @@ def test_lowercasing_takes_any_schema_and_any_sink(spark, arrive, settings, out)
 def test_every_raw_message_is_passed_on_or_quarantined(spark, arrive, odd_tables, settings, out):
     check = RawQuarantine(spark, out)
     check.start(arrive("raw_messages", odd_tables["raw_messages"]), settings).wait()
-    both = FileTopic(check.clean.path).read(spark).union(check.quarantine.read().drop("reason"))
+    both = FileTopic(check.clean.path).read(spark).drop("msg_origin").union(check.quarantine.read().drop("reason"))
     assert rows_of(both) == rows_of(frame(spark, "raw_messages", odd_tables["raw_messages"]))
     assert dict(rows_of(check.current())) == Counter(row[-1] for row in rows_of(check.quarantine.read()))
 
@@ -218,8 +250,9 @@ def closed_after(spark, arrive, settings, out):
     """Delivers statuses, and gives the hours that a watermark of one hour has closed so far."""
 
     def deliver(*rows):
-        closed_hours(arrive("statuses", list(rows)), FileSink(out), settings, "1 hour").wait()
-        return rows_of(spark.read.parquet(out))
+        hours = ClosedHours(spark, out, wait=HOUR)
+        hours.start(arrive("statuses", list(rows)), settings).wait()
+        return rows_of(hours.current().where(~F.col("is_open")).select("window_start", "hashtag", "posts"))
 
     return deliver
 
@@ -228,10 +261,11 @@ def untagged(number, **offset):
     return status(number, [], created_at=at(**offset), received_at=at(**offset))
 
 
-def test_the_watermark_closes_an_hour_once_and_for_all(closed_after):
+def test_the_watermark_closes_an_hour_once_and_for_all(spark, out, closed_after):
     assert closed_after(status(1, ["a"]), untagged(2, minutes=119)) == []
     assert closed_after(status(3, ["a"]), status(4, ["a"], id=1), untagged(5, hours=3)) == [(at(), "a", 2)]
     assert closed_after(status(6, ["a"]), untagged(7, hours=9)) == [(at(), "a", 2)]
+    assert rows_of(ClosedHours(spark, out).late.read()) == [(at(), "a", 6)]
 
 
 def test_a_post_from_the_future_closes_no_hour(closed_after):
@@ -348,3 +382,34 @@ def test_a_backlog_comes_in_batches_of_bounded_size(spark, tmp_path, settings, m
     sizes, messages = [], tables.DataFolder(spark, str(tmp_path)).stream("raw_messages")
     for_each_batch(messages, lambda batch, number: sizes.append(batch.count()), [], settings).wait()
     assert sizes == [1, 1, 1]
+
+
+def test_a_file_that_is_dated_years_back_is_still_read(spark, tmp_path, arrive, settings, out):
+    archive = RecordArchive(spark, out)
+    archive.start(arrive("processed_messages", [message(0, record("a"))]), settings).wait()
+    messages = arrive("processed_messages", [message(1, record("b"))])
+    os.utime(tmp_path / "in/processed_messages.parquet/part-1.parquet", (1e9, 1e9))
+    archive.start(messages, settings).wait()
+    assert rows_of(archive.current().select("hashtag")) == [("a",), ("b",)]
+
+
+def test_a_first_delivery_out_of_turn_stops_the_job_unless_the_feed_is_ordered(spark, arrive, settings, out):
+    firsts = FirstDeliveries(spark, f"{out}/direct")
+    for _ in range(2):
+        firsts.start(arrive("statuses", [status(5, id=1)]), settings).wait()
+    feed = arrive("statuses", [status(4, id=1)])
+    with pytest.raises(StreamingQueryException, match="order-feed"):
+        firsts.start(feed, settings).wait()
+
+    ordered, firsts = OrderedFeed(spark, f"{out}/ordered"), FirstDeliveries(spark, f"{out}/firsts")
+    ordered.start(feed, settings.stage("order")).wait()
+    firsts.start(stream_table(spark, ordered.statuses.path, schemas.STATUS, 1), settings.stage("firsts")).wait()
+    assert rows_of(firsts.current().select("delivery_id")) == [(4,)]
+
+
+def test_a_job_takes_a_batch_every_two_seconds_by_default(arrive, tmp_path, out):
+    job = append_to(FileSink(out), arrive("statuses", []), StreamSettings(str(tmp_path / "progress")))
+    try:
+        assert job.queries[0]._jsq.streamingQuery().trigger().intervalMs() == 2_000
+    finally:
+        job.stop()
