@@ -4,11 +4,14 @@ A stage takes the session, the documents that the stage before it kept, and the
 return the columns that they were given, whatever their names. Every stage turns an empty table into an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.llm import packing, quality_classifier, queries, secret_scan, simhash
 from tagtide.llm.words import word_count
+from tagtide.session import build_session
 from tagtide.workspace import new_folder, write_table
 
 
@@ -50,10 +53,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read back."""
-    folder = new_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents. Each result is written under a new `folder`, by default in the shared one."""
+    folder = folder or new_folder(spark, "corpus")
     docs = queries.corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session("tagtide corpus pipeline"), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()
