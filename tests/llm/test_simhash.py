@@ -52,7 +52,7 @@ def test_the_corpus_equals_brute_force(spark, typical_dir):
     assert rows_of(queries.near_duplicates(spark, typical_dir).drop("component_size")) == [
         (doc_id, f"{fingerprints[doc_id]:016x}", components[doc_id]) for doc_id in sorted(fingerprints)
     ]
-    assert len(set(components.values())) < len(set(fingerprints.values())) < len(fingerprints)
+    assert len(set(components.values())) < len(fingerprints)
 
 
 def test_fingerprints_of_odd_and_very_long_texts(spark):

@@ -88,7 +88,7 @@ def test_urls_under_no_rule_are_judged_by_what_they_resemble(spark):
 
 def test_null_repeated_and_very_long_urls_each_get_a_verdict(spark):
     long_url = "http://c.org/" + "zzé" * 100_000
-    rows = [(None, None), (None, ""), (1, "http://a.net/zzé"), (1, "http://a.net/zzé"), (2, "http://b.org/fr/"), (3, long_url)]
+    rows = [(None, None), (None, ""), *[(1, "http://a.net/zzé")] * 2, (2, "http://b.org/fr/"), (3, long_url)]
     judged = rows_of(judge_urls(table(spark, f"{PAGE}, score string, key int", rows), queries.URL_RULES))
     assert [row[:2] for row in judged] == rows
     assert all(verdict in ("allow", "block") and 0 <= probability <= 1 for *_, verdict, _, probability in judged)
