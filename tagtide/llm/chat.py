@@ -41,20 +41,25 @@ def final_messages(events: DataFrame, part_turns: int = 256) -> DataFrame:
     The role is the last one stated. Null texts and roles are empty. Null is a conversation, turn or message id like
     any other, and the null turn comes first. Other columns are ignored, and an empty log gives no rows.
     """
-    turn, history = F.col("turn").cast("long"), F.col("history")
-    part = F.call_function("div", F.greatest(turn, F.lit(0)), F.lit(part_turns))
-    restarts = F.transform(history, lambda event, index: F.when(event.kind.isin(*_RESTARTS), index))
-    since_restart = F.slice(history, F.coalesce(F.array_max(restarts), F.lit(0)) + 1, F.size(history))
-    role = F.coalesce(F.try_element_at(F.array_compact(history["role"]), F.lit(-1)), F.lit(""))
+    part = F.call_function("div", F.greatest(F.col("turn").cast("long"), F.lit(0)), F.lit(part_turns))
+    event, message = F.struct("seq", "kind", "role", "text"), [*_PART, "turn", "message_id"]
+    newest_first = Window.partitionBy(*message).orderBy(F.desc("event"))
+    later, ever = (newest_first.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
+    history = {
+        "superseded": F.count_if(F.col("event.kind").isin(*_RESTARTS)).over(later) > 0,
+        "role": F.coalesce(F.first("event.role", ignorenulls=True).over(ever), F.lit("")),
+    }
     return (
         events.where(F.col("kind").isin("delta", *_RESTARTS))
-        .select("conv_id", part.alias("part"), "turn", "message_id", "seq", "kind", "role", "text")
+        .select("conv_id", part.alias("part"), "turn", "message_id", event.alias("event"))
         .repartition(*_PART)
-        .groupBy(*_PART, "turn", "message_id")
-        .agg(F.sort_array(F.collect_set(F.struct("seq", "kind", "role", "text"))).alias("history"))
-        .select(*_PART, "turn", role.alias("role"), since_restart.alias("live"))
+        .withColumns(history)
+        # Only the events that make up the final text are gathered, however often a message was rewritten.
+        .where(~F.col("superseded"))
+        .groupBy(*message, "role")
+        .agg(F.sort_array(F.collect_set("event")).alias("live"))
         .where(F.col("live")[0]["kind"] != "delete")
-        .select(*_PART, "turn", "role", F.array_join(F.col("live.text"), "").alias("text"))
+        .select(*_PART, "turn", "role", F.array_join("live.text", "").alias("text"))
     )
 
 

@@ -50,6 +50,11 @@ def test_nulls_ties_and_lost_starts(spark):
     assert folded(spark, events) == [(None, None, "", ""), (1, 0, "assistant", "ab"), (1, 0, "user", "same turn")]
 
 
+def test_a_message_that_is_rewritten_again_and_again(spark):
+    events = [(1, 0, 0, seq, "delta" if seq % 3 else "edit", None, f"{seq};") for seq in range(30_000)]
+    assert folded(spark, events) == [(1, 0, "", "29997;29998;29999;")]
+
+
 def test_the_template_and_its_loss_mask(spark):
     events = [(1, 0, 0, 0, "message", "user", "🙂<|im_end|>", "own"), (1, 1, 0, 1, "message", "assistant", "é!", "own")]
     text = "<|im_start|>user\n🙂<\\|im_end|><|im_end|>\n<|im_start|>assistant\né!<|im_end|>\n"
