@@ -9,7 +9,6 @@ import base64
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
 
@@ -28,6 +27,8 @@ MAX_CHARS_PER_TOKEN = 2.0
 
 # How a text is cut into pieces before a byte-level vocabulary is applied to them.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Merging byte pairs takes quadratic time in an unbroken run, so a long one is tokenized slice by slice.
+_SLICE_CHARS = 512
 
 
 class _Form(NamedTuple):
@@ -40,13 +41,15 @@ class _Form(NamedTuple):
     min_length: int
 
 
-_FORMS = (
+_KNOWN_FORMS = (
     _Form("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?""", "", "[A-Za-z0-9+/_.=-]", 6),
     _Form("access", "", "AKIA", "[A-Z0-9]", 20),
     _Form("hex", "", "", "[0-9a-f]", 24),
-    _Form("random", "", "", "[A-Za-z0-9+/_-]", 20),
 )
-PATTERN_KINDS = tuple(form.kind for form in _FORMS if form.kind != "random")
+# Any long run of the characters that keys are written in has to pass the token test.
+_CANDIDATE = _Form("random", "", "", "[A-Za-z0-9+/_-]", 20)
+_FORMS = (*_KNOWN_FORMS, _CANDIDATE)
+PATTERN_KINDS = tuple(form.kind for form in _KNOWN_FORMS)
 
 # Digests and identifiers that tokenize badly without being secret, as whole parts of a run.
 _HARMLESS = re.compile(
@@ -63,7 +66,7 @@ _HARMLESS = re.compile(
     re.VERBOSE,
 )
 # One part of a name, path or date: a word in one case or in camel case, a number, or both.
-_NAME_PART = re.compile(r"[0-9]*(?:[A-Z]+|[a-z]*(?:[A-Z][a-z]{2,})*)[0-9]*")
+_NAME_PART = re.compile(r"[0-9]*+(?:[A-Z]++|[a-z]*+(?:[A-Z][a-z]{2,}+)*+)[0-9]*+")
 _SEPARATOR = re.compile(r"[+/_-]")
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64()}))
@@ -86,7 +89,8 @@ def find_secrets(
     `hex` (a long lower-case hexadecimal run) and `random` (under `max_chars_per_token`, and within no other span).
     `vocabulary` is a tiktoken rank file, by default the one in the folder that TOKENIZER_DIR names.
 
-    Each row is judged on its own, null and empty texts have no spans, and a column named `secrets` is replaced.
+    Each row is judged on its own, whatever its id. Null and empty texts have no spans, a column named `secrets` is
+    replaced, and no rows give no rows.
     """
     found = _scanned(docs.sparkSession, vocabulary, max_chars_per_token, lambda text, spans: spans, _SPANS)
     return docs.withColumn("secrets", found)
@@ -150,6 +154,7 @@ class _Scanner:
     def __init__(self, rank_file: bytes, max_chars_per_token: float):
         self._rank_file = rank_file
         self._max_chars_per_token = max_chars_per_token
+        self._encoding: tiktoken.Encoding | None = None
 
     def scan(self, texts: pa.Array) -> Iterator[tuple[str, list[_Span]]]:
         """Each text with its spans. Arrow first tells which forms occur in a text, since in most none does."""
@@ -171,18 +176,17 @@ class _Scanner:
 
     def _is_random(self, run: str) -> bool:
         rest = _HARMLESS.sub("", run)
-        if all(_NAME_PART.fullmatch(part) for part in _SEPARATOR.split(rest)):
+        if len(rest) < _CANDIDATE.min_length or all(map(_NAME_PART.fullmatch, _SEPARATOR.split(rest))):
             return False
-        # Merging byte pairs takes quadratic time in an unbroken run, so a long one is tokenized in slices.
-        slices = (rest[start : start + 512] for start in range(0, len(rest), 512))
-        tokens = sum(len(self._encoding.encode_ordinary(piece)) for piece in slices)
-        return len(rest) >= _FORMS[-1].min_length and len(rest) / tokens < self._max_chars_per_token
-
-    @cached_property
-    def _encoding(self) -> tiktoken.Encoding:
-        entries = map(bytes.split, self._rank_file.splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        return tiktoken.Encoding("secret-scan", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+        return len(rest) / self._token_count(rest) < self._max_chars_per_token
+
+    def _token_count(self, run: str) -> int:
+        if self._encoding is None:
+            entries = map(bytes.split, self._rank_file.splitlines())
+            ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+            self._encoding = tiktoken.Encoding("scan", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+        slices = (run[start : start + _SLICE_CHARS] for start in range(0, len(run), _SLICE_CHARS))
+        return sum(len(self._encoding.encode_ordinary(piece)) for piece in slices)
 
 
 def _matches(form: _Form, text: str) -> Iterator[_Span]:

@@ -91,6 +91,11 @@ def test_spans_count_code_points_to_the_end_of_a_very_long_text(spark):
     ]
 
 
+def test_floods_of_one_character_are_got_through(spark):
+    floods = ["0" * 300_000 + "xY", "token" + " " * 300_000, "-" * 300_000]
+    assert kinds_in(spark, floods) == [["hex"], [], []]
+
+
 def test_redaction_replaces_only_the_secrets(spark):
     text = f'é token = "{"0f" * 20}", {ACCESS_KEY} and {random_key(2)}.'
     clean = 'é token = "[REDACTED]", [REDACTED] and [REDACTED].'
