@@ -146,7 +146,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
     """Every row with the `score` of its text, and `predicted`: 1 from `threshold` on, else 0.
 
-    Only the text is looked at. Columns of those two names are replaced.
+    Only the text is looked at, whole and null as empty, so equal texts score alike. Repeated rows and rows without an
+    id stay, columns of those two names are replaced, and no rows give no rows.
     """
     scored = with_costly_column(docs.drop("score"), "score", model.score(docs.sparkSession, F.col("text")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import partial
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -62,8 +63,9 @@ class QualityRules:
     """The limits for lines and for documents.
 
     A line is *navigation* if it is a menu entry, or if at least two and `separator_share` of its words are separators.
-    It is *boilerplate* if it repeats an earlier line, or has a stock phrase and at most `notice_words` words. It fails
-    *punctuation* if no sentence ends in it, or if it has more than `marks_per_word` symbols and runs like `!!` a word.
+    It is *boilerplate* if it repeats an earlier line, if more than `stutter_share` of its words repeat the word before,
+    or if it has a stock phrase and at most `notice_words` words. It fails *punctuation* if no sentence ends in it, or
+    if it has more than `marks_per_word` symbols and runs like `!!` to a word.
 
     A document fails the base test with fewer than `min_words` words, or if over `max_repeat_percent` of them lie in
     windows of `window_words` that occur twice. It is also rejected if the removed lines hold more than
@@ -71,6 +73,7 @@ class QualityRules:
     """
 
     separator_share: float = 0.2
+    stutter_share: float = 0.5
     notice_words: int = 30
     marks_per_word: float = 0.5
     max_lost_share: float = 0.5
@@ -83,8 +86,8 @@ def assess_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     """Every row with measures of its whole `text`, the lines that each rule removes, and whether it is `kept`.
 
     The measures are `n_words`, `word_chars` (code points in words), `n_symbols`, `n_dup_lines` and `n_repeat_words`.
-    Each row is judged on its own. A null or empty text has counts of 0 and fails the base test. Columns that have the
-    name of a result are replaced.
+    Each row is judged on its own, whatever its id. A null or empty text has counts of 0 and fails the base test.
+    Columns that have the name of a result are replaced, and no rows give no rows.
     """
     findings = unused_name(docs, "findings")
     assessed = with_costly_column(docs, findings, per_text(partial(_findings, rules=rules), F.col("text"), _FINDINGS))
@@ -142,7 +145,8 @@ def _failed_rule(line: bytes, rules: QualityRules) -> str | None:
     separators = 0 if _SEPARATORS.isdisjoint(words) else sum(word in _SEPARATORS for word in words)
     if separators >= max(2, rules.separator_share * len(words)) or _MENU_ENTRY.fullmatch(decoded):
         return "navigation"
-    if len(words) <= rules.notice_words and any(phrase in lowered for phrase in _BOILERPLATE):
+    is_notice = len(words) <= rules.notice_words and any(phrase in lowered for phrase in _BOILERPLATE)
+    if is_notice or sum(map(eq, words, words[1:])) > rules.stutter_share * len(words):
         return "boilerplate"
     marks = _symbols(line) + len(_REPEATED_MARKS.findall(line))
     if marks > rules.marks_per_word * len(words) or not _SENTENCE_END.search(decoded):

@@ -76,9 +76,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], block_above: float = 0.5
     A rule's `verdict` stands. Other URLs are blocked if their probability exceeds `block_above`; it assumes that both
     verdicts are equally likely beforehand. All ruled URLs are counted, and the result does not depend on their order.
 
-    Unless the rules give examples of both verdicts, every score is 0 and every probability 0.5. A null URL is scored as
-    an empty one. Repeated rows and rows without an id each get a verdict, other columns are ignored, and no rows give
-    no rows.
+    Unless the rules give examples of both verdicts, every score is 0 and every probability 0.5. A URL of any length is
+    scored whole, and a null one as empty. Repeated rows and rows without an id each get a verdict, other columns are
+    ignored, and no rows give no rows.
     """
     ruled = with_rule(scratch_table(pages.select("page_id", "url")), rules)
     ruled = ruled.withColumns(

@@ -55,8 +55,8 @@ def write_archives(
     revisit the page that it `refers_to`. A file is closed once it has `file_bytes`. Records are dated `fetched_at`, or
     now. A task that is run again names a file by its content, and the index lists only the files of finished tasks.
 
-    Null HTML is an empty payload, and a null URL is read back as null. Rows without an id are left out, rows that share
-    an id are one page, other columns are ignored, and no pages give an empty index.
+    A page of any length is one record. Null HTML is an empty payload, and a null URL is read back as null. Rows without
+    an id are left out, rows that share an id are one page, other columns are ignored, and no pages give an empty index.
     """
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")

@@ -55,6 +55,8 @@ def test_each_rule_removes_its_lines_and_prose_stays(spark):
         ("He asked: “Is a | b a pipe?”", True),
         ("He asked: “Is a | b a pipe?”", False),
         ("This site uses cookies.", False),
+        ("Sale sale sale sale now.", False),
+        ("It was very very good.", True),
         ("", True),
         ("Call us today. 555 0100", True),
         ("これは文です。", True),
@@ -65,7 +67,7 @@ def test_each_rule_removes_its_lines_and_prose_stays(spark):
     docs = documents(spark, ["\n".join(line for line, _ in lines)])
     assert rows_of(clean_documents(docs)) == [(0, "\n".join(line for line, stays in lines if stays))]
     counts = assess_documents(docs).select("n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines")
-    assert rows_of(counts) == [(2, 2, 3)]
+    assert rows_of(counts) == [(2, 3, 3)]
 
 
 def test_a_document_may_lose_half_of_its_text_but_no_more(spark):
