@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tagtide.functions.times import SECOND, micros_between, utc_day
 from tagtide.operators.joins import skew_safe_join
 from tagtide.operators.running import with_running
+from tagtide.workspace import checkpoint_counted
 
 READER = ["reader_group", "msg_partition"]
+_READERS_PER_BLOCK = 1_000
 
 # Candidates for a watermark delay: a minute, ten minutes, an hour, six hours and a day.
 WAIT_SECONDS = (60, 600, 3_600, 21_600, 86_400)
@@ -49,13 +51,14 @@ def _gaps(spans: DataFrame, within: list[str]) -> DataFrame:
 def start_offsets(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Where each reader resumes in each partition: at its latest commit, or else at the oldest message."""
     latest = commits.groupBy(*READER).agg(F.max(F.struct("committed_at", "next_offset")).alias("commit"))
-    # Readers are deployed applications, so their number does not grow with the messages.
-    readers = commits.agg(F.collect_set("reader_group")).scalar()
+    readers, reader_count = checkpoint_counted(commits.select("reader_group").distinct())
+    # Every reader needs every partition. They meet in blocks, so that no task has to hold all readers.
+    blocks = 1 + reader_count // _READERS_PER_BLOCK
     return (
         messages.groupBy("msg_partition")
         .agg(F.min("msg_offset").alias("oldest"))
-        .withColumn("readers", readers)
-        .select("msg_partition", "oldest", F.explode("readers").alias("reader_group"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .join(readers.withColumn("block", F.pmod(F.hash("reader_group"), F.lit(blocks))), "block")
         .join(latest, READER, "left")
         .select(*READER, F.coalesce("commit.next_offset", "oldest").alias("start_offset"))
     )
