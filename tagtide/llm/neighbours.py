@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -21,7 +21,7 @@ from tagtide.llm.learned_partitions import Router, fit_router
 from tagtide.llm.rows import one_row_per_id
 from tagtide.operators.ranking import top_per_group
 from tagtide.session import shuffle_partitions
-from tagtide.workspace import checkpoint_counted, scratch_table
+from tagtide.workspace import scratch_table
 
 _SAMPLE_ROWS_PER_PARTITION = 32
 _QUERIES_AT_ONCE = 256
@@ -40,13 +40,28 @@ class VectorIndex:
     def dimension(self) -> int:
         return len(self.router.weights)
 
+    def save(self, folder: str) -> None:
+        """Store the index in a new folder, by partition, so that a search reads only the partitions that it probes."""
+        self.members.hint("rebalance", "partition").write.parquet(f"{folder}/members", partitionBy="partition")
+        router = {"weights": list(self.router.weights.T), "bias": self.router.biases}
+        partitions = pa.table({"partition": range(len(self.sizes)), "size": self.sizes, **router})
+        self.members.sparkSession.createDataFrame(partitions).write.parquet(f"{folder}/partitions")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        partitions = spark.read.parquet(f"{folder}/partitions").toArrow().sort_by("partition")
+        router = Router(_matrix(partitions["weights"]).T, partitions["bias"].to_numpy())
+        sizes = partitions["size"].to_pylist()
+        # An empty index has no file to take the columns from.
+        reader = spark.read if any(sizes) else spark.read.schema("vec_id long, embedding array<float>, partition int")
+        return cls(reader.parquet(f"{folder}/members"), router, sizes)
+
     def search(self, queries: DataFrame, probes: int, k: int = 10, tile_rows: int = 8192) -> DataFrame:
         """Each query's `k` nearest in its `probes` most probable partitions: `query_id`, `rank`, `vec_id`, `score`.
 
         Queries are rows like those of `build_index`, and never find their own id. The score is the distance in double
         precision, and ties go to the smaller id. A query takes further partitions if it would find fewer than `k`.
         """
-        queries, query_count = checkpoint_counted(_of_dimension(_usable(queries), self.dimension))
         router, sizes = self.router, np.array(self.sizes)
 
         @F.arrow_udf("array<int>")
@@ -55,11 +70,13 @@ class VectorIndex:
             enough = 1 + (np.cumsum(sizes[ranked], axis=1) <= k).sum(axis=1)
             return pa.array([row[: max(count, probes)] for row, count in zip(ranked, enough)], pa.list_(pa.int32()))
 
+        queries = _of_dimension(_usable(queries), self.dimension)
         routed = scratch_table(queries.withColumn("routes", routes("embedding")))
         visits = routed.select("vec_id", "embedding", F.explode("routes").alias("partition"))
-        member_blocks = _blocks(self.sizes, tile_rows)
-        query_blocks = _blocks(_partition_sizes(visits, len(sizes)), tile_rows) if query_count > tile_rows else F.lit(1)
-        stored = _tiled(self.members, "member_block", member_blocks, "query_block", query_blocks)
+        visitors = _partition_sizes(visits, len(sizes))
+        visited = self.members.where(F.col("partition").isin(np.flatnonzero(visitors).tolist()))
+        member_blocks, query_blocks = _blocks(self.sizes, tile_rows), _blocks(visitors, tile_rows)
+        stored = _tiled(visited, "member_block", member_blocks, "query_block", query_blocks)
         asked = _tiled(visits, "query_block", query_blocks, "member_block", member_blocks)
 
         def rerank(tile: pa.Table) -> pa.Table:

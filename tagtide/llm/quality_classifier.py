@@ -6,7 +6,7 @@ weights averaged, which also keeps any one wrong label from being memorised. Sco
 
 import math
 import string
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +89,17 @@ class QualityModel:
     weights: np.ndarray
     example_count: int
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a new Parquet table of one row."""
+        row = {**asdict(self.features), "weights": self.weights, "example_count": self.example_count}
+        spark.createDataFrame(pa.Table.from_pylist([row])).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        [row] = spark.read.parquet(path).toArrow().to_pylist()
+        features = NgramFeatures(row["bits"], row["longest"])
+        return cls(features, np.array(row["weights"], np.float32), row["example_count"])
+
     def score(self, spark: SparkSession, text: Column) -> Column:
         """How likely a whole text is to be good. Null and empty texts get the score of the intercept alone."""
         features, weights = self.features, spark.sparkContext.broadcast(self.weights)

@@ -1,5 +1,6 @@
 """Nearest neighbours against brute force."""
 
+import re
 from statistics import fmean
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from tagtide.llm import queries
 from tagtide.llm.learned_partitions import balanced_parts, fit_router, neighbour_graph
-from tagtide.llm.neighbours import build_index
+from tagtide.llm.neighbours import VectorIndex, build_index
 from tests.comparing import rows_of
 from tests.llm.corpus import table
 from tests.rows import read_rows
@@ -68,6 +69,16 @@ def test_few_probes_suffice_where_the_vectors_have_structure(spark):
     assert sum(index.sizes) == 3_200 and probes <= 3 and recall(found, brute_force(vectors, query_ids)) >= 0.95
 
 
+def test_a_stored_index_answers_alike_and_reads_only_the_probed_partitions(spark, tmp_path, capsys):
+    rows = table(spark, VECTOR, enumerate(blobs(8, 40).tolist()))
+    index = build_index(rows, partitions=8)
+    index.save(str(tmp_path))
+    found = VectorIndex.load(spark, str(tmp_path)).search(rows.where("vec_id = 0"), probes=1)
+    found.explain("formatted")
+    assert re.search(r"PartitionFilters: .*\(partition#\d+ = \d\)", capsys.readouterr().out)
+    assert rows_of(found) == rows_of(index.search(rows.where("vec_id = 0"), probes=1))
+
+
 def test_small_tiles_lose_nothing_and_a_flood_of_equal_vectors_ties_by_id(spark):
     points = blobs(4, 45).tolist()
     vectors = {vec_id: points[0] if vec_id % 3 == 0 else point for vec_id, point in enumerate(points)}
@@ -88,6 +99,8 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]], ids=["empty", "alone"])
-def test_nothing_to_find(spark, rows):
-    index = build_index(table(spark, VECTOR, rows))
-    assert rows_of(index.search(table(spark, VECTOR, [(0, [1.0])]), index.probes_for(0.9))) == []
+def test_nothing_to_find(spark, tmp_path, rows):
+    built = build_index(table(spark, VECTOR, rows))
+    built.save(str(tmp_path))
+    for index in (built, VectorIndex.load(spark, str(tmp_path))):
+        assert rows_of(index.search(table(spark, VECTOR, [(0, [1.0])]), index.probes_for(0.9))) == []

@@ -7,7 +7,14 @@ import numpy as np
 import pytest
 
 from tagtide.llm import queries
-from tagtide.llm.quality_classifier import Ftrl, NgramFeatures, drop_low_quality, score_quality, train_quality_model
+from tagtide.llm.quality_classifier import (
+    Ftrl,
+    NgramFeatures,
+    QualityModel,
+    drop_low_quality,
+    score_quality,
+    train_quality_model,
+)
 from tests.comparing import rows_of
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, by_id, documents, prose, table
 from tests.rows import read_rows
@@ -88,6 +95,12 @@ def test_order_repeats_and_unusable_labels_do_not_change_the_model(spark, model)
     assert np.array_equal(train_quality_model(docs.repartition(3), labels, shard_examples=30).weights, model.weights)
 
 
+def test_a_stored_model_scores_alike(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    docs, stored = documents(spark, TEXTS[:4]), QualityModel.load(spark, f"{tmp_path}/model")
+    assert rows_of(score_quality(docs, stored)) == rows_of(score_quality(docs, model))
+
+
 def test_the_sample_of_labels_is_bounded(spark):
     assert train_quality_model(documents(spark, TEXTS), table(spark, LABEL, LABELS), max_examples=7).example_count == 7
 
