@@ -3,6 +3,7 @@
 import math
 import re
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, islice
 
@@ -67,12 +68,19 @@ def write_in_delivery_order(rows: DataFrame, path: str) -> None:
         Location(rows.sparkSession, f"{path}/{name}").set_modified(now - age)
 
 
+def spread_if_small(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Deal the table at `path` out to all cores by its keys, if it is too small to give most of them a row group."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = islice(Location(rows.sparkSession, path).file_sizes(), cores)
+    row_groups = sum(max(1, math.ceil(size / _ROW_GROUP_BYTES)) for size in sizes)
+    return rows.repartition(cores, *keys) if 2 * row_groups < cores else rows
+
+
 @dataclass(frozen=True)
 class DataFolder:
     """A folder that holds each input table as `<name>.parquet`.
 
-    Jobs that work hard on every text ask for `spread`. A table too small to give most cores
-    a row group is then dealt out to all of them; a larger one is never shuffled for it.
+    Jobs that work hard on every text ask for `spread_if_small`. A large table is never shuffled for it.
     """
 
     spark: SparkSession
@@ -105,7 +113,4 @@ class DataFolder:
         return f"{self.path}/{name}.parquet"
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        sizes = islice(Location(self.spark, self._path_of(name)).file_sizes(), cores)
-        row_groups = sum(max(1, math.ceil(size / _ROW_GROUP_BYTES)) for size in sizes)
-        return rows.repartition(cores, *_ROW_KEYS[name]) if 2 * row_groups < cores else rows
+        return spread_if_small(rows, self._path_of(name), _ROW_KEYS[name])
