@@ -16,6 +16,7 @@ from tagtide.llm import (
     warc,
 )
 from tagtide.llm.words import word_count
+from tagtide.sources.tables import spread_if_small
 from tagtide.workspace import new_folder
 
 URL_RULES = (
@@ -31,6 +32,11 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's documents, for work on every word. Even a corpus of a single row group keeps all cores busy."""
+    return spread_if_small(corpus_table(spark, data_dir, "documents"), f"{data_dir}/documents.parquet", ["doc_id"])
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> quality_classifier.QualityModel:
     """The classifier learnt from the folder's labelled documents, less the quarter that is held out to test it."""
     labels = corpus_table(spark, data_dir, "labels").where(~_is_held_out())
@@ -61,14 +67,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out from training."""
-    docs = corpus_table(spark, data_dir, "documents")
-    scored = quality_classifier.score_quality(docs, quality_model(spark, data_dir))
+    scored = quality_classifier.score_quality(documents(spark, data_dir), quality_model(spark, data_dir))
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the least id and the size of its group of near duplicates."""
-    groups = simhash.near_duplicate_groups(corpus_table(spark, data_dir, "documents"))
+    groups = simhash.near_duplicate_groups(documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -92,7 +97,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies in sequences of 2,048 words that mix at most three sources and no near duplicates."""
-    docs = corpus_table(spark, data_dir, "documents").select(
+    docs = documents(spark, data_dir).select(
         "doc_id", "source", word_count("text").alias("size"), simhash.fingerprint(F.col("text")).alias("fingerprint")
     )
     return packing.pack_best_fit(simhash.with_components(docs).withColumnRenamed("component_id", "cluster"))
@@ -110,8 +115,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of words, symbols and repeats, the lines that cleaning removes, and whether it is kept."""
-    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return quality_rules.assess_documents(docs).drop("text")
+    return quality_rules.assess_documents(documents(spark, data_dir).select("doc_id", "text")).drop("text")
 
 
 def chat_digests(events: DataFrame) -> DataFrame:
