@@ -5,6 +5,7 @@ Tasks open the archives through PyArrow, so their folder may be on a shared moun
 """
 
 import hashlib
+import posixpath
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
@@ -24,8 +25,6 @@ from tagtide.operators.joins import skew_safe_join
 from tagtide.session import shuffle_partitions
 from tagtide.workspace import checkpoint_counted, scratch_table, write_table
 
-# A task holds the index rows of a file until it is closed.
-_FILE_RECORDS = 200_000
 _BATCH_ROWS = 5_000
 _BATCH_BYTES = 8 * 2**20
 
@@ -53,7 +52,7 @@ def write_archives(
     Of pages with the same payload of at least `min_revisit_bytes`, the least id is the response and the others revisit
     it. The index has each record's `file`, `offset` and `length`, its `url`, its payload's SHA-256 and size, and for a
     revisit the page that it `refers_to`. A file is closed once it has `file_bytes`. Records are dated `fetched_at`, or
-    now. A task that is run again names a file by its content, and the index lists only the files of finished tasks.
+    now. Files stay hidden until the stored index lists them, so a task that fails leaves no second copy in sight.
 
     A page of any length is one record. Null HTML is an empty payload, and a null URL is read back as null. Rows without
     an id are left out, rows that share an id are one page, other columns are ignored, and no pages give an empty index.
@@ -71,7 +70,9 @@ def write_archives(
             yield from _in_batches(_write_file(chain([first], records), folder, date, file_bytes), _INDEX)
 
     index = responses.unionByName(revisits, allowMissingColumns=True).mapInArrow(write, from_arrow_schema(_INDEX))
-    return write_table(index, f"{folder}/index")
+    index = write_table(index, f"{folder}/index")
+    index.where(F.col("offset") == 0).select("file").foreach(lambda row: _reveal(row.file))
+    return index
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,23 +149,30 @@ def _record(row: dict) -> Record:
     return Record(**row | {"payload_digest": hashlib.sha256(row["payload"]).hexdigest()}, record_type="response")
 
 
-def _write_file(records: Iterator[Record], folder: str, date: str, file_bytes: int) -> list[dict]:
-    """Fill one archive and give its index rows. It stays hidden until it is complete."""
-    system, path = FileSystem.from_uri(f"{folder}/archives")
-    system.create_dir(path)
-    unfinished, content, entries = f"{path}/.{uuid.uuid4().hex}.open", hashlib.sha256(), []
-    with system.open_output_stream(unfinished, compression=None, buffer_size=2**20) as archive:
+def _write_file(records: Iterator[Record], folder: str, date: str, file_bytes: int) -> Iterator[dict]:
+    """Fill one hidden archive, and give its index rows under the name that it is to get."""
+    file = f"{folder}/archives/{uuid.uuid4().hex}.warc.gz"
+    system, path = FileSystem.from_uri(file)
+    system.create_dir(posixpath.dirname(path))
+    with system.open_output_stream(_hidden(path), compression=None, buffer_size=2**20) as archive:
         for record in records:
             member = encode(record, date)
             facts = {name: getattr(record, name) for name in _FACTS}
-            entries.append({"offset": archive.tell(), "length": len(member), **facts})
-            content.update(f"{record.page_id}/{record.payload_digest}".encode())
+            yield {"file": file, "offset": archive.tell(), "length": len(member), **facts}
             archive.write(member)
-            if archive.tell() >= file_bytes or len(entries) == _FILE_RECORDS:
+            if archive.tell() >= file_bytes:
                 break
-    name = f"{content.hexdigest()[:32]}.warc.gz"
-    system.move(unfinished, f"{path}/{name}")
-    return [entry | {"file": f"{folder}/archives/{name}"} for entry in entries]
+
+
+def _reveal(file: str) -> None:
+    system, path = FileSystem.from_uri(file)
+    if not system.get_file_info(path).is_file:
+        system.move(_hidden(path), path)
+
+
+def _hidden(path: str) -> str:
+    folder, name = posixpath.split(path)
+    return f"{folder}/.{name}.open"
 
 
 def _scan_file(file: str) -> Iterator[dict]:

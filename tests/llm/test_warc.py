@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.llm import queries, warc
+from tagtide.llm.warc_format import Record
 from tests.comparing import rows_of
 from tests.llm.corpus import prose, table
 from tests.rows import read_rows
@@ -95,6 +96,13 @@ def test_only_the_selected_records_are_decoded(spark, tmp_path):
         rows_of(warc.read_records(index))
 
 
+def test_the_file_of_a_task_that_never_reported_back_stays_hidden(spark, tmp_path):
+    lost = Record(1, None, "response", hashlib.sha256().hexdigest(), 0, payload=b"")
+    assert list(warc._write_file(iter([lost]), str(tmp_path), "2025-03-04T05:06:07Z", 1))
+    warc.write_archives(table(spark, PAGE, [(1, None, None)]), str(tmp_path))
+    assert warc.index_archives(spark, str(tmp_path)).count() == len(list(tmp_path.rglob("*.warc.gz"))) == 1
+
+
 def test_near_ranges_are_fetched_together():
     ranges = [(0, 10), (10, 10), (25, 5), (36, 4), (40, 30), (70, 99), (169, 1)]
     runs = warc.coalesced([{"offset": offset, "length": length} for offset, length in ranges], max_gap=5, max_read=40)
