@@ -1,7 +1,5 @@
 """The hashtag dashboard's views of processed records, whether freshly decoded or read from the archive."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,24 +15,28 @@ LATEST_ROWS = 20
 
 
 def hashtag_counts(records: DataFrame) -> DataFrame:
-    """Each hashtag, as spelled, with its `count` of records and `first_arrival`.
+    """Each hashtag, as spelled, with its `count` of records and the `msg_time` of the first."""
+    return records.groupBy("hashtag").agg(F.count("*").alias("count"), F.min("msg_time").alias("msg_time"))
+
+
+def top_hashtags(records: DataFrame, limit: int = TOP_HASHTAGS) -> DataFrame:
+    """The `leading_hashtags` of stored records.
 
-    Spark sorts rows to find their least array, but hashes them to find their least number. Within a partition of the
-    topic, time and offset fit into one decimal, so only each hashtag's totals per partition are sorted.
+    Counts and first times need no sort. Partitions and offsets settle what ties are left, and are read
+    in a second scan that keeps only the messages of the leaders' first times.
     """
-    offset = F.col("msg_offset").cast("decimal(19, 0)")
-    time_and_offset = F.unix_micros("msg_time").cast("decimal(18, 0)") * F.lit(Decimal(2**64)) + offset
-    per_partition = records.groupBy("hashtag", "msg_partition").agg(
-        F.count("*").alias("count"),
-        F.min("msg_time").alias("msg_time"),
-        F.min_by("msg_offset", time_and_offset).alias("msg_offset"),
+    counts = checkpoint(hashtag_counts(records))
+    leaders = counts.orderBy(F.desc("count"), "msg_time").select(F.unix_micros("msg_time")).take(limit)
+    firsts = (
+        records.where(F.col("msg_time").isin([F.timestamp_micros(F.lit(micros)) for (micros,) in leaders]))
+        .groupBy("hashtag", "msg_time")
+        .agg(F.min(arrival_order()).alias("first_arrival"))
     )
-    first_arrival = F.min(arrival_order()).alias("first_arrival")
-    return per_partition.groupBy("hashtag").agg(F.sum("count").alias("count"), first_arrival)
+    return leading_hashtags(counts.join(firsts, ["hashtag", "msg_time"]), limit)
 
 
 def running_hashtag_counts(records: DataFrame, arrival: Column | None = None) -> DataFrame:
-    """`hashtag_counts` as the single aggregate that a stream can keep in its state store."""
+    """Each hashtag's `count` and `first_arrival`, as the single aggregate that a stream can keep in its state."""
     first_arrival = F.min(arrival_order() if arrival is None else arrival).alias("first_arrival")
     # Beside any collecting function, even of nothing, Spark keeps the arrays in a hash map instead of sorting the rows.
     count = F.count("*") + F.size(F.collect_list(F.lit(None).cast("int")))
@@ -42,7 +44,7 @@ def running_hashtag_counts(records: DataFrame, arrival: Column | None = None) ->
 
 
 def leading_hashtags(counts: DataFrame, limit: int = TOP_HASHTAGS) -> DataFrame:
-    """The most frequent of the `hashtag_counts`; among equals, the one that was seen first leads."""
+    """The hashtags with the highest `count`; among equals, the earlier `first_arrival` leads."""
     return top_overall(counts, [F.desc("count"), "first_arrival"], limit)
 
 

@@ -20,8 +20,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent hashtags of the stored processed topic, in one batch query."""
-    leaders = dashboard.leading_hashtags(dashboard.hashtag_counts(_records(spark, data_dir)))
-    return leaders.select("rank", "hashtag", "count")
+    return dashboard.top_hashtags(_records(spark, data_dir)).select("rank", "hashtag", "count")
 
 
 def top_hashtags_per_window(spark: SparkSession, data_dir: str) -> DataFrame:

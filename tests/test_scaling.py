@@ -99,6 +99,10 @@ def test_neither_dashboard_sorts_its_records(spark, many_files, capsys):
         assert "partial_" in before_first_shuffle and "Sort [" not in before_first_shuffle
 
 
+def test_ties_among_top_hashtags_are_settled_on_a_few_messages(plan_of):
+    assert re.search(r"PushedFilters: .*In\(msg_time", plan_of("top_hashtags"))
+
+
 def test_only_the_needed_columns_are_read(plan_of):
     [read] = re.findall(r"ReadSchema: (.*)", plan_of("hashtag_lifecycle"))
     assert re.findall(r"(\w+):", read) == ["delivery_id", "id", "created_at", "tags", "name"]
