@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.rows import one_row_per_id, unused_name
@@ -74,15 +74,18 @@ class Mix:
 
     def documents(self, position_column: str | None = None) -> DataFrame:
         """The rows of the corpus, each as often as it is taken. `position_column` adds their places in the mix."""
-        taken_id, positions, position = (unused_name(self.docs, name) for name in ("taken_id", "positions", "position"))
-        taken = self.schedule.groupBy(F.col("doc_id").alias(taken_id)).agg(F.collect_list("position").alias(positions))
-        taken, taken_count = checkpoint_counted(taken)
-        rows = self.docs.join(broadcast_if_small(taken, taken_count), F.col("doc_id") == F.col(taken_id))
-        rows = rows.withColumn(position, F.explode(positions)).drop(taken_id, positions)
         if position_column is None:
-            return rows.drop(position)
-        replaced = [name for name in self.docs.columns if name.lower() == position_column.lower()]
-        return rows.drop(*replaced).withColumnRenamed(position, position_column)
+            repeat = unused_name(self.docs, "repeat")
+            return self._exploded(self._copies(), repeat, lambda copies: F.sequence(F.lit(1), copies)).drop(repeat)
+        positions = self.schedule.groupBy("doc_id").agg(F.collect_list("position"))
+        return self._exploded(positions, position_column, F.col)
+
+    def _exploded(self, taken: DataFrame, name: str, as_list: Callable[[str], Column]) -> DataFrame:
+        """Join the corpus with one value for each taken id, and give a row for each element of that value's list."""
+        taken_id, value = unused_name(self.docs, "taken_id"), unused_name(self.docs, "taken")
+        taken, taken_count = checkpoint_counted(taken.toDF(taken_id, value))
+        rows = self.docs.join(broadcast_if_small(taken, taken_count), F.col("doc_id") == F.col(taken_id))
+        return rows.withColumn(name, F.explode(as_list(value))).drop(taken_id, value)
 
     def _copies(self) -> DataFrame:
         return self.schedule.groupBy("doc_id").agg(F.count("*").alias("copies"))
