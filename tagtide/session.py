@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes a plan for its web page at every adaptive step, even when the page is off.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and loops build the same plans again and again. These let them share compiled code and Python
