@@ -95,7 +95,10 @@ def assess_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 
 def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that `assess_documents` keeps, less their failing lines. `n_chars`, if present, follows the text."""
+    """The rows that `assess_documents` keeps, less their failing lines.
+
+    `n_chars`, if present, follows the text, and all other columns stay as they are.
+    """
 
     def kept_text(text: bytes) -> str | None:
         findings = _findings(text, rules)
