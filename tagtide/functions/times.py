@@ -17,6 +17,8 @@ _ISO_TIME = (
     r"(?<hour>\d\d)((?<colon>:?)(?<minute>\d\d)(\k<colon>(?<second>\d\d)([.,](?<fraction>\d+))?)?)?"
     r"(?<zone>Z|[+-]\d\d(:?\d\d)?)\z"
 )
+# A year, an optional dash, and then a week and its day, or a day of the year.
+_COUNTED_DATE = r"\A(?!0000)(\d{4})(-?)(?:W(\d\d)\2([1-7])|(\d{3}))(?=[T ])"
 
 
 def parse_record_time(text: Column) -> Column:
@@ -25,10 +27,25 @@ def parse_record_time(text: Column) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """The instant of an ISO 8601 calendar date and time with a zone; null for other texts and impossible times.
+    """The instant of an ISO 8601 date and time with a zone; null for other texts and impossible times.
 
-    Separators may be left out, as may seconds and minutes, and a fraction may follow a point or a comma.
+    The date may go by month (`2025-03-04`), by week (`2025-W10-2`) or by day of the year (`2025-063`). Separators may
+    be left out, as may seconds and minutes, and a fraction may follow a point or a comma.
     """
+    respelled = F.concat(_counted_date(text).cast("string"), F.regexp_replace(text, _COUNTED_DATE, ""))
+    return F.when(text.rlike(_COUNTED_DATE), _parse_calendar_time(respelled)).otherwise(_parse_calendar_time(text))
+
+
+def _counted_date(text: Column) -> Column:
+    """The week date or ordinal date that a text starts with; null if its year has no such week or day."""
+    year, week, weekday, ordinal = (F.regexp_extract(text, _COUNTED_DATE, n).try_cast("int") for n in (1, 3, 4, 5))
+    # The first week is that of 4 January, and a week belongs to the year of its Thursday.
+    thursday = F.date_add(F.trunc(F.make_date(year, F.lit(1), F.lit(4)), "week"), 7 * week - 4)
+    day = F.date_add(F.make_date(year, F.lit(1), F.lit(1)), ordinal - 1)
+    return F.when(F.year(thursday) == year, F.date_add(thursday, weekday - 4)).when(F.year(day) == year, day)
+
+
+def _parse_calendar_time(text: Column) -> Column:
     full_form = "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction}0${zone}"
     filled_in = F.regexp_replace(F.regexp_replace(text, _ISO_TIME, full_form), ":(?=[:.])", ":00")
     return F.when(text.rlike(_ISO_TIME), filled_in.try_cast("timestamp"))

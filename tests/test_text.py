@@ -136,6 +136,20 @@ def test_iso_times_may_be_short_basic_or_have_long_fractions(spark):
     assert apply(spark, times.parse_iso_time, cases) == cases
 
 
+def test_iso_dates_may_go_by_week_or_by_day_of_the_year(spark):
+    cases = {
+        "2025-W10-2T10:00:00Z": datetime(2025, 3, 4, 10, tzinfo=UTC),
+        "2025W102T1130+0130": datetime(2025, 3, 4, 10, tzinfo=UTC),
+        "2025-W01-1T00Z": datetime(2024, 12, 30, tzinfo=UTC),
+        "2020-W53-7T00Z": datetime(2021, 1, 3, tzinfo=UTC),
+        "2025-063T10:00Z": datetime(2025, 3, 4, 10, tzinfo=UTC),
+        "2024366T00Z": datetime(2024, 12, 31, tzinfo=UTC),
+        **dict.fromkeys(["2025-W53-1T00Z", "2025-W00-7T00Z", "2025-W10-8T00Z", "2025-W102T00Z", "2025-W10-2T00"]),
+        **dict.fromkeys(["2025-366T00Z", "2025-000T00Z", "0000-001T00Z", "2025-063T25Z", "2025-063"]),
+    }
+    assert apply(spark, times.parse_iso_time, cases) == cases
+
+
 def test_instants_are_spelled_and_cut_in_utc(spark):
     instants = [
         datetime(2025, 3, 9, 2, 30, tzinfo=UTC),
