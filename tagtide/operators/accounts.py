@@ -1,10 +1,10 @@
 """Who writes the posts: a profile of each author, and the authors behind each hashtag."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.scores import mean_score
-from tagtide.functions.statuses import is_reblog
+from tagtide.functions.scores import MEAN_DECIMALS, mean_of_units, polarity_units
+from tagtide.functions.statuses import distinct_hashtags, is_reblog
 from tagtide.functions.times import utc_day
 from tagtide.operators.lexicon import Lexicon
 from tagtide.operators.posts import current_posts, hashtag_uses
@@ -12,55 +12,52 @@ from tagtide.operators.ranking import top_per_group
 from tagtide.operators.sentiment import score_content
 
 
-def _posts_per_hashtag_and_account(statuses: DataFrame) -> DataFrame:
-    return (
-        hashtag_uses(statuses, "account_id")
-        .where(F.col("account_id").isNotNull())
-        .groupBy("hashtag", "account_id")
-        .agg(F.count("*").alias("posts"))
-    )
-
-
 def profiles(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each author's latest names, activity, hashtags and mean polarity."""
-    names = F.struct("account.acct", "account.display_name")
+    """Each author's latest names, activity, hashtags and mean polarity.
+
+    A post is tallied once under its day and once under each of its hashtags, so one pass over the feed gives both.
+    """
     posts = current_posts(
         score_content(statuses, lexicon),
         "account_id",
-        names.alias("names"),
+        F.struct("account.acct", "account.display_name").alias("names"),
         is_reblog().alias("is_reblog"),
         utc_day("created_at").alias("day"),
         "polarity",
+        distinct_hashtags(),
     )
-    activity = (
+    by_day = F.col("hashtag").isNull()
+    tallies = (
         posts.where(F.col("account_id").isNotNull())
-        .groupBy("account_id")
+        .withColumn("hashtag", F.explode(F.array_prepend("hashtags", F.lit(None).cast("string"))))
+        .groupBy("account_id", "hashtag", F.when(by_day, F.col("day")).alias("day"))
         .agg(
-            F.max_by("names", "delivery_id").alias("names"),
+            F.max(F.when(by_day, F.struct("delivery_id", "names"))).alias("latest"),
             F.count("*").alias("posts"),
             F.count_if("is_reblog").alias("reblogs"),
-            F.count_distinct("day").alias("active_days"),
-            mean_score(F.col("polarity")).alias("mean_polarity"),
+            F.sum(polarity_units(F.col("polarity"))).alias("units"),
+            F.count("polarity").alias("scored"),
         )
     )
-    interests = (
-        _posts_per_hashtag_and_account(statuses)
-        .groupBy("account_id")
-        .agg(
-            F.count("*").alias("hashtags"),
-            F.min_by("hashtag", F.struct(-F.col("posts"), "hashtag")).alias("top_hashtag"),
-        )
-    )
-    return (
-        activity.join(interests, "account_id", "left")
-        .fillna({"hashtags": 0})
-        .select("account_id", "names.*", "posts", "reblogs", "active_days", "hashtags", "top_hashtag", "mean_polarity")
+
+    def total(name: str) -> Column:
+        return F.sum(F.when(by_day, F.col(name)))
+
+    return tallies.groupBy("account_id").agg(
+        *[F.max("latest")["names"][name].alias(name) for name in ("acct", "display_name")],
+        total("posts").alias("posts"),
+        total("reblogs").alias("reblogs"),
+        F.count("day").alias("active_days"),
+        F.count("hashtag").alias("hashtags"),
+        F.min_by("hashtag", F.when(~by_day, F.struct(-F.col("posts"), "hashtag"))).alias("top_hashtag"),
+        F.round(mean_of_units(total("units"), total("scored")), MEAN_DECIMALS).alias("mean_polarity"),
     )
 
 
 def leading_accounts(statuses: DataFrame, limit: int = 3) -> DataFrame:
     """The authors with the most posts under each hashtag, and their `share` of its posts."""
-    counts = _posts_per_hashtag_and_account(statuses)
+    uses = hashtag_uses(statuses, "account_id").where(F.col("account_id").isNotNull())
+    counts = uses.groupBy("hashtag", "account_id").agg(F.count("*").alias("posts"))
     totals = counts.groupBy("hashtag").agg(F.sum("posts").alias("all_posts"))
     return (
         top_per_group(counts, ["hashtag"], [F.desc("posts"), "account_id"], limit)

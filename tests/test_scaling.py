@@ -103,6 +103,11 @@ def test_ties_among_top_hashtags_are_settled_on_a_few_messages(plan_of):
     assert re.search(r"PushedFilters: .*In\(msg_time", plan_of("top_hashtags"))
 
 
+def test_account_profiles_read_the_feed_once_and_join_nothing(plan_of):
+    plan = plan_of("account_profiles")
+    assert plan.count("ReadSchema") == 1 and "Join" not in plan
+
+
 def test_only_the_needed_columns_are_read(plan_of):
     [read] = re.findall(r"ReadSchema: (.*)", plan_of("hashtag_lifecycle"))
     assert re.findall(r"(\w+):", read) == ["delivery_id", "id", "created_at", "tags", "name"]
