@@ -23,6 +23,11 @@ class Location:
         """Whether the operating system provides the location, as opposed to HDFS or an object store."""
         return self._system.getUri().getScheme() == "file"
 
+    def address(self) -> str:
+        """The place that Spark means by the path, for other libraries: an absolute path if mounted, else a full URI."""
+        uri = self._system.makeQualified(self._path).toUri()
+        return uri.getPath() if self.is_mounted() else uri.toASCIIString()
+
     def names(self) -> list[str]:
         """What the folder holds; nothing if it does not exist."""
         if not self.exists():
