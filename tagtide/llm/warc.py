@@ -6,6 +6,7 @@ Tasks open the archives through PyArrow, so their folder may be on a shared moun
 
 import hashlib
 import posixpath
+import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
@@ -23,6 +24,7 @@ from tagtide.llm.rows import one_row_per_id, without_ids
 from tagtide.llm.warc_format import Record, decode, encode, scan
 from tagtide.operators.joins import skew_safe_join
 from tagtide.session import shuffle_partitions
+from tagtide.sources.files import Location
 from tagtide.workspace import checkpoint_counted, scratch_table, write_table
 
 _BATCH_ROWS = 5_000
@@ -63,11 +65,13 @@ def write_archives(
     sized = pages.select("page_id", "url", F.length(payload).alias("payload_bytes"), payload.alias("payload"))
     revisits, revisit_count = checkpoint_counted(_revisits(sized.where(F.col("payload_bytes") >= min_revisit_bytes)))
     responses = without_ids(sized, "page_id", revisits.select("page_id"), revisit_count)
+    # To PyArrow, a path without a scheme would be on each executor's own disk, not on the cluster's file system.
+    address = Location(pages.sparkSession, folder).address()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_record(row) for row in _each_row(batches))
         for first in records:
-            yield from _in_batches(_write_file(chain([first], records), folder, date, file_bytes), _INDEX)
+            yield from _in_batches(_write_file(chain([first], records), address, date, file_bytes), _INDEX)
 
     index = responses.unionByName(revisits, allowMissingColumns=True).mapInArrow(write, from_arrow_schema(_INDEX))
     index = write_table(index, f"{folder}/index")
@@ -85,10 +89,11 @@ def index_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each_row(batches):
-            yield from _in_batches(_scan_file(row["path"]), _INDEX)
+            yield from _in_batches(_scan_file(row["file_path"]), _INDEX)
 
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True).load(folder)
-    return files.select("path").mapInArrow(index, from_arrow_schema(_INDEX))
+    # Unlike the column `path`, this one is a proper URI, in which spaces are escaped.
+    return files.select("_metadata.file_path").mapInArrow(index, from_arrow_schema(_INDEX))
 
 
 def read_records(selected: DataFrame, max_gap: int = 2**16, max_read: int = 2**23) -> DataFrame:
@@ -152,7 +157,7 @@ def _record(row: dict) -> Record:
 def _write_file(records: Iterator[Record], folder: str, date: str, file_bytes: int) -> Iterator[dict]:
     """Fill one hidden archive, and give its index rows under the name that it is to get."""
     file = f"{folder}/archives/{uuid.uuid4().hex}.warc.gz"
-    system, path = FileSystem.from_uri(file)
+    system, path = _located(file)
     system.create_dir(posixpath.dirname(path))
     with system.open_output_stream(_hidden(path), compression=None, buffer_size=2**20) as archive:
         for record in records:
@@ -164,8 +169,13 @@ def _write_file(records: Iterator[Record], folder: str, date: str, file_bytes: i
                 break
 
 
+def _located(file: str) -> tuple[FileSystem, str]:
+    """A file's system and its path there. Hadoop has schemes of its own for what PyArrow calls `s3`."""
+    return FileSystem.from_uri(re.sub("^s3[an]://", "s3://", file))
+
+
 def _reveal(file: str) -> None:
-    system, path = FileSystem.from_uri(file)
+    system, path = _located(file)
     if not system.get_file_info(path).is_file:
         system.move(_hidden(path), path)
 
@@ -176,14 +186,14 @@ def _hidden(path: str) -> str:
 
 
 def _scan_file(file: str) -> Iterator[dict]:
-    system, path = FileSystem.from_uri(file)
+    system, path = _located(file)
     with system.open_input_stream(path, compression=None) as archive:
         for offset, length, record in scan(archive):
             yield {"file": file, "offset": offset, "length": length, **_as_read(record)}
 
 
 def _read_file(file: str, runs: Iterable[list[dict]]) -> Iterator[dict]:
-    system, path = FileSystem.from_uri(file)
+    system, path = _located(file)
     with system.open_input_file(path) as archive:
         for run in runs:
             start = run[0]["offset"]

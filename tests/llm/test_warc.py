@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import os
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -103,6 +104,15 @@ def test_the_file_of_a_task_that_never_reported_back_stays_hidden(spark, tmp_pat
     assert warc.index_archives(spark, str(tmp_path)).count() == len(list(tmp_path.rglob("*.warc.gz"))) == 1
 
 
+@pytest.mark.parametrize("spelled", [os.path.relpath, "file:{}".format], ids=["relative", "with a scheme"])
+def test_archives_lie_where_spark_takes_their_folder_to_be(spark, tmp_path, spelled):
+    folder = spelled(tmp_path / "crawl of March")
+    index = warc.write_archives(table(spark, PAGE, PAGES[:4]), folder)
+    assert list((tmp_path / "crawl of March" / "archives").glob("*.warc.gz"))
+    for listed in (index, warc.index_archives(spark, folder)):
+        assert rows_of(warc.read_records(listed).select("page_id")) == [(-3,), (1,), (2,), (3,)]
+
+
 def test_near_ranges_are_fetched_together():
     ranges = [(0, 10), (10, 10), (25, 5), (36, 4), (40, 30), (70, 99), (169, 1)]
     runs = warc.coalesced([{"offset": offset, "length": length} for offset, length in ranges], max_gap=5, max_read=40)
