@@ -1,8 +1,8 @@
 """Filtering URLs by rules, and by two character language models where no rule applies. DataFrame functions only.
 
-The URLs that the rules accept train one variable-order Markov model, and those that they reject another. Both use
+The URLs that rules or lists accept train one variable-order Markov model, and those that they reject another. Both use
 Witten-Bell smoothing, which trusts a longer context only as far as it was seen. A URL's score is the difference of its
-log-likelihoods per character, and a part of the ruled URLs is held out to calibrate that score as a probability.
+log-likelihoods per character, and a part of the known URLs is held out to calibrate that score as a probability.
 """
 
 import string
@@ -70,17 +70,24 @@ def with_rule(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return pages.withColumns(located).withColumns(ruled)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], block_above: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule], block_above: float = 0.5, examples: DataFrame | None = None
+) -> DataFrame:
     """Each row (`page_id`, `url`) with the columns of `with_rule`, a `score` and a `block_probability`.
 
     A rule's `verdict` stands. Other URLs are blocked if their probability exceeds `block_above`; it assumes that both
     verdicts are equally likely beforehand. All ruled URLs are counted, and the result does not depend on their order.
+    `examples` (`url`, `verdict`), such as a block list, teach the models beside the ruled URLs and are not returned.
+    Those with another verdict than allow or block are ignored.
 
-    Unless the rules give examples of both verdicts, every score is 0 and every probability 0.5. A URL of any length is
+    Unless there are examples of both verdicts, every score is 0 and every probability 0.5. A URL of any length is
     scored whole, and a null one as empty. Repeated rows and rows without an id each get a verdict, other columns are
     ignored, and no rows give no rows.
     """
-    ruled = with_rule(scratch_table(pages.select("page_id", "url")), rules)
+    ruled = with_rule(scratch_table(pages.select("page_id", "url")), rules).withColumn("is_page", F.lit(True))
+    if examples is not None:
+        listed = examples.select("url", "verdict", F.lit(False).alias("is_page"))
+        ruled = ruled.unionByName(listed.where(F.col("verdict").isin(*_VERDICTS)), allowMissingColumns=True)
     ruled = ruled.withColumns(
         {
             # Structs are equal even if the id in them is null.
@@ -98,7 +105,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], block_above: float = 0.5
     calibration = _calibrate(scored.where("held_out"))
     probability = 1 / (1 + F.exp(-calibration.slope * (F.col("score") - calibration.midpoint)))
     verdict = F.coalesce("verdict", F.when(probability > block_above, "block").otherwise("allow"))
-    return scored.withColumns({"verdict": verdict, "block_probability": probability}).drop("held_out")
+    judged = scored.where("is_page").drop("is_page", "held_out")
+    return judged.withColumns({"verdict": verdict, "block_probability": probability})
 
 
 def _grams(url: Column) -> Column:

@@ -86,6 +86,15 @@ def test_urls_under_no_rule_are_judged_by_what_they_resemble(spark):
     assert fmean(judged[number]["verdict"] == verdict for number, (verdict, _) in enumerate(unruled)) >= 0.95
 
 
+def test_listed_examples_teach_the_models_but_are_not_returned_and_overrule_no_rule(spark):
+    topics = {"block": "casino-jackpot", "allow": "physics-library", "unsure": "physics-library", None: "casino"}
+    listed = [(f"http://h{n}.example/{topic}", verdict, 7) for verdict, topic in topics.items() for n in range(40)]
+    examples = table(spark, "url string, verdict string, page_id int", [*listed, (None, "block", None)])
+    urls = ["http://new.example/jackpot-casino", "http://new.example/library-physics", "http://ok.example/casino"]
+    judged = judge_urls(table(spark, PAGE, enumerate(urls)), [Rule("allow", "ok.example")], examples=examples)
+    assert rows_of(judged.select("page_id", "verdict")) == [(0, "block"), (1, "allow"), (2, "allow")]
+
+
 def test_null_repeated_and_very_long_urls_each_get_a_verdict(spark):
     long_url = "http://c.org/" + "zzé" * 100_000
     rows = [(None, None), (None, ""), *[(1, "http://a.net/zzé")] * 2, (2, "http://b.org/fr/"), (3, long_url)]
