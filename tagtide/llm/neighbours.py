@@ -4,7 +4,8 @@ Every vector is stored under the partition that the router finds most probable f
 partitions, and is ranked against their vectors by its exact distance. How many it takes is not guessed: trial queries
 are answered by brute force over the whole index, and the least number that reaches the wanted recall is chosen.
 
-The work is done in tiles of a bounded number of vectors and queries, so a partition may be of any size.
+The work is done in tiles of a bounded number of vectors and queries, so a partition may be of any size. Copies of one
+vector tie, so only those with the least ids enter the tiles: a flood of copies costs no more than a few.
 """
 
 import math
@@ -18,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tagtide.llm.learned_partitions import Router, fit_router
-from tagtide.llm.rows import one_row_per_id
+from tagtide.llm.rows import one_row_per_id, with_ids, without_ids
 from tagtide.operators.ranking import top_per_group
 from tagtide.session import shuffle_partitions
-from tagtide.workspace import scratch_table
+from tagtide.workspace import checkpoint_counted, scratch_table
 
 _SAMPLE_ROWS_PER_PARTITION = 32
 _QUERIES_AT_ONCE = 256
@@ -75,8 +76,11 @@ class VectorIndex:
         visits = routed.select("vec_id", "embedding", F.explode("routes").alias("partition"))
         visitors = _partition_sizes(visits, len(sizes))
         visited = self.members.where(F.col("partition").isin(np.flatnonzero(visitors).tolist()))
-        member_blocks, query_blocks = _blocks(self.sizes, tile_rows), _blocks(visitors, tile_rows)
-        stored = _tiled(visited, "member_block", member_blocks, "query_block", query_blocks)
+        # One copy more than is asked for, since a query skips its own.
+        candidates = _first_copies(visited, k + 1)
+        member_blocks = _blocks(_partition_sizes(candidates, len(sizes)), tile_rows)
+        query_blocks = _blocks(visitors, tile_rows)
+        stored = _tiled(candidates, "member_block", member_blocks, "query_block", query_blocks)
         asked = _tiled(visits, "query_block", query_blocks, "member_block", member_blocks)
 
         def rerank(tile: pa.Table) -> pa.Table:
@@ -147,6 +151,18 @@ def _sample(vectors: DataFrame, rows: int, seed: int) -> pa.Table:
     return vectors.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(rows).toArrow().sort_by("vec_id")
 
 
+def _first_copies(members: DataFrame, copies: int) -> DataFrame:
+    """Of equal vectors in a partition, so many with the least ids. Only vectors that have more are shuffled."""
+    hashed = members.withColumn("hash", F.xxhash64("embedding"))
+    counts = hashed.groupBy("hash").count()
+    common, common_count = checkpoint_counted(counts.where(F.col("count") > copies).select("hash"))
+    if not common_count:
+        return members
+    floods = with_ids(hashed, "hash", common, common_count)
+    first = scratch_table(top_per_group(floods, ["partition", "embedding"], ["vec_id"], copies).drop("rank"))
+    return without_ids(hashed, "hash", common, common_count).unionByName(first).drop("hash")
+
+
 def _partition_sizes(rows: DataFrame, partition_count: int) -> list[int]:
     sizes = dict(rows.groupBy("partition").count().take(partition_count))
     return [sizes.get(partition, 0) for partition in range(partition_count)]

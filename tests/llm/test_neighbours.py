@@ -87,6 +87,16 @@ def test_small_tiles_lose_nothing_and_a_flood_of_equal_vectors_ties_by_id(spark)
     assert found == [(*row[:3], pytest.approx(row[3], rel=1e-12)) for row in brute_force(vectors, vectors)]
 
 
+def test_a_flood_of_equal_vectors_is_indexed_whole_but_fills_no_further_tiles(spark, no_broadcast, capsys):
+    vectors = {vec_id: [1.0, float(max(vec_id, 3_000))] for vec_id in range(3_010)}
+    rows = table(spark, VECTOR, vectors.items())
+    index, query_ids = build_index(rows, partitions=1), [0, 10, 11, 3_001, 3_009]
+    found = index.search(rows.where(rows.vec_id.isin(query_ids)), probes=1, tile_rows=32)
+    found.explain()
+    assert set(re.findall(r"pmod\(hash\(vec_id#\d+L, 42\), \[(\d+)\]", capsys.readouterr().out)) == {"1"}
+    assert index.sizes == [3_010] and rows_of(found) == brute_force(vectors, query_ids)
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 2.0, 3.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [4.0, 4.0]), (3, [-2.0, 4.0]), (None, [1.0, 1.0])]
