@@ -3,14 +3,17 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tagtide.session import shuffle_partitions
-from tagtide.workspace import checkpoint, checkpoint_counted
+from tagtide.workspace import checkpoint, checkpoint_counted, checkpoint_with
 
 BROADCAST_ROWS_SETTING = "spark.tagtide.broadcastRows"
 _DEFAULT_BROADCAST_ROWS = 500_000
+_NARROW_ROW_BYTES = 64
+_OF_ANY_SIZE = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -26,12 +29,19 @@ def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
 def skew_safe_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", at_most: int | None = None
 ) -> DataFrame:
-    """A single `SkewedRows.join`. Unless the caller knows that it has `at_most` so many rows, `other` is counted."""
+    """A single `SkewedRows.join`. Unless the caller knows that it has `at_most` so many rows, `other` is measured."""
     if at_most is None:
-        other, at_most = checkpoint_counted(other)
+        other, at_most = checkpoint_with(other, _in_narrow_rows(other))
     return SkewedRows(rows, keys).join(other, at_most, how)
 
 
+def _in_narrow_rows(rows: DataFrame) -> Column:
+    """Aggregate: the table's size in narrow rows. Long texts and lists count as several, which bounds bytes too."""
+    values = [F.col(field.name).cast("string") for field in rows.schema if isinstance(field.dataType, _OF_ANY_SIZE)]
+    further_rows = F.floor(F.octet_length(F.concat_ws("", *values)) / _NARROW_ROW_BYTES)
+    return F.count("*") + F.coalesce(F.sum(further_rows), F.lit(0))
+
+
 class SkewedRows:
     """Rows with possibly hot keys, to be joined with tables that have few rows for each key.
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.operators.dashboard import hashtag_counts, running_hashtag_counts
-from tagtide.operators.joins import skew_safe_join
+from tagtide.operators.joins import BROADCAST_ROWS_SETTING, skew_safe_join
 from tagtide.operators.lexicon import Lexicon
 from tagtide.operators.messages import processed_records
 from tagtide.operators.offsets import lost_ranges
@@ -127,6 +127,17 @@ def test_a_hot_key_is_joined_whole_but_not_in_one_task(spark, no_broadcast, smal
     assert max(count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 2_000
 
 
+@pytest.mark.parametrize(
+    "value, is_broadcast", [("'short'", True), ("repeat('x', 1000)", False), ("array_repeat(key, 1000)", False)]
+)
+def test_few_rows_are_broadcast_only_if_they_are_narrow(spark, capsys, value, is_broadcast):
+    keys = spark.range(10).toDF("key")
+    with session_defaults(spark, {BROADCAST_ROWS_SETTING: "100"}):
+        joined = skew_safe_join(keys, keys.withColumn("value", F.expr(value)), ["key"])
+    joined.explain()
+    assert ("SortMergeJoin" not in capsys.readouterr().out) == is_broadcast and joined.count() == 10
+
+
 def test_running_values_carry_over_between_ranges(spark, small_partitions):
     rows = spark.range(500).select((F.col("id") > 400).alias("tied"), "id", (F.col("id") * 37 % 101).alias("value"))
     values = [value for *_, value in rows_of(rows)]
