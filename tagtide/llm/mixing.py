@@ -108,13 +108,12 @@ def mix_sources(
     docs = one_row_per_id(docs, "doc_id")
     sizes = scratch_table(docs.select("doc_id", "source", word_count("text").alias("size")))
     source_sizes = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources, source_count = checkpoint_counted(weighting(source_sizes))
-    targets, budget = _targets(sources, budget_share, max_epochs)
+    targets, budget = _targets(checkpoint(weighting(source_sizes)), budget_share, max_epochs)
 
     # Structs are equal even if the source in them is null.
     key = F.struct("source").alias("key")
     facts = targets.select(key, "source_size", "target", "words_of_earlier_sources")
-    sizes = skew_safe_join(sizes.select("*", key), facts, ["key"], at_most=source_count).drop("key")
+    sizes = skew_safe_join(sizes.select("*", key), facts, ["key"]).drop("key")
     schedule = _schedule(sizes, budget, math.ceil(max_epochs), seed)
     return Mix(docs, sizes, targets.select("source", "source_size", "weight", "target"), schedule)
 
