@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.graphs.cooccurrence import Cooccurrence
 from tagtide.operators.joins import skew_safe_join
-from tagtide.workspace import PassTables, checkpoint_counted, checkpoint_with
+from tagtide.workspace import PassTables, checkpoint_counted, checkpoint_with, in_few_files
 
 
 def hashtag_clusters(graph: Cooccurrence, one_in: int = 10) -> DataFrame:
@@ -34,7 +34,7 @@ def least_reachable(links: DataFrame) -> DataFrame:
     changes, passes = link_count, PassTables()
     while changes:
         starred = _small_star(_large_star(links, link_count), link_count)
-        links, changes = checkpoint_with(starred, F.count_if("changed"), keep=passes)
+        links, changes = checkpoint_with(in_few_files(starred, link_count), F.count_if("changed"), keep=passes)
     return links.select("high", "low")
 
 

@@ -7,19 +7,24 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.joins import skew_safe_join
 from tagtide.session import shuffle_partitions
-from tagtide.workspace import checkpoint
+from tagtide.workspace import checkpoint, in_few_files
 
 
 def with_running(
-    rows: DataFrame, order: Sequence[str], combine: Callable[[str], Column], values: Mapping[str, Column]
+    rows: DataFrame,
+    order: Sequence[str],
+    combine: Callable[[str], Column],
+    values: Mapping[str, Column],
+    about: int | None = None,
 ) -> DataFrame:
     """Add each named value, combined over the row and all rows before it. `combine` is `sum`, `max` or `min`.
 
     `order` must be unique. The table is cut into ranges of about equal size, and each range gets one
     leading row that stands for all earlier ranges. Choosing the ranges reads `rows` an extra time.
+    The ranges are stored, and in few files if the caller knows `about` how many rows there are.
     """
-    ranges = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    ranges = ranges.withColumns({**values, "_is_data": F.lit(True)})
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = checkpoint(in_few_files(ranges, about)).withColumns({**values, "_is_data": F.lit(True)})
 
     # This window sees one row for each range.
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

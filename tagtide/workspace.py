@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -9,11 +10,15 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.session import is_local, session_defaults
+from tagtide.session import is_local, session_defaults, shuffle_partitions
 from tagtide.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_NARROW_ROWS_PER_FILE = 250_000
+# One more shuffle pays only if it divides the number of files by at least this.
+_LEAST_SAVING = 16
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -39,6 +44,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def in_few_files(rows: DataFrame, about: int | None) -> DataFrame:
+    """Prepare `about` so many narrow rows for storing, so that they do not take a file for every shuffle partition.
+
+    Unlike `coalesce`, this leaves the work that makes the rows spread over all its tasks. A table that is large, or
+    whose size is not known, stays as it is.
+    """
+    if about is None:
+        return rows
+    files = max(1, math.ceil(about / _NARROW_ROWS_PER_FILE))
+    return rows.repartition(files) if files * _LEAST_SAVING <= shuffle_partitions(rows.sparkSession) else rows
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and read it back. An existing table is never replaced."""
     rows.write.parquet(path)
@@ -83,6 +100,11 @@ def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return checkpoint_with(rows, F.count("*"))
 
 
+def scratch_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `checkpoint_counted`, but in Parquet, which has no files for empty partitions."""
+    return checkpoint_with(rows, F.count("*"), keep=scratch_table)
+
+
 def consume(rows: DataFrame) -> None:
     """Compute rows that are not needed. A stream's state advances only when its whole output is read."""
     rows.write.format("noop").mode("append").save()

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tagtide.operators.joins import BROADCAST_ROWS_SETTING
-from tagtide.session import build_session, session_defaults
+from tagtide.session import build_session, session_defaults, shuffle_partitions
 from tests.odd_feed import OddFeed
 from tests.rows import write_tables
 
@@ -41,6 +41,16 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Shuffles even a few rows into 40 partitions, and keeps them there."""
+    before = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.fixture(scope="session")
 def odd_tables() -> dict[str, list[dict]]:
     return OddFeed().tables()

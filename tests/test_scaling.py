@@ -19,6 +19,7 @@ from tagtide.plans.catalog import QUERIES
 from tagtide.session import session_defaults, shuffle_partitions
 from tagtide.sources.tables import DataFolder
 from tagtide.streaming.dashboards import label_totals
+from tagtide.workspace import in_few_files, scratch_counted
 from tests.comparing import assert_same_result, rows_of
 from tests.rows import add_file, write_tables
 
@@ -152,6 +153,20 @@ def test_running_values_are_computed_in_tasks_of_even_size(spark, small_partitio
     assert len(sizes) == shuffle_partitions(spark) and max(sizes) < 2 * min(sizes)
 
 
+@pytest.mark.parametrize(("about", "files"), [(0, 1), (5_000, 1), (400_000, 2), (10**9, 40), (None, 40)])
+def test_a_small_table_is_made_by_all_tasks_but_stored_in_few_files(spark, many_partitions, about, files):
+    counted = spark.range(5_000).groupBy((F.col("id") * 7).alias("key")).count()
+    stored, row_count = scratch_counted(in_few_files(counted.withColumn("task", F.spark_partition_id()), about))
+    assert (len(stored.inputFiles()), row_count, stored.select("task").distinct().count()) == (files, 5_000, 40)
+
+
+def test_ranges_that_share_a_file_still_get_a_task_each(spark, many_partitions):
+    running = with_running(spark.range(4_000).repartition(3), ["id"], F.sum, {"so_far": F.col("id")}, about=4_000)
+    rows = rows_of(running.withColumn("task", F.spark_partition_id()))
+    assert [so_far for _, so_far, _ in rows] == list(accumulate(range(4_000)))
+    assert len({task for *_, task in rows}) == 40
+
+
 def test_medians_of_groups_that_span_several_tasks(spark, small_partitions):
     rows = spark.range(1, 1_001).select(F.floor(F.log2("id")).alias("key"), (F.col("id") * 37 % 101).alias("value"))
     groups = groupby(rows_of(rows), lambda row: row[0])
