@@ -50,12 +50,11 @@ def pack_best_fit(items: DataFrame, rules: PackingRules = PackingRules(), shard_
     nothing. Other columns are ignored, and no items give no rows. A task holds about `shard_pieces` pieces at a time.
     """
     size = F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size")
-    counted = items.groupBy("doc_id", "source", "cluster", size).agg(F.count("*").alias("copies"))
     pieces_of_item = F.greatest(F.ceil(F.col("size") / rules.capacity), F.lit(1))
-    counted, piece_count = checkpoint_with(counted, F.sum(F.col("copies") * pieces_of_item))
+    sized, piece_count = checkpoint_with(items.select("doc_id", "source", "cluster", size), F.sum(pieces_of_item))
     shard_count = max(1, math.ceil((piece_count or 0) / shard_pieces))
 
-    pieces = _pieces(counted, rules.capacity)
+    pieces = _pieces(sized.groupBy(sized.columns).agg(F.count("*").alias("copies")), rules.capacity)
     schema = StructType([StructField("bin_id", LongType()), StructField("offset", LongType()), *pieces.schema])
     order = [("length", "descending"), *[(name, "ascending") for name in pieces.columns if name != "length"]]
 

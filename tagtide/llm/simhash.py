@@ -23,7 +23,7 @@ from tagtide.graphs.clusters import least_reachable
 from tagtide.llm.rows import one_row_per_id, without_ids
 from tagtide.llm.words import per_text
 from tagtide.operators.joins import broadcast_if_small, skew_safe_join
-from tagtide.workspace import checkpoint, checkpoint_counted, scratch_table
+from tagtide.workspace import checkpoint, checkpoint_counted, in_few_files, scratch_counted
 
 _HASH_SEED = 42
 _POSITIONS = 8
@@ -71,13 +71,15 @@ def with_components(fingerprinted: DataFrame, max_distance: int = 2, shard_limit
     """
     if not 0 <= max_distance < _POSITIONS:
         raise ValueError(f"Positional bytes can find distances from 0 to {_POSITIONS - 1}, not {max_distance}.")
-    rows = scratch_table(fingerprinted.drop("component_id", "component_size"))
-    distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
-    roots = least_reachable(_links(distinct.select("fingerprint"), max_distance, shard_limit))
+    rows, row_count = scratch_counted(fingerprinted.drop("component_id", "component_size"))
+    distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    distinct = checkpoint(in_few_files(distinct, row_count))
+    links = _links(distinct.select("fingerprint"), max_distance, shard_limit)
+    roots = least_reachable(in_few_files(links, row_count))
     rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"), F.sum("copies").alias("component_size"))
-    members = skew_safe_join(rooted, groups.where(F.col("component_size") > 1), ["root"])
+    members = skew_safe_join(rooted, in_few_files(groups.where(F.col("component_size") > 1), row_count), ["root"])
     members = members.select("fingerprint", "component_id", "component_size")
     return skew_safe_join(rows, members, ["fingerprint"], "left").select(
         *rows.columns,
@@ -131,7 +133,7 @@ def _sharded(fingerprints: DataFrame, max_distance: int, shard_limit: int) -> Da
     settled = []
     for _ in range(_POSITIONS - 2 * anchored_quarters - max_distance - 1):
         sizes = entries.groupBy(*_SHARD).count()
-        crowded, crowded_count = checkpoint_counted(sizes.where(F.col("count") > shard_limit).drop("count"))
+        crowded, crowded_count = scratch_counted(sizes.where(F.col("count") > shard_limit).drop("count"))
         if not crowded_count:
             break
         crowded = broadcast_if_small(crowded, crowded_count)
