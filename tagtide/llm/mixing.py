@@ -18,7 +18,7 @@ from tagtide.llm.rows import one_row_per_id, unused_name
 from tagtide.llm.words import word_count
 from tagtide.operators.joins import broadcast_if_small, skew_safe_join
 from tagtide.operators.running import with_running
-from tagtide.workspace import checkpoint, checkpoint_counted, scratch_table
+from tagtide.workspace import checkpoint, checkpoint_counted, in_few_files, scratch_counted
 
 Weighting = Callable[[DataFrame], DataFrame]
 """Adds a `weight` to a table that has each `source` once, with its `source_size`."""
@@ -55,6 +55,7 @@ class Mix:
     """
 
     docs: DataFrame
+    doc_count: int
     sizes: DataFrame
     targets: DataFrame
     schedule: DataFrame
@@ -83,7 +84,7 @@ class Mix:
     def _exploded(self, taken: DataFrame, name: str, as_list: Callable[[str], Column]) -> DataFrame:
         """Join the corpus with one value for each taken id, and give a row for each element of that value's list."""
         taken_id, value = unused_name(self.docs, "taken_id"), unused_name(self.docs, "taken")
-        taken, taken_count = checkpoint_counted(taken.toDF(taken_id, value))
+        taken, taken_count = checkpoint_counted(in_few_files(taken.toDF(taken_id, value), self.doc_count))
         rows = self.docs.join(broadcast_if_small(taken, taken_count), F.col("doc_id") == F.col(taken_id))
         return rows.withColumn(name, F.explode(as_list(value))).drop(taken_id, value)
 
@@ -106,19 +107,19 @@ def mix_sources(
     if budget_share < 0 or max_epochs <= 0:
         raise ValueError("The budget must not be negative, and a source must be allowed some epochs.")
     docs = one_row_per_id(docs, "doc_id")
-    sizes = scratch_table(docs.select("doc_id", "source", word_count("text").alias("size")))
-    source_sizes = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets, budget = _targets(checkpoint(weighting(source_sizes)), budget_share, max_epochs)
+    sizes, doc_count = scratch_counted(docs.select("doc_id", "source", word_count("text").alias("size")))
+    sources, source_count = scratch_counted(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
+    targets, budget = _targets(weighting(sources), source_count, budget_share, max_epochs)
 
     # Structs are equal even if the source in them is null.
     key = F.struct("source").alias("key")
     facts = targets.select(key, "source_size", "target", "words_of_earlier_sources")
     sizes = skew_safe_join(sizes.select("*", key), facts, ["key"]).drop("key")
-    schedule = _schedule(sizes, budget, math.ceil(max_epochs), seed)
-    return Mix(docs, sizes, targets.select("source", "source_size", "weight", "target"), schedule)
+    schedule = _schedule(sizes, doc_count, budget, math.ceil(max_epochs), seed)
+    return Mix(docs, doc_count, sizes, targets.select("source", "source_size", "weight", "target"), schedule)
 
 
-def _targets(sources: DataFrame, budget_share: float, max_epochs: float) -> tuple[DataFrame, float]:
+def _targets(sources: DataFrame, source_count: int, budget_share: float, max_epochs: float) -> tuple[DataFrame, float]:
     """Each source's target, by water-filling, and the budget in words.
 
     Take the sources in the order in which they run dry. If all before one are capped, the others share the rest at some
@@ -126,31 +127,34 @@ def _targets(sources: DataFrame, budget_share: float, max_epochs: float) -> tupl
     """
     weight = F.col("weight")
     usable_size = F.when(weight > 0, F.col("source_size")).otherwise(0)
-    sources = sources.withColumn("weight", F.greatest("weight", F.lit(0.0)))
+    sources = checkpoint(in_few_files(sources, source_count)).withColumn("weight", F.greatest("weight", F.lit(0.0)))
     corpus_size, total_weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
     budget = budget_share * (corpus_size or 0)
 
     sources = sources.withColumn("runs_dry_at", F.try_divide("source_size", "weight"))
     sources = with_running(sources, ["runs_dry_at", "source"], F.sum, {"words_so_far": usable_size, "so_far": weight})
-    sources = checkpoint(sources.withColumn("words_of_earlier_sources", F.col("words_so_far") - usable_size))
+    sources = sources.withColumn("words_of_earlier_sources", F.col("words_so_far") - usable_size)
+    sources = checkpoint(in_few_files(sources, source_count))
     words_left = budget - max_epochs * F.col("words_of_earlier_sources")
     weight_left = F.greatest(F.lit(total_weight) - F.col("so_far"), F.lit(0.0)) + weight
     level = sources.where(weight > 0).agg(F.max(words_left / weight_left)).first()[0] or 0.0
     return sources.withColumn("target", F.least(level * weight, float(max_epochs) * F.col("source_size"))), budget
 
 
-def _schedule(sizes: DataFrame, budget: float, epochs: int, seed: int) -> DataFrame:
-    size, target = F.col("size"), F.col("target")
+def _schedule(sizes: DataFrame, doc_count: int, budget: float, epochs: int, seed: int) -> DataFrame:
+    size, target, most_offers = F.col("size"), F.col("target"), epochs * doc_count
     offers = (
         sizes.where((size > 0) & (target > 0))
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
         .withColumn("draw", F.xxhash64("doc_id", "epoch", F.lit(seed)))
     )
     # One running total goes through all queues in turn, so each queue takes off what the earlier ones hold.
-    queued = with_running(offers, ["words_of_earlier_sources", "epoch", "draw", "doc_id"], F.sum, {"queued": size})
+    queue_order = ["words_of_earlier_sources", "epoch", "draw", "doc_id"]
+    queued = with_running(offers, queue_order, F.sum, {"queued": size}, most_offers)
     source_words = F.col("queued") - epochs * F.col("words_of_earlier_sources")
     finish_time = F.try_divide(source_words, F.try_divide(target, F.lit(budget)))
     due = queued.where(source_words - size < target)
     due = due.select("doc_id", "source", "size", "epoch", finish_time.alias("finish_time"))
-    merged = with_running(due, ["finish_time", "doc_id", "epoch"], F.sum, {"mixed": size, "position": F.lit(1)})
+    mix_order = ["finish_time", "doc_id", "epoch"]
+    merged = with_running(due, mix_order, F.sum, {"mixed": size, "position": F.lit(1)}, most_offers)
     return merged.where(F.col("mixed") <= math.ceil(budget)).drop("mixed")

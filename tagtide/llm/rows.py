@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.joins import broadcast_if_small
-from tagtide.workspace import checkpoint_counted
+from tagtide.workspace import scratch_counted
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -37,7 +37,7 @@ def one_row_per_id(rows: DataFrame, id_column: str) -> DataFrame:
     """
     named = rows.where(F.col(id_column).isNotNull())
     counts = named.select(F.col(id_column).alias("id")).groupBy("id").count()
-    repeated, repeated_count = checkpoint_counted(counts.where(F.col("count") > 1).select("id"))
+    repeated, repeated_count = scratch_counted(counts.where(F.col("count") > 1).select("id"))
     if not repeated_count:
         return named
     chosen = (
