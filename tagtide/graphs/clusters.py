@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.graphs.cooccurrence import Cooccurrence
-from tagtide.operators.joins import skew_safe_join
-from tagtide.workspace import PassTables, checkpoint_counted, checkpoint_with, in_few_files
+from tagtide.operators.joins import as_if_all_widest, skew_safe_join
+from tagtide.workspace import PassTables, checkpoint_with, in_few_files
 
 
 def hashtag_clusters(graph: Cooccurrence, one_in: int = 10) -> DataFrame:
@@ -20,7 +20,7 @@ def hashtag_clusters(graph: Cooccurrence, one_in: int = 10) -> DataFrame:
     rooted = graph.hashtags.join(roots.toDF("hashtag", "root"), "hashtag", "left")
     members = rooted.select("hashtag", F.coalesce("root", "hashtag").alias("cluster"))
     sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
-    sized = skew_safe_join(members, sizes, ["cluster"], at_most=graph.hashtag_count)
+    sized = skew_safe_join(members, sizes, ["cluster"], at_most=graph.size_bound)
     return sized.select("hashtag", "cluster", "cluster_size")
 
 
@@ -30,11 +30,11 @@ def least_reachable(links: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al. (2014). These never add links,
     and even a long chain takes them only a polylogarithmic number of passes.
     """
-    links, link_count = checkpoint_counted(links)
-    changes, passes = link_count, PassTables()
+    links, size_bound = checkpoint_with(links, as_if_all_widest(links))
+    changes, passes = size_bound, PassTables()
     while changes:
-        starred = _small_star(_large_star(links, link_count), link_count)
-        links, changes = checkpoint_with(in_few_files(starred, link_count), F.count_if("changed"), keep=passes)
+        starred = _small_star(_large_star(links, size_bound), size_bound)
+        links, changes = checkpoint_with(in_few_files(starred, size_bound), F.count_if("changed"), keep=passes)
     return links.select("high", "low")
 
 

@@ -30,7 +30,7 @@ def hashtag_communities(graph: Cooccurrence) -> DataFrame:
         F.min_by("hashtag", F.struct(-F.col("posts"), "hashtag")).alias("community"),
         F.count("*").alias("community_size"),
     )
-    named = skew_safe_join(placed, communities, ["label"], at_most=graph.hashtag_count)
+    named = skew_safe_join(placed, communities, ["label"], at_most=graph.size_bound)
     return named.select("hashtag", "posts", "community", "community_size")
 
 
@@ -52,7 +52,7 @@ def _group_by_modularity(graph: Cooccurrence, pairs: DataFrame) -> DataFrame:
     sweeps = PassTables(kept=_CYCLE + 1)
     for sweep in count(1):
         is_free = sweep % _CYCLE == 0
-        moved = _move(members, outgoing, graph.hashtag_count, total, is_free)
+        moved = _move(members, outgoing, graph.size_bound, total, is_free)
         members, (moves, reached) = checkpoint_with(moved, F.array(F.count_if("moved"), modularity), keep=sweeps)
         if best_modularity is None or reached > best_modularity:
             best, best_modularity, best_sweep = members, reached, sweep
@@ -88,7 +88,7 @@ def _place_the_rest(graph: Cooccurrence, grouped: DataFrame) -> DataFrame:
 
     A post without any grouped hashtag founds a group of its own.
     """
-    members = skew_safe_join(by_hashtag(graph.sets), grouped, ["hashtag"], "left", graph.hashtag_count)
+    members = skew_safe_join(by_hashtag(graph.sets), grouped, ["hashtag"], "left", graph.size_bound)
     votes = members.groupBy("set_id", F.coalesce("label", "hashtag").alias("leaning")).agg(F.count("label").alias("n"))
     leanings = keep_first(votes, ["set_id"], F.struct(-F.col("n"), "leaning")).drop("n")
     pulls = (

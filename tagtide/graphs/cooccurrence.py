@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtide.functions.statuses import distinct_hashtags
-from tagtide.operators.joins import skew_safe_join
+from tagtide.operators.joins import as_if_all_widest, skew_safe_join
 from tagtide.operators.posts import by_hashtag, current_posts
 from tagtide.operators.ranking import keep_last, top_per_group
 from tagtide.sources.tables import no_rows
-from tagtide.workspace import checkpoint, checkpoint_counted, checkpoint_with
+from tagtide.workspace import checkpoint, checkpoint_with
 
 # Pairs are listed directly only for posts with at most this many hashtags, which bounds the work per post.
 NARROW_POST = 64
@@ -37,7 +37,8 @@ class Cooccurrence:
 
     @cached_property
     def _counted_hashtags(self) -> tuple[DataFrame, int]:
-        return checkpoint_counted(by_hashtag(self.sets).groupBy("hashtag").agg(F.sum("posts").alias("posts")))
+        counted = by_hashtag(self.sets).groupBy("hashtag").agg(F.sum("posts").alias("posts"))
+        return checkpoint_with(counted, as_if_all_widest(counted))
 
     @property
     def hashtags(self) -> DataFrame:
@@ -45,13 +46,14 @@ class Cooccurrence:
         return self._counted_hashtags[0]
 
     @property
-    def hashtag_count(self) -> int:
+    def size_bound(self) -> int:
+        """How many narrow rows a table with one row for each hashtag amounts to, at most."""
         return self._counted_hashtags[1]
 
     def with_posts_of(self, rows: DataFrame, *columns: str) -> DataFrame:
         """For each named column of hashtags, add `<name>_posts`."""
         for name in columns:
-            rows = skew_safe_join(rows, self.hashtags.toDF(name, f"{name}_posts"), [name], at_most=self.hashtag_count)
+            rows = skew_safe_join(rows, self.hashtags.toDF(name, f"{name}_posts"), [name], at_most=self.size_bound)
         return rows
 
     def stand_ins(self, kept: int = 1, apart: Column | None = None) -> DataFrame:
@@ -107,7 +109,7 @@ class Cooccurrence:
         """The sets without the hashtags that are too rare to be in a pair, or that have a stand-in."""
         members = self.with_posts_of(by_hashtag(sets), "hashtag").where(F.col("hashtag_posts") >= min_posts)
         if stand_ins is not None:
-            members = skew_safe_join(members, stand_ins, ["hashtag"], "left", self.hashtag_count)
+            members = skew_safe_join(members, stand_ins, ["hashtag"], "left", self.size_bound)
             members = members.where(F.col("stand_in").isNull())
         hashtags = F.sort_array(F.collect_list("hashtag")).alias("hashtags")
         return checkpoint(members.groupBy("set_id", "posts").agg(hashtags))

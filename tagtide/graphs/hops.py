@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.statuses import DEFAULT_HASHTAG, folded
 from tagtide.graphs.cooccurrence import Cooccurrence, both_ways
-from tagtide.operators.joins import SkewedRows, broadcast_if_small
-from tagtide.workspace import checkpoint, checkpoint_with, new_folder, write_table
+from tagtide.operators.joins import SkewedRows, broadcast_if_small, checkpoint_measured
+from tagtide.workspace import checkpoint, new_folder, write_table
 
 
 def hops_from(graph: Cooccurrence, hashtag: str = DEFAULT_HASHTAG) -> DataFrame:
@@ -19,7 +19,7 @@ def hops_from(graph: Cooccurrence, hashtag: str = DEFAULT_HASHTAG) -> DataFrame:
     folder = new_folder(spark, "hops")
 
     def write_ring(ring: DataFrame, hops: int) -> tuple[DataFrame, int]:
-        return checkpoint_with(ring, F.count("*"), keep=lambda rows: write_table(rows, f"{folder}/hops={hops}"))
+        return checkpoint_measured(ring, keep=lambda rows: write_table(rows, f"{folder}/hops={hops}"))
 
     stand_ins = graph.stand_ins(apart=folded(hashtag))
     outgoing = SkewedRows(checkpoint(both_ways(graph.pairs(stand_ins=stand_ins)).toDF("via", "hashtag")), ["via"])

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.joins import SkewedRows, skew_safe_join
+from tagtide.operators.joins import SkewedRows, checkpoint_measured, skew_safe_join
 from tagtide.operators.posts import current_posts
-from tagtide.workspace import checkpoint, checkpoint_counted, checkpoint_with
+from tagtide.workspace import checkpoint, checkpoint_with
 
 DAMPING = 0.85
 _STEPS_PER_CHECK = 3
@@ -22,21 +22,21 @@ def account_influence(statuses: DataFrame, tolerance: float = 0.009) -> DataFram
         F.struct("acct", F.col("count").alias("given"), F.lit(0).alias("got")),
         F.struct(F.col("target").alias("acct"), F.lit(0).alias("given"), F.col("count").alias("got")),
     )
-    handles, handle_count = checkpoint_counted(
+    handles, handles_size = checkpoint_measured(
         weights.select(F.inline(ends))
         .groupBy("acct")
         .agg(F.sum("given").alias("reblogs_given"), F.sum("got").alias("reblogs_received"))
     )
     share = DAMPING * F.col("count") / F.col("reblogs_given")
     links = checkpoint(
-        skew_safe_join(weights, handles, ["acct"], at_most=handle_count).select("acct", "target", share.alias("share"))
+        skew_safe_join(weights, handles, ["acct"], at_most=handles_size).select("acct", "target", share.alias("share"))
     )
-    ranks = _page_rank(handles.select("acct"), handle_count, SkewedRows(links, ["acct"]), tolerance)
+    ranks = _page_rank(handles.select("acct"), handles_size, SkewedRows(links, ["acct"]), tolerance)
     influence = F.col("rank") / ranks.agg(F.sum("rank")).scalar()
     return handles.join(ranks, "acct").select("acct", "reblogs_received", influence.alias("influence"))
 
 
-def _page_rank(handles: DataFrame, handle_count: int, links: SkewedRows, tolerance: float) -> DataFrame:
+def _page_rank(handles: DataFrame, handles_size: int, links: SkewedRows, tolerance: float) -> DataFrame:
     """Power iteration for `rank = base + received`, which gives PageRank up to a common factor.
 
     Any ranks solve that equation exactly if each handle may have a base of its own, `rank - received`.
@@ -50,7 +50,7 @@ def _page_rank(handles: DataFrame, handle_count: int, links: SkewedRows, toleran
     while True:
         for _ in range(_STEPS_PER_CHECK):
             ranks = state.select("acct", (F.col("received") + base).alias("rank"))
-            passed_on = links.join(ranks, handle_count).select("target", F.col("rank") * F.col("share"))
+            passed_on = links.join(ranks, handles_size).select("target", F.col("rank") * F.col("share"))
             state = nothing.union(passed_on).groupBy("acct").agg(F.sum("received").alias("received"))
         state, (lowest, base, highest) = checkpoint_with(state.join(ranks, "acct"), bases)
         if highest <= lowest * (1 + tolerance):

@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.text import comma_list
 from tagtide.graphs.cooccurrence import Cooccurrence
-from tagtide.operators.joins import skew_safe_join
-from tagtide.workspace import checkpoint_counted
+from tagtide.operators.joins import checkpoint_measured, skew_safe_join
 
 
 def frequent_sets(graph: Cooccurrence, max_size: int = 4, min_posts: int = 3, one_in: int = 2_000) -> DataFrame:
     """The sets of 2 to `max_size` hashtags on at least `min_posts` posts and on one in `one_in` tagged posts."""
     needed = max(min_posts, -(-graph.tagged_posts // one_in))
     pairs = graph.pairs(needed).select(F.array("a"), "b", "together")
-    level, level_size = checkpoint_counted(pairs.toDF("stem", "last", "posts"))
+    level, level_size = checkpoint_measured(pairs.toDF("stem", "last", "posts"))
     found = level
     occurrences = _extend(_frequent_part(graph, needed))
     for _ in range(2, max_size):
@@ -27,7 +26,7 @@ def frequent_sets(graph: Cooccurrence, max_size: int = 4, min_posts: int = 3, on
         followers = level.groupBy("stem").agg(F.sort_array(F.collect_list("last")).alias("followers"))
         viable = skew_safe_join(occurrences, followers, ["stem"], at_most=level_size)
         occurrences = _extend(viable.withColumn("rest", F.array_intersect("followers", "rest")))
-        level, level_size = checkpoint_counted(
+        level, level_size = checkpoint_measured(
             occurrences.select("stem", F.explode("rest").alias("last"), "posts")
             .groupBy("stem", "last")
             .agg(F.sum("posts").alias("posts"))

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.scores import MEAN_DECIMALS, mean_of_units, polarity_units
 from tagtide.functions.statuses import distinct_hashtags
-from tagtide.operators.joins import SkewedRows
+from tagtide.operators.joins import SkewedRows, checkpoint_measured
 from tagtide.operators.lexicon import Lexicon
 from tagtide.operators.posts import by_hashtag, current_posts
 from tagtide.operators.sentiment import score_content
-from tagtide.workspace import checkpoint, checkpoint_counted
+from tagtide.workspace import checkpoint
 
 
 def smoothed_polarity(statuses: DataFrame, lexicon: Lexicon, steps: int = 10, pull: float = 5.0) -> DataFrame:
@@ -27,7 +27,7 @@ def smoothed_polarity(statuses: DataFrame, lexicon: Lexicon, steps: int = 10, pu
             F.sum(polarity_units(F.col("polarity"))).alias("units"),
         )
     )
-    own, hashtag_count = checkpoint_counted(
+    own, own_size = checkpoint_measured(
         by_hashtag(sets)
         .groupBy("hashtag")
         .agg(F.sum("shared").alias("posts"), mean_of_units(F.sum("units"), F.sum("shared")).alias("own"))
@@ -41,7 +41,7 @@ def smoothed_polarity(statuses: DataFrame, lexicon: Lexicon, steps: int = 10, pu
     values = own.withColumn("value", F.col("own"))
     for _ in range(steps):
         values = checkpoint(
-            members.join(values, hashtag_count)
+            members.join(values, own_size)
             .withColumn("others_total", others_total)
             .groupBy("hashtag", "posts", "own")
             .agg(drawn.alias("value"))

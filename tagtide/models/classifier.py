@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.scores import LABELS, compound
 from tagtide.functions.text import strip_tags, tokens
 from tagtide.models.ratings import with_clear_rating
-from tagtide.operators.joins import skew_safe_join
+from tagtide.operators.joins import in_narrow_rows, skew_safe_join
 from tagtide.operators.lexicon import Lexicon
 from tagtide.operators.sentiment import score_content
 from tagtide.workspace import checkpoint, checkpoint_with
@@ -55,7 +55,7 @@ def classify(posts: DataFrame, lexicon: Lexicon, model_path: str) -> DataFrame:
     numbered = checkpoint(_with_terms(posts, lexicon).withColumn("_row", F.monotonically_increasing_id()))
     uses = numbered.select("_row", F.explode("terms").alias("term"))
     evidence = (
-        skew_safe_join(uses, weights, ["term"], at_most=weights.count())
+        skew_safe_join(uses, weights, ["term"], at_most=weights.agg(in_narrow_rows(weights)).first()[0])
         .groupBy("_row")
         .agg(F.array(*[F.sum(label) / _UNITS for label in LABELS]).alias("_evidence"))
     )

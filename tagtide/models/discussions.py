@@ -14,12 +14,12 @@ from tagtide.functions.scores import label_counts, mean_score
 from tagtide.functions.statuses import language
 from tagtide.functions.text import QUICK_TAG, tokens
 from tagtide.functions.times import utc_day
-from tagtide.operators.joins import skew_safe_join
+from tagtide.operators.joins import as_if_all_widest, checkpoint_measured, skew_safe_join
 from tagtide.operators.lexicon import Lexicon
 from tagtide.operators.posts import current_posts
 from tagtide.operators.ranking import keep_last, top_per_group
 from tagtide.operators.sentiment import score_content
-from tagtide.workspace import PassTables, checkpoint, checkpoint_counted, checkpoint_with, scratch_table
+from tagtide.workspace import PassTables, checkpoint, checkpoint_with, scratch_table
 
 NO_TOPIC = "(none)"
 
@@ -74,13 +74,14 @@ class TopicModel:
     """
 
     def __init__(self, posts: DataFrame, ignored: DataFrame, tolerance: float):
-        self._vocabulary, self._word_count = checkpoint_counted(_vocabulary(posts).join(ignored, "w", "anti"))
+        vocabulary = _vocabulary(posts).join(ignored, "w", "anti")
+        self._vocabulary, self._size_bound = checkpoint_with(vocabulary, as_if_all_widest(vocabulary))
         self.assigned = posts.select("id", "words").join(self._rarest_seed(posts), "id", "left")
         moved_share = F.avg((~F.col("topic").eqNullSafe(F.col("earlier"))).cast("int"))
         moved, passes = math.inf, PassTables(kept=2)
         while moved > tolerance:
             found = self._find_keywords(self.assigned.where(F.col("topic").isNotNull()))
-            self.keywords, self._keyword_count = checkpoint_with(found, F.count("*"), keep=passes)
+            self.keywords, self._keywords_size = checkpoint_measured(found, keep=passes)
             earlier = self.assigned.select("id", "words", F.col("topic").alias("earlier"))
             reassigned = earlier.join(self.assign(posts), "id", "left")
             self.assigned, now_moved = checkpoint_with(reassigned, moved_share, keep=passes)
@@ -90,7 +91,7 @@ class TopicModel:
 
     def assign(self, posts: DataFrame) -> DataFrame:
         """The `topic` whose keywords weigh most, for each post `id` that has any."""
-        uses = self._uses(posts, self.keywords, self._keyword_count)
+        uses = self._uses(posts, self.keywords, self._keywords_size)
         weights = uses.groupBy("id", "topic").agg(F.sum("weight").alias("weight"))
         return weights.groupBy("id").agg(F.max(F.struct("weight", "topic"))["topic"].alias("topic"))
 
@@ -100,7 +101,7 @@ class TopicModel:
 
     def _rarest_seed(self, posts: DataFrame) -> DataFrame:
         rarest = F.min(F.struct("uses", "w"))["w"]
-        uses = self._uses(posts, self._seeds(posts), self._word_count)
+        uses = self._uses(posts, self._seeds(posts), self._size_bound)
         return checkpoint(uses.groupBy("id").agg(rarest.alias("topic")))
 
     def _seeds(self, posts: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ class TopicModel:
         )
         for side in "ab":
             facts = self._vocabulary.toDF(side, f"{side}_uses", f"{side}_rate")
-            meetings = skew_safe_join(meetings, facts, [side], at_most=self._word_count)
+            meetings = skew_safe_join(meetings, facts, [side], at_most=self._size_bound)
         expected = 2 * _NEIGHBOURS * F.greatest(F.col("a_uses") * F.col("b_rate"), F.col("b_uses") * F.col("a_rate"))
         both = F.array(*[F.struct(F.col(side).alias("w"), F.col(f"{side}_uses").alias("uses")) for side in "ab"])
         return meetings.withColumn("expected", expected).where(_is_significant()).select(F.inline(both)).distinct()
@@ -124,7 +125,7 @@ class TopicModel:
         counts = checkpoint(assigned.select("topic", F.explode("words").alias("w")).groupBy("topic", "w").count())
         sizes = counts.groupBy("topic").agg(F.sum("count").alias("topic_words"))
         telling = (
-            skew_safe_join(counts.where(F.col("count") >= _MIN_USES), sizes, ["topic"], at_most=self._word_count)
+            skew_safe_join(counts.where(F.col("count") >= _MIN_USES), sizes, ["topic"], at_most=self._size_bound)
             .join(self._vocabulary, "w")
             .withColumn("expected", F.col("topic_words") * F.col("rate"))
             .where(_is_significant())
@@ -137,7 +138,7 @@ class TopicModel:
         # Whole-number weights add up exactly, so a post's topic does not depend on the order of its words.
         weight = F.round(1_000 * F.log(F.col("count") / F.col("expected"))).cast("long")
         merged = (
-            skew_safe_join(telling, names, ["topic"], at_most=self._word_count)
+            skew_safe_join(telling, names, ["topic"], at_most=self._size_bound)
             .groupBy(F.col("name").alias("topic"), "w")
             .agg(F.sum("count").alias("count"), F.sum("expected").alias("expected"))
             .select("w", "topic", weight.alias("weight"), F.round(_surprise(), 6).alias("surprise"))

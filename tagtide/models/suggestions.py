@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tagtide.functions.statuses import distinct_hashtags
 from tagtide.functions.text import prose_words
 from tagtide.functions.times import utc_day
-from tagtide.operators.joins import skew_safe_join
+from tagtide.operators.joins import checkpoint_measured, skew_safe_join
 from tagtide.operators.posts import by_hashtag, current_posts, dated
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.watchlist import Watchlist
-from tagtide.workspace import checkpoint, checkpoint_counted, checkpoint_with
+from tagtide.workspace import checkpoint_with
 
 # The share of a post's words that are taken to stem from its hashtag; the rest is the feed's common talk.
 _OWN_WORDS = 0.2
@@ -25,34 +25,35 @@ class HashtagModel:
     """Naive Bayes over words with Jelinek-Mercer smoothing, held in two tables so that it can be of any size.
 
     `priors` has a log `prior` for every watched hashtag, and `evidence` a positive `weight` for each word
-    `w` that speaks for a hashtag.
+    `w` that speaks for a hashtag. Their sizes are in narrow rows.
     """
 
     priors: DataFrame
     evidence: DataFrame
-    hashtag_count: int
-    evidence_count: int
+    priors_size: int
+    evidence_size: int
 
     @classmethod
     def train(cls, posts: DataFrame, watchlist: Watchlist) -> "HashtagModel":
         """Learn from posts with `words` and `hashtags`. A post is an example for each watched hashtag it has."""
         examples = watchlist.keep(by_hashtag(posts.select("hashtags", "words")))
-        sizes = checkpoint(
+        sizes, at_most = checkpoint_measured(
             examples.groupBy("hashtag").agg(F.count("*").alias("posts"), F.sum(F.size("words")).alias("hashtag_words"))
         )
         uses = examples.select("hashtag", F.explode("words").alias("w")).groupBy("w", "hashtag").count()
         # The window sees at most one row for each watched hashtag.
         counted = uses.withColumn("word_uses", F.sum("count").over(Window.partitionBy("w")))
         overall_rate = F.col("word_uses") / sizes.agg(F.sum("hashtag_words")).scalar()
-        evidence, evidence_count = checkpoint_counted(
-            skew_safe_join(counted, sizes, ["hashtag"], at_most=watchlist.size)
+        evidence, evidence_size = checkpoint_measured(
+            skew_safe_join(counted, sizes, ["hashtag"], at_most=at_most)
             .withColumn("lift", F.col("count") / F.col("hashtag_words") / overall_rate)
             .where(F.col("lift") >= _MIN_LIFT)
             .select("w", "hashtag", F.log1p(_OWN_WORDS * (F.col("lift") - 1)).alias("weight"))
         )
         prior = F.log1p(F.coalesce("posts", F.lit(0)))
         priors = watchlist.hashtags.join(sizes, "hashtag", "left").select("hashtag", prior.alias("prior"))
-        return cls(checkpoint(priors), evidence, watchlist.size, evidence_count)
+        priors, priors_size = checkpoint_measured(priors)
+        return cls(priors, evidence, priors_size, evidence_size)
 
     def suggest(self, posts: DataFrame, limit: int = 3) -> DataFrame:
         """For each post `id`, the `limit` hashtags that its `words` make likeliest, by `rank`."""
@@ -61,13 +62,13 @@ class HashtagModel:
         commonest = self.priors.orderBy(F.desc("prior"), "hashtag").limit(limit).agg(F.collect_list("hashtag"))
         fallbacks = posts.withColumn("commonest", commonest.scalar()).select("id", F.explode("commonest"), F.lit(0.0))
         candidates = (
-            skew_safe_join(words, self.evidence, ["w"], at_most=self.evidence_count)
+            skew_safe_join(words, self.evidence, ["w"], at_most=self.evidence_size)
             .select("id", "hashtag", "weight")
             .union(fallbacks)
             .groupBy("id", "hashtag")
             .agg(F.sum("weight").alias("weight"))
         )
-        scored = skew_safe_join(candidates, self.priors, ["hashtag"], at_most=self.hashtag_count)
+        scored = skew_safe_join(candidates, self.priors, ["hashtag"], at_most=self.priors_size)
         likeliest = [(F.col("prior") + F.col("weight")).desc(), "hashtag"]
         return top_per_group(scored, ["id"], likeliest, limit).select("id", "rank", "hashtag")
 

@@ -1,6 +1,6 @@
 """Joins that hold up when one key has a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,17 +29,30 @@ def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
 def skew_safe_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", at_most: int | None = None
 ) -> DataFrame:
-    """A single `SkewedRows.join`. Unless the caller knows that it has `at_most` so many rows, `other` is measured."""
+    """A single `SkewedRows.join`. `other` is measured, unless it is known to be `at_most` so many narrow rows."""
     if at_most is None:
-        other, at_most = checkpoint_with(other, _in_narrow_rows(other))
+        other, at_most = checkpoint_measured(other)
     return SkewedRows(rows, keys).join(other, at_most, how)
 
 
-def _in_narrow_rows(rows: DataFrame) -> Column:
+def checkpoint_measured(rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint) -> tuple[DataFrame, int]:
+    """Checkpoint the rows and take their size `in_narrow_rows` in the same pass."""
+    return checkpoint_with(rows, in_narrow_rows(rows), keep)
+
+
+def in_narrow_rows(rows: DataFrame) -> Column:
     """Aggregate: the table's size in narrow rows. Long texts and lists count as several, which bounds bytes too."""
+    return F.coalesce(F.sum(_width(rows)), F.lit(0))
+
+
+def as_if_all_widest(rows: DataFrame) -> Column:
+    """Aggregate: a bound on `in_narrow_rows` that still holds when one row's value becomes the label of all others."""
+    return F.count("*") * F.coalesce(F.max(_width(rows)), F.lit(0))
+
+
+def _width(rows: DataFrame) -> Column:
     values = [F.col(field.name).cast("string") for field in rows.schema if isinstance(field.dataType, _OF_ANY_SIZE)]
-    further_rows = F.floor(F.octet_length(F.concat_ws("", *values)) / _NARROW_ROW_BYTES)
-    return F.count("*") + F.coalesce(F.sum(further_rows), F.lit(0))
+    return 1 + F.floor(F.octet_length(F.concat_ws("", *values)) / _NARROW_ROW_BYTES)
 
 
 class SkewedRows:
@@ -55,7 +68,7 @@ class SkewedRows:
         self._keys = list(keys)
 
     def join(self, other: DataFrame, at_most: int, how: str = "inner") -> DataFrame:
-        """An inner or left join on the keys, with a table of `at_most` so many rows."""
+        """An inner or left join on the keys, with a table of `at_most` so many narrow rows."""
         if at_most <= broadcast_limit(self._rows.sparkSession):
             return self._rows.join(F.broadcast(other), self._keys, how)
         rows, hot_keys = self._rows_and_hot_keys

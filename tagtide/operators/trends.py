@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tagtide.functions.scores import MEAN_DECIMALS
 from tagtide.functions.statuses import distinct_hashtags, has_tags, is_reblog
 from tagtide.functions.times import HOUR, utc_day, utc_hour, utc_week
-from tagtide.operators.joins import skew_safe_join
+from tagtide.operators.joins import checkpoint_measured, skew_safe_join
 from tagtide.operators.posts import by_hashtag, current_posts, dated, hashtag_uses
 from tagtide.operators.ranking import top_per_group
 from tagtide.session import shuffle_partitions
-from tagtide.workspace import checkpoint, checkpoint_counted, checkpoint_with
+from tagtide.workspace import checkpoint, checkpoint_with
 
 _HOURS_PER_STRETCH = 10_000
 
@@ -48,13 +48,13 @@ def daily_chart(statuses: DataFrame, limit: int = 10) -> DataFrame:
     """
     daily = checkpoint(_daily_posts(statuses))
     yesterday = daily.select(F.date_add("day", 1).alias("day"), "hashtag", F.col("posts").alias("previous_posts"))
-    leaders, leader_count = checkpoint_counted(
+    leaders, leaders_size = checkpoint_measured(
         top_per_group(daily, ["day"], [F.desc("posts"), "hashtag"], limit).join(yesterday, ["day", "hashtag"], "left")
     )
     rivals = yesterday.toDF("day", "rival", "rival_posts")
     lead = F.col("rival_posts") - F.col("previous_posts")
     previous_ranks = (
-        skew_safe_join(rivals, leaders, ["day"], at_most=leader_count)
+        skew_safe_join(rivals, leaders, ["day"], at_most=leaders_size)
         .where((lead > 0) | ((lead == 0) & (F.col("rival") <= F.col("hashtag"))))
         .groupBy("day", "rank")
         .agg(F.count("*").cast("int").alias("previous_rank"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.joins import broadcast_limit, skew_safe_join
+from tagtide.operators.joins import broadcast_limit, in_narrow_rows, skew_safe_join
 
 _INLINE_LIMIT = 2_000
 
@@ -21,7 +21,10 @@ class Watchlist:
         head = [row.hashtag for row in lowered.take(limit + 1)]
         self.hashtags = lowered.distinct()
         self._inline = sorted(set(head)) if len(head) <= limit else None
-        self.size = self.hashtags.count() if self._inline is None else len(self._inline)
+        if self._inline is None:
+            self.size, self._narrow_rows = self.hashtags.agg(F.count("*"), in_narrow_rows(self.hashtags)).first()
+        else:
+            self.size = self._narrow_rows = len(self._inline)
 
     def may_match(self, hashtags: Column) -> Column:
         """False only for a list of hashtags that surely holds no watched one."""
@@ -32,5 +35,5 @@ class Watchlist:
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose `hashtag` is watched."""
         if self._inline is None:
-            return skew_safe_join(rows, self.hashtags, ["hashtag"], at_most=self.size)
+            return skew_safe_join(rows, self.hashtags, ["hashtag"], at_most=self._narrow_rows)
         return rows.where(F.col("hashtag").isin(self._inline))

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.statuses import distinct_hashtags
 from tagtide.functions.times import MINUTE, floor_time, micros_between
-from tagtide.operators.joins import skew_safe_join
+from tagtide.operators.joins import checkpoint_measured, skew_safe_join
 from tagtide.operators.posts import by_hashtag, dated
 from tagtide.operators.ranking import keep_last
 from tagtide.sources.batch_tables import MergedTable
 from tagtide.streaming.first_seen import for_each_new
 from tagtide.streaming.runner import Job, StreamSettings
-from tagtide.workspace import checkpoint, checkpoint_counted
+from tagtide.workspace import checkpoint
 
 _WAVE_KEY = ["wave", "hashtag"]
 
@@ -67,8 +67,8 @@ class HashtagWaves:
             .groupBy(self._slot_of("created_at").alias("wave"), "hashtag", "account_id")
             .agg(*_totals())
         )
-        pieces, piece_count = checkpoint_counted(self._pieces(activity, through=batch - 1))
-        authors = checkpoint(self._new_authors(activity, pieces, piece_count, through=batch - 1))
+        pieces, pieces_size = checkpoint_measured(self._pieces(activity, through=batch - 1))
+        authors = checkpoint(self._new_authors(activity, pieces, pieces_size, through=batch - 1))
         written_in = F.lit(batch).cast("long").alias("written_in")
         self.authors.commit(authors, batch)
         self.slots.commit(self._moved_slots(pieces).select("*", written_in), batch)
@@ -98,13 +98,13 @@ class HashtagWaves:
             .withColumn("stays", F.col("stored") & (F.col("wave") == F.col("into")))
         )
 
-    def _new_authors(self, activity: DataFrame, pieces: DataFrame, piece_count: int, through: int) -> DataFrame:
+    def _new_authors(self, activity: DataFrame, pieces: DataFrame, pieces_size: int, through: int) -> DataFrame:
         """The authors of the batch's posts and of the waves that are taken in, unless their wave has them already."""
         moving = pieces.where(~F.col("stays"))
         taken_in = self.authors.lookup(moving.where("stored").select(*_WAVE_KEY), through)
         authors = activity.where(F.col("account_id").isNotNull()).select(taken_in.columns).union(taken_in)
         moves = moving.select(*_WAVE_KEY, "into").distinct()
-        moved = skew_safe_join(authors, moves, _WAVE_KEY, at_most=piece_count)
+        moved = skew_safe_join(authors, moves, _WAVE_KEY, at_most=pieces_size)
         arriving = moved.select(F.col("into").alias("wave"), "hashtag", "account_id").distinct()
         return arriving.join(self.authors.lookup(arriving, through), arriving.columns, "anti")
 

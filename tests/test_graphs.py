@@ -14,7 +14,9 @@ from tagtide.graphs.cooccurrence import Cooccurrence, related_hashtags
 from tagtide.graphs.hops import hops_from
 from tagtide.graphs.influence import account_influence
 from tagtide.graphs.itemsets import frequent_sets
+from tagtide.operators.joins import BROADCAST_ROWS_SETTING
 from tagtide.plans import graphs, texts
+from tagtide.session import session_defaults
 from tests import plain
 from tests.comparing import rows_of
 from tests.rows import frame, read_rows, status
@@ -66,6 +68,15 @@ def test_two_posts_with_the_same_fifty_thousand_hashtags(spark):
     assert rows_of(frequent_sets(graph)) == []
 
 
+@pytest.mark.parametrize(("least", "is_broadcast"), [("a", True), ("a" * 2_000, False)], ids=["short", "long"])
+def test_hashtags_are_not_broadcast_if_a_long_one_could_name_them_all(spark, capsys, least, is_broadcast):
+    with session_defaults(spark, {BROADCAST_ROWS_SETTING: "100"}):
+        clusters = hashtag_clusters(graph_of(spark, posts_with([[least, *"bcde"]] * 2)))
+    clusters.explain()
+    assert ("_salt" not in capsys.readouterr().out) == is_broadcast
+    assert rows_of(clusters) == [(hashtag, least, 5) for hashtag in [least, *"bcde"]]
+
+
 def test_twins_change_no_result(spark):
     dice = random.Random(8)
     classes = [[f"{number}{letter}" for number in range(dice.choice([1, 2, 7]))] for letter in "abcdefgh"]
